@@ -1,0 +1,107 @@
+"""Checks of the valuation model against trades, quotes, history and the right of early exercise."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strikelens.functions import solvers
+from strikelens.functions.black_scholes import discounted, payoff_side
+from strikelens.functions.measures import time_to_expiry
+from strikelens.operators.joins import lookup
+from strikelens.operators.prices import by_day, surrounding_rows
+from strikelens.operators.quotes import CONTRACT_KEY
+from strikelens.operators.valuation import priceable, with_valuations
+from strikelens.settings import RISK_FREE_RATE
+from strikelens.workspace import spread
+
+
+def value_last_trades(
+    quotes: DataFrame, rolling: DataFrame, rate: float = RISK_FREE_RATE
+) -> DataFrame:
+    """Compare each last traded price with the model value on that trade's day.
+
+    Spot and 60-day volatility are the latest in ``rolling`` up to that day, so no later price leaks
+    in. They are found once per ticker and day, however many contracts traded then.
+    """
+    traded = quotes.dropna(subset=["last_trade"])
+    trade_days = traded.select("ticker", F.col("last_trade").alias("dt")).distinct()
+    known_then = surrounding_rows(trade_days, rolling.select("ticker", "dt", "close", "vol60")).select(
+        "ticker",
+        F.col("dt").alias("last_trade"),
+        F.col("latest.dt").alias("asof_dt"),
+        F.col("latest.close").alias("asof_close"),
+        F.col("latest.vol60").alias("asof_vol"),
+    )
+    attached = lookup(traded, known_then, ["ticker", "last_trade"]).withColumns(
+        {"t": time_to_expiry(F.col("exp"), F.col("last_trade")), "rf": F.lit(float(rate))}
+    )
+    return with_valuations(attached, {"": (F.col("asof_close"), F.col("asof_vol"))}).select(
+        "quote_id",
+        "asof_dt",
+        "asof_close",
+        "asof_vol",
+        F.col("bs").alias("asof_bs"),
+        (F.col("last_px") - F.col("bs")).alias("overpaid"),
+    )
+
+
+def backtest_itm_probability(
+    rolling: DataFrame,
+    horizon: int = 20,
+    strike_percents: Sequence[int] = (90, 95, 100, 105, 110),
+    rate: float = RISK_FREE_RATE,
+) -> DataFrame:
+    """Compare the model's chance of expiring in the money with how often that happened.
+
+    On every past day, a call is struck at each percentage of the close, to expire ``horizon``
+    returns later. Trials are counted per strike and tenth of the model's chance.
+    """
+    starts = rolling.select(
+        "close",
+        "vol60",
+        F.lead("close", horizon).over(by_day()).alias("end_close"),
+        time_to_expiry(F.lead("dt", horizon).over(by_day()), F.col("dt")).alias("t"),
+    ).where("close > 0 AND vol60 > 0 AND t > 0")
+    trials = starts.withColumn("strike_pct", F.explode(F.lit(list(strike_percents)))).withColumns(
+        {
+            "k": F.col("close") * (F.col("strike_pct") / 100),
+            "type": F.lit("call"),
+            "rf": F.lit(float(rate)),
+        }
+    )
+    tenth = F.least(F.floor(10 * F.col("itm_prob")), F.lit(9)).cast("int")
+    return (
+        with_valuations(trials, {"": (F.col("close"), F.col("vol60"))})
+        .groupBy("strike_pct", tenth.alias("bucket"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("end_close") > F.col("k")).alias("n_hits"),
+            F.avg("itm_prob").alias("avg_prob"),
+        )
+    )
+
+
+def with_solved_volatility(attached: DataFrame) -> DataFrame:
+    """Add ``solved_iv``, the volatility at which the model value equals the mid, and a ``status``."""
+    solution = solvers.implied_volatility(
+        payoff_side(F.col("type")),
+        F.col("s"),
+        discounted(F.col("k"), F.col("t"), F.col("rf")),
+        F.col("t"),
+        F.col("mid"),
+    )
+    # Unpacking through a generator keeps later filters from running the solver a second time.
+    return attached.select("*", F.inline(F.array(solution)))
+
+
+def early_exercise_premiums(attached: DataFrame, steps: int = 100) -> DataFrame:
+    """How much each put gains, on a binomial tree, from the right to exercise before expiry."""
+    inputs = ("s", "k", "t", "rf", "hist_vol")
+    puts = priceable(attached).where(F.col("type") == "put").select(*CONTRACT_KEY, *inputs)
+    values = solvers.binomial_put_values(*map(F.col, inputs), steps=steps)
+    return (
+        spread(puts, *CONTRACT_KEY)
+        .select(*CONTRACT_KEY, F.inline(F.array(values)))
+        .withColumn("premium", F.col("american") - F.col("european"))
+    )
