@@ -94,8 +94,7 @@ def extreme_so_far(
     scanned = sliced.withColumns(
         {name: aggregate(value).over(earlier_rows) for name, value in values.items()}
     )
-    return (
-        scanned.join(carried, [*keys, SLICE], "left")
-        .withColumns({name: combine(name, f"_carry.{name}") for name in values})
-        .drop(SLICE, "_carry")
+    return scanned.join(carried, [*keys, SLICE], "left").select(
+        *sliced.drop(SLICE).columns,
+        *(combine(name, f"_carry.{name}").alias(name) for name in values),
     )

@@ -10,12 +10,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.sources import folders
 
-_MANIFEST = "_manifest"
+_MANIFEST = "_manifest/files"
 # Parts of a path that would lead out of the folder, or make Spark skip the file or fail on it.
 _PATH_ESCAPES = (
     ("%", "%25"),
@@ -53,10 +53,16 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
         {"stored_as": _safe_path(F.col("path")), "content": F.col("content").cast("binary")}
     )
     manifest = files.mapInArrow(write_files, files.drop("content").schema)
-    manifest.write.mode("overwrite").parquet(f"{folder}/{_MANIFEST}/files")
+    manifest.write.mode("overwrite").parquet(f"{folder}/{_MANIFEST}")
 
 
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The manifest of an unpacked folder, where ``stored_as`` is each file's place in it."""
-    location = f"{folder}/{_MANIFEST}/files"
-    return spark.read.parquet(location) if folders.exists(spark, location) else None
+def list_files(scan: DataFrame, folder: str) -> DataFrame:
+    """One row per file of ``folder``, with its place ``stored_as`` and what the manifest knows.
+
+    Unlike the rows of ``scan``, the listing includes empty files, which must be reported too.
+    """
+    spark, manifest = scan.sparkSession, f"{folder}/{_MANIFEST}"
+    if folders.exists(spark, manifest):
+        return spark.read.parquet(manifest)
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    return uris.select(folders.relative_path(spark, F.col("uri"), folder).alias("stored_as"))

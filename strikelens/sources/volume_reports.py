@@ -11,6 +11,7 @@ from strikelens.functions import parsing
 from strikelens.operators.joins import lookup
 from strikelens.operators.validation import Checked, as_rejects
 from strikelens.operators.volume import project_volume
+from strikelens.sources.archive import list_files
 from strikelens.sources.folders import relative_path
 from strikelens.workspace import materialize
 
@@ -89,6 +90,7 @@ def read_volume_folder(spark: SparkSession, folder: str) -> Checked:
         .agg(F.min_by("line", "reading_order").alias("header"))
         .withColumn("path", relative_path(spark, F.col("uri"), folder))
     )
-    files = materialize(_with_positions(headers))
+    listing = list_files(scan, folder).select(F.col("stored_as").alias("path"))
+    files = materialize(_with_positions(headers.join(listing, "path", "full").fillna("", "header")))
     accepted = files.dropna(subset=["positions"]).drop("header")
     return _read_lines(lookup(lines, accepted, ["uri"], "inner"), files)

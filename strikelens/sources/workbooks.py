@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikelens.operators.validation import Checked, as_rejects
-from strikelens.sources.archive import read_manifest
+from strikelens.sources.archive import list_files
 from strikelens.sources.folders import relative_path
 from strikelens.sources.xlsx import UnreadableWorkbook, first_sheet_rows
 from strikelens.workspace import materialize, spread
@@ -25,13 +25,9 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         "modificationTime",
         "content",
     )
-    manifest = read_manifest(spark, folder)
-    if manifest is None:
-        listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        manifest = listing.select(relative_path(spark, F.col("uri"), folder).alias("stored_as"))
-    # Spark lists empty files but returns no row for them, and they must be reported too.
-    empty = manifest.select("stored_as").join(found.select("stored_as"), "stored_as", "left_anti")
-    files = found.unionByName(empty, allowMissingColumns=True).join(manifest, "stored_as", "left")
+    listing = list_files(scan, folder)
+    empty = listing.select("stored_as").join(found.select("stored_as"), "stored_as", "left_anti")
+    files = found.unionByName(empty, allowMissingColumns=True).join(listing, "stored_as", "left")
 
     steps = F.split("stored_as", "/")
     from_file = {
