@@ -55,10 +55,7 @@ def norm_cdf(name: str, sign: Column | float = 1.0) -> Column:
     z = f"least(abs(`{name}`), {_MAX_DEVIATIONS}D)"
     quotient = f"{_polynomial_sql(_NUMERATOR, z)} / {_polynomial_sql(_DENOMINATOR, z)}"
     centre = F.expr(f"signum(`{name}`) * (1D - exp(-0.5D * {z} * {z}) * {quotient})")
-    cdf = (centre * sign + 1.0) * 0.5
-    # Spark gives a repeated expression a Java method of its own. Inlined, a few of these make the
-    # stage's main method too long for the JIT compiler, and valuation runs several times slower.
-    return F.least(cdf, cdf)
+    return (centre * sign + 1.0) * 0.5
 
 
 def norm_cdf_array(x: np.ndarray) -> np.ndarray:

@@ -10,13 +10,13 @@ from strikelens.settings import TRADING_DAYS_PER_YEAR
 
 def finite(value: Column) -> Column:
     """``value``, with NaN and the infinities turned to null."""
-    # Spark ranks NaN above infinity, so one comparison rules out all three.
-    return F.when(F.abs(value) < math.inf, value)
+    # Zero times an infinity is NaN, while a finite value stays as it is.
+    return F.nanvl(value + value * 0.0, F.lit(None).cast("double"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient where the denominator is above zero, otherwise null."""
-    return F.when(denominator > 0, numerator / denominator)
+    return numerator / F.when(denominator > 0, denominator)
 
 
 def indicator(condition: Column) -> Column:

@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import finite
 
-ASCII_SPACE = "\t\n\v\f\r "
-# All characters with Unicode's White_Space property.
-UNICODE_SPACE = ASCII_SPACE + "".join(
-    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
-
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 _EXPONENT = r"(?:[eE][+-]?\d++)?"
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
-_US_DATE = rf"\A(\d\d?)/(\d\d?)/({_YEAR})\z"
+_US_DATE = rf"\A\d\d?/\d\d?/{_YEAR}\z"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 # Two-digit years from this one on belong to the twentieth century, as in POSIX.
@@ -26,12 +20,12 @@ _FIRST_YEAR_OF_1900S = "69"
 
 def strip(text: Column) -> Column:
     """``text`` without outer white space of any kind, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(UNICODE_SPACE))
+    return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)
 
 
 def normalize_header(name: Column) -> Column:
     """A column name without any no-break space and without outer white space."""
-    return strip(F.translate(name, "\xa0", ""))
+    return strip(F.replace(name, F.lit("\xa0")))
 
 
 def header_positions(
@@ -56,7 +50,8 @@ def is_decimal(text: Column, *, exponent: bool = True) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The finite number that ``text`` spells. Unlike a cast, it refuses ``nan`` or ``1d``."""
-    return finite(F.when(is_decimal(text), text).cast("double"))
+    number = F.regexp_extract(text, rf"\A\s*+({_DECIMAL}{_EXPONENT})\s*+\z", 1)
+    return finite(number.try_cast("double"))
 
 
 def clean_numeric(cell: Column, *, keep_sign: bool = False) -> Column:
@@ -65,8 +60,9 @@ def clean_numeric(cell: Column, *, keep_sign: bool = False) -> Column:
     Sheets write a dash for "no value", and all dashes are deleted, so minus signs go as well
     unless ``keep_sign`` is set. Only the day's changes are negative, and no measure uses them.
     """
-    bare = F.translate(cell, ",%" if keep_sign else ",%-", "")
-    return parse_decimal(F.btrim(bare, F.lit(ASCII_SPACE)))
+    for mark in ",%" if keep_sign else ",%-":
+        cell = F.replace(cell, F.lit(mark))
+    return parse_decimal(cell)
 
 
 def normalize_iv(iv: Column, percent_above: float = 3.0) -> Column:
@@ -81,7 +77,8 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_us_date(text: Column) -> Column:
     """The date written as exactly ``M/d/yyyy``, with or without leading zeros."""
-    reordered = F.regexp_replace(text, _US_DATE, "$3-$1-$2")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
     return F.when(text.rlike(_US_DATE), reordered).try_cast("date")
 
 
@@ -94,9 +91,10 @@ def parse_last_trade(cell: Column) -> Column:
 def parse_expiry(symbol: Column, ticker: Column) -> Column:
     """The expiry in a contract symbol: the first six digits right after the ticker, as yyMMdd."""
     literal_ticker = F.regexp_replace(ticker, r"\p{Punct}", r"\\$0")
-    digits = F.right(F.regexp_substr(symbol, F.concat(literal_ticker, F.lit(r"\d{6}"))), F.lit(6))
-    century = F.when(digits >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
-    return F.concat(century, F.regexp_replace(digits, "(..)(..)(..)", "$1-$2-$3")).try_cast("date")
+    digits = F.get(F.regexp_extract_all(symbol, F.concat(literal_ticker, F.lit(r"(\d{6})"))), 0)
+    year, month, day = (F.substring(digits, start, 2) for start in (1, 3, 5))
+    century = F.when(year >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
+    return F.concat(century, year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
 
 def split_csv_line(line: Column) -> Column:

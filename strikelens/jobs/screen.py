@@ -14,7 +14,7 @@ from strikelens.operators import prices, reports, sheets, views, volume
 from strikelens.operators.scoring import score_chain
 from strikelens.operators.validation import Checked, row_counts
 from strikelens.operators.valuation import SCENARIO_COLUMNS, with_scenarios
-from strikelens.settings import RISK_FREE_RATE, STANDARD_RULES, RiskRules
+from strikelens.settings import RISK_FREE_RATE, STANDARD_RULES, VOLATILITY_WINDOWS, RiskRules
 from strikelens.sources.sinks import side_by_side, write_csv, write_table, write_tables
 from strikelens.sources.volume_reports import read_volume_folder
 from strikelens.sources.workbooks import read_sheet_grid, scan_workbooks
@@ -55,11 +55,10 @@ def run_market_state(spark: SparkSession, workbook_folder: str, output: str) ->
     """From price workbooks to the tables ``market_state``, which is returned, and ``returns``."""
     grid = read_sheet_grid(of_kind(scan_workbooks(spark, workbook_folder), "price"))
     bars = _workbook_bars(grid.rows)
-    returns = prices.log_returns(bars.rows)
-    market = prices.market_state(bars.rows).drop("rf")
+    market = prices.market_state(bars.rows, recent_windows=VOLATILITY_WINDOWS)
     tables = {
-        "market_state": market.join(prices.recent_volatility(returns), "ticker", "left"),
-        "returns": prices.rolling_volatility(returns),
+        "market_state": market.drop("rf"),
+        "returns": prices.rolling_volatility(prices.log_returns(bars.rows)),
         "rejects": grid.rejects.union(bars.rejects),
     }
     return write_tables(tables, output)["market_state"]

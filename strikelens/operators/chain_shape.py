@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strikelens.functions.black_scholes import discounted, payoff_side
 from strikelens.functions.measures import iv_gap
 from strikelens.functions.numbers import indicator, ratio
-from strikelens.operators.ordering import extreme_so_far, range_slices
+from strikelens.operators.ordering import extreme_so_far
 from strikelens.operators.quotes import calls_and_puts
 
 
@@ -73,9 +73,8 @@ def strike_violations(contracts: DataFrame) -> DataFrame:
         .where(price > 0)
     )
     offer = F.when(is_ask == 1, F.struct("price", "name"))
-    sliced = range_slices(orders, ladder, order)
     return (
-        extreme_so_far(sliced, ladder, order, {"best": offer}, greatest=False)
+        extreme_so_far(orders, ladder, order, {"best": offer}, greatest=False)
         .where((is_ask == 0) & (price > F.col("best.price")))
         .select(
             "ticker",

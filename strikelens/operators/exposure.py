@@ -3,7 +3,7 @@
 Inputs hold one quote per contract. Amounts are per share: no contract multiplier applies.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import finite, ratio
@@ -25,7 +25,7 @@ def expiry_exposure(scored: DataFrame) -> DataFrame:
     """Per ticker and expiry: open interest by side, net delta, and what sits in ``avoid``."""
     oi = F.col("oi")
 
-    def interest_where(name: str, value: str):
+    def interest_where(name: str, value: str) -> Column:
         return F.sum(F.when(F.col(name) == value, oi).otherwise(0.0))
 
     calls, puts = interest_where("type", "call"), interest_where("type", "put")
@@ -65,21 +65,14 @@ def stress_grid(attached: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def _losses(positions: DataFrame, moves: DataFrame) -> DataFrame:
     """What each ticker's valued positions lose under each of its ranked ``moves``."""
-    per_ticker = moves.groupBy("ticker").agg(
-        F.collect_list(F.struct("rank", "tail_size", "n_days", "factor")).alias("moves")
-    )
+    per_ticker = moves.groupBy("ticker").agg(F.collect_list(F.struct("rank", "factor")).alias("moves"))
     trials = lookup(positions, per_ticker, ["ticker"], "inner").select(
         *positions.columns, F.inline("moves")
     )
-    oi = F.col("oi")
     return (
         with_valuations(trials, {"_moved": (F.col("s") * F.col("factor"), F.col("hist_vol"))})
-        .groupBy("ticker", "rank", "tail_size", "n_days")
-        .agg(
-            F.count("*").alias("n_contracts"),
-            F.sum(oi * F.col("s")).alias("notional"),
-            F.sum(oi * (F.col("bs") - F.col("bs_moved"))).alias("loss"),
-        )
+        .groupBy("ticker", "rank")
+        .agg(F.sum(F.col("oi") * (F.col("bs") - F.col("bs_moved"))).alias("loss"))
     )
 
 
@@ -94,44 +87,48 @@ def historical_value_at_risk(
     and falls again. Probing one day per tail's length finds the peak, and the whole tail lies
     within one probe of it.
     """
-    positions = materialize(
-        with_model_value(open_positions(attached)).select(
-            "ticker", "name", "oi", "bs", *_MODEL_INPUTS
-        )
-    )
+    positions = open_positions(attached)
+    positions = materialize(with_model_value(positions).select(*positions.columns, "bs"))
     per_ticker = Window.partitionBy("ticker")
     rank, tail_size, loss = F.col("rank"), F.col("tail_size"), F.col("loss")
-    n_days = F.count("*").over(per_ticker)
     moves = materialize(
         returns.select(
             "ticker",
             F.exp("ret").alias("factor"),
             F.row_number().over(per_ticker.orderBy("ret", "dt")).alias("rank"),
-            n_days.alias("n_days"),
-            F.ceil(n_days * (100 - confidence_pct) / 100).alias("tail_size"),
         )
     )
+    books = materialize(
+        positions.groupBy("ticker")
+        .agg(F.count("*").alias("n_contracts"), F.sum(F.col("oi") * F.col("s")).alias("notional"))
+        .join(moves.groupBy("ticker").agg(F.count("*").alias("n_days")), "ticker")
+        .withColumn("tail_size", F.ceil(F.col("n_days") * (100 - confidence_pct) / 100))
+    )
 
     is_probe = rank % tail_size == 0
-    probes = materialize(_losses(positions, moves.where(is_probe)))
+    probes = materialize(_losses(positions, moves.join(books, "ticker").where(is_probe)))
     # Probes that rounding can't tell from the highest one all count as the peak.
     peaks = (
-        probes.withColumn("highest", F.max(loss).over(per_ticker))
+        probes.join(books, "ticker")
+        .withColumn("highest", F.max(loss).over(per_ticker))
         .where(F.col("highest") - loss <= 1e-9 * (F.col("notional") + F.abs("highest")))
-        .groupBy("ticker")
+        .groupBy("ticker", "tail_size")
         .agg(F.min(rank - tail_size).alias("first"), F.max(rank + tail_size).alias("last"))
     )
     near_peak = moves.join(peaks, "ticker").where(
         rank.between(F.col("first"), F.col("last")) & ~is_probe
     )
+    # Rounding could otherwise put the mean of equal losses just outside them.
+    shortfall = F.least(F.greatest(F.avg(loss), F.min(loss)), F.max(loss))
     return (
         probes.unionByName(_losses(positions, near_peak))
+        .join(books, "ticker")
         .withColumn("place", F.row_number().over(per_ticker.orderBy(loss.desc())))
         .where(F.col("place") <= tail_size)
         .groupBy("ticker", "n_contracts", "n_days")
         .agg(
             F.min(loss).alias(f"var{confidence_pct}"),
-            F.least(F.greatest(F.avg(loss), F.min(loss)), F.max(loss)).alias(f"es{confidence_pct}"),
+            shortfall.alias(f"es{confidence_pct}"),
             F.max(loss).alias("worst_loss"),
         )
     )

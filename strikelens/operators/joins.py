@@ -12,6 +12,8 @@ from strikelens.workspace import materialize, task_count
 
 # Columns that tell the rows of a hot key apart. Tables without any are salted on all columns.
 _ROW_IDENTITY = ("quote_id", "bar_id", "row_no", "name")
+# The share of rows from which hot keys are told. It affects only balance, never the result.
+_HOT_KEY_SAMPLE = 0.05
 _SETTINGS_PER_PAGE = 128
 
 
@@ -57,7 +59,8 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     Spark's own skew handling steps back when a later grouping could reuse the join's partitioning,
     as a report by ticker does. The salt is a hash, so a retried task sends each row the same way.
     """
-    sizes = materialize(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    sample = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
+    sizes = materialize(sample.groupBy(*keys).agg(F.count("*").alias("_rows")))
     fair_share = (sizes.agg(F.sum("_rows")).first()[0] or 1) / task_count(facts.sparkSession)
     # Fewer keys than there are tasks can exceed the fair share, which bounds this broadcast.
     hot_keys = F.broadcast(

@@ -10,6 +10,7 @@ from strikelens.functions.black_scholes import discounted, payoff_side
 from strikelens.functions.measures import time_to_expiry
 from strikelens.operators.joins import lookup
 from strikelens.operators.prices import by_day, surrounding_rows
+from strikelens.operators.projection import with_fields
 from strikelens.operators.quotes import CONTRACT_KEY
 from strikelens.operators.valuation import priceable, with_valuations
 from strikelens.settings import RISK_FREE_RATE
@@ -91,8 +92,7 @@ def with_solved_volatility(attached: DataFrame) -> DataFrame:
         F.col("t"),
         F.col("mid"),
     )
-    # Unpacking through a generator keeps later filters from running the solver a second time.
-    return attached.select("*", F.inline(F.array(solution)))
+    return with_fields(attached, solution)
 
 
 def early_exercise_premiums(attached: DataFrame, steps: int = 100) -> DataFrame:
@@ -100,8 +100,5 @@ def early_exercise_premiums(attached: DataFrame, steps: int = 100) -> DataFrame:
     inputs = ("s", "k", "t", "rf", "hist_vol")
     puts = priceable(attached).where(F.col("type") == "put").select(*CONTRACT_KEY, *inputs)
     values = solvers.binomial_put_values(*map(F.col, inputs), steps=steps)
-    return (
-        spread(puts, *CONTRACT_KEY)
-        .select(*CONTRACT_KEY, F.inline(F.array(values)))
-        .withColumn("premium", F.col("american") - F.col("european"))
-    )
+    valued = with_fields(spread(puts, *CONTRACT_KEY), values).drop(*inputs)
+    return valued.withColumn("premium", F.col("american") - F.col("european"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strikelens.operators.joins import lookup
 from strikelens.workspace import materialize
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 Order = Sequence[Column | str]
 
@@ -28,16 +28,6 @@ def newest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
     return top_per_group(rows, keys, [F.desc(name) for name in precedence], 1).drop("pos")
 
 
-def range_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Cut the rows into even ranges of ``keys`` and ``order``, numbered in ``SLICE``.
-
-    A large group spans many slices. The cuts come from a sample, so the result is materialized to
-    make all its readers see the same ones.
-    """
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's position ``pos`` in its group, from 1, and the group's size ``group_n``.
 
@@ -47,54 +37,63 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     in_order = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        .withColumns({_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    slices = in_order.groupBy(*keys, SLICE).agg(
+    slices = in_order.groupBy(*keys, _SLICE).agg(
         F.count("*").alias("size"), F.max("_serial").alias("last_serial")
     )
     group = Window.partitionBy(*keys)
     shifts = slices.select(
         *keys,
-        SLICE,
-        (F.sum("size").over(group.orderBy(SLICE)) - F.col("last_serial")).alias("_shift"),
+        _SLICE,
+        (F.sum("size").over(group.orderBy(_SLICE)) - F.col("last_serial")).alias("_shift"),
         F.sum("size").over(group).alias("group_n"),
     )
     position = (F.col("_serial") + F.col("_shift")).alias("pos")
-    return lookup(in_order, shifts, [*keys, SLICE]).select(*rows.columns, position, "group_n")
+    return lookup(in_order, shifts, [*keys, _SLICE]).select(*rows.columns, position, "group_n")
 
 
 def extreme_so_far(
-    sliced: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Order,
     values: Mapping[str, Column],
     *,
     greatest: bool,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add the greatest or least of each of ``values`` over the group's strictly earlier rows.
 
-    ``sliced`` has non-null ``keys`` and a ``SLICE`` column that rises with ``order``. Each slice is
-    scanned on its own, starting from what the summaries of the slices before it carry in. The
-    greatest of a struct that begins with the order columns is the latest value seen.
+    The greatest of a struct that begins with the order columns is the latest value seen. Groups,
+    whose ``keys`` may not be null, are cut into slices. Each slice is scanned on its own, starting
+    from what the summaries of the slices before it carry in. ``slices`` is a number that rises with
+    ``order`` and is shared by a bounded number of rows; without one the cuts are found by sampling.
     """
+    if slices is None:
+        # Materializing makes the scan and the summaries see the same sampled cuts.
+        ranged = rows.repartitionByRange(*keys, *order)
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        placed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    else:
+        sliced = placed = rows.withColumn(_SLICE, slices)
+
     aggregate, combine = (F.max, F.greatest) if greatest else (F.min, F.least)
     earlier = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(*earlier)
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(*earlier)
+    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*earlier)
 
-    summaries = sliced.groupBy(*keys, SLICE).agg(
+    summaries = sliced.groupBy(*keys, _SLICE).agg(
         *(aggregate(value).alias(name) for name, value in values.items())
     )
     carry = F.struct(*(aggregate(name).over(earlier_slices).alias(name) for name in values))
     carried = (
         summaries.withColumns({"_carry": carry, "_earlier": F.count("*").over(earlier_slices)})
         .where(F.col("_earlier") > 0)
-        .select(*keys, SLICE, "_carry")
+        .select(*keys, _SLICE, "_carry")
     )
-    scanned = sliced.withColumns(
+    scanned = placed.withColumns(
         {name: aggregate(value).over(earlier_rows) for name, value in values.items()}
     )
-    return scanned.join(carried, [*keys, SLICE], "left").select(
-        *sliced.drop(SLICE).columns,
-        *(combine(name, f"_carry.{name}").alias(name) for name in values),
+    return scanned.join(carried, [*keys, _SLICE], "left").select(
+        *rows.columns, *(combine(name, f"_carry.{name}").alias(name) for name in values)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strikelens.operators.prices import by_day, surrounding_rows
 from strikelens.operators.statistics import exact_median
 from strikelens.operators.volume import attributed, spike_days
+from strikelens.workspace import materialize
 
 
 def spike_day_returns(series: DataFrame, rolling: DataFrame, days: int = 5) -> DataFrame:
@@ -42,6 +43,7 @@ def market_daily_overview(series: DataFrame, rolling: DataFrame) -> DataFrame:
         F.sum("weird_vol").alias("n_spikes"),
         F.sum("tot_vol").alias("tot_vol"),
     )
+    rolling = materialize(rolling.select("ticker", "dt", "ret", "vol20"))
     returns = rolling.groupBy("dt").agg(
         F.count("*").alias("n_returns"), F.avg("ret").alias("avg_ret")
     )

@@ -1,11 +1,12 @@
 """From price deliveries to daily bars, returns, volatility and each ticker's market state."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from strikelens.functions.numbers import annualized_volatility, finite
+from strikelens.functions.numbers import annualized_volatility, finite, ratio
 from strikelens.operators.ordering import newest, top_per_group
 from strikelens.settings import RISK_FREE_RATE, VOLATILITY_WINDOWS
 
@@ -47,15 +48,26 @@ def log_returns(bars: DataFrame) -> DataFrame:
     return _with_return(bars).where(F.col("ret").isNotNull())
 
 
-def market_state(bars: DataFrame, rate: float = RISK_FREE_RATE) -> DataFrame:
+def market_state(
+    bars: DataFrame, rate: float = RISK_FREE_RATE, recent_windows: Sequence[int] = ()
+) -> DataFrame:
     """One row per ticker, with all that valuation needs to know about the underlying.
 
     The newest bar gives the valuation date ``val_dt`` and the spot ``s``. The ``n`` returns of the
-    whole history give their span, mean and sample deviation, which ``hist_vol`` annualises.
+    whole history give their span, mean and sample deviation, which ``hist_vol`` annualises. Each
+    of ``recent_windows`` adds a column such as ``vol20``, over only that many latest returns.
     """
-    return_day = F.when(F.col("ret").isNotNull(), F.col("dt"))
+    ret = F.col("ret")
+    return_day = F.when(ret.isNotNull(), F.col("dt"))
+    age = F.count("ret").over(Window.partitionBy("ticker")) - F.count("ret").over(by_day())
+
+    def recent_volatility(size: int) -> Column:
+        deviation = F.stddev_samp(F.when(F.col("age") < size, ret))
+        return annualized_volatility(deviation).alias(f"vol{size}")
+
     return (
         _with_return(bars)
+        .withColumn("age", age)
         .groupBy("ticker")
         .agg(
             F.max("dt").alias("val_dt"),
@@ -67,36 +79,49 @@ def market_state(bars: DataFrame, rate: float = RISK_FREE_RATE) -> DataFrame:
             F.avg("ret").alias("avg_ret"),
             F.stddev_samp("ret").alias("day_vol"),
             annualized_volatility(F.stddev_samp("ret")).alias("hist_vol"),
+            *map(recent_volatility, recent_windows),
         )
     )
 
 
+def _pooled_deviation(runs: Sequence[Column]) -> Column:
+    """The sample deviation of runs of returns, from each one's ``n``, ``mean`` and ``squares``."""
+    count, squares, drift = runs[0]["n"], runs[0]["squares"], F.lit(0.0)
+    for run in runs[1:]:
+        offset = run["mean"] - runs[0]["mean"]
+        count += F.zeroifnull(run["n"])
+        squares += F.zeroifnull(run["squares"] + run["n"] * offset * offset)
+        drift += F.zeroifnull(run["n"] * offset)
+    return F.sqrt(ratio(squares - drift * drift / count, count - 1))
+
+
 def rolling_volatility(
     returns: DataFrame, windows: Sequence[int] = VOLATILITY_WINDOWS
 ) -> DataFrame:
     """The price series with ``vol20`` and ``vol60``: volatility over that many latest returns.
 
-    Windows count returns, not days, and need not be full.
+    Windows count returns, not days, and need not be full. Spark goes through a sliding frame anew
+    for every row, so only one short frame slides, and longer windows pool its earlier results.
     """
-    volatilities = [
-        annualized_volatility(F.stddev_samp("ret").over(by_day().rowsBetween(1 - size, 0))).alias(
-            f"vol{size}"
-        )
-        for size in windows
-    ]
-    return returns.select("ticker", "dt", "close", "ret", *volatilities)
-
-
-def recent_volatility(returns: DataFrame, windows: Sequence[int] = VOLATILITY_WINDOWS) -> DataFrame:
-    """Each ticker's newest ``rolling_volatility`` values, without computing the earlier ones."""
-    latest = top_per_group(returns, ["ticker"], [F.desc("dt")], max(windows))
-    volatilities = [
-        annualized_volatility(F.stddev_samp(F.when(F.col("pos") <= size, F.col("ret")))).alias(
-            f"vol{size}"
+    step = math.gcd(*windows)
+    frame = by_day().rowsBetween(1 - step, 0)
+    count = F.least(F.row_number().over(by_day()), F.lit(step))
+    run = F.struct(
+        count.alias("n"),
+        (F.sum("ret").over(frame) / count).alias("mean"),
+        (F.var_pop("ret").over(frame) * count).alias("squares"),
+    )
+    earlier_runs = {
+        f"run{back}": F.lag("run0", back).over(by_day()) for back in range(step, max(windows), step)
+    }
+    volatilities = {
+        f"vol{size}": annualized_volatility(
+            _pooled_deviation([F.col(f"run{back}") for back in range(0, size, step)])
         )
         for size in windows
-    ]
-    return latest.groupBy("ticker").agg(*volatilities)
+    }
+    pooled = returns.withColumn("run0", run).withColumns(earlier_runs).withColumns(volatilities)
+    return pooled.select("ticker", "dt", "close", "ret", *volatilities)
 
 
 def return_histogram(returns: DataFrame, bins: int = 35) -> DataFrame:

@@ -9,8 +9,8 @@ from strikelens.functions import measures
 from strikelens.functions.black_scholes import payoff_side
 from strikelens.functions.flags import FLAG_NAMES, risk_flags, risk_label, risk_score
 from strikelens.functions.numbers import finite
-from strikelens.operators.joins import lookup, under_each_setting
-from strikelens.operators.ordering import extreme_so_far, range_slices
+from strikelens.operators.joins import under_each_setting
+from strikelens.operators.ordering import extreme_so_far
 from strikelens.operators.quotes import CONTRACT_KEY, QUOTE_PRECEDENCE
 from strikelens.operators.valuation import attach_market_state, with_model_value
 from strikelens.settings import RISK_FREE_RATE, STANDARD_RULES, VOLATILITY_WINDOWS, RiskRules
@@ -57,9 +57,8 @@ def score_chain(
 
 def with_previous_label(scored: DataFrame) -> DataFrame:
     """Add ``prev_quote_id`` and ``prev_risk``, from the same contract's directly preceding quote."""
-    sliced = range_slices(scored, CONTRACT_KEY, QUOTE_PRECEDENCE)
     latest = {"_previous": F.struct(*QUOTE_PRECEDENCE, "risk")}
-    return extreme_so_far(sliced, CONTRACT_KEY, QUOTE_PRECEDENCE, latest, greatest=True).select(
+    return extreme_so_far(scored, CONTRACT_KEY, QUOTE_PRECEDENCE, latest, greatest=True).select(
         *scored.columns,
         F.col("_previous.quote_id").alias("prev_quote_id"),
         F.col("_previous.risk").alias("prev_risk"),
@@ -87,12 +86,13 @@ def compare_rule_sets(scored: DataFrame, rule_sets: DataFrame) -> DataFrame:
     )
 
 
-def score_by_volatility_window(attached: DataFrame, recent: DataFrame) -> DataFrame:
+def score_by_volatility_window(contracts: DataFrame, market: DataFrame) -> DataFrame:
     """Score the contracts, and add ``bs20``, ``risk20``, ``bs60`` and ``risk60``.
 
-    These are the value and label with the ticker's ``recent`` volatility in place of ``hist_vol``.
+    These are the value and label with the market's ``vol20`` or ``vol60`` in place of ``hist_vol``.
     """
-    rows = lookup(attached, recent, ["ticker"]).withColumnRenamed("hist_vol", "whole_history_vol")
+    attached = attach_market_state(contracts, market, also=[f"vol{size}" for size in VOLATILITY_WINDOWS])
+    rows = attached.withColumnRenamed("hist_vol", "whole_history_vol")
     for size in VOLATILITY_WINDOWS:
         rows = score_attached(rows.withColumn("hist_vol", F.col(f"vol{size}"))).select(
             *rows.columns, F.col("bs").alias(f"bs{size}"), F.col("risk").alias(f"risk{size}")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from strikelens.functions import parsing
 from strikelens.operators.joins import lookup
-from strikelens.operators.ordering import SLICE, extreme_so_far
+from strikelens.operators.ordering import extreme_so_far
 from strikelens.operators.prices import BAR_NUMBERS
+from strikelens.operators.projection import with_long_formulas
 from strikelens.operators.quotes import QUOTE_NUMBERS
 from strikelens.operators.validation import Checked, as_rejects
 from strikelens.workspace import materialize
@@ -43,7 +44,7 @@ PRICE_HEADERS = {
 
 # The cells that the risk flags depend on.
 _SCORING_INPUTS = ("k", "bid", "ask", "opt_vol", "oi", "iv")
-_ROWS_PER_SLICE = 50_000
+_ROWS_PER_SLICE = 4096
 
 
 def _cells_under(headers: dict[str, tuple[str, ...]], positions: Column) -> dict[str, Column]:
@@ -62,7 +63,7 @@ def _classify(grid: DataFrame) -> DataFrame:
     return grid.withColumn("lead", parsing.strip(F.get("cells", 0))).withColumn("role", role)
 
 
-def label_chain_rows(grid: DataFrame, rows_per_slice: int = _ROWS_PER_SLICE) -> DataFrame:
+def label_chain_rows(grid: DataFrame) -> DataFrame:
     """Give every row of the chain sheets its ``role``, and put its cells under standard names.
 
     A ``marker`` sets the option type and a ``header`` the column layout, each until the next one.
@@ -74,17 +75,17 @@ def label_chain_rows(grid: DataFrame, rows_per_slice: int = _ROWS_PER_SLICE) ->
     layout = parsing.header_positions(
         F.transform("cells", parsing.strip), CHAIN_HEADERS.values(), rightmost=True
     )
-    sliced = _classify(grid).select(
+    marked = _classify(grid).select(
         *grid.columns,
         role,
-        F.floor(F.col("row_no") / rows_per_slice).alias(SLICE),
         F.when(role == "marker", F.struct("row_no", section_type[F.col("lead")].alias("type"))).alias(
             "new_section"
         ),
         F.when(role == "header", F.struct("row_no", layout.alias("positions"))).alias("new_header"),
     )
     in_force = {"section": F.col("new_section"), "header": F.col("new_header")}
-    rows = extreme_so_far(sliced, ["source"], ["row_no"], in_force, greatest=True)
+    slices = F.floor(F.col("row_no") / _ROWS_PER_SLICE)
+    rows = extreme_so_far(marked, ["source"], ["row_no"], in_force, greatest=True, slices=slices)
 
     is_orphan = (role == "contract") & (F.col("section").isNull() | F.col("header").isNull())
     cells = _cells_under(CHAIN_HEADERS, F.col("header.positions"))
@@ -99,9 +100,9 @@ def label_chain_rows(grid: DataFrame, rows_per_slice: int = _ROWS_PER_SLICE) ->
     )
 
 
-def parse_chain_sections(grid: DataFrame, rows_per_slice: int = _ROWS_PER_SLICE) -> DataFrame:
+def parse_chain_sections(grid: DataFrame) -> DataFrame:
     """The contracts of the chain sheets, with their cells still as text."""
-    return label_chain_rows(grid, rows_per_slice).where(F.col("role") == "contract").drop("role")
+    return label_chain_rows(grid).where(F.col("role") == "contract").drop("role")
 
 
 def clean_chain_numbers(parsed: DataFrame, *, keep_sign: bool = False) -> DataFrame:
@@ -109,17 +110,16 @@ def clean_chain_numbers(parsed: DataFrame, *, keep_sign: bool = False) -> DataFr
     numbers = {
         name: parsing.clean_numeric(F.col(name), keep_sign=keep_sign) for name in QUOTE_NUMBERS
     }
-    return parsed.withColumns(numbers).withColumn("iv", parsing.normalize_iv(F.col("iv")))
+    return with_long_formulas(parsed, numbers).withColumn("iv", parsing.normalize_iv(F.col("iv")))
 
 
 def parse_chain_dates(parsed: DataFrame) -> DataFrame:
     """Add the expiry ``exp`` from each contract's symbol, and turn ``last_trade`` into a date."""
-    return parsed.withColumns(
-        {
-            "exp": parsing.parse_expiry(F.col("name"), F.col("ticker")),
-            "last_trade": parsing.parse_last_trade(F.col("last_trade")),
-        }
-    )
+    dates = {
+        "exp": parsing.parse_expiry(F.col("name"), F.col("ticker")),
+        "last_trade": parsing.parse_last_trade(F.col("last_trade")),
+    }
+    return with_long_formulas(parsed, dates)
 
 
 def chain_contracts(grid: DataFrame) -> Checked:
@@ -166,25 +166,25 @@ def price_sheet_bars(grid: DataFrame) -> Checked:
         .withColumn("complete", F.forall("positions", F.isnotnull))
         .drop("header")
     )
+    # A sheet with all columns is judged row by row; any other is reported once, by its header.
+    is_header = F.col("row_no") == F.col("header_row")
+    rows = lookup(grid, layouts, ["source"]).where(F.col("complete") != is_header)
     cells = _cells_under(PRICE_HEADERS, F.col("positions"))
-    rows = (
-        lookup(grid, layouts, ["source"])
-        .withColumns({name: parsing.strip(cell) for name, cell in cells.items()})
-        .withColumn("dt", parsing.parse_iso_date(F.substring("dt", 1, len("yyyy-MM-dd"))))
-    )
+    texts = with_long_formulas(rows, {name: parsing.strip(cell) for name, cell in cells.items()})
+
     holds_text = [(F.col(name) != "") & ~parsing.is_decimal(F.col(name)) for name in BAR_NUMBERS]
+    values = {
+        "dt": parsing.parse_iso_date(F.substring("dt", 1, len("yyyy-MM-dd"))),
+        **{name: parsing.parse_decimal(F.col(name)) for name in BAR_NUMBERS},
+        "holds_text": F.greatest(*holds_text),
+    }
+    typed = with_long_formulas(texts, values)
     fault = (
         F.when(~F.col("complete"), "missing_column")
         .when(F.isnull("dt"), "bad_date")
-        .when(F.greatest(*holds_text), "bad_number")
+        .when(F.col("holds_text"), "bad_number")
     )
-    # A sheet with all columns is judged row by row; any other is reported once, by its header.
-    is_header = F.col("row_no") == F.col("header_row")
-    judged = rows.where(F.col("complete") != is_header).withColumn("fault", fault)
-    bars = judged.where(F.isnull("fault")).select(
-        *grid.drop("cells").columns,
-        "dt",
-        *(parsing.parse_decimal(F.col(name)).alias(name) for name in BAR_NUMBERS),
+    return Checked(
+        typed.where(fault.isNull()).select(*grid.drop("cells").columns, *PRICE_HEADERS),
+        as_rejects(typed.where(fault.isNotNull()), fault, F.to_json("cells")),
     )
-    faulty = judged.where(F.isnotnull("fault"))
-    return Checked(bars, as_rejects(faulty, F.col("fault"), F.to_json("cells")))

@@ -34,7 +34,8 @@ def _fails(requirement: Column) -> Column:
 
 
 def _reasons(faults: Mapping[str, Column]) -> Column:
-    return F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
+    """An array with the name of each fault that is found, and null for the others."""
+    return F.array(*(F.when(found, name) for name, found in faults.items()))
 
 
 def quote_faults(attached: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def quote_faults(attached: DataFrame) -> DataFrame:
         "no_iv": _fails(F.col("iv") > 0),
         "no_liquidity": F.isnull("oi") | F.isnull("opt_vol"),
     }
-    return attached.withColumn("reason", F.explode(_reasons(faults)))
+    faulty = attached.where(F.greatest(*faults.values()))
+    return faulty.withColumn("reason", F.explode(_reasons(faults))).dropna(subset=["reason"])
 
 
 def bar_faults(deliveries: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def bar_faults(deliveries: DataFrame) -> DataFrame:
         clean_bars(deliveries)
         .join(winners, "bar_id", "left")
         .where(F.greatest(*faults.values()))
-        .select(*deliveries.columns, _reasons(faults).alias("reasons"))
+        .select(*deliveries.columns, F.array_compact(_reasons(faults)).alias("reasons"))
     )
 
 

@@ -4,7 +4,7 @@ The model runs on historical volatility and never on the quoted ``iv``: the scre
 market's prices are from what the stock's own past would justify.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strikelens.functions import black_scholes as model
 from strikelens.functions.measures import mid_price, scenario_return, time_to_expiry
 from strikelens.operators.joins import lookup
+from strikelens.operators.projection import with_long_formulas
 from strikelens.operators.quotes import calls_and_puts
 from strikelens.settings import RISK_FREE_RATE, STANDARD_SHOCKS, Shocks
 
@@ -19,14 +20,15 @@ SCENARIO_COLUMNS = tuple("s_up10 s_dn10 vol_up25 bs_up10 bs_dn10 bs_vol_up up10_
 
 
 def attach_market_state(
-    contracts: DataFrame, market: DataFrame, rate: float = RISK_FREE_RATE
+    contracts: DataFrame, market: DataFrame, rate: float = RISK_FREE_RATE, also: Sequence[str] = ()
 ) -> DataFrame:
     """Add the ticker's ``val_dt``, ``s`` and ``hist_vol``, the rate ``rf``, ``t`` and ``mid``.
 
-    A contract whose ticker has no prices stays, with nulls.
+    A contract whose ticker has no prices stays, with nulls. ``also`` names further columns of
+    ``market`` to take along.
     """
-    attached = lookup(contracts, market.select("ticker", "val_dt", "s", "hist_vol"), ["ticker"])
-    return attached.withColumns(
+    state = market.select("ticker", "val_dt", "s", "hist_vol", *also)
+    return lookup(contracts, state, ["ticker"]).withColumns(
         {
             "rf": F.lit(float(rate)),
             "t": time_to_expiry(F.col("exp"), F.col("val_dt")),
@@ -44,8 +46,7 @@ def priceable(attached: DataFrame) -> DataFrame:
 def with_valuations(attached: DataFrame, cases: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """Value the contracts in several cases, each a suffix mapped to a spot and a volatility.
 
-    A case adds ``d1``, ``d2``, ``delta``, ``itm_prob`` and ``bs``, with its suffix. Each step is a
-    projection of its own, so that the next one reads its results instead of repeating them.
+    A case adds ``d1``, ``d2``, ``delta``, ``itm_prob`` and ``bs``, each with its suffix.
     """
     strike, years, rate = F.col("k"), F.col("t"), F.col("rf")
     side, discounted_strike = F.col("_side"), F.col("_discounted_strike")
@@ -62,7 +63,7 @@ def with_valuations(attached: DataFrame, cases: Mapping[str, tuple[Column, Colum
         values[f"bs{suffix}"] = model.bs_price(
             side, spot, discounted_strike, F.col(delta), F.col(itm_prob)
         )
-    valued = attached.withColumns(distances).withColumns(chances).withColumns(values)
+    valued = with_long_formulas(attached.withColumns(distances), chances).withColumns(values)
     return valued.drop("_side", "_discounted_strike")
 
 

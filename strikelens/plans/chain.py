@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strikelens.operators import chain_shape, exposure, model_checks
+from strikelens.operators.prices import log_returns, market_state
 from strikelens.operators.regression import SKEW_GROUP, fitted_values, linear_fit
 from strikelens.operators.robust_regression import huber_fit
 from strikelens.operators.scoring import score_attached
+from strikelens.operators.valuation import attach_market_state
 from strikelens.plans.inputs import MarketData
+from strikelens.workspace import materialize
 
 
 def stress_grid_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +21,9 @@ def stress_grid_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 95% value at risk and expected shortfall of each ticker's open interest."""
     data = MarketData(spark, data_dir)
-    return exposure.historical_value_at_risk(data.attached_contracts(), data.returns())
+    closes = materialize(data.bars().select("ticker", "dt", "close"))
+    attached = attach_market_state(data.contracts(), market_state(closes))
+    return exposure.historical_value_at_risk(attached, log_returns(closes))
 
 
 def expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strikelens.functions.flags import FLAG_NAMES
 from strikelens.operators import reports, scoring, statistics, validation, valuation, views
 from strikelens.operators.joins import replicate_rows
-from strikelens.operators.prices import recent_volatility
+from strikelens.operators.prices import market_state
 from strikelens.plans.inputs import MarketData
+from strikelens.settings import VOLATILITY_WINDOWS
 from strikelens.sources.sinks import write_table
 from strikelens.workspace import scratch_folder
 
@@ -132,7 +133,8 @@ def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote's value and label on 20-day and 60-day volatility, next to its usual label."""
     data = MarketData(spark, data_dir)
-    scored = scoring.score_by_volatility_window(data.attached_quotes(), recent_volatility(data.returns()))
+    market = market_state(data.bars(), recent_windows=VOLATILITY_WINDOWS)
+    scored = scoring.score_by_volatility_window(data.quotes(), market)
     return scored.select("quote_id", "risk", "bs20", "risk20", "bs60", "risk60")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strikelens.functions import parsing
 from strikelens.operators.joins import lookup
+from strikelens.operators.projection import with_long_formulas
 from strikelens.operators.validation import Checked, as_rejects
 from strikelens.operators.volume import project_volume
 from strikelens.sources.archive import list_files
@@ -37,17 +38,12 @@ def _with_positions(files: DataFrame) -> DataFrame:
 
 def _read_lines(lines: DataFrame, files: DataFrame) -> Checked:
     """Type the ``lines`` of the accepted ``files``; both carry ``path`` and ``positions``."""
-    fields = {
-        name: F.get("fields", F.col("positions")[i]) for i, name in enumerate(VOLUME_HEADERS)
+    split = lines.where(F.col("line") != "").withColumn("fields", parsing.split_csv_line(F.col("line")))
+    values = {
+        name: parsing.csv_field_value(F.get("fields", F.col("positions")[index]))
+        for index, name in enumerate(VOLUME_HEADERS)
     }
-    report = (
-        lines.where(F.col("line") != "")
-        .withColumn("fields", parsing.split_csv_line(F.col("line")))
-        .withColumns(fields)
-    )
-    # Unpacking through a generator keeps the filters below from splitting each line over again.
-    values = F.struct(*(parsing.csv_field_value(F.col(name)).alias(name) for name in fields))
-    report = report.withColumn("values", values).select("path", "line", F.inline(F.array("values")))
+    report = with_long_formulas(split, values)
     is_sound = F.isnull("volume") | parsing.is_decimal(F.col("volume"), exponent=False)
 
     # A file's own header fails the test like any repeat of it, but is no fault.

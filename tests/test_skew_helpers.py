@@ -77,10 +77,9 @@ def test_sliced_scan_equals_a_window(as_if_large, facts, greatest, aggregate):
     rows = facts.dropna()
     rare = F.when(F.col("value") == 7, F.hash("quote_id", "value"))
     earlier = Window.partitionBy("key").orderBy("quote_id").rowsBetween(Window.unboundedPreceding, -1)
-    sliced = ordering.range_slices(rows, ["key"], ["quote_id"])
-    assert largest_partition(sliced) < ROWS / 4
-    scanned = ordering.extreme_so_far(sliced, ["key"], ["quote_id"], {"seen": rare}, greatest=greatest)
+    scanned = ordering.extreme_so_far(rows, ["key"], ["quote_id"], {"seen": rare}, greatest=greatest)
     assert_same_rows(scanned, rows.withColumn("seen", aggregate(rare).over(earlier)))
+    assert largest_partition(scanned) < ROWS / 4
 
 
 def test_a_line_can_be_fitted_to_a_whole_table(spark):
