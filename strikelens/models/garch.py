@@ -75,7 +75,7 @@ def fit_garch(returns: DataFrame, min_returns: int = 100) -> DataFrame:
     has_moved = F.exists("rets", lambda ret: ret != 0)
     histories = return_histories(returns).where((F.size("rets") >= min_returns) & has_moved)
     return (
-        spread(histories, "ticker")
+        spread(histories)
         .withColumn("fit", fit("rets"))
         .select("ticker", F.size("rets").cast("long").alias("n"), "fit.*")
         .withColumn("next_vol", annualized_volatility(F.sqrt("next_var")))

@@ -6,11 +6,12 @@ from strikelens.functions.flags import FLAG_NAMES
 from strikelens.jobs import charts, screen
 from strikelens.operators.quotes import clean_quotes
 from strikelens.operators.reports import partition_summary
+from strikelens.operators.scoring import score_chain
 from strikelens.plans.inputs import MarketData
 from strikelens.sources.archive import unpack_archive
 from strikelens.sources.sinks import side_by_side, write_partitioned_chain
 from strikelens.sources.tables import read_table
-from strikelens.workspace import scratch_folder
+from strikelens.workspace import fill_cores, scratch_folder
 
 _CONTRACT = (*screen.SHEET_ROW, "ticker", "name", "type", "exp", "k")
 
@@ -71,7 +72,9 @@ def risk_report_job(spark: SparkSession, data_dir: str, output: str | None = Non
 def scored_chain_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the full-width scored chain as CSV, and return it as read back."""
     output = output or scratch_folder(spark, "chain-export")
-    return screen.export_scores(MarketData(spark, data_dir).scored_quotes(), ("quote_id",), output)
+    data = MarketData(spark, data_dir)
+    scored = score_chain(fill_cores(data.quotes()), data.market())
+    return screen.export_scores(scored, ("quote_id",), output)
 
 
 def chain_partitioned_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Daily series are narrow but dear per row, so even a small shuffle should keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Room for the market state of about a million tickers; beyond it, lookups shuffle and salt.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Spark drops a checkpoint once nothing refers to it, which a long-running stream relies on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.

@@ -40,8 +40,14 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash ``rows`` over all cores ahead of a step whose cost is in computing, not in bytes.
+    """Deal ``rows`` to all cores, by ``keys`` if given, ahead of a step that is dear per row.
 
     Spark sizes partitions by bytes, and would give such a step too few tasks.
     """
     return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def fill_cores(scanned: DataFrame) -> DataFrame:
+    """``spread`` freshly read rows, but only if their files give too few tasks for the cores."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
