@@ -8,9 +8,11 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strikelens.jobs.capacity import run_capacity_test
 from strikelens.jobs.screen import run_market_state, run_option_screen, run_volume_spikes
 from strikelens.jobs.workbook_loader import WorkbookLoader
 from strikelens.plans import chain, ingest, loads, models, prices, runs, screen, streams, volume
+from strikelens.plans.inputs import MarketData
 from strikelens.session import build_session
 from strikelens.settings import RISK_FREE_RATE, RiskRules
 from strikelens.sources.sinks import write_csv, write_table
@@ -47,6 +49,10 @@ def _load_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     loader.ledger.read().groupBy("kind", "status").count().orderBy("kind", "status").show()
 
 
+def _capacity(spark: SparkSession, args: argparse.Namespace) -> None:
+    run_capacity_test(MarketData(spark, args.data).attached_quotes(), args.output).show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     plan = named_plans()[args.name]
     writes_tables = "output" in inspect.signature(plan).parameters
@@ -82,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     command("market-state", _market_state, "work out spot and volatility", "workbooks", "output")
     command("volume-spikes", _volume_spikes, "find spikes in option volume", "volume", "output")
     command("load-workbooks", _load_workbooks, "load new workbooks once", "workbooks", "output")
+    command("capacity", _capacity, "time the scoring of ever larger chains", "data", "output")
 
     query = command("query", _query, "run a ready-made query or job", "data")
     query.add_argument("name", choices=named_plans(), metavar="name", help="see the list command")

@@ -80,13 +80,18 @@ def run_chain_scoring(
     rules: RiskRules = STANDARD_RULES,
     rate: float = RISK_FREE_RATE,
 ) -> DataFrame:
-    """From the grid of the chain sheets to the CSV export ``scores``, which is returned."""
+    """From the grid of the chain sheets to the CSV export ``scores``, which is returned.
+
+    The number of contracts found is logged, and written per ticker and type to ``found``.
+    """
     contracts = sheets.chain_contracts(grid)
     logger.info("Found %d contracts", contracts.rows.count())
+    scored = score_chain(contracts.rows, market, rules, rate)
+    tables = {"found": reports.count_by_type(contracts.rows), "rejects": contracts.rejects}
     scores, _ = side_by_side(
         grid.sparkSession,
-        partial(export_scores, score_chain(contracts.rows, market, rules, rate), SHEET_ROW, output),
-        partial(write_table, contracts.rejects, f"{output}/rejects"),
+        partial(export_scores, scored, SHEET_ROW, output),
+        partial(write_tables, tables, output),
     )
     return scores
 

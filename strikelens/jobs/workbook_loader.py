@@ -39,10 +39,13 @@ class WorkbookLoader:
         """
         known = self.ledger.read().select("path")
         new_files = materialize(workbooks.drop("content").join(known, "path", "left_anti"))
-        if new_files.isEmpty():
+        earliest = new_files.agg(F.unix_micros(F.min("modified_at"))).first()[0]
+        if earliest is None:
             return
         run = uuid.uuid4().hex
-        grid = read_sheet_grid(workbooks.join(new_files, "path", "left_semi"))
+        # Unlike the join, this filter reaches the scan, so the content of older files isn't read.
+        recent = workbooks.where(F.col("modified_at") >= F.timestamp_micros(F.lit(earliest)))
+        grid = read_sheet_grid(recent.join(new_files, "path", "left_semi"))
         bars, contracts = side_by_side(
             self.spark,
             lambda: sheets.price_sheet_bars(of_kind(grid.rows, "price")),

@@ -7,6 +7,7 @@ quotes are modelled as one Gaussian over those signs, refitted without the outli
 
 import operator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,9 @@ SIGNS = ("iv_off_surface", "price_off_surface", "odd_spread", "far_from_last_tra
 _PRICE_FLOOR = 0.1
 # Variance added to every sign, so that one that hardly varies can't make tiny differences huge.
 _LEAST_VARIANCE = 1e-4
-_REFITS, _INLIER_DISTANCE = 2, 6.0
+# Distances from the mean: up to the first a quote shapes the next fit, past the second it's suspect.
+_INLIER_DISTANCE, _SUSPICIOUS_DISTANCE = 6.0, 10.0
+_REFITS = 2
 
 
 def _describe(scored: DataFrame) -> DataFrame:
@@ -51,51 +54,57 @@ def _describe(scored: DataFrame) -> DataFrame:
     return materialize(valued.select("quote_id", "ticker", "name", "risk", *named))
 
 
-def _fit_gaussian(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of the signs, where a missing sign counts as being at its mean."""
-    rows, columns = np.triu_indices(len(SIGNS))
-    mean = np.nan_to_num(np.array(described.agg(*map(F.avg, SIGNS)).first(), dtype=float))
-    offsets = _offsets(mean)
-    products = (F.avg(offsets[i] * offsets[j]) for i, j in zip(rows, columns, strict=True))
-    covariance = np.zeros((len(SIGNS), len(SIGNS)))
-    covariance[rows, columns] = np.nan_to_num(np.array(described.agg(*products).first(), dtype=float))
-    covariance[columns, rows] = covariance[rows, columns]
-    return mean, covariance + _LEAST_VARIANCE * np.eye(len(SIGNS))
+class _Gaussian(NamedTuple):
+    """A normal distribution of the signs. A missing sign counts as being at its mean."""
 
+    mean: np.ndarray
+    covariance: np.ndarray
 
-def _offsets(mean: np.ndarray) -> list[Column]:
-    return [F.zeroifnull(F.col(name) - centre) for name, centre in zip(SIGNS, mean.tolist(), strict=True)]
+    def offsets(self) -> list[Column]:
+        centres = zip(SIGNS, self.mean.tolist(), strict=True)
+        return [F.coalesce(F.col(name) - centre, F.lit(0.0)) for name, centre in centres]
 
+    def distance(self) -> Column:
+        """The Mahalanobis distance, as the length of the whitened offsets from the mean."""
+        offsets = self.offsets()
+        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
+        whitened = (
+            reduce(operator.add, map(operator.mul, offsets, weights[: row + 1]))
+            for row, weights in enumerate(whitening)
+        )
+        return F.sqrt(reduce(operator.add, (value * value for value in whitened)))
 
-def _distance(mean: np.ndarray, covariance: np.ndarray) -> Column:
-    """The Mahalanobis distance, as the length of the whitened offsets from the mean."""
-    offsets = _offsets(mean)
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
-    whitened = (
-        reduce(operator.add, map(operator.mul, offsets, weights[: row + 1]))
-        for row, weights in enumerate(whitening)
-    )
-    return F.sqrt(reduce(operator.add, (value * value for value in whitened)))
+    def strongest_sign(self) -> Column:
+        deviations = np.sqrt(self.covariance.diagonal()).tolist()
+        strengths = (
+            F.struct((F.abs(offset) / deviation).alias("strength"), F.lit(name).alias("sign"))
+            for name, offset, deviation in zip(SIGNS, self.offsets(), deviations, strict=True)
+        )
+        return F.greatest(*strengths)["sign"]
+
+    def refitted(self, described: DataFrame) -> "_Gaussian":
+        """The distribution of ``described``, from one pass over its offsets from this one."""
+        size, offsets = len(SIGNS), self.offsets()
+        products = (first * second for first in offsets for second in offsets)
+        averages = described.agg(*map(F.avg, (*offsets, *products))).first()
+        shift, moments = np.split(np.array([average or 0.0 for average in averages]), [size])
+        covariance = moments.reshape(size, size) - np.outer(shift, shift)
+        return _Gaussian(self.mean + shift, covariance + _LEAST_VARIANCE * np.eye(size))
 
 
 def anomaly_scores(scored: DataFrame) -> DataFrame:
     """Every priceable quote's ``anomaly_score`` in standard deviations, and its ``main_sign``."""
     described = _describe(scored)
-    mean, covariance = _fit_gaussian(described)
+    normal = _Gaussian(np.zeros(len(SIGNS)), np.eye(len(SIGNS))).refitted(described)
     for _ in range(_REFITS):
-        mean, covariance = _fit_gaussian(described.where(_distance(mean, covariance) <= _INLIER_DISTANCE))
-    deviations = np.sqrt(covariance.diagonal()).tolist()
-    strengths = (
-        F.struct((F.abs(offset) / deviation).alias("strength"), F.lit(name).alias("sign"))
-        for name, offset, deviation in zip(SIGNS, _offsets(mean), deviations, strict=True)
-    )
-    return described.withColumns(
-        {"anomaly_score": _distance(mean, covariance), "main_sign": F.greatest(*strengths)["sign"]}
-    ).drop(*SIGNS)
+        normal = normal.refitted(described.where(normal.distance() <= _INLIER_DISTANCE))
+    verdict = {"anomaly_score": normal.distance(), "main_sign": normal.strongest_sign()}
+    return described.withColumns(verdict).drop(*SIGNS)
 
 
-def rank_suspicious_quotes(scored: DataFrame, min_score: float = _INLIER_DISTANCE) -> DataFrame:
-    """The quotes beyond ``min_score`` that the screen doesn't label ``avoid``, worst first by ``pos``."""
-    missed = anomaly_scores(scored).where((F.col("anomaly_score") > min_score) & (F.col("risk") != "avoid"))
+def rank_suspicious_quotes(scored: DataFrame, min_score: float = _SUSPICIOUS_DISTANCE) -> DataFrame:
+    """The quotes beyond ``min_score`` that aren't labelled ``avoid``, worst first by ``pos``."""
+    is_missed = (F.col("anomaly_score") > min_score) & (F.col("risk") != "avoid")
+    missed = anomaly_scores(scored).where(is_missed)
     ranked = number_rows(missed, [], [F.desc("anomaly_score"), "quote_id"])
     return ranked.select("pos", *missed.columns)

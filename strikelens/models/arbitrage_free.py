@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import indicator
+from strikelens.operators.chain_shape import parity_gaps
 from strikelens.operators.joins import lookup
 from strikelens.operators.model_checks import with_solved_volatility
 from strikelens.operators.valuation import with_valuations
@@ -116,13 +117,23 @@ def calibrate_surfaces(attached: DataFrame) -> DataFrame:
     )
 
 
+def _at_implied_spot(attached: DataFrame) -> DataFrame:
+    """Move ``s`` to where the ticker's calls and puts agree that it was when they were quoted.
+
+    The last close is hours or days off. Against it, calls and puts imply different volatilities.
+    """
+    gaps = parity_gaps(attached).groupBy("ticker").agg(F.percentile_approx("gap", 0.5).alias("gap"))
+    return lookup(attached, gaps, ["ticker"]).withColumn("s", F.col("s") + F.zeroifnull("gap"))
+
+
 def revalue_on_surface(attached: DataFrame) -> DataFrame:
-    """Every contract's ``surface_iv`` and ``surface_value``, and whether that lies ``within_quote``.
+    """Every contract's ``surface_iv`` and ``surface_value``, and whether that is ``within_quote``.
 
     They are null for an expired contract, and for a ticker without a spot or any usable quote.
     """
     shown = ("ticker", "name", "type", "exp", "k", "bid", "ask")
-    contracts = materialize(attached.select(*shown, "mid", "s", "t", "rf"))
+    inputs = attached.select(*shown, "quote_id", "mid", "s", "t", "rf")
+    contracts = _at_implied_spot(materialize(inputs))
     located = lookup(_with_moneyness(contracts), calibrate_surfaces(contracts), ["ticker"])
     vol = _surface_volatility(F, F.col("moneyness"), F.col("t"), map(F.col, PARAMETERS))
     on_surface = located.withColumn("surface_iv", F.when(F.isnotnull("moneyness"), vol))
@@ -130,6 +141,7 @@ def revalue_on_surface(attached: DataFrame) -> DataFrame:
     inside = value.between(F.col("bid"), F.col("ask"))
     return with_valuations(on_surface, {"_surface": (F.col("s"), F.col("surface_iv"))}).select(
         *shown,
+        F.col("s").alias("implied_spot"),
         "surface_iv",
         # Far out of the money, rounding can leave a value just below zero.
         F.when(value < 0, 0.0).otherwise(value).alias("surface_value"),

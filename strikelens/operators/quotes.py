@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import finite
-from strikelens.operators.ordering import newest
+from strikelens.operators.ordering import extreme_so_far, newest
 from strikelens.settings import OPTION_TYPES
 
 CONTRACT_KEY = ("ticker", "name")
@@ -25,6 +25,14 @@ def current_chain(quotes: DataFrame) -> DataFrame:
     return newest(quotes, CONTRACT_KEY, QUOTE_PRECEDENCE)
 
 
+def with_previous_quote(quotes: DataFrame, *columns: str) -> DataFrame:
+    """Add the ``quote_id`` and ``columns`` of the contract's preceding quote, prefixed ``prev_``."""
+    latest = {"_previous": F.struct(*QUOTE_PRECEDENCE, *columns)}
+    paired = extreme_so_far(quotes, CONTRACT_KEY, QUOTE_PRECEDENCE, latest, greatest=True)
+    previous = {f"prev_{name}": F.col("_previous")[name] for name in ("quote_id", *columns)}
+    return paired.withColumns(previous).drop("_previous")
+
+
 def calls_and_puts(quotes: DataFrame) -> DataFrame:
     """The rows whose type is spelt exactly ``call`` or ``put``."""
     return quotes.where(F.col("type").isin(*OPTION_TYPES))

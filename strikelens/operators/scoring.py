@@ -10,8 +10,6 @@ from strikelens.functions.black_scholes import payoff_side
 from strikelens.functions.flags import FLAG_NAMES, risk_flags, risk_label, risk_score
 from strikelens.functions.numbers import finite
 from strikelens.operators.joins import under_each_setting
-from strikelens.operators.ordering import extreme_so_far
-from strikelens.operators.quotes import CONTRACT_KEY, QUOTE_PRECEDENCE
 from strikelens.operators.valuation import attach_market_state, with_model_value
 from strikelens.settings import RISK_FREE_RATE, STANDARD_RULES, VOLATILITY_WINDOWS, RiskRules
 
@@ -55,16 +53,6 @@ def score_chain(
     return score_attached(attach_market_state(contracts, market, rate), rules)
 
 
-def with_previous_label(scored: DataFrame) -> DataFrame:
-    """Add ``prev_quote_id`` and ``prev_risk``, from the same contract's directly preceding quote."""
-    latest = {"_previous": F.struct(*QUOTE_PRECEDENCE, "risk")}
-    return extreme_so_far(scored, CONTRACT_KEY, QUOTE_PRECEDENCE, latest, greatest=True).select(
-        *scored.columns,
-        F.col("_previous.quote_id").alias("prev_quote_id"),
-        F.col("_previous.risk").alias("prev_risk"),
-    )
-
-
 def compare_rule_sets(scored: DataFrame, rule_sets: DataFrame) -> DataFrame:
     """Count each ticker's labels under every rule set, and those that differ from ``risk``.
 

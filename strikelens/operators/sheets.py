@@ -4,6 +4,8 @@ A grid has one row per sheet row: its file ``source``, the ``ticker`` that the f
 its position ``row_no`` and its ``cells`` as text.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from strikelens.operators.quotes import QUOTE_NUMBERS
 from strikelens.operators.validation import Checked, as_rejects
 from strikelens.workspace import materialize
 
+# Column names, each with the headers under which a sheet may hold it.
+Headers = Mapping[str, Sequence[str]]
+
 # The first cells that give a chain sheet its structure, and the headers of its columns.
 SECTION_TYPES = {"Calls": "call", "Puts": "put"}
 HEADER_MARK = "Contract Name"
@@ -47,7 +52,7 @@ _SCORING_INPUTS = ("k", "bid", "ask", "opt_vol", "oi", "iv")
 _ROWS_PER_SLICE = 4096
 
 
-def _cells_under(headers: dict[str, tuple[str, ...]], positions: Column) -> dict[str, Column]:
+def _cells_under(headers: Headers, positions: Column) -> dict[str, Column]:
     return {name: F.get("cells", positions[i]) for i, name in enumerate(headers)}
 
 
@@ -63,7 +68,7 @@ def _classify(grid: DataFrame) -> DataFrame:
     return grid.withColumn("lead", parsing.strip(F.get("cells", 0))).withColumn("role", role)
 
 
-def label_chain_rows(grid: DataFrame) -> DataFrame:
+def label_chain_rows(grid: DataFrame, headers: Headers = CHAIN_HEADERS) -> DataFrame:
     """Give every row of the chain sheets its ``role``, and put its cells under standard names.
 
     A ``marker`` sets the option type and a ``header`` the column layout, each until the next one.
@@ -73,7 +78,7 @@ def label_chain_rows(grid: DataFrame) -> DataFrame:
     role = F.col("role")
     section_type = F.create_map(*(F.lit(text) for pair in SECTION_TYPES.items() for text in pair))
     layout = parsing.header_positions(
-        F.transform("cells", parsing.strip), CHAIN_HEADERS.values(), rightmost=True
+        F.transform("cells", parsing.strip), headers.values(), rightmost=True
     )
     marked = _classify(grid).select(
         *grid.columns,
@@ -88,7 +93,7 @@ def label_chain_rows(grid: DataFrame) -> DataFrame:
     rows = extreme_so_far(marked, ["source"], ["row_no"], in_force, greatest=True, slices=slices)
 
     is_orphan = (role == "contract") & (F.col("section").isNull() | F.col("header").isNull())
-    cells = _cells_under(CHAIN_HEADERS, F.col("header.positions"))
+    cells = _cells_under(headers, F.col("header.positions"))
     return rows.select(
         "source",
         "row_no",
@@ -100,9 +105,9 @@ def label_chain_rows(grid: DataFrame) -> DataFrame:
     )
 
 
-def parse_chain_sections(grid: DataFrame) -> DataFrame:
-    """The contracts of the chain sheets, with their cells still as text."""
-    return label_chain_rows(grid).where(F.col("role") == "contract").drop("role")
+def parse_chain_sections(grid: DataFrame, headers: Headers = CHAIN_HEADERS) -> DataFrame:
+    """The contracts of the chain sheets, still as text. Extend ``headers`` to keep more columns."""
+    return label_chain_rows(grid, headers).where(F.col("role") == "contract").drop("role")
 
 
 def clean_chain_numbers(parsed: DataFrame, *, keep_sign: bool = False) -> DataFrame:

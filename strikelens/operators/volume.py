@@ -28,7 +28,7 @@ def project_volume(report: DataFrame, *keep: str) -> DataFrame:
         F.col("underlying").alias("ticker"),
         F.col("product_type").alias("prod"),
         F.col("exchange").alias("exch"),
-        F.col("volume").cast("double").alias("vol"),
+        F.col("volume").try_cast("double").alias("vol"),
     )
 
 

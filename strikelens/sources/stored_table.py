@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,79 +14,98 @@ from strikelens.operators.ordering import newest
 from strikelens.sources.folders import finished_subfolders
 from strikelens.sources.sinks import replacing
 
-_SNAPSHOT = "snapshot"
+
+class _Part(NamedTuple):
+    """A subfolder with the changes of the loads numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+    label: str
 
 
 def _load_label(load: str) -> str:
     return f"load-{quote(load, safe='')}"
 
 
+def _standing(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_withdrawn")).drop("_load", "_withdrawn")
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with one row per key, to which each load adds a numbered folder of changed rows.
+    """A table to which each load adds a numbered folder of changed rows.
+
+    A load costs only as much as its changes. It counts once Spark has marked its folder complete,
+    so a stopped job leaves no half load, and a load sent again under its name is skipped. For each
+    of the ``keys``, readers keep the row with the greatest ``precedence`` columns, then from the
+    latest load; without keys, every row stays.
 
-    Writing a load costs only as much as its changes. It counts once Spark has marked its folder
-    complete, so a stopped job leaves no half load, and a load that is sent again under its name is
-    skipped. Readers keep the row with the greatest ``precedence`` columns, then from the latest
-    load. A snapshot after every ``loads_per_snapshot`` loads keeps that cheap: folders before the
-    latest snapshot are no longer read.
+    To keep reading cheap, every ``fan_in`` folders are merged into one, every ``fan_in`` of those
+    again, and so on. The folders that a merge covers are left in place but no longer read.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
-    loads_per_snapshot: int = 16
+    fan_in: int = 16
 
     def holds(self, load: str) -> bool:
         """Whether the load of this name has been applied."""
-        return any(label == _load_label(load) for _, label in self._versions())
+        return any(part.label == _load_label(load) for part in self._parts())
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that match ``within``, a table of key columns, if given."""
-        changes = self._scan(self._live_versions())
-        if within is not None:
+        parts = self._live_parts()
+        changes = self._scan(parts)
+        if parts and within is not None:
             changes = lookup(changes, within.distinct(), within.columns, "left_semi")
-        current = newest(changes, self.keys, [*self.precedence, "_version"])
-        return current.where(~F.col("_withdrawn")).drop("_version", "_withdrawn")
+        return _standing(self._resolve(changes) if len(parts) > 1 else changes)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load inserted or replaced."""
-        changes = self._scan([v for v in self._versions() if v[1] == _load_label(load)])
-        return changes.where(~F.col("_withdrawn")).drop("_version", "_withdrawn")
+        return _standing(self._scan([p for p in self._parts() if p.label == _load_label(load)]))
 
-    def upsert(self, rows: DataFrame, load: str, withdraw: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, load: str, withdraw: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key, but remove the keys where ``withdraw`` holds."""
         if self.holds(load):
             return
-        self._append(rows, _load_label(load), F.lit(False) if withdraw is None else withdraw)
-        if len(self._live_versions()) > self.loads_per_snapshot:
-            self._append(self.read(), _SNAPSHOT, F.lit(False))
-
-    def _versions(self) -> list[tuple[int, str]]:
-        names = (name.split("-", 1) for name in finished_subfolders(self.spark, self.folder))
-        return [(int(number), label) for number, label in names]
-
-    def _live_versions(self) -> list[tuple[int, str]]:
-        versions = self._versions()
-        base = max((number for number, label in versions if label == _SNAPSHOT), default=0)
-        return [(number, label) for number, label in versions if number >= base]
-
-    def _path(self, number: int, label: str) -> str:
-        return f"{self.folder}/{number:010d}-{label}"
-
-    def _scan(self, versions: Sequence[tuple[int, str]]) -> DataFrame:
-        schema = f"{self.schema}, _version bigint, _withdrawn boolean"
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(self._path(*v) for v in versions))
-
-    def _append(self, rows: DataFrame, label: str, withdraw: Column) -> None:
-        number = max((number for number, _ in self._versions()), default=0) + 1
+        number = max((part.last for part in self._parts()), default=0) + 1
         changes = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)),
-            F.lit(number).cast("long").alias("_version"),
-            withdraw.eqNullSafe(True).alias("_withdrawn"),
+            F.lit(number).cast("long").alias("_load"),
+            F.lit(withdraw).eqNullSafe(True).alias("_withdrawn"),
         )
-        replacing(changes).parquet(self._path(number, label))
+        replacing(changes).parquet(self._path(_Part(number, number, _load_label(load))))
+        if number % self.fan_in == 0:
+            self._merge_up_to(number)
+
+    def _merge_up_to(self, number: int) -> None:
+        span = self.fan_in
+        while number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        merged = _Part(number - span + 1, number, "merged")
+        covered = [part for part in self._live_parts() if part.first >= merged.first]
+        replacing(self._resolve(self._scan(covered))).parquet(self._path(merged))
+
+    def _resolve(self, changes: DataFrame) -> DataFrame:
+        return newest(changes, self.keys, [*self.precedence, "_load"]) if self.keys else changes
+
+    def _parts(self) -> list[_Part]:
+        names = (name.split("-", 2) for name in finished_subfolders(self.spark, self.folder))
+        return [_Part(int(first), int(last), label) for first, last, label in names]
+
+    def _live_parts(self) -> list[_Part]:
+        live = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+            if not live or part.first > live[-1].last:
+                live.append(part)
+        return live
+
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.first:08d}-{part.last:08d}-{part.label}"
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _load bigint, _withdrawn boolean")
+        return reader.parquet(*map(self._path, parts))

@@ -26,23 +26,20 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         "content",
     )
     listing = list_files(scan, folder)
-    empty = listing.select("stored_as").join(found.select("stored_as"), "stored_as", "left_anti")
-    files = found.unionByName(empty, allowMissingColumns=True).join(listing, "stored_as", "left")
+    empty = listing.join(found.select("stored_as"), "stored_as", "left_anti")
+    files = found.union(empty.select("stored_as", F.current_timestamp(), F.lit(b"")))
 
     steps = F.split("stored_as", "/")
-    from_file = {
+    facts = {
         "path": F.col("stored_as"),
         "kind": F.get(steps, 0),
         "ticker": F.get(steps, 1),
         "modified_at": F.col("modificationTime"),
-        "content": F.lit(b""),
     }
-    return files.select(
-        *(
-            (F.coalesce(name, default) if name in files.columns else default).alias(name)
-            for name, default in from_file.items()
-        )
-    )
+    if recorded := facts.keys() & listing.columns:
+        files = files.join(listing, "stored_as", "left")
+        facts |= {name: F.coalesce(name, facts[name]) for name in recorded}
+    return files.select(*(fact.alias(name) for name, fact in facts.items()), "content")
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from strikelens.sources.tables import SCHEMAS
 def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int = 8 * 2**30) -> DataFrame:
     """Stream the Parquet files that land in ``inbox``, with the declared schema of ``table``.
 
-    A batch takes files up to ``batch_bytes``, which also bounds what one hot key can bring.
+    A batch takes files up to ``batch_bytes``, so that a backlog is worked off in steps.
     """
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
@@ -28,8 +28,9 @@ class StreamingJob:
     def __init__(self, store: str):
         self.store = store
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The stream of changes that ``apply`` receives."""
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """From the job's input streams to the stream of changes that ``apply`` receives."""
+        (stream,) = streams
         return stream
 
     def apply(self, batch: DataFrame, load: str) -> None:

@@ -32,8 +32,9 @@ class LiveMarketState(StreamingJob):
 class OptionToStockVolume(StreamingJob):
     """Option volume against share volume, for each ticker and day that both streams have reached.
 
-    A stream-to-stream join would keep every row and pair each delivery with each line. One
-    aggregation over both streams keeps a single row per day: its winning bar and its total.
+    The job takes the price deliveries first and the report lines second. Joining the two streams
+    would keep every row and pair each delivery with each line. One aggregation over both keeps a
+    single row per day: its winning bar and its total.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -42,7 +43,8 @@ class OptionToStockVolume(StreamingJob):
             opt_to_stock double"""
         self.result = StoredTable(spark, f"{store}/option_to_stock", schema, BAR_KEY)
 
-    def transform(self, deliveries: DataFrame, report: DataFrame) -> DataFrame:
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        deliveries, report = streams
         bar = F.struct(*BAR_PRECEDENCE, "close", "stk_vol")
         bars = clean_bars(deliveries).select(*BAR_KEY, bar.alias("bar"))
         lines = project_volume(report).select(*BAR_KEY, "vol")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikelens.functions.measures import mid_price, relative_spread
-from strikelens.operators.quotes import CONTRACT_KEY, clean_quotes
-from strikelens.operators.scoring import score_chain, with_previous_label
+from strikelens.operators.quotes import CONTRACT_KEY, clean_quotes, with_previous_quote
+from strikelens.operators.scoring import score_chain
 from strikelens.settings import STANDARD_RULES, RiskRules
 from strikelens.sources.stored_table import StoredTable
 from strikelens.streaming.job import StreamingJob
@@ -22,7 +22,7 @@ class QuoteScoring(StreamingJob):
         self.market, self.rules = materialize(market), rules
         schema = """quote_id bigint, ticker string, name string, mid double, bs double, score int,
             risk string"""
-        self.result = StoredTable(spark, f"{store}/scored_quotes", schema, ["quote_id"])
+        self.result = StoredTable(spark, f"{store}/scored_quotes", schema)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self.result.upsert(score_chain(clean_quotes(batch), self.market, self.rules), load)
@@ -67,7 +67,7 @@ class RiskChangeAlerts(StreamingJob):
     """An alert for each quote whose label differs from that of the contract's quote before it.
 
     A late quote takes its place in the contract's stored history. That affects two alerts at most,
-    its own and its successor's, and only those that change are written.
+    its own and its successor's, and only those are written or withdrawn.
     """
 
     def __init__(
@@ -75,24 +75,18 @@ class RiskChangeAlerts(StreamingJob):
     ):
         super().__init__(store)
         self.market, self.rules = materialize(market), rules
-        keys = [*CONTRACT_KEY, "quote_id"]
         quote = "quote_id bigint, ticker string, name string"
-        self.labels = StoredTable(
-            spark, f"{store}/labels", f"{quote}, quoted_at timestamp, risk string", keys
-        )
-        schema = f"{quote}, prev_quote_id bigint, prev_risk string, risk string"
-        self.result = StoredTable(spark, f"{store}/risk_changes", schema, keys)
+        labels = f"{quote}, quoted_at timestamp, risk string"
+        alerts = f"{quote}, prev_quote_id bigint, prev_risk string, risk string"
+        self.labels = StoredTable(spark, f"{store}/labels", f"{labels}, load string")
+        self.result = StoredTable(spark, f"{store}/risk_changes", alerts, ["quote_id"])
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.labels.upsert(score_chain(clean_quotes(batch), self.market, self.rules), load)
-        contracts = self.labels.read_load(load).select(*CONTRACT_KEY)
-        standing = self.result.read(within=contracts).select(
-            "quote_id", F.col("prev_quote_id").alias("alerted_after")
-        )
-        alert_after = F.when(F.col("risk") != F.col("prev_risk"), F.col("prev_quote_id"))
-        changes = (
-            with_previous_label(self.labels.read(within=contracts))
-            .join(standing, "quote_id", "left")
-            .where(~alert_after.eqNullSafe(F.col("alerted_after")))
-        )
-        self.result.upsert(changes, load, withdraw=alert_after.isNull())
+        scored = score_chain(clean_quotes(batch), self.market, self.rules)
+        self.labels.upsert(scored.withColumn("load", F.lit(load)), load)
+        histories = self.labels.read(within=self.labels.read_load(load).select(*CONTRACT_KEY))
+        quotes = with_previous_quote(histories, "risk", "load")
+
+        is_alert = F.col("risk") != F.col("prev_risk")
+        affected = F.when(F.col("load") == load, is_alert).otherwise(F.col("prev_load") == load)
+        self.result.upsert(quotes.where(affected), load, withdraw=~is_alert)

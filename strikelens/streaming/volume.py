@@ -1,5 +1,8 @@
 """Streaming jobs on the lines of the exchange volume report."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,12 @@ from strikelens.streaming.job import StreamingJob
 _DAY = ("ticker", "dt")
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from lines.aggregate([]).to_batches()
+
+
 class DistinctVolumeTotals(StreamingJob):
     """Daily totals in which a line that is delivered more than once counts once.
 
@@ -25,15 +34,23 @@ class DistinctVolumeTotals(StreamingJob):
         schema = "ticker string, dt date, n_lines bigint, tot_vol double"
         self.result = StoredTable(spark, f"{store}/daily_totals", schema, _DAY)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return volume.daily_volume(volume.attributed(volume.project_volume(stream)).dropDuplicates())
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        (report,) = streams
+        lines = volume.attributed(volume.project_volume(report))
+        # A stream's dropDuplicates shuffles all copies of a line to one task, so thin them out first.
+        thinned = lines.mapInArrow(_distinct_per_batch, lines.schema)
+        return volume.daily_volume(thinned.dropDuplicates())
 
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         (report,) = streams
-        lines = volume.project_volume(report, "loaded_at", "trade_date")
-        unattributed = lines.where(F.isnull("dt") | F.isnull("ticker"))
-        writer = unattributed.writeStream.format("parquet").option("path", f"{self.store}/unattributed_lines")
-        return [*super().start(report, every=every), self._launch(writer, "unattributed_progress", every)]
+        set_aside = (
+            volume.project_volume(report, "loaded_at", "trade_date")
+            .where(F.isnull("dt") | F.isnull("ticker"))
+            .writeStream.format("parquet")
+            .option("path", f"{self.store}/unattributed_lines")
+        )
+        totals = super().start(report, every=every)
+        return [*totals, self._launch(set_aside, "unattributed_progress", every)]
 
 
 class VolumeSpikeAlerts(StreamingJob):

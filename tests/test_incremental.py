@@ -1,5 +1,6 @@
 """Stored tables end up the same however loads are split, ordered, repeated or interrupted."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -17,7 +18,7 @@ from tests.stopping import Stopped, stop_before_writing
 
 @pytest.fixture
 def store(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path), "key string, value int", ["key"], loads_per_snapshot=3)
+    return StoredTable(spark, str(tmp_path), "key string, value int", ["key"])
 
 
 def upsert(store: StoredTable, load: str, values: dict) -> None:
@@ -25,8 +26,8 @@ def upsert(store: StoredTable, load: str, values: dict) -> None:
     store.upsert(rows, load, withdraw=F.col("value") < 0)
 
 
-def test_later_loads_replace_and_withdraw_rows(store):
-    expected = {}
+def test_later_loads_replace_and_withdraw_rows_across_merges(store):
+    store, expected = replace(store, fan_in=2), {}
     steps = [{"a": 1, None: 2}, {"a": None, "b": 4}, {"b": -1}, {}, {None: -1}, {"b": 5, "c": -1}, {"a": 6}]
     for number, values in enumerate(steps):
         upsert(store, f"day {number}/[*]", values)
@@ -111,7 +112,7 @@ def test_workbooks_load_once_across_a_stop(spark, tmp_path):
         "e": ("notes", chain),
         "f": ("price", prices[:99]),
     }
-    rows = [dict(path=path, kind=kind, ticker="T", content=data) for path, (kind, data) in files.items()]
+    rows = [dict(path=path, kind=kind, ticker="T", modified_at=made_up.NOON, content=data) for path, (kind, data) in files.items()]
     workbooks = made_up.table(spark, "workbooks", rows)
     loader = WorkbookLoader(spark, str(tmp_path))
     with stop_before_writing("ledger"), pytest.raises(Stopped):

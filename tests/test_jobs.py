@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from strikelens.cli import main
+from strikelens.jobs.capacity import run_capacity_test
 from strikelens.jobs.screen import run_market_state, run_option_screen
+from strikelens.jobs.workbook_loader import WorkbookLoader
 from strikelens.plans import ingest, ingest_sql, loads, prices_sql, runs, screen_sql
+from strikelens.plans.inputs import MarketData
 from strikelens.sources.tables import read_table
 from tests import made_up, textbook
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -111,6 +114,24 @@ def test_ledger_of_the_sample_workbooks(spark, medium_dir, decoded_dir):
     assert_same_rows(loaded, run_sql(statement, decoded_dir))
 
 
+def test_capacity_test_times_each_multiple(spark, small_dir, tmp_path):
+    attached = MarketData(spark, small_dir).attached_quotes()
+    timings = run_capacity_test(attached, str(tmp_path), (1, 2, 5))
+    assert rows_of(timings, "mult", "rows") == [(n, n * attached.count()) for n in (1, 2, 5)]
+    assert sum(row.resid for row in timings.collect()) == pytest.approx(0, abs=1e-9)
+    assert spark.read.csv(f"{tmp_path}/fit", header=True).first().n == "3"
+
+
+def test_command_line_loads_each_workbook_once(spark, downloads):
+    for _ in range(2):
+        main(f"load-workbooks --workbooks {downloads}/books --output {downloads}/store".split())
+    assert rows_of(WorkbookLoader(spark, f"{downloads}/store").ledger.read(), "status", "n_rows") == [
+        *[("loaded", 1)] * 3,
+        ("loaded", 4),
+        *[("unreadable", 0)] * 2,
+    ]
+
+
 def test_command_line_screen_takes_other_limits(spark, downloads, capsys):
     folders = f"--workbooks {downloads}/books --volume {downloads}/volume --output {downloads}/out"
     main(f"screen {folders} --min-oi 2000 --avoid-from 1".split())
