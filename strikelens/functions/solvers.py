@@ -20,7 +20,9 @@ _NEWTON_STEPS = 30
 _TREES_AT_ONCE = 512
 
 
-def _value_and_vega(contracts: np.ndarray, vol: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+def _value_and_vega(
+    contracts: np.ndarray, vol: np.ndarray | float
+) -> tuple[np.ndarray, np.ndarray]:
     side, spot, discounted_strike, root_years = contracts
     deviation = vol * root_years
     d1 = np.log(spot / discounted_strike) / deviation + 0.5 * deviation
@@ -71,7 +73,8 @@ def implied_volatility(
             solvable = valid & ~too_low & ~too_high
             solved = np.full(target.size, np.nan)
             solved[solvable] = _find_volatility(contracts[:, solvable], target[solvable])
-        status = np.select([~valid, too_low, too_high], ["invalid", "too_low", "too_high"], "solved")
+        failures = {"invalid": ~valid, "too_low": too_low, "too_high": too_high}
+        status = np.select(list(failures.values()), list(failures), "solved")
         return pd.DataFrame({"status": status, "solved_iv": solved})
 
     return solve(F.struct(side, spot, discounted_strike, F.sqrt(years), price))

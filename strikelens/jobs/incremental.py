@@ -16,13 +16,17 @@ from strikelens.sources.stored_table import StoredTable
 from strikelens.sources.tables import SCHEMAS
 from strikelens.workspace import materialize
 
+_DAY = ("ticker", "dt")
+
 
 class PriceHistory:
     """The tables ``bars``, with one bar per ticker and day, and ``undated_bars``."""
 
     def __init__(self, spark: SparkSession, store: str):
         schema = SCHEMAS["price_bars"]
-        self.bars = StoredTable(spark, f"{store}/bars", schema, prices.BAR_KEY, prices.BAR_PRECEDENCE)
+        self.bars = StoredTable(
+            spark, f"{store}/bars", schema, _DAY, prices.BAR_PRECEDENCE, sorted_by=_DAY
+        )
         self.undated = StoredTable(spark, f"{store}/undated_bars", schema, ["bar_id"])
 
     def merge(self, deliveries: DataFrame, load: str) -> None:
@@ -35,7 +39,8 @@ class PriceHistory:
 
     def market_after(self, load: str) -> DataFrame:
         """The market state of the tickers that got bars in ``load``, over all their stored bars."""
-        return prices.market_state(self.bars.read(within=self.bars.read_load(load).select("ticker")))
+        tickers = self.bars.read_load(load).select("ticker")
+        return prices.market_state(self.bars.read(within=tickers))
 
 
 class CurrentChain:
@@ -59,13 +64,14 @@ class VolumeSeries:
     """The table ``volume_series``: daily totals with their moving averages and spike flags."""
 
     def __init__(self, spark: SparkSession, store: str):
-        schema = "ticker string, dt date, n_lines bigint, tot_vol double, ma20 double, weird_vol int"
-        self.series = StoredTable(spark, f"{store}/volume_series", schema, ["ticker", "dt"])
+        schema = """ticker string, dt date, n_lines bigint, tot_vol double, ma20 double,
+            weird_vol int"""
+        self.series = StoredTable(spark, f"{store}/volume_series", schema, _DAY, sorted_by=_DAY)
 
     def add(self, report: DataFrame, load: str) -> None:
         """Add report lines to their trade dates, and repair the averages that those days enter.
 
-        Earlier lines aren't read again, only their tickers' totals, and only changed rows are written.
+        Only the stored totals of the load's tickers are read, and only changed rows are written.
         """
         if self.series.holds(load):
             return
@@ -94,12 +100,14 @@ class RiskScores:
         schema = f"""quote_id bigint, ticker string, name string, {flags}, score int, risk string,
             old_score int, old_risk string"""
         self.history = PriceHistory(spark, store)
-        self.scores = StoredTable(spark, f"{store}/scores", schema, ["ticker", "quote_id"])
+        keys = ("ticker", "quote_id")
+        self.scores = StoredTable(spark, f"{store}/scores", schema, keys, sorted_by=keys)
 
     def add_quotes(self, cleaned_quotes: DataFrame, load: str) -> None:
         """Score quotes against the prices stored so far."""
         scored = score_chain(cleaned_quotes, prices.market_state(self.history.bars.read()))
-        self.scores.upsert(scored.withColumns({"old_score": F.lit(None), "old_risk": F.lit(None)}), load)
+        no_past = {"old_score": F.lit(None), "old_risk": F.lit(None)}
+        self.scores.upsert(scored.withColumns(no_past), load)
 
     def add_prices(self, deliveries: DataFrame, cleaned_quotes: DataFrame, load: str) -> DataFrame:
         """Take in new bars, rescore only their tickers' quotes and return those whose score moved.

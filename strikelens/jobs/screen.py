@@ -4,7 +4,7 @@ No bad file fails a run: it is listed with a reason in the output's ``rejects``
 """
 
 import logging
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def run_market_state(spark: SparkSession, workbook_folder: str, output: str) ->
 
 
 def run_volume_spikes(spark: SparkSession, volume_folder: str, output: str) -> DataFrame:
-    """From volume reports to the tables ``volume_series``, which is returned, and ``latest_volume``."""
+    """From volume reports to ``volume_series``, which is returned, and ``latest_volume``."""
     lines = read_volume_folder(spark, volume_folder)
     tables = {"volume_series": volume.volume_series(lines.rows), "rejects": lines.rejects}
     series = write_tables(tables, output)["volume_series"]
@@ -140,7 +140,7 @@ def run_option_screen(
         "top_risk_by_ticker": reports.top_risk_contracts(screened, row_key=SHEET_ROW),
         "top_risk": views.market_top_risk(spark, row_key=SHEET_ROW),
         "row_counts": row_counts({**counted, "chain": contracts.rows, "daily": series}),
-        "rejects": reduce(DataFrame.union, (read.rejects for read in (grid, bars, contracts, lines))),
+        "rejects": grid.rejects.union(bars.rejects).union(contracts.rejects).union(lines.rejects),
     }
     side_by_side(
         spark,

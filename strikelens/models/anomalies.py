@@ -2,7 +2,7 @@
 
 The seven flags ask whether a contract is a poor buy; this asks whether its quote is believable. A
 quote is described by how well its fields agree with each other and with its ticker's chain. Normal
-quotes are modelled as one Gaussian over those signs, refitted without the outliers of the fit before.
+quotes are modelled as one Gaussian over those signs, refitted without the last fit's outliers.
 """
 
 import operator
@@ -25,7 +25,7 @@ SIGNS = ("iv_off_surface", "price_off_surface", "odd_spread", "far_from_last_tra
 _PRICE_FLOOR = 0.1
 # Variance added to every sign, so that one that hardly varies can't make tiny differences huge.
 _LEAST_VARIANCE = 1e-4
-# Distances from the mean: up to the first a quote shapes the next fit, past the second it's suspect.
+# Within the first distance a quote shapes the next fit; beyond the second it is suspicious.
 _INLIER_DISTANCE, _SUSPICIOUS_DISTANCE = 6.0, 10.0
 _REFITS = 2
 

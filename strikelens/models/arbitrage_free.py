@@ -47,7 +47,9 @@ def _admissible(free: np.ndarray) -> tuple[np.ndarray, ...]:
     return *np.exp(free[:3]), rho, eta_share * 2 / np.sqrt(1 + np.abs(rho)), gamma_share / 2
 
 
-def _calibrate(moneyness: np.ndarray, years: np.ndarray, vol: np.ndarray, weight: np.ndarray) -> tuple:
+def _calibrate(
+    moneyness: np.ndarray, years: np.ndarray, vol: np.ndarray, weight: np.ndarray
+) -> tuple:
     """Levenberg-Marquardt on a Cauchy loss, with a weak prior that settles thinly quoted chains."""
     log_var = 2 * np.log(np.median(vol))
     prior, prior_weight = np.array([log_var, log_var, 1.0, -0.3, -1.0, 1.0]), 0.05
@@ -106,7 +108,8 @@ def calibrate_surfaces(attached: DataFrame) -> DataFrame:
 
     @F.pandas_udf(", ".join(f"{name} double" for name in PARAMETERS))
     def calibrate(chains: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_calibrate(*chain.reshape(-1, 4).T) for chain in chains], columns=PARAMETERS)
+        surfaces = [_calibrate(*chain.reshape(-1, 4).T) for chain in chains]
+        return pd.DataFrame(surfaces, columns=PARAMETERS)
 
     return (
         spread(cells, "ticker")

@@ -29,7 +29,7 @@ def split_by_time(examples: DataFrame, test_days: int) -> tuple[DataFrame, DataF
 
 
 def absolute_errors(test: DataFrame, actual: str, model: str, baseline: str) -> Metrics:
-    """The mean absolute errors of a model and a baseline, over the rows with an ``actual`` value."""
+    """The mean absolute errors of a model and a baseline, where ``actual`` is known."""
     errors = test.agg(
         F.count(actual).alias("test_rows"),
         F.avg(F.abs(F.col(model) - F.col(actual))).alias("model_error"),

@@ -64,7 +64,7 @@ def _leading_directions(
 def return_factors(
     returns: DataFrame, count: int = 3, min_returns: int = 60, basis_cells: int = 1_000_000
 ) -> DataFrame:
-    """Each ticker's ``loading`` on the first ``count`` factors, and the share each has ``explained``.
+    """Each ticker's ``loading`` on the first ``count`` factors, and their share ``explained``.
 
     Only arrays over the trading days leave the executors, never one over the tickers. Factors
     beyond the directions that the returns span are all zero.
@@ -79,7 +79,8 @@ def return_factors(
 
     @F.pandas_udf("array<double>")
     def project(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series([row for part in as_matrices(batch, calendar) for row in part @ directions])
+        loadings = [part @ directions for part in as_matrices(batch, calendar)]
+        return pd.Series(list(np.concatenate(loadings)))
 
     explained = F.lit((values / vectors.count()).tolist())
     return vectors.select("ticker", F.posexplode(project(F.struct("days", "rets")))).select(

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import annualized_volatility
@@ -25,6 +25,16 @@ def _log_volatility(volatility: Column) -> Column:
     return F.log(F.greatest(volatility, F.lit(_LEAST_VOLATILITY)))
 
 
+def _volatility_features() -> dict[str, Column]:
+    """The mean move over several spans, from the total ``moved`` in the ``days`` so far."""
+    moved, days = F.col("moved"), F.col("days")
+    means = {
+        name: (moved - F.lag(moved, span, 0.0).over(by_day())) / F.least(days, F.lit(span))
+        for name, span in {"week": 5, "month": 20, "quarter": 60}.items()
+    }
+    return {name: _log_volatility(mean) for name, mean in {**means, "ever": moved / days}.items()}
+
+
 def forecast_volatility(rolling: DataFrame, horizon: int = 20, test_days: int = 90) -> Evaluated:
     """Forecast ``vol20`` as it will be ``horizon`` returns on, for each of the last ``test_days``.
 
@@ -32,20 +42,18 @@ def forecast_volatility(rolling: DataFrame, horizon: int = 20, test_days: int =
     moves over the last week, month and quarter and over the whole history. Its baseline is today's
     ``vol20``, which also stands in for it when there is nothing to train on.
     """
+    features = _volatility_features()
     move = annualized_volatility(F.least(F.abs("ret"), F.lit(_LARGEST_TELLING_MOVE)))
-    spans = {"week": -4, "month": -19, "quarter": -59, "ever": Window.unboundedPreceding}
-    examples = rolling.select(
+    totals = {"moved": F.sum(move).over(by_day()), "days": F.row_number().over(by_day())}
+    examples = rolling.withColumns(totals).select(
         "ticker",
         "dt",
         "vol20",
         F.lead("vol20", horizon).over(by_day()).alias("actual_vol"),
         F.lead("dt", horizon).over(by_day()).alias("outcome_dt"),
-        *(
-            _log_volatility(F.avg(move).over(by_day().rowsBetween(start, 0))).alias(name)
-            for name, start in spans.items()
-        ),
+        *(feature.alias(name) for name, feature in features.items()),
     )
-    assembler = VectorAssembler(inputCols=list(spans), outputCol="features")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     train, test = (
         assembler.transform(part.where(F.col("vol20") > 0))
         for part in split_by_time(examples, test_days)

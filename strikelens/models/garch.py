@@ -43,7 +43,7 @@ def _likeliest(squares: np.ndarray, pairs: np.ndarray) -> tuple[float, np.ndarra
 
 
 def _fit(returns: np.ndarray) -> tuple[float, ...]:
-    """The likelihood can have several peaks, so a grid finds the best and a local search climbs it."""
+    """The likelihood can have several peaks: a grid finds the best, a local search climbs it."""
     long_var = np.mean(returns**2)
     squares = returns**2 / long_var
     cells = round(1 / _GRID_STEP)

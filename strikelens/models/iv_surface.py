@@ -103,9 +103,8 @@ def fill_implied_volatility(attached: DataFrame) -> Evaluated:
     """
     quoted = F.when(F.col("quote_id") % 5 == 0, "test").otherwise("train")
     role = F.when(F.col("iv") > 0, quoted).otherwise("missing")
-    contracts = materialize(
-        priceable(attached).select("ticker", "name", "k", "t", "s", "hist_vol", "iv", role.alias("role"))
-    )
+    inputs = ("ticker", "name", "k", "t", "s", "hist_vol", "iv")
+    contracts = materialize(priceable(attached).select(*inputs, role.alias("role")))
     is_training = F.col("role") == "train"
     predicted = with_learned_iv(contracts, is_training)
 

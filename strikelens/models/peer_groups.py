@@ -32,8 +32,9 @@ def _with_points(profiles: DataFrame) -> DataFrame:
         F.col(name) / deviation if deviation else F.lit(0.0)
         for name, deviation in zip(FEATURES, deviations, strict=True)
     )
-    arranged = profiles.repartition(count // _TICKERS_PER_TASK + 1, "ticker")
-    return materialize(arranged.sortWithinPartitions("ticker").withColumn("point", F.array(*scaled)))
+    points = profiles.withColumn("point", F.array(*scaled))
+    arranged = points.repartition(count // _TICKERS_PER_TASK + 1, "ticker")
+    return materialize(arranged.sortWithinPartitions("ticker"))
 
 
 def cluster_tickers(profiles: DataFrame, groups: int = 5) -> DataFrame:

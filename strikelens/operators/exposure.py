@@ -65,7 +65,8 @@ def stress_grid(attached: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def _losses(positions: DataFrame, moves: DataFrame) -> DataFrame:
     """What each ticker's valued positions lose under each of its ranked ``moves``."""
-    per_ticker = moves.groupBy("ticker").agg(F.collect_list(F.struct("rank", "factor")).alias("moves"))
+    move = F.struct("rank", "factor")
+    per_ticker = moves.groupBy("ticker").agg(F.collect_list(move).alias("moves"))
     trials = lookup(positions, per_ticker, ["ticker"], "inner").select(
         *positions.columns, F.inline("moves")
     )

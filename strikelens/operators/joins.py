@@ -53,27 +53,31 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one task's fair share of ``rows``, and how many ``_shares`` each has.
+
+    There are fewer of them than tasks, so the result is safe to broadcast, and is marked for it.
+    """
+    sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
+    sizes = materialize(sample.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    fair_share = (sizes.agg(F.sum("_rows")).first()[0] or 1) / task_count(rows.sparkSession)
+    shares = sizes.select(*keys, (F.col("_rows") / fair_share).alias("_shares"))
+    return F.broadcast(shares.where(F.col("_shares") > 1))
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that splits each key with more than one task's fair share of the facts.
+    """A shuffle join that splits each hot key into pieces of a quarter of a task's fair share.
 
     Spark's own skew handling steps back when a later grouping could reuse the join's partitioning,
     as a report by ticker does. The salt is a hash, so a retried task sends each row the same way.
     """
-    sample = facts.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
-    sizes = materialize(sample.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    fair_share = (sizes.agg(F.sum("_rows")).first()[0] or 1) / task_count(facts.sparkSession)
-    # Fewer keys than there are tasks can exceed the fair share, which bounds this broadcast.
-    hot_keys = F.broadcast(
-        sizes.where(F.col("_rows") > fair_share).select(
-            *keys, F.ceil(4 * F.col("_rows") / fair_share).alias("_salts")
-        )
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    hot = hot_keys(facts, keys)
+    salts = F.coalesce(F.ceil(4 * F.col("_shares")), F.lit(1))
     identity = [name for name in _ROW_IDENTITY if name in facts.columns] or facts.columns
-    salted_facts = null_safe_join(facts, hot_keys, keys, "left").select(
+    salted_facts = null_safe_join(facts, hot, keys, "left").select(
         *facts.columns, F.pmod(F.xxhash64(*identity), salts).alias("_salt")
     )
-    salted_table = null_safe_join(table, hot_keys, keys, "left").select(
+    salted_table = null_safe_join(table, hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return null_safe_join(salted_facts, salted_table, [*keys, "_salt"], how).drop("_salt")

@@ -27,7 +27,8 @@ def value_last_trades(
     """
     traded = quotes.dropna(subset=["last_trade"])
     trade_days = traded.select("ticker", F.col("last_trade").alias("dt")).distinct()
-    known_then = surrounding_rows(trade_days, rolling.select("ticker", "dt", "close", "vol60")).select(
+    history = rolling.select("ticker", "dt", "close", "vol60")
+    known_then = surrounding_rows(trade_days, history).select(
         "ticker",
         F.col("dt").alias("last_trade"),
         F.col("latest.dt").alias("asof_dt"),
@@ -84,7 +85,7 @@ def backtest_itm_probability(
 
 
 def with_solved_volatility(attached: DataFrame) -> DataFrame:
-    """Add ``solved_iv``, the volatility at which the model value equals the mid, and a ``status``."""
+    """Add ``solved_iv``, the volatility at which the model gives the mid, and a ``status``."""
     solution = solvers.implied_volatility(
         payoff_side(F.col("type")),
         F.col("s"),

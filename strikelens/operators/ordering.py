@@ -1,14 +1,16 @@
 """Work that depends on row order within a group, without sending a whole group to one task."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikelens.operators.joins import lookup
+from strikelens.operators.joins import hot_keys, lookup, null_safe_join
 from strikelens.workspace import materialize
 
 _SLICE = "_slice"
+_EARLIER = (Window.unboundedPreceding, -1)
 
 Order = Sequence[Column | str]
 
@@ -64,36 +66,57 @@ def extreme_so_far(
 ) -> DataFrame:
     """Add the greatest or least of each of ``values`` over the group's strictly earlier rows.
 
-    The greatest of a struct that begins with the order columns is the latest value seen. Groups,
-    whose ``keys`` may not be null, are cut into slices. Each slice is scanned on its own, starting
-    from what the summaries of the slices before it carry in. ``slices`` is a number that rises with
-    ``order`` and is shared by a bounded number of rows; without one the cuts are found by sampling.
+    The greatest of a struct that begins with the order columns is the latest value seen. Large
+    groups, whose ``keys`` may not be null, are scanned in parallel slices. ``slices`` is a number
+    that rises with ``order`` and that a bounded number of rows share. Without one, the hot groups
+    and their cuts are found by sampling, and all other groups are scanned whole.
     """
-    if slices is None:
-        # Materializing makes the scan and the summaries see the same sampled cuts.
-        ranged = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        placed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
-    else:
-        sliced = placed = rows.withColumn(_SLICE, slices)
-
-    aggregate, combine = (F.max, F.greatest) if greatest else (F.min, F.least)
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(*earlier)
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*earlier)
-
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *(aggregate(value).alias(name) for name, value in values.items())
-    )
-    carry = F.struct(*(aggregate(name).over(earlier_slices).alias(name) for name in values))
-    carried = (
-        summaries.withColumns({"_carry": carry, "_earlier": F.count("*").over(earlier_slices)})
-        .where(F.col("_earlier") > 0)
-        .select(*keys, _SLICE, "_carry")
-    )
-    scanned = placed.withColumns(
-        {name: aggregate(value).over(earlier_rows) for name, value in values.items()}
-    )
-    return scanned.join(carried, [*keys, _SLICE], "left").select(
-        *rows.columns, *(combine(name, f"_carry.{name}").alias(name) for name in values)
-    )
+    scan = _Scan(keys, order, values, greatest)
+    if slices is not None:
+        sliced = rows.withColumn(_SLICE, slices)
+        return scan.across_slices(sliced, sliced)
+
+    rows = materialize(rows)
+    hot = hot_keys(rows, keys)
+    if hot.isEmpty():
+        return scan.within(rows, keys)
+    # Materializing makes the scan and the summaries see the same sampled cuts.
+    ranged = null_safe_join(rows, hot, keys, "left_semi").repartitionByRange(*keys, *order)
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    one_per_task = sliced.repartitionById(sliced.rdd.getNumPartitions(), _SLICE)
+    others = scan.within(null_safe_join(rows, hot, keys, "left_anti"), keys)
+    return others.unionByName(scan.across_slices(one_per_task, sliced))
+
+
+@dataclass(frozen=True)
+class _Scan:
+    keys: Sequence[str]
+    order: Order
+    values: Mapping[str, Column]
+    greatest: bool
+
+    def _extreme(self, value: Column | str) -> Column:
+        return F.max(value) if self.greatest else F.min(value)
+
+    def within(self, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        earlier = Window.partitionBy(*groups).orderBy(*self.order).rowsBetween(*_EARLIER)
+        return rows.withColumns(
+            {name: self._extreme(value).over(earlier) for name, value in self.values.items()}
+        )
+
+    def across_slices(self, to_scan: DataFrame, to_summarise: DataFrame) -> DataFrame:
+        """Scan each slice on its own, then combine that with the summaries of earlier ones."""
+        by_slice = [*self.keys, _SLICE]
+        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*_EARLIER)
+        carry = F.struct(*(self._extreme(name).over(earlier).alias(name) for name in self.values))
+        carried = (
+            to_summarise.groupBy(*by_slice)
+            .agg(*(self._extreme(value).alias(name) for name, value in self.values.items()))
+            .withColumns({"_carry": carry, "_earlier": F.count("*").over(earlier)})
+            .where(F.col("_earlier") > 0)
+            .select(*by_slice, "_carry")
+        )
+        combine = F.greatest if self.greatest else F.least
+        combined = (combine(name, f"_carry.{name}").alias(name) for name in self.values)
+        scanned = self.within(to_scan, by_slice).join(carried, by_slice, "left")
+        return scanned.select(*to_scan.columns, *combined).drop(_SLICE)

@@ -23,6 +23,6 @@ def with_long_formulas(rows: DataFrame, formulas: Mapping[str, Column]) -> DataF
     8000 bytes, which then runs about ten times slower. An expression that occurs twice in a
     projection is the exception: it gets its own method, and is called once.
     """
-    computed = {f"_computed_{name}": F.least(formula, formula) for name, formula in formulas.items()}
-    results = (F.col(column).alias(name) for column, name in zip(computed, formulas, strict=True))
-    return with_fields(rows.withColumns(computed).drop(*formulas), F.struct(*results)).drop(*computed)
+    computed = {f"_new_{name}": F.least(formula, formula) for name, formula in formulas.items()}
+    results = F.struct(*(F.col(f"_new_{name}").alias(name) for name in formulas))
+    return with_fields(rows.withColumns(computed).drop(*formulas), results).drop(*computed)

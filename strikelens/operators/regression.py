@@ -43,7 +43,7 @@ def fitted_values(rows: DataFrame, x: str, y: str, keys: Sequence[str] = ()) ->
 
 
 def market_beta(returns: DataFrame) -> DataFrame:
-    """Regress each ticker's daily returns on the market's, the plain mean of all returns that day."""
+    """Regress each ticker's daily returns on the market's, the mean of that day's returns."""
     market = returns.groupBy("dt").agg(F.avg("ret").alias("market_ret"))
     fits = linear_fit(lookup(returns, market, ["dt"]), "market_ret", "ret", ["ticker"])
     return fits.withColumnsRenamed({"slope": "beta", "intercept": "alpha"})

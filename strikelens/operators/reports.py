@@ -7,7 +7,9 @@ from strikelens.functions.flags import FLAG_NAMES
 from strikelens.operators.ordering import number_rows, top_per_group
 
 # What a list of the riskiest contracts shows of each, and what the option charts draw on.
-RISK_LIST_COLUMNS = tuple("name type k mid bs iv spr oi opt_vol be_dist itm_prob score risk".split())
+RISK_LIST_COLUMNS = tuple(
+    "name type k mid bs iv spr oi opt_vol be_dist itm_prob score risk".split()
+)
 CHART_COLUMNS = tuple("type k mid bs iv risk spr score be_dist itm_prob up10_ret dn10_ret".split())
 
 
@@ -65,7 +67,7 @@ def risk_counts(scored: DataFrame) -> DataFrame:
 def top_risk_contracts(
     scored: DataFrame, count: int = 30, row_key: tuple[str, ...] = ("quote_id",)
 ) -> DataFrame:
-    """Each ticker's riskiest contracts, by score and then spread; name and ``row_key`` break ties."""
+    """Each ticker's riskiest contracts, by score, then spread, then name and ``row_key``."""
     order = [F.desc("score"), F.desc("spr"), "name", *row_key]
     riskiest = top_per_group(scored, ["ticker"], order, count)
     return riskiest.select("ticker", "pos", *row_key, *RISK_LIST_COLUMNS)
@@ -90,7 +92,8 @@ def option_report(stressed: DataFrame) -> DataFrame:
 
 def market_vs_model(valued: DataFrame, option_type: str = "call") -> DataFrame:
     """Mid price against model value, with ``pos`` lining up a ticker's contracts by strike."""
-    points = valued.where(F.col("type") == option_type).select("quote_id", "ticker", "k", "mid", "bs")
+    one_type = valued.where(F.col("type") == option_type)
+    points = one_type.select("quote_id", "ticker", "k", "mid", "bs")
     lined_up = number_rows(points, ["ticker"], [F.asc_nulls_last("k"), "quote_id"])
     return lined_up.select("quote_id", "ticker", "pos", "k", "mid", "bs")
 

@@ -34,10 +34,11 @@ def _start(level: np.ndarray) -> np.ndarray:
 
 def _newton_step(state: np.ndarray, damping: np.ndarray | float) -> np.ndarray:
     """Damping 0 is Newton's own step, and 1 a reweighted least-squares step, which never fails."""
-    m0, m1, m2 = ((1 - damping) * state[:, _INLIER_MOMENTS] + damping * state[:, _WEIGHTED_MOMENTS]).T
+    curvature = (1 - damping) * state[:, _INLIER_MOMENTS] + damping * state[:, _WEIGHTED_MOMENTS]
+    m0, m1, m2 = curvature.T
     pull0, pull1 = state[:, _PULL].T
     determinant = np.maximum(m0 * m2 - m1 * m1, 1e-30 * m0 * m2 + np.finfo(float).tiny)
-    return np.column_stack([m2 * pull0 - m1 * pull1, m0 * pull1 - m1 * pull0]) / determinant[:, None]
+    return (np.array([m2 * pull0 - m1 * pull1, m0 * pull1 - m1 * pull0]) / determinant).T
 
 
 def _advance(state: np.ndarray, trial_sums: np.ndarray) -> np.ndarray:
@@ -46,7 +47,8 @@ def _advance(state: np.ndarray, trial_sums: np.ndarray) -> np.ndarray:
     improved = trial_sums[:, 0] < state[:, _LOSS]
     state[improved, _LINE], state[improved, _SUMS] = state[improved, _TRIAL], trial_sums[improved]
     stalled = ~improved & (state[:, _DAMPING] == 1)
-    state[:, _DAMPING] = np.clip(state[:, _DAMPING] * np.where(improved, 0.25, 8), _LEAST_DAMPING, 1)
+    damping = state[:, _DAMPING] * np.where(improved, 0.25, 8)
+    state[:, _DAMPING] = np.clip(damping, _LEAST_DAMPING, 1)
     state[:, _TRIAL] = state[:, _LINE] + _newton_step(state, state[:, [_DAMPING]])
     gap = np.abs((state[:, _PULL] * _newton_step(state, _LEAST_DAMPING)).sum(axis=1))
     state[:, _DONE] = stalled | (gap <= _RELATIVE_GAP * state[:, _LOSS] + 1e-24)
@@ -80,7 +82,9 @@ def _solve_in_task(xs: pd.Series, ys: pd.Series, threshold: float) -> pd.DataFra
 
     level, tilt = state[:, _LINE].T
     slope = tilt / span
-    return pd.DataFrame({"slope": slope, "intercept": level - slope * centre, "loss": state[:, _LOSS]})
+    return pd.DataFrame(
+        {"slope": slope, "intercept": level - slope * centre, "loss": state[:, _LOSS]}
+    )
 
 
 def _fit_small_groups(points: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
@@ -88,10 +92,11 @@ def _fit_small_groups(points: DataFrame, keys: Sequence[str], threshold: float)
     def solve(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
         return _solve_in_task(xs, ys, threshold)
 
+    in_order = F.sort_array(F.collect_list(F.struct("x", "y")))
     return (
         spread(points, *keys)
         .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list(F.struct("x", "y"))).alias("points"))
+        .agg(F.count("*").alias("n"), in_order.alias("points"))
         .where(F.array_min("points.x") < F.array_max("points.x"))
         .withColumn("fit", solve("points.x", "points.y"))
         .select(*keys, "n", "fit.*")
@@ -123,11 +128,10 @@ def _fit_large_groups(
     points = materialize(points)
     search = materialize(groups.withColumn("state", start("level")))
     while not (pending := search.where(F.col("state")[_DONE] == 0)).isEmpty():
-        sums = lookup(points, pending, keys, "inner").groupBy(*keys).agg(
-            _trial_sums(threshold).alias("sums")
-        )
-        stepped = null_safe_join(search, sums, keys, "left").withColumn("state", advance("state", "sums"))
-        search = materialize(stepped.drop("sums"))
+        trials = lookup(points, pending, keys, "inner")
+        sums = trials.groupBy(*keys).agg(_trial_sums(threshold).alias("sums"))
+        tried = null_safe_join(search, sums, keys, "left")
+        search = materialize(tried.withColumn("state", advance("state", "sums")).drop("sums"))
 
     state = F.col("state")
     slope = state[_LINE.start + 1] / F.col("span")

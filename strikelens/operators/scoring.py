@@ -68,7 +68,9 @@ def compare_rule_sets(scored: DataFrame, rule_sets: DataFrame) -> DataFrame:
         with_risk_labels(trials, rules)
         .groupBy("rule_set", "ticker")
         .agg(
-            *(F.count_if(risk == name).alias(f"n_{name}") for name in ("review", "caution", "avoid")),
+            F.count_if(risk == "review").alias("n_review"),
+            F.count_if(risk == "caution").alias("n_caution"),
+            F.count_if(risk == "avoid").alias("n_avoid"),
             F.count_if(risk != F.col("standard_risk")).alias("n_changed"),
         )
     )
@@ -79,7 +81,8 @@ def score_by_volatility_window(contracts: DataFrame, market: DataFrame) -> DataF
 
     These are the value and label with the market's ``vol20`` or ``vol60`` in place of ``hist_vol``.
     """
-    attached = attach_market_state(contracts, market, also=[f"vol{size}" for size in VOLATILITY_WINDOWS])
+    recent = [f"vol{size}" for size in VOLATILITY_WINDOWS]
+    attached = attach_market_state(contracts, market, also=recent)
     rows = attached.withColumnRenamed("hist_vol", "whole_history_vol")
     for size in VOLATILITY_WINDOWS:
         rows = score_attached(rows.withColumn("hist_vol", F.col(f"vol{size}"))).select(

@@ -76,16 +76,15 @@ def label_chain_rows(grid: DataFrame, headers: Headers = CHAIN_HEADERS) -> DataF
     ``orphan``; the rest are ``other``. Long sheets are read in slices, in parallel.
     """
     role = F.col("role")
-    section_type = F.create_map(*(F.lit(text) for pair in SECTION_TYPES.items() for text in pair))
+    types = F.create_map(*(F.lit(text) for pair in SECTION_TYPES.items() for text in pair))
+    section_type = types[F.col("lead")].alias("type")
     layout = parsing.header_positions(
         F.transform("cells", parsing.strip), headers.values(), rightmost=True
     )
     marked = _classify(grid).select(
         *grid.columns,
         role,
-        F.when(role == "marker", F.struct("row_no", section_type[F.col("lead")].alias("type"))).alias(
-            "new_section"
-        ),
+        F.when(role == "marker", F.struct("row_no", section_type)).alias("new_section"),
         F.when(role == "header", F.struct("row_no", layout.alias("positions"))).alias("new_header"),
     )
     in_force = {"section": F.col("new_section"), "header": F.col("new_header")}

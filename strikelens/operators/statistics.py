@@ -62,7 +62,7 @@ def approx_quantiles(
 def monthly_return_quantiles(
     returns: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """The spread of daily returns across the market in each month, to judge shock sizes by."""
+    """The spread of daily returns across the market in each month, to size the spot shocks by."""
     by_month = returns.withColumn("month_start", F.trunc("dt", "month"))
     return approx_quantiles(by_month, ["month_start"], ["ret"], percents, 0.0005).drop("measure")
 

@@ -21,7 +21,7 @@ class Checked(NamedTuple):
 
 
 def as_rejects(rows: DataFrame, reason: Column, detail: Column) -> DataFrame:
-    """Describe rejected input by its file ``source``, its ``row_no`` if known, and what is wrong."""
+    """Describe rejected input by its file ``source``, its ``row_no`` if known, and its fault."""
     row_no = F.col("row_no") if "row_no" in rows.columns else F.lit(None).cast("long")
     return rows.select(
         "source", row_no.alias("row_no"), reason.alias("reason"), detail.alias("detail")

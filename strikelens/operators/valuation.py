@@ -16,7 +16,9 @@ from strikelens.operators.projection import with_long_formulas
 from strikelens.operators.quotes import calls_and_puts
 from strikelens.settings import RISK_FREE_RATE, STANDARD_SHOCKS, Shocks
 
-SCENARIO_COLUMNS = tuple("s_up10 s_dn10 vol_up25 bs_up10 bs_dn10 bs_vol_up up10_ret dn10_ret".split())
+SCENARIO_COLUMNS = tuple(
+    "s_up10 s_dn10 vol_up25 bs_up10 bs_dn10 bs_vol_up up10_ret dn10_ret".split()
+)
 
 
 def attach_market_state(

@@ -1,4 +1,4 @@
-"""SQL access to a run: the views ``opts``, ``prices`` and ``rets``, and standard reports on them."""
+"""SQL access to a run: the views ``opts``, ``prices`` and ``rets``, and reports on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

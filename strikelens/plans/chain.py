@@ -1,4 +1,4 @@
-"""Queries on the chain as a whole: exposure, consistency between contracts, skew and model checks."""
+"""Queries on the chain as a whole: exposure, consistency, skew and model checks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,8 @@ def historical_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open interest, put-call ratio and net delta per ticker and expiry."""
-    return exposure.expiry_exposure(score_attached(MarketData(spark, data_dir).attached_contracts()))
+    attached = MarketData(spark, data_dir).attached_contracts()
+    return exposure.expiry_exposure(score_attached(attached))
 
 
 def put_call_parity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ FROM ({SCORED_CONTRACTS}) WHERE oi > 0 AND bs IS NOT NULL"""
 
 _STRESS_TRIALS = f"""
 SELECT *, s * spot_factor AS spot, hist_vol * vol_factor AS vol
-FROM ({_POSITIONS}), (SELECT scenario, {finite("spot_factor", "vol_factor")} FROM stress_scenarios)"""
+FROM ({_POSITIONS}),
+     (SELECT scenario, {finite("spot_factor", "vol_factor")} FROM stress_scenarios)"""
 STRESS_GRID = f"""
 SELECT ticker, scenario, count(*) AS n, sum(oi * base) AS base_value,
        sum(oi * bs) AS stressed_value, stressed_value - base_value AS pnl

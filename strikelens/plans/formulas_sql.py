@@ -18,7 +18,7 @@ def us_date(text: str) -> str:
 
 
 def normal_cdf(x: str) -> str:
-    """The normal distribution by other means than the library's: a series or a continued fraction."""
+    """The normal distribution by independent means: a series or a continued fraction."""
     z = f"least(abs({x}), 40)"
     series = f"list_reduce(range(81, 1, -2)::DOUBLE[], lambda a, i: 1 + a * {z} * {z} / i, 1e0)"
     fraction = f"list_reduce(range(90, 0, -1)::DOUBLE[], lambda a, i: {z} + i / a, {z})"
@@ -29,7 +29,7 @@ def normal_cdf(x: str) -> str:
 
 
 def valued(contracts: str, spot: str = "s", vol: str = "hist_vol") -> str:
-    """The rows of the statement ``contracts`` with ``d1``, ``d2``, ``bs``, ``delta``, ``itm_prob``."""
+    """The rows of the statement ``contracts`` with their model values."""
     return f"""
     SELECT * EXCLUDE (x1, x2, n1, n2),
            CASE type WHEN 'call' THEN {spot} * n1 - k * exp(-rf * t) * n2

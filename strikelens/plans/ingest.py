@@ -24,7 +24,9 @@ def read_sheet_grid(spark: SparkSession, data_dir: str, output: str | None = Non
     return grid.rows.select(*SHEET_ROW, "ticker", "cells")
 
 
-def read_price_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_price_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The typed bars in the price workbooks. Bad files and rows go to ``rejects``."""
     files = of_kind(read_table(spark, data_dir, "workbooks"), "price").drop("modified_at")
     grid = workbooks.read_sheet_grid(files)

@@ -23,7 +23,9 @@ def price_bars_merge(spark: SparkSession, data_dir: str, output: str | None = No
     return history.bars.read().select(*BAR_KEY, "bar_id", *BAR_NUMBERS)
 
 
-def current_chain_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def current_chain_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored newest quote of every contract, after upserting all downloads."""
     chain = CurrentChain(spark, output or scratch_folder(spark, "current-chain"))
     for load, download in split_into_loads(read_table(spark, data_dir, "option_quotes")).items():
@@ -32,7 +34,9 @@ def current_chain_upsert(spark: SparkSession, data_dir: str, output: str | None
     return stored.select(*CONTRACT_KEY, *stored.drop(*CONTRACT_KEY, "loaded_at").columns)
 
 
-def volume_series_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def volume_series_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored daily volume series, after adding all report lines as they arrived."""
     volume = VolumeSeries(spark, output or scratch_folder(spark, "volume-series"))
     for load, report in split_into_loads(read_table(spark, data_dir, "exchange_volume")).items():
@@ -53,9 +57,12 @@ def incremental_rescore(spark: SparkSession, data_dir: str, output: str | None =
     return scores.add_prices(deliveries.where(is_new), quotes, f"from-day-{last_day}")
 
 
-def workbook_load_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def workbook_load_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The ledger of every workbook's fate, after loading them as they arrived."""
     loader = WorkbookLoader(spark, output or scratch_folder(spark, "workbook-store"))
-    for arrivals in split_into_loads(read_table(spark, data_dir, "workbooks"), "modified_at").values():
+    workbooks = read_table(spark, data_dir, "workbooks")
+    for arrivals in split_into_loads(workbooks, "modified_at").values():
         loader.load(arrivals)
     return loader.ledger.read()

@@ -13,7 +13,8 @@ SELECT daily.*, ma20, weird_vol FROM ({DAILY_VOLUME}) AS daily JOIN ({VOLUME_SER
 ON daily.ticker IS NOT DISTINCT FROM series.ticker AND daily.dt IS NOT DISTINCT FROM series.dt"""
 
 _EARLIER_BARS = """(
-    FROM price_bars WHERE epoch_us(loaded_at) < (SELECT epoch_us(max(dt)::TIMESTAMP) FROM price_bars)
+    FROM price_bars
+    WHERE epoch_us(loaded_at) < (SELECT epoch_us(max(dt)::TIMESTAMP) FROM price_bars)
 )"""
 _EARLIER_MARKET = prices_sql.MARKET_STATE.replace("price_bars", _EARLIER_BARS)
 SCORE_MOVES = f"""

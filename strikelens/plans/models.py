@@ -41,7 +41,9 @@ def volatility_forecast_model(
     return _report(forecasts.forecast_volatility(MarketData(spark, data_dir).rolling()), output)
 
 
-def spike_forecast_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def spike_forecast_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The chance that a ticker's next trading day brings a volume spike."""
     return _report(forecasts.forecast_spikes(MarketData(spark, data_dir).volume_series()), output)
 

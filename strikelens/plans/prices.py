@@ -48,7 +48,9 @@ def sql_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.price_summary(spark)
 
 
-def price_bar_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def price_bar_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count each ticker's faulty deliveries, after writing them to ``bar_quarantine``."""
     output = output or scratch_folder(spark, "bar-validation")
     deliveries = MarketData(spark, data_dir).table("price_bars")

@@ -18,7 +18,8 @@ MARKET_STATE = f"""
 SELECT ticker, val_dt, s, 0.045e0 AS rf, count(ret) AS n, min(dt) AS start_dt, max(dt) AS end_dt,
        avg(ret) AS avg_ret, stddev_samp(ret) AS day_vol, day_vol * sqrt(252) AS hist_vol
 FROM (
-    SELECT ticker, max(dt) AS val_dt, arg_max_null(close, dt) AS s FROM ({DAILY_BARS}) GROUP BY ticker
+    SELECT ticker, max(dt) AS val_dt, arg_max_null(close, dt) AS s
+    FROM ({DAILY_BARS}) GROUP BY ticker
 ) LEFT JOIN ({LOG_RETURNS}) USING (ticker)
 GROUP BY ticker, val_dt, s"""
 
@@ -92,7 +93,8 @@ FROM ({valued(_TRIAL_CALLS, "close", "vol60")}) GROUP BY ALL"""
 
 CLIPPED_VOLATILITY = f"""
 WITH RECURSIVE passes AS (
-    SELECT ticker, count(*) AS n, 0 AS rounds, list(ret) AS kept FROM ({LOG_RETURNS}) GROUP BY ticker
+    SELECT ticker, count(*) AS n, 0 AS rounds, list(ret) AS kept
+    FROM ({LOG_RETURNS}) GROUP BY ticker
     UNION ALL
     SELECT ticker, n, rounds + 1, inliers
     FROM (

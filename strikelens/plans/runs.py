@@ -77,8 +77,10 @@ def scored_chain_export(spark: SparkSession, data_dir: str, output: str | None =
     return screen.export_scores(scored, ("quote_id",), output)
 
 
-def chain_partitioned_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def chain_partitioned_write(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store all quotes as ``chain``, by type and expiry, and summarise each stored partition."""
     output = output or scratch_folder(spark, "partitioned-chain")
-    stored = write_partitioned_chain(read_table(spark, data_dir, "option_quotes"), f"{output}/chain")
-    return partition_summary(clean_quotes(stored))
+    quotes = read_table(spark, data_dir, "option_quotes")
+    return partition_summary(clean_quotes(write_partitioned_chain(quotes, f"{output}/chain")))

@@ -108,15 +108,16 @@ def break_even_vs_itm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
     """A repeatable sample of ``break_even_vs_itm`` per type and label, small enough to plot."""
-    plottable = valuation.priceable(MarketData(spark, data_dir).attached_quotes()).dropna(subset=["mid"])
+    attached = MarketData(spark, data_dir).attached_quotes()
+    plottable = valuation.priceable(attached).dropna(subset=["mid"])
     points = reports.break_even_vs_itm(scoring.score_attached(plottable))
     return statistics.stratified_sample(points, ["type", "risk"], "quote_id", size)
 
 
 def replicate_scored_chain(spark: SparkSession, data_dir: str, copies: int = 10) -> DataFrame:
     """Numbered copies of the scored chain, as input for capacity tests."""
-    scored = MarketData(spark, data_dir).scored_quotes()
-    return replicate_rows(scored, copies).select("quote_id", "dup", "ticker", "name", "score", "risk")
+    replicated = replicate_rows(MarketData(spark, data_dir).scored_quotes(), copies)
+    return replicated.select("quote_id", "dup", "ticker", "name", "score", "risk")
 
 
 def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

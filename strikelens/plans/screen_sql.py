@@ -50,7 +50,8 @@ def stressed(contracts: str, key: str) -> str:
 
 FLAGS = "f_spread, f_oi, f_vol, f_be, f_prob, f_prem, f_iv"
 SCENARIOS = "s_up10, s_dn10, vol_up25, bs_up10, bs_dn10, bs_vol_up, up10_ret, dn10_ret"
-_RISK_LIST = "quote_id, name, type, k, mid, bs, iv, spr, oi, opt_vol, be_dist, itm_prob, score, risk"
+_RISK_LIST = """
+quote_id, name, type, k, mid, bs, iv, spr, oi, opt_vol, be_dist, itm_prob, score, risk"""
 
 QUOTES = f"""
 SELECT * REPLACE ({finite("k", "last_px", "bid", "ask", "chg", "pct_chg", "opt_vol", "oi", "iv")})
@@ -131,7 +132,9 @@ FROM (
     FROM ({SCORED_QUOTES}) GROUP BY ALL
 )"""
 
-_LIMITS = finite(*"max_spr min_oi min_opt_vol max_be_dist min_itm_prob max_prem max_iv_ratio".split())
+_LIMITS = finite(
+    "max_spr", "min_oi", "min_opt_vol", "max_be_dist", "min_itm_prob", "max_prem", "max_iv_ratio"
+)
 RULE_SET_COMPARISON = f"""
 SELECT rule_set, ticker, count(*) FILTER (label = 'review') AS n_review,
        count(*) FILTER (label = 'caution') AS n_caution,

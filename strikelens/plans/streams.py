@@ -22,7 +22,9 @@ def stream_volume_dedup(spark: SparkSession, data_dir: str, output: str | None =
     return _backfill(job, MarketData(spark, data_dir), "exchange_volume")
 
 
-def stream_volume_spikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_volume_spikes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The volume spike alerts that still stand once all lines are in."""
     job = VolumeSpikeAlerts(spark, output or scratch_folder(spark, "spike-alerts"))
     return _backfill(job, MarketData(spark, data_dir), "exchange_volume")
@@ -34,14 +36,18 @@ def stream_market_state(spark: SparkSession, data_dir: str, output: str | None =
     return _backfill(job, MarketData(spark, data_dir), "price_bars")
 
 
-def stream_quote_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_quote_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quotes valued and labelled as they stream in."""
     data = MarketData(spark, data_dir)
     job = QuoteScoring(spark, output or scratch_folder(spark, "quote-scoring"), data.market())
     return _backfill(job, data, "option_quotes")
 
 
-def stream_quote_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_quote_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each ticker's spreads and feed delay per quarter of an hour."""
     job = QuoteWindows(spark, output or scratch_folder(spark, "quote-windows"))
     return _backfill(job, MarketData(spark, data_dir), "option_quotes")
@@ -54,7 +60,9 @@ def stream_risk_changes(spark: SparkSession, data_dir: str, output: str | None =
     return _backfill(job, data, "option_quotes")
 
 
-def stream_price_volume_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_price_volume_join(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Option volume relative to share volume, from the price and the volume stream."""
     job = OptionToStockVolume(spark, output or scratch_folder(spark, "option-to-stock"))
     return _backfill(job, MarketData(spark, data_dir), "price_bars", "exchange_volume")

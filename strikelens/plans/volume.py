@@ -41,7 +41,9 @@ def latest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_latest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored quote with the latest option volume of its underlying."""
     data = MarketData(spark, data_dir)
-    scored = data.scored_quotes().select("quote_id", "ticker", "name", "type", "k", "mid", "score", "risk")
+    scored = data.scored_quotes().select(
+        "quote_id", "ticker", "name", "type", "k", "mid", "score", "risk"
+    )
     return volume.attach_latest_volume(scored, data.volume_series())
 
 

@@ -14,6 +14,8 @@ from strikelens.operators.ordering import newest
 from strikelens.sources.folders import finished_subfolders
 from strikelens.sources.sinks import replacing
 
+_MOST_FILTER_VALUES = 200
+
 
 class _Part(NamedTuple):
     """A subfolder with the changes of the loads numbered ``first`` to ``last``."""
@@ -31,6 +33,23 @@ def _standing(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_withdrawn")).drop("_load", "_withdrawn")
 
 
+def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all of its columns.
+
+    If its first column has few values, they become a filter, by which Parquet skips the pages that
+    lack them. A small load then costs little, however large the table is.
+    """
+    leading, *others = wanted.columns
+    found = wanted.select(leading).distinct().limit(_MOST_FILTER_VALUES + 1).collect()
+    if len(found) <= _MOST_FILTER_VALUES:
+        values = [value for (value,) in found if value is not None]
+        is_listed = F.col(leading).isin(values)
+        rows = rows.where(is_listed if len(values) == len(found) else is_listed | F.isnull(leading))
+        if not others:
+            return rows
+    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table to which each load adds a numbered folder of changed rows.
@@ -38,7 +57,7 @@ class StoredTable:
     A load costs only as much as its changes. It counts once Spark has marked its folder complete,
     so a stopped job leaves no half load, and a load sent again under its name is skipped. For each
     of the ``keys``, readers keep the row with the greatest ``precedence`` columns, then from the
-    latest load; without keys, every row stays.
+    latest load; without keys, every row stays. Files are ``sorted_by`` what readers look for.
 
     To keep reading cheap, every ``fan_in`` folders are merged into one, every ``fan_in`` of those
     again, and so on. The folders that a merge covers are left in place but no longer read.
@@ -49,6 +68,7 @@ class StoredTable:
     schema: str
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
     fan_in: int = 16
 
     def holds(self, load: str) -> bool:
@@ -60,7 +80,7 @@ class StoredTable:
         parts = self._live_parts()
         changes = self._scan(parts)
         if parts and within is not None:
-            changes = lookup(changes, within.distinct(), within.columns, "left_semi")
+            changes = _matching(changes, within)
         return _standing(self._resolve(changes) if len(parts) > 1 else changes)
 
     def read_load(self, load: str) -> DataFrame:
@@ -77,7 +97,7 @@ class StoredTable:
             F.lit(number).cast("long").alias("_load"),
             F.lit(withdraw).eqNullSafe(True).alias("_withdrawn"),
         )
-        replacing(changes).parquet(self._path(_Part(number, number, _load_label(load))))
+        self._write(changes, _Part(number, number, _load_label(load)))
         if number % self.fan_in == 0:
             self._merge_up_to(number)
 
@@ -87,7 +107,11 @@ class StoredTable:
             span *= self.fan_in
         merged = _Part(number - span + 1, number, "merged")
         covered = [part for part in self._live_parts() if part.first >= merged.first]
-        replacing(self._resolve(self._scan(covered))).parquet(self._path(merged))
+        self._write(self._resolve(self._scan(covered)), merged)
+
+    def _write(self, changes: DataFrame, part: _Part) -> None:
+        ordered = changes.sortWithinPartitions(*self.sorted_by) if self.sorted_by else changes
+        replacing(ordered).parquet(self._path(part))
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         return newest(changes, self.keys, [*self.precedence, "_load"]) if self.keys else changes

@@ -33,12 +33,14 @@ def _with_positions(files: DataFrame) -> DataFrame:
     fields = parsing.split_csv_line(F.col("header"))
     names = F.transform(fields, parsing.csv_field_value)
     found = files.withColumn("positions", parsing.header_positions(names, VOLUME_HEADERS.values()))
-    return found.withColumn("positions", F.when(F.forall("positions", F.isnotnull), F.col("positions")))
+    is_complete = F.forall("positions", F.isnotnull)
+    return found.withColumn("positions", F.when(is_complete, F.col("positions")))
 
 
 def _read_lines(lines: DataFrame, files: DataFrame) -> Checked:
     """Type the ``lines`` of the accepted ``files``; both carry ``path`` and ``positions``."""
-    split = lines.where(F.col("line") != "").withColumn("fields", parsing.split_csv_line(F.col("line")))
+    line = F.col("line")
+    split = lines.where(line != "").withColumn("fields", parsing.split_csv_line(line))
     values = {
         name: parsing.csv_field_value(F.get("fields", F.col("positions")[index]))
         for index, name in enumerate(VOLUME_HEADERS)
@@ -47,14 +49,14 @@ def _read_lines(lines: DataFrame, files: DataFrame) -> Checked:
     is_sound = F.isnull("volume") | parsing.is_decimal(F.col("volume"), exponent=False)
 
     # A file's own header fails the test like any repeat of it, but is no fault.
-    bad_lines = report.where(~is_sound).select("path", "line").exceptAll(files.select("path", "header"))
-    bad_files = files.where(F.isnull("positions")).select("path", "header")
-    return Checked(
-        project_volume(report.where(is_sound), "path"),
-        as_rejects(bad_lines.toDF("source", "text"), F.lit("bad_volume"), F.col("text")).union(
-            as_rejects(bad_files.toDF("source", "text"), F.lit("missing_column"), F.col("text"))
-        ),
+    source = F.col("path").alias("source")
+    headers = files.select(source, "header")
+    bad_lines = report.where(~is_sound).select(source, line).exceptAll(headers)
+    bad_files = files.where(F.isnull("positions")).select(source, "header")
+    rejects = as_rejects(bad_lines, F.lit("bad_volume"), line).union(
+        as_rejects(bad_files, F.lit("missing_column"), F.col("header"))
     )
+    return Checked(project_volume(report.where(is_sound), "path"), rejects)
 
 
 def read_volume_files(volume_files: DataFrame) -> Checked:
@@ -62,8 +64,9 @@ def read_volume_files(volume_files: DataFrame) -> Checked:
 
     A file that lacks a column is rejected, and so is a line whose volume is not a number.
     """
-    first_line = F.regexp_replace(F.substring_index("content", "\n", 1), rf"{_BYTE_ORDER_MARK}|\r\z", "")
-    files = _with_positions(volume_files.withColumn("header", first_line))
+    first_line = F.substring_index("content", "\n", 1)
+    header = F.regexp_replace(first_line, rf"{_BYTE_ORDER_MARK}|\r\z", "")
+    files = _with_positions(volume_files.withColumn("header", header))
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
     lines = files.dropna(subset=["positions"]).select(
         "path", "positions", F.explode(F.split(text, r"\r?\n|\r\z")).alias("line")

@@ -7,7 +7,9 @@ from strikelens.sources.stored_table import StoredTable
 from strikelens.sources.tables import SCHEMAS
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int = 8 * 2**30) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, table: str, batch_bytes: int = 8 * 2**30
+) -> DataFrame:
     """Stream the Parquet files that land in ``inbox``, with the declared schema of ``table``.
 
     A batch takes files up to ``batch_bytes``, so that a backlog is worked off in steps.
@@ -38,7 +40,7 @@ class StreamingJob:
         self.result.upsert(batch, load)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start the job, to run ``every`` interval such as ``"1 minute"``, or else to catch up once."""
+        """Start the job, to run ``every`` interval such as ``"1 minute"``, or to catch up once."""
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(self._take)
         return [self._launch(writer, "progress", every)]
 
@@ -53,7 +55,9 @@ class StreamingJob:
                 query.stop()
         return self.result.read()
 
-    def _launch(self, writer: DataStreamWriter, progress_name: str, every: str | None) -> StreamingQuery:
+    def _launch(
+        self, writer: DataStreamWriter, progress_name: str, every: str | None
+    ) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.store}/{progress_name}")
 

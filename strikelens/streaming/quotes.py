@@ -42,7 +42,9 @@ class QuoteWindows(StreamingJob):
         self.minutes, self.close_after = minutes, close_after
         schema = """ticker string, window_start timestamp, n bigint, n_late bigint, n_wide bigint,
             avg_spr double"""
-        self.result = StoredTable(spark, f"{store}/quote_windows", schema, ["ticker", "window_start"])
+        self.result = StoredTable(
+            spark, f"{store}/quote_windows", schema, ["ticker", "window_start"]
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         if self.close_after:
@@ -76,9 +78,9 @@ class RiskChangeAlerts(StreamingJob):
         super().__init__(store)
         self.market, self.rules = materialize(market), rules
         quote = "quote_id bigint, ticker string, name string"
-        labels = f"{quote}, quoted_at timestamp, risk string"
+        labels = f"{quote}, quoted_at timestamp, risk string, load string"
         alerts = f"{quote}, prev_quote_id bigint, prev_risk string, risk string"
-        self.labels = StoredTable(spark, f"{store}/labels", f"{labels}, load string")
+        self.labels = StoredTable(spark, f"{store}/labels", labels, sorted_by=CONTRACT_KEY)
         self.result = StoredTable(spark, f"{store}/risk_changes", alerts, ["quote_id"])
 
     def apply(self, batch: DataFrame, load: str) -> None:

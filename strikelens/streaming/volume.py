@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikelens.jobs.incremental import VolumeSeries
 from strikelens.operators import volume
-from strikelens.operators.joins import null_safe_join
 from strikelens.sources.stored_table import StoredTable
 from strikelens.streaming.job import StreamingJob
 
@@ -37,7 +36,7 @@ class DistinctVolumeTotals(StreamingJob):
     def transform(self, *streams: DataFrame) -> DataFrame:
         (report,) = streams
         lines = volume.attributed(volume.project_volume(report))
-        # A stream's dropDuplicates shuffles all copies of a line to one task, so thin them out first.
+        # A stream's dropDuplicates sends all copies of a line to one task, so thin them out first.
         thinned = lines.mapInArrow(_distinct_per_batch, lines.schema)
         return volume.daily_volume(thinned.dropDuplicates())
 
@@ -65,6 +64,7 @@ class VolumeSpikeAlerts(StreamingJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         self.volume.add(batch, load)
         changed = self.volume.series.read_load(load)
-        is_calm = F.col("weird_vol") == 0
-        calmed_down = null_safe_join(changed.where(is_calm), self.result.read(), _DAY, "left_semi")
-        self.result.upsert(changed.where(~is_calm).union(calmed_down), load, withdraw=is_calm)
+        calm_days = changed.where(F.col("weird_vol") == 0).select(*_DAY)
+        calmed_down = self.result.read(within=calm_days).withColumn("is_over", F.lit(True))
+        alerts = volume.spike_days(changed).unionByName(calmed_down, allowMissingColumns=True)
+        self.result.upsert(alerts, load, withdraw=F.col("is_over"))

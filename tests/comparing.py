@@ -21,8 +21,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding differences can't change the order."""
     floating = [field.name for field in table.schema if pa.types.is_floating(field.type)]
-    exact = [f.name for f in table.schema if f.name not in floating and not pa.types.is_nested(f.type)]
-    keys = pa.table({**{n: table[n] for n in exact}, **{n: pc.round(table[n], 6) for n in floating}})
+    exact = [
+        f.name for f in table.schema if f.name not in floating and not pa.types.is_nested(f.type)
+    ]
+    keys = pa.table(
+        {**{n: table[n] for n in exact}, **{n: pc.round(table[n], 6) for n in floating}}
+    )
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
@@ -36,7 +40,7 @@ def assert_same_rows(
     tolerance: float = 1e-9,
     tolerances: dict[str, float] | None = None,
 ) -> None:
-    """Same columns, types and rows. Doubles may differ by ``tolerance``, or by 1e-9 of their size."""
+    """Same columns, types and rows. Doubles may differ by ``tolerance`` or 1e-9 of their size."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [
         (f.name, _kind(f.type)) for f in expected.schema

@@ -1,4 +1,4 @@
-"""Input that is made up for the tests: invented tickers and prices, and deliberately damaged files."""
+"""Input that is made up for the tests: invented markets and deliberately damaged files."""
 
 import io
 import math
@@ -35,7 +35,8 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[dict]]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     for name in SCHEMAS:
-        table(spark, name, tables.get(name, [])).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+        rows = table(spark, name, tables.get(name, []))
+        rows.coalesce(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -43,7 +44,9 @@ def bars(ticker: str, closes: list[float | None], first_id: int = 1) -> list[dic
     """One delivery per close, on successive days that end today."""
     start = TODAY - timedelta(len(closes) - 1)
     return [
-        dict(bar_id=first_id + i, ticker=ticker, dt=start + timedelta(i), close=close, loaded_at=NOON)
+        dict(
+            bar_id=first_id + i, ticker=ticker, dt=start + timedelta(i), close=close, loaded_at=NOON
+        )
         for i, close in enumerate(closes)
     ]
 
@@ -84,7 +87,8 @@ def package(sheet_data: str, strings: str = "", properties: str = "") -> bytes:
         "styles.xml": f"""<styleSheet xmlns="{_MAIN}"><numFmts>
             <numFmt numFmtId="164" formatCode="mmm\\ d\\,\\ yyyy"/>
             <numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts><cellXfs>
-            {"".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, 164, 10, 165))}</cellXfs></styleSheet>""",
+            {"".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, 164, 10, 165))}
+            </cellXfs></styleSheet>""",
         "sharedStrings.xml": f'<sst xmlns="{_MAIN}">{strings}</sst>',
         "worksheets/sheet1.xml": f"""<worksheet xmlns="{_MAIN}"><sheetData>
             <row r="1"><c r="A1"><v>999</v></c></row></sheetData></worksheet>""",
@@ -140,8 +144,15 @@ def _awkward_bars(rng: random.Random) -> list[dict]:
                 rows.append(spoilt | dict(loaded_at=arrival + timedelta(rng.choice([0, 0, 3]))))
         rows.append(bar | dict(loaded_at=NOON + timedelta(4)))
     rows += [rows[5]] * (len(rows) // 2)
-    special = {"FLAT": [5.0] * 70, "ONE": [9.0], "TWO": [9.0, 10.0], "NOSPOT": [9.0, 8.0, 9.5, None]}
-    for ticker, closes in (special | {"ZERO": [9.0, 8.0, 9.5, 0.0], "NEG": [-1.0, -2.0, -3.0]}).items():
+    special = {
+        "FLAT": [5.0] * 70,
+        "ONE": [9.0],
+        "TWO": [9.0, 10.0],
+        "NOSPOT": [9.0, 8.0, 9.5, None],
+        "ZERO": [9.0, 8.0, 9.5, 0.0],
+        "NEG": [-1.0, -2.0, -3.0],
+    }
+    for ticker, closes in special.items():
         rows += bars(ticker, closes)
     rows += [dict(ticker=ticker, close=1.0, loaded_at=NOON) for ticker in ("HOT", "UNDATED")]
     return [row | dict(bar_id=number) for number, row in enumerate(rows)]
@@ -151,7 +162,9 @@ def _awkward_quotes(rng: random.Random) -> list[dict]:
     tickers = ["HOT"] * 6 + ["A.B"] * 3 + "hot FLAT ONE TWO NOSPOT ZERO NEG UNPRICED".split()
     rows = []
     for number in range(1500):
-        ticker, strike = rng.choice(tickers), float(rng.choice([5, 60, 80, 90, 95, 100, 105, 120, 400]))
+        ticker, strike = rng.choice(tickers), float(
+            rng.choice([5, 60, 80, 90, 95, 100, 105, 120, 400])
+        )
         days, kind = rng.choice([-3, 0, 1, 30, 30, 400]), rng.choice(["call", "put"])
         if number % 3 == 0:
             ticker, strike, days, kind = "HOT", 105.0, 30, "call"
@@ -165,7 +178,9 @@ def _awkward_quotes(rng: random.Random) -> list[dict]:
             type=rng.choice([kind] * 30 + [kind.title(), "", None]),
             exp=rng.choice([TODAY + timedelta(days)] * 30 + [None]),
             last_trade=rng.choice([TODAY - timedelta(rng.randrange(-2, 150))] * 9 + [None]),
-            **dict(k=strike, bid=bid, ask=bid + rng.choice([-0.5, 0.0, 0.1, 0.4, 3.0]), last_px=bid),
+            **dict(
+                k=strike, bid=bid, ask=bid + rng.choice([-0.5, 0.0, 0.1, 0.4, 3.0]), last_px=bid
+            ),
             **dict(chg=0.1, pct_chg=-2.0, iv=rng.uniform(0.1, 0.7)),
             **dict(opt_vol=float(rng.randrange(20)), oi=float(rng.randrange(60))),
             quoted_at=quoted_at,
@@ -182,7 +197,9 @@ def _awkward_volume(rng: random.Random) -> list[dict]:
         volume = rng.choice([rng.randrange(50)] * 12 + [2000, 900, 0, -40, None])
         line = volume_line(ticker, TODAY - timedelta(rng.randrange(140)), volume, rng.choice("XYZ"))
         if rng.random() < 0.04:
-            line["trade_date"] = rng.choice(["2/30/2024", "2024-01-02", " 1/2/2024", "1/2/2024\n", None])
+            line["trade_date"] = rng.choice(
+                ["2/30/2024", "2024-01-02", " 1/2/2024", "1/2/2024\n", None]
+            )
         if rng.random() < 0.04:
             line[rng.choice(["exchange", "product_type"])] = None
         rows += [line | dict(loaded_at=NOON - timedelta(rng.randrange(9)))] * rng.choice([1, 1, 2])
@@ -193,7 +210,9 @@ def _awkward_volume(rng: random.Random) -> list[dict]:
 def awkward_sheet(rng: random.Random, ticker: str, length: int) -> list[list]:
     """A chain sheet with shuffled and partial headers, stray markers and junk cells."""
     numbers = ["1,250", "41.2%", "-0.25", "+3", " 100 ", "95.", ".5", "1e2", "3", "105", "1.56%"]
-    junk = ["-", "", None, "nan", "$4.10", "1.2K", "\N{MINUS SIGN}2", "7\xa0", "1e999", "1d", "0x1p3"]
+    junk = [
+        "-", "", None, "nan", "$4.10", "1.2K", "\N{MINUS SIGN}2", "7\xa0", "1e999", "1d", "0x1p3"
+    ]
     days = ["10/15/2024 2:54 PM", "\xa001/02/2024", "2024-10-01 09:30:00", "2/30/2024", "2024-1-2"]
     rows = [[f"{ticker} option chain"], [], [None, "delayed"]]
     while len(rows) < length:
@@ -204,7 +223,9 @@ def awkward_sheet(rng: random.Random, ticker: str, length: int) -> list[list]:
             titles = rng.sample([*CHAIN_HEADER[1:], "\tVolume ", "Last Trade Date", None], 11)
             rows.append([rng.choice(["Contract Name", "\tContract Name\xa0"]), *titles])
         else:
-            expiry = rng.choice(["241115", "241115", "250117", "241015", "241340", "690101", "2411"])
+            expiry = rng.choice(
+                ["241115", "241115", "250117", "241015", "241340", "690101", "2411"]
+            )
             prefix = rng.choice([ticker] * 12 + [f" {ticker}", ticker.lower(), f"{ticker} AxB"])
             cells = rng.choices(numbers * 4 + junk + days * 2, k=rng.choice([11, 11, 13, 4]))
             rows.append([f"{prefix}{expiry}C00100000", *cells])
@@ -216,7 +237,9 @@ def awkward_tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
     sheets = [
         dict(source=f"{ticker}/{length}.xlsx", ticker=ticker, row_no=20_000 * number, cells=cells)
-        for ticker, length in [("HOT", 300), ("A.B", 200), ("C+(", 150), ("UNPRICED", 150), ("HOT", 3)]
+        for ticker, length in [
+            ("HOT", 300), ("A.B", 200), ("C+(", 150), ("UNPRICED", 150), ("HOT", 3)
+        ]
         for number, cells in enumerate(awkward_sheet(rng, ticker, length), 1)
     ]
     factors = [(1.0, 1.0), (0.8, 1.25), (0.0, 1.0), (1.1, -1.0), (math.nan, 1.0), (1.0, math.inf)]
@@ -226,7 +249,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         "option_quotes": _awkward_quotes(rng),
         "exchange_volume": _awkward_volume(rng),
         "chain_sheets": sheets,
-        "stress_scenarios": [dict(scenario=f"{s}/{v}", spot_factor=s, vol_factor=v) for s, v in factors],
+        "stress_scenarios": [
+            dict(scenario=f"{s}/{v}", spot_factor=s, vol_factor=v) for s, v in factors
+        ],
         "rule_sets": [
             dict.fromkeys(limits, limit) | dict(rule_set=str(limit), caution_from=1, avoid_from=3)
             for limit in (0.2, 10.0, math.nan, math.inf, -math.inf)

@@ -28,7 +28,15 @@ def upsert(store: StoredTable, load: str, values: dict) -> None:
 
 def test_later_loads_replace_and_withdraw_rows_across_merges(store):
     store, expected = replace(store, fan_in=2), {}
-    steps = [{"a": 1, None: 2}, {"a": None, "b": 4}, {"b": -1}, {}, {None: -1}, {"b": 5, "c": -1}, {"a": 6}]
+    steps = [
+        {"a": 1, None: 2},
+        {"a": None, "b": 4},
+        {"b": -1},
+        {},
+        {None: -1},
+        {"b": 5, "c": -1},
+        {"a": 6},
+    ]
     for number, values in enumerate(steps):
         upsert(store, f"day {number}/[*]", values)
         expected = {key: value for key, value in (expected | values).items() if value != -1}
@@ -47,6 +55,15 @@ def test_an_unfinished_load_does_not_count(store, tmp_path):
     assert rows_of(store.read()) == [("a", 3)]
 
 
+@pytest.mark.parametrize("count", [0, 3, 900])
+def test_reading_within_few_or_many_keys(spark, store, count):
+    upsert(store, "first", {None: 0, **{str(n): 0 for n in range(1000)}})
+    upsert(store, "second", {"1": -1, "2": 7})
+    wanted = spark.range(count).selectExpr("nullif(string(id), '0') AS key")
+    expected = {key: 7 if key == "2" else 0 for (key,) in wanted.collect() if key != "1"}
+    assert dict(store.read(within=wanted).collect()) == expected
+
+
 def shuffled_loads(table):
     """Three loads that ignore the order of arrival, one of them sent twice."""
     part = F.pmod(F.hash(*table.columns), 3)
@@ -87,7 +104,9 @@ def test_a_late_line_rewrites_only_the_days_it_affects(spark, tmp_path):
     volume = VolumeSeries(spark, str(tmp_path))
     volume.add(made_up.table(spark, "exchange_volume", lines), "all")
     volume.add(made_up.table(spark, "exchange_volume", [lines[30]]), "late")
-    assert rows_of(volume.series.read_load("late"), "ticker", "dt") == [("A", day) for day in days[30:50]]
+    assert rows_of(volume.series.read_load("late"), "ticker", "dt") == [
+        ("A", day) for day in days[30:50]
+    ]
 
 
 def test_rescoring_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
@@ -112,7 +131,10 @@ def test_workbooks_load_once_across_a_stop(spark, tmp_path):
         "e": ("notes", chain),
         "f": ("price", prices[:99]),
     }
-    rows = [dict(path=path, kind=kind, ticker="T", modified_at=made_up.NOON, content=data) for path, (kind, data) in files.items()]
+    rows = [
+        dict(path=path, kind=kind, ticker="T", modified_at=made_up.NOON, content=content)
+        for path, (kind, content) in files.items()
+    ]
     workbooks = made_up.table(spark, "workbooks", rows)
     loader = WorkbookLoader(spark, str(tmp_path))
     with stop_before_writing("ledger"), pytest.raises(Stopped):

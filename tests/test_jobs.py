@@ -28,7 +28,10 @@ def price_sheet(closes: dict[int, float]) -> bytes:
 
 @pytest.fixture
 def downloads(tmp_path) -> Path:
-    call = ["TKA241114C00100000", "10/15/2024", 100, 4, 3.9, 4.3, "-0.2", "-5%", 12, "1,250", "41.2%"]
+    call = [
+        "TKA241114C00100000", "10/15/2024", 100, 4, 3.9, 4.3, "-0.2", "-5%", 12, "1,250", "41.2%"
+    ]
+    report = f"{VOLUME_HEADER}\n1/2/2024,TKA,TKA,S,X,10\n1/3/2024,TKA,TKA,S,X,30"
     files = {
         "books/price/TKA/b older.xlsx": price_sheet({0: 50, 1: 102, 2: 99, 3: 100}),
         "books/price/TKA/a newer.xlsx": price_sheet({0: 101}),
@@ -36,7 +39,7 @@ def downloads(tmp_path) -> Path:
         "books/chain/TKA/options.xlsx": made_up.workbook([call, ["Calls"], CHAIN_HEADER, call]),
         "books/chain/TKB/options.xlsx": made_up.workbook([CHAIN_HEADER, ["Puts"], ["TKB241114P"]]),
         "books/chain/TKB/empty.xlsx": b"",
-        "volume/tka.csv": f"{VOLUME_HEADER}\n1/2/2024,TKA,TKA,S,X,10\n1/3/2024,TKA,TKA,S,X,30".encode(),
+        "volume/tka.csv": report.encode(),
     }
     for order, (path, content) in enumerate(files.items()):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
@@ -55,9 +58,12 @@ def test_the_whole_screen(spark, downloads):
     screened = run_option_screen(spark, f"{downloads}/books", f"{downloads}/volume", str(output))
 
     priced, unpriced = screened.orderBy("ticker").collect()
-    assert priced.bs == pytest.approx(textbook.option_value("call", 101, 100, 30 / 365, 0.045, CORRECTED_VOL))
+    assert priced.bs == pytest.approx(
+        textbook.option_value("call", 101, 100, 30 / 365, 0.045, CORRECTED_VOL)
+    )
     assert (priced.row_no, priced.oi, priced.tot_vol, priced.ma20) == (4, 1250, 30, 20)
-    assert (unpriced.type, unpriced.bs, unpriced.risk, unpriced.vol_dt) == ("put", None, "review", None)
+    assert (unpriced.type, unpriced.risk) == ("put", "review")
+    assert (unpriced.bs, unpriced.vol_dt) == (None, None)
     exported = spark.read.csv(f"{output}/scores", header=True)
     assert (exported.columns, exported.count()) == (screened.columns, 2)
     assert rows_of(spark.read.parquet(f"{output}/rejects"), "source", "reason") == [
@@ -80,18 +86,26 @@ def test_the_newest_price_file_wins(spark, downloads):
 def decoded_dir(spark, medium_dir, tmp_path_factory) -> str:
     """The sample workbooks as ``price_bars`` and ``chain_sheets``, so that SQL can take over."""
     folder = made_up.write_tables(spark, tmp_path_factory.mktemp("decoded"), {})
-    files = read_table(spark, medium_dir, "workbooks").selectExpr("path AS source", "kind", "modified_at")
+    files = read_table(spark, medium_dir, "workbooks").selectExpr(
+        "path AS source", "kind", "modified_at"
+    )
     bars = ingest.read_price_workbooks(spark, medium_dir).join(files, "source")
     bars = bars.selectExpr("*", "modified_at AS loaded_at", "struct(source, row_no) AS bar_id")
-    grid = ingest.read_sheet_grid(spark, medium_dir).join(files.where("kind = 'chain'"), "source", "semi")
+    grid = ingest.read_sheet_grid(spark, medium_dir).join(
+        files.where("kind = 'chain'"), "source", "semi"
+    )
     bars.write.mode("overwrite").parquet(f"{folder}/price_bars.parquet")
     grid.write.mode("overwrite").parquet(f"{folder}/chain_sheets.parquet")
     return folder
 
 
 def test_screen_of_the_sample_workbooks(spark, medium_dir, decoded_dir):
-    screened = runs.option_screen_job(spark, medium_dir).drop("vol_dt", "tot_vol", "ma20", "weird_vol")
-    expected = run_sql(screen_sql.stressed(ingest_sql.TYPED_CONTRACTS, "source, row_no"), decoded_dir)
+    screened = runs.option_screen_job(spark, medium_dir).drop(
+        "vol_dt", "tot_vol", "ma20", "weird_vol"
+    )
+    expected = run_sql(
+        screen_sql.stressed(ingest_sql.TYPED_CONTRACTS, "source, row_no"), decoded_dir
+    )
     assert_same_rows(screened, expected.select(screened.columns))
     assert screened.where(F.isnotnull("bs")).count() > screened.count() / 2
 
@@ -100,13 +114,17 @@ def test_market_state_of_the_sample_workbooks(spark, medium_dir, decoded_dir):
     statement = f"""
     SELECT state.* EXCLUDE (rf), vol20, vol60 FROM ({prices_sql.MARKET_STATE}) AS state
     LEFT JOIN ({prices_sql.ROLLING_VOLATILITY}) AS r ON state.ticker = r.ticker AND dt = end_dt"""
-    assert_same_rows(runs.market_state_job(spark, medium_dir), run_sql(statement, decoded_dir), 1e-12)
+    assert_same_rows(
+        runs.market_state_job(spark, medium_dir), run_sql(statement, decoded_dir), 1e-12
+    )
 
 
 def test_ledger_of_the_sample_workbooks(spark, medium_dir, decoded_dir):
     statement = f"""
     SELECT source AS path, count(*) AS n_rows
-    FROM (SELECT source FROM price_bars UNION ALL SELECT source FROM ({ingest_sql.PARSED_CONTRACTS}))
+    FROM (
+        SELECT source FROM price_bars UNION ALL SELECT source FROM ({ingest_sql.PARSED_CONTRACTS})
+    )
     GROUP BY source"""
     ledger = loads.workbook_load_ledger(spark, medium_dir)
     assert rows_of(ledger, "path") == rows_of(read_table(spark, medium_dir, "workbooks"), "path")
@@ -125,7 +143,8 @@ def test_capacity_test_times_each_multiple(spark, small_dir, tmp_path):
 def test_command_line_loads_each_workbook_once(spark, downloads):
     for _ in range(2):
         main(f"load-workbooks --workbooks {downloads}/books --output {downloads}/store".split())
-    assert rows_of(WorkbookLoader(spark, f"{downloads}/store").ledger.read(), "status", "n_rows") == [
+    ledger = WorkbookLoader(spark, f"{downloads}/store").ledger.read()
+    assert rows_of(ledger, "status", "n_rows") == [
         *[("loaded", 1)] * 3,
         ("loaded", 4),
         *[("unreadable", 0)] * 2,

@@ -49,7 +49,9 @@ def herd() -> pd.DataFrame:
 def assert_finds_close_pairs(found, returns: pd.DataFrame) -> None:
     vectors = unit_vectors(returns)
     cosines = (vectors @ vectors.T).rename_axis(columns="other").stack()
-    close = {pair: cosine for pair, cosine in cosines.items() if cosine >= 0.9 and pair[0] < pair[1]}
+    close = {
+        pair: cosine for pair, cosine in cosines.items() if cosine >= 0.9 and pair[0] < pair[1]
+    }
     assert len({row[:2] for row in found}) == len(found) >= 0.97 * len(close)
     for row in found:
         assert row.corr == pytest.approx(close[row.ticker_a, row.ticker_b], abs=1e-12)
@@ -84,13 +86,17 @@ def test_factors(spark, data_dir):
 
 
 def test_factors_of_a_calendar_too_long_for_one_pass(spark, herd):
-    assert_equals_svd(to_pandas(return_factors(spark.createDataFrame(herd), basis_cells=90 * 45)), herd)
+    assert_equals_svd(
+        to_pandas(return_factors(spark.createDataFrame(herd), basis_cells=90 * 45)), herd
+    )
 
 
 def test_factors_beyond_the_rank_are_zero(spark, herd):
     twins = pd.concat([herd[herd.ticker == "T0"].assign(ticker=name) for name in "AB"])
     factors = rows_of(return_factors(spark.createDataFrame(twins)).where("ticker = 'A'"))
-    assert [(abs(loading), share) for *_, loading, share in factors] == [pytest.approx((1, 1)), (0, 0), (0, 0)]
+    assert [(abs(loading), share) for *_, loading, share in factors] == [
+        pytest.approx((1, 1)), (0, 0), (0, 0)
+    ]
 
 
 def garch_by_loop(returns: np.ndarray, alpha, beta):
@@ -104,14 +110,18 @@ def garch_by_loop(returns: np.ndarray, alpha, beta):
 
 def test_garch_beats_a_fine_grid(spark, data_dir):
     returns = run_sql(prices_sql.LOG_RETURNS, data_dir).to_pandas().sort_values("dt")
-    histories = {t: r.to_numpy() for t, r in returns.groupby("ticker").ret if len(r) >= 100 and r.any()}
+    histories = {
+        t: r.to_numpy() for t, r in returns.groupby("ticker").ret if len(r) >= 100 and r.any()
+    }
     fits = models.garch_volatility_model(spark, data_dir).collect()
     assert {fit.ticker for fit in fits} == set(histories) != set()
     grid = np.array([(a, b) for a in range(20) for b in range(20 - a)]).T / 20
     for fit in fits:
         history = histories[fit.ticker]
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
-        assert (fit.loglik, fit.next_vol) == pytest.approx(garch_by_loop(history, fit.alpha, fit.beta), rel=1e-10)
+        assert (fit.loglik, fit.next_vol) == pytest.approx(
+            garch_by_loop(history, fit.alpha, fit.beta), rel=1e-10
+        )
         assert fit.loglik >= garch_by_loop(history, *grid)[0].max() - 1e-9
 
 
@@ -119,7 +129,8 @@ def test_peer_groups_are_a_local_optimum(spark, medium_dir):
     found = models.ticker_risk_clusters(spark, medium_dir)
     statement = f"""
     SELECT ticker, hist_vol, avg(score) AS avg_score, avg(spr) AS avg_spread
-    FROM ({screen_sql.SCORED_QUOTES}) GROUP BY ticker, hist_vol HAVING hist_vol + avg_spread IS NOT NULL"""
+    FROM ({screen_sql.SCORED_QUOTES})
+    GROUP BY ticker, hist_vol HAVING hist_vol + avg_spread IS NOT NULL"""
     assert_same_rows(found.drop("cluster"), run_sql(statement, medium_dir))
     reordered = found.drop("cluster").repartition(7).sortWithinPartitions("avg_spread")
     assert_same_rows(peer_groups.cluster_tickers(reordered), found)
@@ -136,14 +147,17 @@ def test_peer_groups_are_a_local_optimum(spark, medium_dir):
 def test_each_of_a_few_distinct_profiles_is_its_own_group(spark, distinct):
     levels = [0] * 200 + list(range(distinct))
     rows = [(f"T{i}", 0.1 * level, 2.0, 0.1) for i, level in enumerate(levels)]
-    clustered = peer_groups.cluster_tickers(spark.createDataFrame(rows, ["ticker", *peer_groups.FEATURES]))
+    clustered = peer_groups.cluster_tickers(
+        spark.createDataFrame(rows, ["ticker", *peer_groups.FEATURES])
+    )
     assert set(rows_of(clustered, "hist_vol", "cluster")) == {(0.1 * n, n) for n in range(distinct)}
 
 
 def test_learned_volatility_beats_the_ticker_median(spark, medium_dir, tmp_path):
     statement = f"SELECT * FROM ({chain_sql.SCORED_CONTRACTS}) WHERE bs IS NOT NULL"
     contracts = run_sql(statement, medium_dir).to_pandas()
-    found = to_pandas(models.iv_surface_model(spark, medium_dir, str(tmp_path))).merge(contracts, "outer")
+    predictions = models.iv_surface_model(spark, medium_dir, str(tmp_path))
+    found = to_pandas(predictions).merge(contracts, "outer")
     expected_role = np.where(found.iv > 0, np.where(found.quote_id % 5, "train", "test"), "missing")
     assert len(found) == len(contracts) and (found.role == expected_role).all()
 
@@ -171,7 +185,8 @@ def test_volatility_forecast_beats_todays_volatility(spark, medium_dir):
     found = models.volatility_forecast_model(spark, medium_dir)
     assert_same_rows(found.drop("pred_vol"), run_sql(statement, medium_dir))
     rows = to_pandas(found)
-    assert (rows.pred_vol - rows.actual_vol).abs().mean() < 0.9 * (rows.vol20 - rows.actual_vol).abs().mean()
+    baseline = (rows.vol20 - rows.actual_vol).abs().mean()
+    assert (rows.pred_vol - rows.actual_vol).abs().mean() < 0.9 * baseline
 
 
 def test_spike_forecast_ranks_and_is_calibrated(spark, medium_dir, tmp_path):
@@ -186,7 +201,8 @@ def test_spike_forecast_ranks_and_is_calibrated(spark, medium_dir, tmp_path):
     area = (spikes[:, None] > calm).mean()
     assert area > 0.7
     assert known.prob.mean() == pytest.approx(known.next_spike.mean(), abs=0.02)
-    assert spark.read.parquet(f"{tmp_path}/metrics").first().area_under_roc == pytest.approx(area, abs=0.005)
+    reported = spark.read.parquet(f"{tmp_path}/metrics").first()
+    assert reported.area_under_roc == pytest.approx(area, abs=0.005)
 
 
 def test_forecasts_do_not_look_ahead(spark, awkward_dir):
@@ -210,7 +226,9 @@ def test_mistyped_quotes_are_found_suspicious(spark, small_dir):
     # These slipped decimal points are made up for the test.
     bad_price, bad_iv = "quote_id % 100 = 1 AND bid > 1", "quote_id % 100 = 2 AND iv > 0"
     slips = {"bid": bad_price, "ask": bad_price, "iv": bad_iv}
-    quotes = data.quotes().withColumns({n: F.expr(f"{n} * if({rule}, 10, 1)") for n, rule in slips.items()})
+    quotes = data.quotes().withColumns(
+        {n: F.expr(f"{n} * if({rule}, 10, 1)") for n, rule in slips.items()}
+    )
     scored = score_chain(quotes, data.market())
     mistyped = scored.where(f"bs IS NOT NULL AND risk <> 'avoid' AND ({bad_price} OR {bad_iv})")
 
@@ -243,8 +261,12 @@ def test_surfaces_allow_no_arbitrage_at_any_strike_or_expiry(spark, data_dir):
         .withColumn("share", F.explode(F.lit(shares.tolist())))
         .selectExpr("*", "share * s * exp(rf * t) AS k", "format_string('probe %07.3f', t) AS name")
     )
-    revalued = arbitrage_free.revalue_on_surface(attached.unionByName(probes, allowMissingColumns=True))
-    calls = to_pandas(revalued.where("name LIKE 'probe%' AND surface_iv > 0").sort("ticker", "name", "k"))
+    revalued = arbitrage_free.revalue_on_surface(
+        attached.unionByName(probes, allowMissingColumns=True)
+    )
+    calls = to_pandas(
+        revalued.where("name LIKE 'probe%' AND surface_iv > 0").sort("ticker", "name", "k")
+    )
     values = calls.surface_value.to_numpy().reshape(-1, len(horizons), shares.size)
     assert len(values) > 0
     assert np.diff(values, axis=2).max() <= 1e-9, "a call spread has a negative price"

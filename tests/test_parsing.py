@@ -19,7 +19,9 @@ def check(spark):
 
 def test_numeric_cells(check):
     numbers = {"1,250": 1250, "41.2%": 41.2, "-0.25": 0.25, " +.5\t": 0.5, "7.": 7, "1e-2": 100}
-    junk = ["-", "", None, "nan", "Infinity", "$4.10", "1.2K", "1d", "1e999", "4\xa0", "\N{MINUS SIGN}1"]
+    junk = [
+        "-", "", None, "nan", "Infinity", "$4.10", "1.2K", "1d", "1e999", "4\xa0", "\N{MINUS SIGN}1"
+    ]
     check(parsing.clean_numeric, numbers | dict.fromkeys(junk))
 
 
@@ -34,7 +36,9 @@ def test_volatility_above_three_is_a_percentage(check):
 
 
 def test_report_dates_have_one_form(check):
-    refused = ["2/30/2026", "2026-01-02", "6/3/25", " 6/3/2025", "6/3/2025\n", "13/1/2025", "1/1/0000"]
+    refused = [
+        "2/30/2026", "2026-01-02", "6/3/25", " 6/3/2025", "6/3/2025\n", "13/1/2025", "1/1/0000"
+    ]
     accepted = {"6/3/2025": date(2025, 6, 3), "02/29/2024": date(2024, 2, 29)}
     check(parsing.parse_us_date, accepted | dict.fromkeys(refused))
 
@@ -42,7 +46,8 @@ def test_report_dates_have_one_form(check):
 def test_last_trade_ignores_the_time(check):
     accepted = ["6/23/2026 3:59 PM", "\xa02026-06-23 23:59:59", "06/23/2026"]
     refused = ["yesterday", "2026-6-23", "2026-06-23T10:00", "2026-02-30", None]
-    check(parsing.parse_last_trade, dict.fromkeys(accepted, date(2026, 6, 23)) | dict.fromkeys(refused))
+    cases = dict.fromkeys(accepted, date(2026, 6, 23)) | dict.fromkeys(refused)
+    check(parsing.parse_last_trade, cases)
 
 
 def test_expiry_follows_the_literal_ticker(check):
@@ -64,7 +69,9 @@ def test_headers_lose_every_no_break_space(check):
 
 def test_repeated_headers_resolve_to_the_chosen_side(check):
     wanted = [["a"], ["b", "B"], ["z"]]
-    check(lambda text: parsing.header_positions(F.split(text, ";"), wanted), {"a;b;a;B": [0, 1, None]})
+    check(
+        lambda text: parsing.header_positions(F.split(text, ";"), wanted), {"a;b;a;B": [0, 1, None]}
+    )
     check(
         lambda text: parsing.header_positions(F.split(text, ";"), wanted, rightmost=True),
         {"a;b;a;B": [2, 3, None]},

@@ -32,7 +32,9 @@ def test_scoring_stays_in_the_jvm_and_leaves_the_quotes_in_place(spark, small_di
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan)
 
 
-def test_filters_on_a_scored_chain_reach_the_scan_and_repeat_no_valuation(spark, small_dir, explained):
+def test_filters_on_a_scored_chain_reach_the_scan_and_repeat_no_valuation(
+    spark, small_dir, explained
+):
     scored = screen.score_chain(spark, small_dir)
     plan = explained(scored.where("ticker = 'ABC' AND risk = 'avoid'"), "formatted")
     assert "EqualTo(ticker,ABC)" in plan
@@ -58,7 +60,9 @@ def test_number_of_shuffles(spark, small_dir, explained, plan, expected):
     assert shuffles(explained(plan(spark, small_dir))) == expected
 
 
-@pytest.mark.parametrize("plan", [prices.log_returns, screen.top_risk_contracts, chain.expiry_exposure])
+@pytest.mark.parametrize(
+    "plan", [prices.log_returns, screen.top_risk_contracts, chain.expiry_exposure]
+)
 def test_groups_are_cut_down_before_their_first_shuffle(spark, small_dir, explained, plan):
     below_first_shuffle = re.split(r"\bExchange ", explained(plan(spark, small_dir)))[-1]
     assert re.search("WindowGroupLimit .* Partial", below_first_shuffle)

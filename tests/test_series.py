@@ -12,12 +12,18 @@ from tests.comparing import rows_of
 
 
 def returns_of(spark, closes):
-    return prices.log_returns(prices.daily_bars(made_up.table(spark, "price_bars", made_up.bars("T", closes))))
+    return prices.log_returns(
+        prices.daily_bars(made_up.table(spark, "price_bars", made_up.bars("T", closes)))
+    )
 
 
 def series_of(spark, totals):
-    lines = [made_up.volume_line("T", made_up.TODAY + timedelta(i), n) for i, n in enumerate(totals)]
-    return volume.volume_series(volume.project_volume(made_up.table(spark, "exchange_volume", lines)))
+    lines = [
+        made_up.volume_line("T", made_up.TODAY + timedelta(i), n) for i, n in enumerate(totals)
+    ]
+    return volume.volume_series(
+        volume.project_volume(made_up.table(spark, "exchange_volume", lines))
+    )
 
 
 def test_returns_start_at_the_second_bar(spark):
@@ -52,13 +58,16 @@ def test_weighted_volatility_follows_its_recursion_on_a_long_history(spark, deca
     for _, ret in rows_of(returns, "dt", "ret"):
         variance = ret**2 if variance is None else decay * variance + (1 - decay) * ret**2
         expected.append(math.sqrt(252 * variance))
-    found = [vol for _, vol in rows_of(volatility.ewma_volatility(returns, decay), "dt", "ewma_vol")]
+    found = [
+        vol for _, vol in rows_of(volatility.ewma_volatility(returns, decay), "dt", "ewma_vol")
+    ]
     np.testing.assert_allclose(found, expected, rtol=1e-10)
 
 
 def test_clipping_repeats_until_nothing_is_outlying(spark):
     moves = [0.0, *[0.01, -0.01] * 20, 0.1, 2.0]
-    row = volatility.clipped_volatility(returns_of(spark, np.exp(np.cumsum(moves)).tolist())).first()
+    closes = np.exp(np.cumsum(moves)).tolist()
+    row = volatility.clipped_volatility(returns_of(spark, closes)).first()
     assert (row.n, row.n_kept, row.rounds) == (42, 40, 2)
     assert row.clipped_vol == pytest.approx(np.std(moves[1:41], ddof=1) * math.sqrt(252))
 

@@ -9,10 +9,9 @@ from strikelens.sources.sinks import read_csv, write_csv, write_partitioned_chai
 from strikelens.sources.tables import read_table
 from tests.comparing import assert_same_rows, rows_of
 
-TEXTS = [
-    *(None, "", " ", "  padded\t", "a,b", '"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "#1"),
-    *("line\nbreak", "cr\rlf\r\n", "\r", "\n", "\\N", "null", "caf\xe9 \N{GRINNING FACE}", "nul\0byte"),
-]
+BLANKS = [None, "", " ", "  padded\t", "\r", "\n", "line\nbreak", "cr\rlf\r\n"]
+MARKUP = ["a,b", '"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "#1", "\\N", "null"]
+TEXTS = [*BLANKS, *MARKUP, "caf\xe9 \N{GRINNING FACE}", "nul\0byte"]
 
 
 def test_csv_loses_nothing(spark, tmp_path):
@@ -35,7 +34,9 @@ def test_reading_with_the_wrong_columns_fails(spark, tmp_path):
 
 
 def test_partitioned_chain_keeps_every_row(spark, awkward_dir, tmp_path):
-    quotes = read_table(spark, awkward_dir, "option_quotes").select("quote_id", "name", "type", "exp")
+    quotes = read_table(spark, awkward_dir, "option_quotes").select(
+        "quote_id", "name", "type", "exp"
+    )
     write_partitioned_chain(quotes.withColumn("type", F.lit("stale")), str(tmp_path))
     stored = write_partitioned_chain(quotes, str(tmp_path))
     assert_same_rows(stored, quotes.replace("", None, "type"))

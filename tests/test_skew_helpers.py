@@ -52,7 +52,9 @@ def test_measured_size_counts_text(spark):
 
 @pytest.mark.parametrize("count", [0, 3, 700])
 def test_every_fact_meets_every_setting(spark, count):
-    settings = spark.range(count).selectExpr("string(id) AS label", "nullif(double(id), 1) AS factor")
+    settings = spark.range(count).selectExpr(
+        "string(id) AS label", "nullif(double(id), 1) AS factor"
+    )
     repeated = joins.under_each_setting(spark.range(4), settings)
     assert rows_of(repeated) == [(i, *setting) for i in range(4) for setting in rows_of(settings)]
 
@@ -72,17 +74,23 @@ def test_numbering_equals_a_window(as_if_large, facts):
     assert largest_partition(numbered) < ROWS / 4
 
 
+@pytest.mark.parametrize("kept", ["key IS NOT NULL", "key <> 'hot'"])
 @pytest.mark.parametrize(("greatest", "aggregate"), [(True, F.max), (False, F.min)])
-def test_sliced_scan_equals_a_window(as_if_large, facts, greatest, aggregate):
-    rows = facts.dropna()
+def test_sliced_scan_equals_a_window(as_if_large, facts, kept, greatest, aggregate):
+    rows = facts.where(kept)
     rare = F.when(F.col("value") == 7, F.hash("quote_id", "value"))
-    earlier = Window.partitionBy("key").orderBy("quote_id").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ordering.extreme_so_far(rows, ["key"], ["quote_id"], {"seen": rare}, greatest=greatest)
+    in_order = Window.partitionBy("key").orderBy("quote_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ordering.extreme_so_far(
+        rows, ["key"], ["quote_id"], {"seen": rare}, greatest=greatest
+    )
     assert_same_rows(scanned, rows.withColumn("seen", aggregate(rare).over(earlier)))
     assert largest_partition(scanned) < ROWS / 4
 
 
 def test_a_line_can_be_fitted_to_a_whole_table(spark):
-    timings = spark.createDataFrame([(1.0, 3.0), (2.0, 5.0), (3.0, 7.0), (4.0, None)], ["rows", "secs"])
+    timings = spark.createDataFrame(
+        [(1.0, 3.0), (2.0, 5.0), (3.0, 7.0), (4.0, None)], ["rows", "secs"]
+    )
     assert tuple(linear_fit(timings, "rows", "secs").first()) == pytest.approx((3, 2, 1, 1))
     assert rows_of(fitted_values(timings, "rows", "secs"))[-1] == pytest.approx((4, None, 9, None))

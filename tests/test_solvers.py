@@ -94,7 +94,9 @@ def least_cost(x: np.ndarray, y: np.ndarray) -> float:
 
 def assert_optimal(fit, x: np.ndarray, y: np.ndarray) -> None:
     assert fit.n == x.size
-    assert fit.loss == pytest.approx(huber_cost(y - fit.intercept - fit.slope * x), rel=1e-9, abs=1e-12)
+    assert fit.loss == pytest.approx(
+        huber_cost(y - fit.intercept - fit.slope * x), rel=1e-9, abs=1e-12
+    )
     assert fit.loss <= least_cost(x, y) * (1 + 1e-9) + 1e-12
 
 
@@ -110,10 +112,13 @@ def test_robust_lines_reach_the_least_cost(spark, data_dir):
 
 def test_groups_too_large_for_a_task_reach_the_least_cost_too(spark):
     rng = np.random.default_rng(5)
-    points = pd.DataFrame({"group": [None] * 900 + ["large"] * 400 + ["small"] * 30 + ["upright"] * 200})
+    points = pd.DataFrame(
+        {"group": [None] * 900 + ["large"] * 400 + ["small"] * 30 + ["upright"] * 200}
+    )
     points["x"] = np.where(points.group == "upright", 7.0, rng.uniform(50, 150, len(points)))
     points["y"] = 0.6 - 0.002 * points.x + 0.01 * rng.standard_cauchy(len(points))
-    fits = huber_fit(spark.createDataFrame(points), "x", "y", ["group"], points_per_task=100).collect()
+    table = spark.createDataFrame(points)
+    fits = huber_fit(table, "x", "y", ["group"], points_per_task=100).collect()
     assert {fit.group for fit in fits} == {None, "large", "small"}
     for fit in fits:
         own = points[[group == fit.group for group in points.group]]

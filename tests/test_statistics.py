@@ -60,7 +60,9 @@ def test_scatter_sample_is_complete_and_representative(spark, data_dir):
         assert (len(drawn), set(drawn.group_n)) == (min(500, len(group)), {len(group)})
         for name in ("be_dist", "itm_prob"):
             cuts = group[name].to_numpy() + 1e-9
-            shares = [np.searchsorted(np.sort(rows[name]), cuts) / len(rows) for rows in (group, drawn)]
+            shares = [
+                np.searchsorted(np.sort(rows[name]), cuts) / len(rows) for rows in (group, drawn)
+            ]
             assert np.abs(shares[0] - shares[1]).max() < 0.12
 
 
@@ -68,5 +70,7 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
     rows = spark.range(50_000).withColumn("group", F.nullif(F.col("id") % 2, F.lit(1)))
     sample = stratified_sample(rows, ["group"], "id", 40)
     assert sample.count() == 80
-    assert_same_rows(stratified_sample(rows.repartition(5).sort(F.desc("id")), ["group"], "id", 40), sample)
+    assert_same_rows(
+        stratified_sample(rows.repartition(5).sort(F.desc("id")), ["group"], "id", 40), sample
+    )
     assert rows_of(stratified_sample(rows, ["group"], "id", 40, seed=1)) != rows_of(sample)

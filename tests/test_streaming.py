@@ -47,7 +47,9 @@ def test_late_lines_revise_and_withdraw_a_spike_alert(spark, tmp_path):
     job = VolumeSpikeAlerts(spark, str(tmp_path))
 
     def alerts_after(volumes: dict[int, int]):
-        lines = [volume_line("T", TODAY - timedelta(age), volume) for age, volume in volumes.items()]
+        lines = [
+            volume_line("T", TODAY - timedelta(age), volume) for age, volume in volumes.items()
+        ]
         return rows_of(deliver(spark, job, "exchange_volume", lines), "dt", "tot_vol", "ma20")
 
     assert alerts_after({2: 10, 1: 10, 0: 100}) == [(TODAY, 100, 40)]
@@ -61,7 +63,8 @@ def test_a_line_counts_once_however_late_it_is_repeated(spark, tmp_path):
     deliver(spark, job, "exchange_volume", [line, line, volume_line(None, TODAY, 1)])
     later = [line | dict(loaded_at=NOON + timedelta(900)), volume_line("T", TODAY, None)]
     assert rows_of(deliver(spark, job, "exchange_volume", later)) == [("T", TODAY, 2, 5)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/unattributed_lines"), "ticker", "vol") == [(None, 1)]
+    set_aside = spark.read.parquet(f"{tmp_path}/unattributed_lines")
+    assert rows_of(set_aside, "ticker", "vol") == [(None, 1)]
 
 
 def test_a_late_quote_takes_over_an_alert(spark, tmp_path):
@@ -71,10 +74,12 @@ def test_a_late_quote_takes_over_an_alert(spark, tmp_path):
 
     def alerts_after(*quotes: tuple[int, dict]):
         rows = [
-            dict(quote_id=minute, ticker="T", name="N", quoted_at=NOON + timedelta(minutes=minute), **rest)
-            for minute, rest in quotes
+            dict(quote_id=n, ticker="T", name="N", quoted_at=NOON + timedelta(minutes=n), **rest)
+            for n, rest in quotes
         ]
-        return rows_of(deliver(spark, job, "option_quotes", rows), "prev_quote_id", "quote_id", "risk")
+        return rows_of(
+            deliver(spark, job, "option_quotes", rows), "prev_quote_id", "quote_id", "risk"
+        )
 
     assert alerts_after((1, {}), (9, illiquid)) == [(1, 9, "caution")]
     assert alerts_after((3, {})) == [(3, 9, "caution")]

@@ -43,14 +43,16 @@ def test_known_values(spark):
 
 def test_no_value_outside_the_domain(spark):
     sound = ("call", 100.0, 100.0, 1.0, 0.05, 0.2)
-    spoilt = [(0, "Call"), (0, None), *((i, bad) for i in (1, 2, 3, 5) for bad in (None, 0.0, -1.0))]
+    spoilt = [
+        (0, "Call"), (0, None), *((i, bad) for i in (1, 2, 3, 5) for bad in (None, 0.0, -1.0))
+    ]
     rows = value(spark, [(*sound[:i], bad, *sound[i + 1 :]) for i, bad in spoilt])
     assert {(row.bs, row.delta, row.itm_prob) for row in rows} == {(None, None, None)}
 
 
-market_inputs = st.tuples(
-    st.floats(0.5, 5000), st.floats(0.5, 5000), st.floats(0.002, 5), st.floats(-0.02, 0.2), st.floats(0.01, 4)
-)
+amounts, horizons = st.floats(0.5, 5000), st.floats(0.002, 5)
+rates, volatilities = st.floats(-0.02, 0.2), st.floats(0.01, 4)
+market_inputs = st.tuples(amounts, amounts, horizons, rates, volatilities)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)
@@ -66,7 +68,9 @@ def test_calls_and_puts_obey_parity(spark, cases):
 
 
 def test_scenarios_use_the_given_shocks(spark):
-    contract = spark.createDataFrame([("put", 50.0, 55.0, 0.5, 0.045, 0.3, 4.0)], f"{INPUTS}, mid double")
+    contract = spark.createDataFrame(
+        [("put", 50.0, 55.0, 0.5, 0.045, 0.3, 4.0)], f"{INPUTS}, mid double"
+    )
     row = with_scenarios(contract, Shocks(spot_up=1.2, spot_down=0.5, vol_up=2.0)).first()
     expected = [
         textbook.option_value("put", spot, 55, 0.5, 0.045, vol)

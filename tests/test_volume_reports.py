@@ -17,8 +17,12 @@ from tests.made_up import VOLUME_HEADER
 
 LINES = "path string, dt date, cls string, ticker string, prod string, exch string, vol double"
 FILES = {
-    "marked.csv": f"\N{BYTE ORDER MARK}{VOLUME_HEADER}\r\n1/2/2024,A,A,STK,X,5\r\n\r\n1/2/2024,A\r\n",
-    "a b/reordered.csv": f'"Volume",Note,{VOLUME_HEADER}\n-2.5,"x, y",2/30/2024,"", a ,,X,9,more\n \n',
+    "marked.csv": (
+        f"\N{BYTE ORDER MARK}{VOLUME_HEADER}\r\n1/2/2024,A,A,STK,X,5\r\n\r\n1/2/2024,A\r\n"
+    ),
+    "a b/reordered.csv": (
+        f'"Volume",Note,{VOLUME_HEADER}\n-2.5,"x, y",2/30/2024,"", a ,,X,9,more\n \n'
+    ),
     "faulty.csv": f'{VOLUME_HEADER}\n,,,,,"1,204"\n{VOLUME_HEADER}\n,,,,, 1\n,,,,,1e3\n,,,,,+7',
     "renamed.csv": f"{VOLUME_HEADER.replace('Volume', 'Contracts')}\n1/2/2024,A,A,STK,X,5\n",
     "long.csv": "Volume," + VOLUME_HEADER + "\n" + "1,1/3/2024,B,B,STK,X\n" * 3000,
@@ -30,12 +34,16 @@ FILES = {
 def lines_by_csv_module(spark, files: dict[str, str]):
     lines = []
     for path, content in files.items():
-        header, *records = csv.reader(content.removeprefix("\N{BYTE ORDER MARK}").splitlines() or [""])
+        header, *records = csv.reader(
+            content.removeprefix("\N{BYTE ORDER MARK}").splitlines() or [""]
+        )
         if not set(VOLUME_HEADER.split(",")) <= set(header):
             continue
         for record in filter(None, records):
             padded = record + [""] * len(header)
-            day, *labels, volume = (padded[header.index(n)] or None for n in VOLUME_HEADER.split(","))
+            day, *labels, volume = (
+                padded[header.index(n)] or None for n in VOLUME_HEADER.split(",")
+            )
             try:
                 day = datetime.strptime(day or "", "%m/%d/%Y").date()
             except ValueError:
@@ -48,9 +56,14 @@ def lines_by_csv_module(spark, files: dict[str, str]):
 @pytest.mark.parametrize("source", ["table", "folder"])
 def test_each_file_is_read_by_its_own_header(spark, configure, tmp_path, source):
     configure({"spark.sql.files.maxPartitionBytes": "8k"})
-    files = made_up.table(spark, "volume_files", [dict(path=p, content=c) for p, c in FILES.items()])
-    unpack_archive(files, str(tmp_path))
-    read = read_volume_files(files) if source == "table" else read_volume_folder(spark, str(tmp_path))
+    files = made_up.table(
+        spark, "volume_files", [dict(path=p, content=c) for p, c in FILES.items()]
+    )
+    if source == "table":
+        read = read_volume_files(files)
+    else:
+        unpack_archive(files, str(tmp_path))
+        read = read_volume_folder(spark, str(tmp_path))
     assert_same_rows(read.rows, lines_by_csv_module(spark, FILES))
     assert rows_of(read.rejects, "source", "reason") == [
         ("a b/reordered.csv", "bad_volume"),
@@ -65,5 +78,9 @@ def test_sample_files(spark, medium_dir, tmp_path):
     expected = lines_by_csv_module(spark, {file["path"]: file["content"] for file in files})
     assert_same_rows(ingest.read_volume_csv(spark, medium_dir), expected)
     for _ in range(2):
-        assert_same_rows(runs.volume_spike_job(spark, medium_dir, str(tmp_path)), volume_series(expected))
-    assert {entry.name for entry in tmp_path.iterdir()} == {"volume_series", "latest_volume", "rejects"}
+        assert_same_rows(
+            runs.volume_spike_job(spark, medium_dir, str(tmp_path)), volume_series(expected)
+        )
+    assert {entry.name for entry in tmp_path.iterdir()} == {
+        "volume_series", "latest_volume", "rejects"
+    }

@@ -7,7 +7,9 @@ def cdf(x: float) -> float:
     return 0.5 * (1 + math.erf(x / math.sqrt(2)))
 
 
-def option_value(kind: str, spot: float, strike: float, years: float, rate: float, vol: float) -> float:
+def option_value(
+    kind: str, spot: float, strike: float, years: float, rate: float, vol: float
+) -> float:
     """Black's formula on the forward price."""
     forward, deviation = spot * math.exp(rate * years), vol * math.sqrt(years)
     side, distance = {"call": 1, "put": -1}[kind], math.log(forward / strike) / deviation
