@@ -1,5 +1,7 @@
 """Queries that read raw downloads: workbooks, chain sheets and volume reports."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strikelens.jobs.screen import SHEET_ROW, of_kind
@@ -10,10 +12,14 @@ from strikelens.sources.sinks import write_table
 from strikelens.sources.tables import read_table
 from strikelens.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 def _set_aside(rejects: DataFrame, output: str | None) -> None:
     output = output or scratch_folder(rejects.sparkSession, "ingest")
-    write_table(rejects, f"{output}/rejects")
+    written = write_table(rejects, f"{output}/rejects")
+    if counts := dict(written.groupBy("reason").count().collect()):
+        logger.warning("Set aside in %s/rejects: %s", output, counts)
 
 
 def read_sheet_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

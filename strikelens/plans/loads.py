@@ -1,4 +1,8 @@
-"""The incremental jobs, backfilled from the input tables in several loads."""
+"""The incremental jobs, backfilled from the input tables in several loads.
+
+Given the same ``output`` again, a backfill resumes where it stopped. Later loads go through the
+classes in ``jobs``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

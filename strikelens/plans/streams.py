@@ -1,4 +1,8 @@
-"""The streaming jobs, backfilled by replaying the input tables as streams."""
+"""The streaming jobs, backfilled by replaying the input tables as streams.
+
+Given the same ``output`` again, a backfill resumes where it stopped. Live streams go through the
+classes in ``streaming``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,22 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can be set only as the session starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Each load or batch runs the same stages, more than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark drops a checkpoint once nothing refers to it, which a long-running stream relies on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to whatever the cluster or spark-submit has set.
+_DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Daily series are narrow but dear per row, so even a small shuffle should keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Room for the market state of about a million tickers; beyond it, lookups shuffle and salt.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # Spark drops a checkpoint once nothing refers to it, which a long-running stream relies on.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session; ``settings`` add to the recommended ones or replace them."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("strikelens").config(map=chosen).getOrCreate()
+    """Get or start a session; ``settings`` add to the ones above or replace them."""
+    chosen = {**_START_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("strikelens").config(map=chosen).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if name not in chosen and not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.sources import folders
+from strikelens.sources.sinks import replacing
 
 _MANIFEST = "_manifest/files"
 # Parts of a path that would lead out of the folder, or make Spark skip the file or fail on it.
@@ -53,7 +54,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
         {"stored_as": _safe_path(F.col("path")), "content": F.col("content").cast("binary")}
     )
     manifest = files.mapInArrow(write_files, files.drop("content").schema)
-    manifest.write.mode("overwrite").parquet(f"{folder}/{_MANIFEST}")
+    replacing(manifest, f"{folder}/{_MANIFEST}").save()
 
 
 def list_files(scan: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,13 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toUri().toASCIIString()
 
 
+def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` has content, and no sign that Spark wrote or began to write it."""
+    file_system, signs = _resolve(spark, f"{folder}/{{_SUCCESS,_temporary,part-*,*=*}}")
+    entries = file_system.globStatus(_resolve(spark, f"{folder}/[^._]*")[1])
+    return bool(entries) and not file_system.globStatus(signs)
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has marked as complete."""
     file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")

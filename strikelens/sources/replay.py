@@ -35,7 +35,7 @@ def replay_as_stream(history: DataFrame, inbox: str, batches: int = DEFAULT_LOAD
     spark = history.sparkSession
     if not exists(spark, f"{inbox}/_SUCCESS"):
         periods = history.withColumn("period", _load_number(history, "loaded_at", batches))
-        replacing(periods).partitionBy("period").parquet(inbox)
+        replacing(periods, inbox).partitionBy("period").save()
     file_count = len(spark.read.schema(history.schema).parquet(inbox).inputFiles())
     return (
         spark.readStream.schema(history.schema)

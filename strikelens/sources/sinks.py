@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from strikelens.sources.folders import holds_foreign_files
+
 logger = logging.getLogger(__name__)
 
 # Plain RFC 4180 CSV, with nothing trimmed.
@@ -24,10 +26,17 @@ _CSV_DIALECT = {
 _ROWS_PER_CSV_FILE = 1_000_000
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target and marks it complete, whatever the session says."""
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A Parquet writer that replaces all of an earlier output in ``folder`` and marks it complete.
+
+    A folder with other content is refused, so that a mistyped path can't destroy it.
+    """
+    if holds_foreign_files(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} holds files that are not the output of an earlier run")
     return (
-        rows.write.mode("overwrite")
+        rows.write.format("parquet")
+        .mode("overwrite")
+        .option("path", folder)
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     )
@@ -35,7 +44,7 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet, and return them as read from there."""
-    replacing(rows).parquet(folder)
+    replacing(rows, folder).save()
     logger.info("Wrote %s", folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -59,7 +68,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
 
     Null is written as nothing and empty text as ``""``, so no value is lost.
     """
-    replacing(rows).options(maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV_DIALECT).csv(folder)
+    replacing(rows, folder).save(format="csv", maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV_DIALECT)
     logger.info("Wrote %s", folder)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
@@ -77,5 +86,5 @@ def write_partitioned_chain(quotes: DataFrame, folder: str) -> DataFrame:
 
     Rebalancing gives a small partition one file, and splits a large one among many writers.
     """
-    replacing(quotes.hint("rebalance", "type", "exp")).partitionBy("type", "exp").parquet(folder)
+    replacing(quotes.hint("rebalance", "type", "exp"), folder).partitionBy("type", "exp").save()
     return quotes.sparkSession.read.schema(quotes.schema).parquet(folder).select(*quotes.columns)

@@ -111,7 +111,7 @@ class StoredTable:
 
     def _write(self, changes: DataFrame, part: _Part) -> None:
         ordered = changes.sortWithinPartitions(*self.sorted_by) if self.sorted_by else changes
-        replacing(ordered).parquet(self._path(part))
+        replacing(ordered, self._path(part)).save()
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         return newest(changes, self.keys, [*self.precedence, "_load"]) if self.keys else changes

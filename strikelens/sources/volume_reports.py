@@ -14,7 +14,7 @@ from strikelens.operators.validation import Checked, as_rejects
 from strikelens.operators.volume import project_volume
 from strikelens.sources.archive import list_files
 from strikelens.sources.folders import relative_path
-from strikelens.workspace import materialize
+from strikelens.workspace import materialize, spread
 
 # The report's columns, all required, and their headers.
 VOLUME_HEADERS = {
@@ -26,6 +26,7 @@ VOLUME_HEADERS = {
     "volume": ("Volume",),
 }
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_PIECE_LENGTH = 32_768
 
 
 def _with_positions(files: DataFrame) -> DataFrame:
@@ -67,9 +68,14 @@ def read_volume_files(volume_files: DataFrame) -> Checked:
     first_line = F.substring_index("content", "\n", 1)
     header = F.regexp_replace(first_line, rf"{_BYTE_ORDER_MARK}|\r\z", "")
     files = _with_positions(volume_files.withColumn("header", header))
+    # Pieces that end at a line break let many tasks share one large file.
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    lines = files.dropna(subset=["positions"]).select(
-        "path", "positions", F.explode(F.split(text, r"\r?\n|\r\z")).alias("line")
+    cuts = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{_PIECE_LENGTH}}}+[^\n]*+"), 0)
+    pieces = files.dropna(subset=["positions"]).select(
+        "path", "positions", F.posexplode(cuts).alias("piece_no", "piece")
+    )
+    lines = spread(pieces, "path", "piece_no").select(
+        "path", "positions", F.explode(F.split("piece", r"\r?\n|\r\z")).alias("line")
     )
     return _read_lines(lines, files)
 

@@ -27,6 +27,13 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["id\n0\n1\n"]
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_reading_with_the_wrong_columns_fails(spark, tmp_path):
     write_csv(spark.range(1).selectExpr("id AS a", "id AS b"), str(tmp_path))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -25,7 +25,7 @@ FILES = {
     ),
     "faulty.csv": f'{VOLUME_HEADER}\n,,,,,"1,204"\n{VOLUME_HEADER}\n,,,,, 1\n,,,,,1e3\n,,,,,+7',
     "renamed.csv": f"{VOLUME_HEADER.replace('Volume', 'Contracts')}\n1/2/2024,A,A,STK,X,5\n",
-    "long.csv": "Volume," + VOLUME_HEADER + "\n" + "1,1/3/2024,B,B,STK,X\n" * 3000,
+    "long.csv": "Volume," + VOLUME_HEADER + "\n" + "1,1/3/2024,B,B,STK,X\r\n" * 9000,
     "bare.csv": VOLUME_HEADER,
     "empty.csv": "",
 }
