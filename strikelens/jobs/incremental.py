@@ -11,10 +11,9 @@ from strikelens.functions.flags import FLAG_NAMES
 from strikelens.operators import prices, quotes, volume
 from strikelens.operators.joins import lookup
 from strikelens.operators.scoring import score_chain
-from strikelens.sources.sinks import side_by_side
 from strikelens.sources.stored_table import StoredTable
 from strikelens.sources.tables import SCHEMAS
-from strikelens.workspace import materialize
+from strikelens.workspace import materialize, side_by_side
 
 _DAY = ("ticker", "dt")
 

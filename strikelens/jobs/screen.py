@@ -7,22 +7,21 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strikelens.functions.flags import FLAG_NAMES
 from strikelens.operators import prices, reports, sheets, views, volume
 from strikelens.operators.scoring import score_chain
+from strikelens.operators.sheets import SHEET_ROW
 from strikelens.operators.validation import Checked, row_counts
 from strikelens.operators.valuation import SCENARIO_COLUMNS, with_scenarios
 from strikelens.settings import RISK_FREE_RATE, STANDARD_RULES, VOLATILITY_WINDOWS, RiskRules
-from strikelens.sources.sinks import side_by_side, write_csv, write_table, write_tables
+from strikelens.sources.sinks import write_csv, write_table, write_tables
 from strikelens.sources.volume_reports import read_volume_folder
-from strikelens.sources.workbooks import read_sheet_grid, scan_workbooks
-from strikelens.workspace import materialize
+from strikelens.sources.workbooks import of_kind, read_sheet_grid, scan_workbooks
+from strikelens.workspace import materialize, side_by_side
 
 logger = logging.getLogger(__name__)
 
-SHEET_ROW = ("source", "row_no")
 SCORED_COLUMNS = (
     *"ticker name type exp k last_trade last_px bid ask chg pct_chg opt_vol oi iv".split(),
     *"val_dt t s rf hist_vol mid bs delta itm_prob be be_dist".split(),
@@ -36,11 +35,6 @@ SCORED_COLUMNS = (
 _FILE_PRECEDENCE = ("modified_at", *SHEET_ROW)
 
 
-def of_kind(rows: DataFrame, kind: str) -> DataFrame:
-    """The workbooks, or their sheet rows, of the kind ``price`` or ``chain``."""
-    return rows.where(F.col("kind") == kind).drop("kind")
-
-
 def _workbook_bars(price_grid: DataFrame) -> Checked:
     read = sheets.price_sheet_bars(price_grid)
     return Checked(materialize(prices.daily_bars(read.rows, _FILE_PRECEDENCE)), read.rejects)

@@ -5,12 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikelens.jobs.screen import SHEET_ROW, of_kind
 from strikelens.operators import sheets
-from strikelens.sources.sinks import side_by_side
+from strikelens.operators.sheets import SHEET_ROW
 from strikelens.sources.stored_table import StoredTable
-from strikelens.sources.workbooks import read_sheet_grid
-from strikelens.workspace import materialize
+from strikelens.sources.workbooks import of_kind, read_sheet_grid
+from strikelens.workspace import materialize, side_by_side
 
 _LEDGER = "path string, kind string, ticker string, status string, n_rows bigint"
 _BARS = """source string, row_no bigint, ticker string, modified_at timestamp, dt date, open double,

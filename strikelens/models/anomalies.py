@@ -31,6 +31,7 @@ _REFITS = 2
 
 
 def _describe(scored: DataFrame) -> DataFrame:
+    """The ``SIGNS`` of each priceable quote. ``asinh`` stands in for a logarithm that takes 0."""
     quotes = materialize(
         priceable(scored).select(
             *"quote_id ticker name risk type k t s rf hist_vol".split(),

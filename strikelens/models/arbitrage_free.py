@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import indicator
 from strikelens.operators.chain_shape import parity_gaps
+from strikelens.operators.diagnostics import with_solved_volatility
 from strikelens.operators.joins import lookup
-from strikelens.operators.model_checks import with_solved_volatility
 from strikelens.operators.valuation import with_valuations
 from strikelens.workspace import materialize, spread
 

@@ -19,7 +19,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     """The first ``count`` rows of each group, numbered from 1 in ``pos``.
 
     Spark applies the limit in every map task before the shuffle (a partial ``WindowGroupLimit``),
-    so a group of any size sends on only ``count`` rows per task.
+    so a group of any size sends on only ``count`` rows per task. It does so for counts up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default; ``number_rows`` serves any.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("pos", position).where(F.col("pos") <= count)
@@ -90,6 +91,8 @@ def extreme_so_far(
 
 @dataclass(frozen=True)
 class _Scan:
+    """The arguments of ``extreme_so_far``, and the two ways to carry it out."""
+
     keys: Sequence[str]
     order: Order
     values: Mapping[str, Column]
@@ -99,6 +102,7 @@ class _Scan:
         return F.max(value) if self.greatest else F.min(value)
 
     def within(self, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """Scan each of ``groups`` whole, in one task."""
         earlier = Window.partitionBy(*groups).orderBy(*self.order).rowsBetween(*_EARLIER)
         return rows.withColumns(
             {name: self._extreme(value).over(earlier) for name, value in self.values.items()}

@@ -27,6 +27,7 @@ _RELATIVE_GAP = 1e-11
 
 
 def _start(level: np.ndarray) -> np.ndarray:
+    """The state of searches whose first trial is a flat line at each group's ``level``."""
     state = np.zeros((level.size, _SUMS.stop))
     state[:, _TRIAL.start], state[:, _DAMPING], state[:, _LOSS] = level, 0.5, np.inf
     return state
@@ -62,6 +63,7 @@ def _point_terms(u, error, pull, is_inlier, weight) -> list:
 
 
 def _solve_in_task(xs: pd.Series, ys: pd.Series, threshold: float) -> pd.DataFrame:
+    """Fit a batch of groups in step, dropping each group's points as soon as it is done."""
     sizes = xs.map(len).to_numpy()
     x, y = np.concatenate(xs.to_numpy()), np.concatenate(ys.to_numpy())
     starts, group = np.cumsum(sizes) - sizes, np.repeat(np.arange(sizes.size), sizes)
@@ -88,6 +90,8 @@ def _solve_in_task(xs: pd.Series, ys: pd.Series, threshold: float) -> pd.DataFra
 
 
 def _fit_small_groups(points: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Gather each group, whose size the caller has checked, and solve it where it lands."""
+
     @F.pandas_udf("slope double, intercept double, loss double")
     def solve(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
         return _solve_in_task(xs, ys, threshold)
@@ -104,6 +108,7 @@ def _fit_small_groups(points: DataFrame, keys: Sequence[str], threshold: float)
 
 
 def _trial_sums(threshold: float) -> Column:
+    """The nine sums as an aggregate, over points that carry their group's search state."""
     u = (F.col("x") - F.col("centre")) / F.col("span")
     error = F.col("y") - F.col("state")[_TRIAL.start] - F.col("state")[_TRIAL.start + 1] * u
     weight = threshold / F.greatest(F.abs(error), F.lit(threshold))
@@ -114,6 +119,8 @@ def _trial_sums(threshold: float) -> Column:
 def _fit_large_groups(
     points: DataFrame, groups: DataFrame, keys: Sequence[str], threshold: float
 ) -> DataFrame:
+    """Leave the points where they are, and pass over them once per step of the search."""
+
     @F.pandas_udf("array<double>")
     def start(levels: pd.Series) -> pd.Series:
         return pd.Series(list(_start(levels.to_numpy())))

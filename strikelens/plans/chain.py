@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikelens.operators import chain_shape, exposure, model_checks
+from strikelens.operators import chain_shape, diagnostics, exposure
 from strikelens.operators.prices import log_returns, market_state
 from strikelens.operators.regression import SKEW_GROUP, fitted_values, linear_fit
 from strikelens.operators.robust_regression import huber_fit
@@ -66,15 +66,15 @@ def robust_skew_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_trade_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every last traded price against the model value on the day of that trade."""
     data = MarketData(spark, data_dir)
-    return model_checks.value_last_trades(data.quotes(), data.rolling())
+    return diagnostics.value_last_trades(data.quotes(), data.rolling())
 
 
 def implied_volatility_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility that every quote's mid price implies, as a check on the quoted figure."""
     attached = MarketData(spark, data_dir).attached_quotes()
-    return model_checks.with_solved_volatility(attached).select("quote_id", "status", "solved_iv")
+    return diagnostics.with_solved_volatility(attached).select("quote_id", "status", "solved_iv")
 
 
 def early_exercise_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the European model understates each listed put."""
-    return model_checks.early_exercise_premiums(MarketData(spark, data_dir).attached_contracts())
+    return diagnostics.early_exercise_premiums(MarketData(spark, data_dir).attached_contracts())

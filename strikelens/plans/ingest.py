@@ -4,9 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikelens.jobs.screen import SHEET_ROW, of_kind
 from strikelens.operators import sheets
 from strikelens.operators.quotes import QUOTE_NUMBERS
+from strikelens.operators.sheets import SHEET_ROW
 from strikelens.sources import volume_reports, workbooks
 from strikelens.sources.sinks import write_table
 from strikelens.sources.tables import read_table
@@ -34,7 +34,7 @@ def read_price_workbooks(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The typed bars in the price workbooks. Bad files and rows go to ``rejects``."""
-    files = of_kind(read_table(spark, data_dir, "workbooks"), "price").drop("modified_at")
+    files = workbooks.of_kind(read_table(spark, data_dir, "workbooks"), "price").drop("modified_at")
     grid = workbooks.read_sheet_grid(files)
     bars = sheets.price_sheet_bars(grid.rows)
     _set_aside(grid.rejects.union(bars.rejects), output)

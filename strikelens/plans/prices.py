@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strikelens.operators import (
-    model_checks,
+    diagnostics,
     prices,
     regression,
     statistics,
@@ -70,7 +70,7 @@ def market_beta_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itm_probability_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's chance of expiring in the money, against how often that happened."""
-    return model_checks.backtest_itm_probability(MarketData(spark, data_dir).rolling())
+    return diagnostics.backtest_itm_probability(MarketData(spark, data_dir).rolling())
 
 
 def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

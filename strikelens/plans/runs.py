@@ -7,13 +7,14 @@ from strikelens.jobs import charts, screen
 from strikelens.operators.quotes import clean_quotes
 from strikelens.operators.reports import partition_summary
 from strikelens.operators.scoring import score_chain
+from strikelens.operators.sheets import SHEET_ROW
 from strikelens.plans.inputs import MarketData
 from strikelens.sources.archive import unpack_archive
-from strikelens.sources.sinks import side_by_side, write_partitioned_chain
+from strikelens.sources.sinks import write_partitioned_chain
 from strikelens.sources.tables import read_table
-from strikelens.workspace import fill_cores, scratch_folder
+from strikelens.workspace import fill_cores, scratch_folder, side_by_side
 
-_CONTRACT = (*screen.SHEET_ROW, "ticker", "name", "type", "exp", "k")
+_CONTRACT = (*SHEET_ROW, "ticker", "name", "type", "exp", "k")
 
 
 def _restore(spark: SparkSession, data_dir: str, archive: str) -> str:

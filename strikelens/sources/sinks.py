@@ -2,15 +2,14 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from strikelens.sources.folders import holds_foreign_files
+from strikelens.workspace import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -49,13 +48,6 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps as concurrent Spark jobs, so that small ones don't leave cores idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
-
-
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``write_table`` for several tables at once, each to the subfolder with its name."""
     spark = next(iter(tables.values())).sparkSession

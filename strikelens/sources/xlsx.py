@@ -67,6 +67,8 @@ def _date_styles(styles: Element) -> set[str]:
 
 
 class _Workbook:
+    """An opened package, with the shared strings and date styles that its cells refer to."""
+
     def __init__(self, package: zipfile.ZipFile):
         self.package = package
         book = self._parse("xl/workbook.xml")

@@ -1,8 +1,11 @@
-"""Shared storage for intermediate results, and the width at which work is spread."""
+"""Shared storage for intermediate results, and ways to keep all cores busy."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,8 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a full-width stage has in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The tasks of a full-width stage: one per core, or the shuffle partitions if set higher."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
@@ -51,3 +54,10 @@ def fill_cores(scanned: DataFrame) -> DataFrame:
     """``spread`` freshly read rows, but only if their files give too few tasks for the cores."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps as concurrent Spark jobs, so that small ones don't leave cores idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]

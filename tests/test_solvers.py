@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from strikelens.operators.model_checks import early_exercise_premiums
+from strikelens.operators.diagnostics import early_exercise_premiums
 from strikelens.operators.robust_regression import huber_fit
 from strikelens.operators.valuation import with_model_value
 from strikelens.plans import chain
