@@ -63,17 +63,23 @@ def folded_words(text: Column) -> Column:
     return F.array_remove(F.split(F.upper(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def shingles(words: Column, width: int, form: Callable[[Column], Column] | None = None) -> Column:
-    """Every ``width`` consecutive words joined by spaces, in order, and put into ``form`` if given.
+def shingles(words: Column, width: int) -> Column:
+    """Every ``width`` consecutive words joined by spaces, in order.
 
     Fewer words give one shingle that holds them all, and no words give none.
     """
+    return _of_consecutive(words, width, lambda *some: F.concat_ws(" ", *some))
 
+
+def shingle_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash for each of the ``shingles``, for which their texts need not be built."""
+    return _of_consecutive(words, width, F.xxhash64)
+
+
+def _of_consecutive(words: Column, width: int, combine: Callable[..., Column]) -> Column:
     def of_words(sequence: Column) -> Column:
         def shingle(first: Column, at: Column) -> Column:
-            rest = (F.get(sequence, at + step) for step in range(1, width))
-            joined = F.concat_ws(" ", first, *rest)
-            return form(joined) if form else joined
+            return combine(first, *(F.get(sequence, at + step) for step in range(1, width)))
 
         count = F.greatest(F.size(sequence) - (width - 1), F.lit(1))
         return F.transform(F.slice(sequence, 1, count), shingle)

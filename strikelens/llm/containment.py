@@ -3,10 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikelens.llm.columns import document_key, folded_words, shingles, text_or_empty
+from strikelens.llm.columns import (
+    document_key,
+    folded_words,
+    shingle_hashes,
+    shingles,
+    text_or_empty,
+)
 from strikelens.llm.staging import broadcast_within, filter_documents, stored
 
 
+def as_targets(texts: DataFrame, identity: Column, shingle_words: int) -> DataFrame:
+    """Each distinct ``text`` that has words: its key ``target``, ``shingles`` and ``hashes``."""
+    words = folded_words(text_or_empty())
+    described = texts.select(
+        identity.withField("text_hash", F.xxhash64("text")).alias("target"),
+        shingles(words, shingle_words).alias("shingles"),
+        shingle_hashes(words, shingle_words).alias("hashes"),
+    )
+    return stored(described.distinct()).where(F.size("shingles") > 0)
+
+
 def least_shared(size: Column, threshold: float) -> Column:
     """The fewest of ``size`` shingles that make up a share of ``threshold``."""
     return F.ceil(size * threshold - 1e-9)

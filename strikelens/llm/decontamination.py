@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikelens.llm.columns import bind, document_key, folded_words, shingles, text_or_empty
-from strikelens.llm.containment import least_shared, verify_containment
+from strikelens.llm.columns import bind, document_key, folded_words, shingle_hashes, text_or_empty
+from strikelens.llm.containment import as_targets, least_shared, verify_containment
 from strikelens.llm.staging import (
     INDEX_BROADCAST_BYTES,
     broadcast_within,
@@ -85,13 +85,7 @@ def drop_contaminated(
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Each verified pair: the key ``doc``, ``item_id``, ``containment`` and ``first_word``."""
-    item_shingles = shingles(folded_words(text_or_empty()), search.shingle_words)
-    targets = stored(
-        items.select(
-            F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("target"),
-            F.array_distinct(item_shingles).alias("shingles"),
-        ).distinct()
-    ).where(F.size("shingles") > 0)
+    targets = as_targets(items, F.struct("item_id"), search.shingle_words)
     verified = verify_containment(
         docs,
         targets,
@@ -105,7 +99,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
 
 def candidate_pairs(docs: DataFrame, targets: DataFrame, search: LeakSearch) -> DataFrame:
     """The pairs of ``doc`` and ``target`` with as many collisions as their partitions ask for."""
-    lower_bound = F.least(_partition_bound(F.size("shingles"), F.floor), F.size("shingles"))
+    hashes = F.array_distinct("hashes")
+    lower_bound = F.least(_partition_bound(F.size(hashes), F.floor), F.size(hashes))
     targets = targets.withColumn("shared", least_shared(lower_bound, search.threshold).cast("int"))
     # There are under 200 partitions, whatever the items.
     partitions = [row.shared for row in targets.select("shared").distinct().collect()] or [1]
@@ -114,7 +109,7 @@ def candidate_pairs(docs: DataFrame, targets: DataFrame, search: LeakSearch) ->
     index = targets.select(
         "target",
         F.map_from_arrays(F.lit(partitions), F.lit(needed))[F.col("shared")].alias("needed"),
-        F.explode(F.transform("shingles", lambda shingle: F.xxhash64(shingle))).alias("hash"),
+        F.explode(hashes).alias("hash"),
     )
     signed = docs.select(
         document_key().alias("doc"),
@@ -136,7 +131,7 @@ def signature(text: Column, shingle_words: int, share: float) -> Column:
         upper_bound = F.greatest(_partition_bound(F.size(hashes), F.ceil), F.size(hashes))
         return F.slice(hashes, 1, F.ceil(share * upper_bound).cast("int"))
 
-    hashes = shingles(folded_words(text), shingle_words, F.xxhash64)
+    hashes = shingle_hashes(folded_words(text), shingle_words)
     return bind(F.sort_array(F.array_distinct(hashes)), smallest)
 
 

@@ -14,8 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikelens.llm.columns import constant, document_key, folded_words, shingles, text_or_empty
-from strikelens.llm.containment import verify_containment
+from strikelens.llm.columns import (
+    constant,
+    document_key,
+    folded_words,
+    shingle_hashes,
+    text_or_empty,
+)
+from strikelens.llm.containment import as_targets, verify_containment
 from strikelens.llm.staging import (
     INDEX_BROADCAST_BYTES,
     broadcast_within,
@@ -25,7 +31,10 @@ from strikelens.llm.staging import (
 
 # Bands of two rows draw fewer false candidates. A passage gets them if this many are enough.
 _MOST_TWO_ROW_BANDS = 64
-_BANDS = "array<struct<first: bigint, second: bigint>>"
+# A band's two permutations, each given by a mask and two shifts. A mask of 0 means none.
+_BAND = {"mask1": "bigint", "near1": "int", "far1": "int"}
+_BAND |= {"mask2": "bigint", "near2": "int", "far2": "int"}
+_BANDS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _BAND.items())}>>"
 
 
 @dataclass(frozen=True)
@@ -92,14 +101,7 @@ def find_templates(
     docs: DataFrame, templates: DataFrame, search: LicenseSearch = LicenseSearch()
 ) -> DataFrame:
     """Each match: the key ``doc``, ``family``, ``license``, ``containment`` and ``first_word``."""
-    targets = stored(
-        templates.select(
-            "family",
-            "license",
-            F.xxhash64("family", "license", "text").alias("target"),
-            shingles(folded_words(text_or_empty()), search.shingle_words).alias("shingles"),
-        ).distinct()
-    ).where(F.size("shingles") > 0)
+    targets = as_targets(templates, F.struct("family", "license"), search.shingle_words)
     verified = verify_containment(
         docs,
         targets,
@@ -108,8 +110,7 @@ def find_templates(
         threshold=search.threshold,
         broadcast_bytes=search.broadcast_bytes,
     )
-    names = broadcast_within(targets.drop("shingles"), search.broadcast_bytes)
-    return verified.join(names, "target").drop("target")
+    return verified.select("doc", "target.family", "target.license", "containment", "first_word")
 
 
 def candidate_pairs(docs: DataFrame, targets: DataFrame, search: LicenseSearch) -> DataFrame:
@@ -119,9 +120,9 @@ def candidate_pairs(docs: DataFrame, targets: DataFrame, search: LicenseSearch)
     """
     index = stored(_passage_bands(targets, search))
     # The settings allow a few hundred bands, whatever the templates.
-    bands = [row.asDict() for row in index.select("first", "second").distinct().collect()]
-    bands.sort(key=lambda band: band["second"])
-    hashes = shingles(folded_words(text_or_empty()), search.shingle_words, _short_hash)
+    bands = [row.asDict() for row in index.select(*_BAND).distinct().collect()]
+    bands.sort(key=lambda band: band["mask2"] != 0)
+    hashes = shingle_hashes(folded_words(text_or_empty()), search.shingle_words)
     last_start = F.greatest(F.size("hashes") - search.stride - 1, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(search.stride)))
     members = _members(F.size("hashes"), 2 * search.stride)
@@ -130,6 +131,7 @@ def candidate_pairs(docs: DataFrame, targets: DataFrame, search: LicenseSearch)
         .withColumn("start", starts)
         .withColumns(members)
         .select("doc", *members, F.inline(constant(bands, _BANDS)))
+        .withColumns({name: _or_zero(F.col(name)) for name in _BAND})
         .select("doc", _band_key(members).alias("key"))
         .join(broadcast_within(index.select("key", "target"), search.broadcast_bytes), "key")
         .select("doc", "target")
@@ -138,10 +140,14 @@ def candidate_pairs(docs: DataFrame, targets: DataFrame, search: LicenseSearch)
 
 
 def _bands(rows: int, count: int) -> list[dict[str, int]]:
-    """The odd multipliers that stand for each band's permutations; 0 where it has no second."""
+    """The first ``count`` of a fixed random sequence of bands with so many rows."""
     source = random.Random(rows)
-    odd = [(source.getrandbits(32) | 1, source.getrandbits(32) | 1) for _ in range(count)]
-    return [{"first": first, "second": second if rows == 2 else 0} for first, second in odd]
+
+    def permutation(row: int) -> list[int]:
+        drawn = [source.randrange(-(2**63), 2**63) | 1, *source.sample(range(1, 56), 2)]
+        return drawn if row < rows else [0, 0, 0]
+
+    return [dict(zip(_BAND, permutation(0) + permutation(1))) for _ in range(count)]
 
 
 def _passage_bands(targets: DataFrame, search: LicenseSearch) -> DataFrame:
@@ -153,20 +159,14 @@ def _passage_bands(targets: DataFrame, search: LicenseSearch) -> DataFrame:
     members = _members(stop, longest)
     distinct = F.size(F.array_distinct(F.array(*members)))
     return (
-        targets.select("target", F.transform("shingles", _short_hash).alias("hashes"))
-        .withColumn("passage", F.explode(F.sequence(F.lit(0), count - 1)))
+        targets.withColumn("passage", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumn("start", start)
         .withColumns(members)
         .select("target", *members, F.inline(constant(by_size, f"array<{_BANDS}>")[distinct - 1]))
-        .select("target", "first", "second", _band_key(members).alias("key"))
+        .select("target", *_BAND, _band_key(members).alias("key"))
     )
 
 
-def _short_hash(shingle: Column) -> Column:
-    """31 bits, so that a product with a band's multiplier can't overflow."""
-    return F.shiftrightunsigned(F.xxhash64(shingle), 33)
-
-
 def _members(stop: Column, width: int) -> dict[str, Column]:
     """``width`` columns with the hashes from ``start`` on; the last before ``stop`` fills up."""
     places = (F.least(F.col("start") + step, stop - 1) for step in range(width))
@@ -174,16 +174,23 @@ def _members(stop: Column, width: int) -> dict[str, Column]:
 
 
 def _band_key(members: Iterable[str]) -> Column:
-    """The band's one or two MinHash values, folded into one number together with the band."""
-    first, second = _or_zero(F.col("first")), _or_zero(F.col("second"))
+    """The band's one or two MinHash values, folded into one number.
+
+    Hashes are permuted by shifts and XOR, as Spark would check every product for overflow.
+    """
+
+    def least(row: int) -> Column:
+        mask, *shifts = (F.col(f"{name}{row}") for name in ("mask", "near", "far"))
+
+        def permuted(name: str) -> Column:
+            near, far = (F.call_function("shiftleft", F.col(name), shift) for shift in shifts)
+            return F.col(name).bitwiseXOR(near).bitwiseXOR(far).bitwiseXOR(mask)
 
-    def least(multiplier: Column) -> Column:
-        return F.least(*((F.col(name) * multiplier).bitwiseAND(2**32 - 1) for name in members))
+        return F.when(mask == 0, 0).otherwise(F.least(*map(permuted, members)))
 
-    low_bits = F.when(second == 0, first).otherwise(least(second))
-    return F.shiftleft(least(first), 32).bitwiseXOR(low_bits)
+    return least(1).bitwiseXOR(least(2))
 
 
 def _or_zero(value: Column) -> Column:
-    """A join computes a key that might be null twice, once only to test for that."""
+    """Values that can't be null spare the loop its checks, and the join a second look at its key."""
     return F.coalesce(value, F.lit(0))

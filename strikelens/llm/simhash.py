@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikelens.llm.columns import document_key, shingles, text_or_empty
+from strikelens.llm.columns import document_key, text_or_empty
 from strikelens.llm.components import connected_components
 from strikelens.llm.covering import spanning_links
 from strikelens.llm.staging import stored, unused_name
@@ -23,18 +23,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     words = F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]+"), "")
-    hashes = docs.select(
-        document_key().alias("doc"), shingles(words, shingle_words, F.xxhash64).alias("hashes")
-    ).select("doc.*", F.posexplode_outer("hashes").alias("place", "hash"))
+    place = F.col("place")
+    shingle = F.concat_ws(" ", *(F.get("words", place + step) for step in range(shingle_words)))
+    last_place = F.greatest(F.size("words") - shingle_words, F.lit(0))
+    hashes = (
+        docs.select(document_key().alias("doc"), words.alias("words"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+        .select("doc.*", place, F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0))
+        .toDF("doc_id", "text_hash", "place", "hash")
+    )
     # Each sum counts two bits at once, one in either half of a long.
     pair_counts = [
         F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(2**_HALF + 1)).alias(f"pair_{bit}")
         for bit in range(_HALF)
     ]
     counted = hashes.groupBy("doc_id", "text_hash").agg(
-        F.count("hash").alias("shingles"),
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("rows"),
-        *pair_counts,
+        F.count("*").alias("shingles"), F.count_if(place == 0).alias("rows"), *pair_counts
     )
     votes = [F.col(f"pair_{bit}").bitwiseAND(2**_HALF - 1) for bit in range(_HALF)]
     votes += [F.shiftrightunsigned(f"pair_{bit}", _HALF) for bit in range(_HALF)]
@@ -42,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         F.shiftleft((2 * count > F.col("shingles")).cast("long"), bit)
         for bit, count in enumerate(votes)
     )
-    fingerprint = F.coalesce(reduce(lambda low, high: low.bitwiseOR(high), bits), F.lit(0))
+    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), bits)
     key = F.struct("doc_id", "text_hash")
     return counted.select(key.alias("doc"), fingerprint.alias("fingerprint"), "rows")
 

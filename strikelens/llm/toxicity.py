@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.llm.boosting import CalibratedTrees, fit_calibrated_trees
-from strikelens.llm.columns import folded_words, shingles, text_or_empty
+from strikelens.llm.columns import folded_words, shingle_hashes, text_or_empty
 from strikelens.llm.staging import stored
 from strikelens.llm.toxicity_features import LEXICON_TIERS, Lexicon, distinct_terms, text_features
 from strikelens.llm.word_batches import by_size
@@ -88,7 +88,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .orderBy(draw, "doc_id")
         .limit(limit)
     )
-    least_hash = F.array_min(shingles(folded_words(F.col("text")), 5, F.xxhash64))
+    least_hash = F.array_min(shingle_hashes(folded_words(F.col("text")), 5))
     labelled = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
