@@ -26,7 +26,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 # The probability that a language spreads evenly over all pieces, for those it was never seen with.
 _UNSEEN_SHARE = 1e-3
-_TEXT_BYTES_AT_ONCE = 12 * 2**20
+_SIGNS_AND_DIGITS = string.punctuation + string.digits
+_TEXT_BYTES_AT_ONCE = 32 * 2**20
 _WORD_BYTES_AT_ONCE = 2**16
 
 
@@ -104,7 +105,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), trim=string.punctuation + string.digits)
+    words = Words.of(texts)
+    return words.respelt(pc.utf8_lower(pc.ascii_trim(words.distinct, _SIGNS_AND_DIGITS)))
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -62,7 +62,7 @@ class Lattice:
 
     def __init__(self, vocabulary: PieceVocabulary, words: pa.Array):
         """``words`` are in lower case and hold no spaces."""
-        joined = " ".join(["", *words.to_pylist()]).encode("utf-32-le")
+        joined = " ".join(["", *words.to_numpy(zero_copy_only=False)]).encode("utf-32-le")
         code_points = np.frombuffer(joined, "<u4")
         letter = np.strings.isalpha(code_points.view("<U1"))
         kept = letter | np.append(letter[1:], False)
@@ -106,14 +106,18 @@ class Lattice:
         origin = len(self._is_cut)
         sums = np.zeros((origin + 1, weights.shape[1]))
         # Edges of one depth and length have distinct targets, so they are added in one step.
-        steps = depths * origin + (self._ends - self._starts)
-        order = np.argsort(steps)
+        lengths = self._ends - self._starts
+        steps = depths * lengths.max(initial=0) + lengths
+        order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
         sources = np.where(self._is_cut[sources], origin, sources)[order]
-        steps, targets, pieces = steps[order], targets[order], self.pieces[order]
-        firsts = np.flatnonzero(np.diff(steps, prepend=-1)).tolist()
+        targets, pieces = targets[order], self.pieces[order]
+        firsts = np.flatnonzero(np.diff(steps[order], prepend=-1)).tolist()
         for first, stop in pairwise([*firsts, len(steps)]):
             reached = targets[first:stop]
             paths = sums.take(sources[first:stop], 0) + weights.take(pieces[first:stop], 0)
-            is_first_to_arrive = steps[first] % origin == 1
-            sums[reached] = paths if is_first_to_arrive else np.logaddexp(sums[reached], paths)
+            # A single letter always arrives first, and no other path is likelier by much.
+            if lengths[order[first]] > 1:
+                earlier = sums.take(reached, 0)
+                paths = earlier + np.log(1 + np.exp(paths - earlier))
+            sums[reached] = paths
         return sums[:origin]

@@ -56,7 +56,7 @@ def distinct_terms(texts: pa.Array) -> pa.ListArray:
     """The plain terms of each text, once each."""
     words = Words.of(texts)
     terms = plain_terms(words.distinct)[0].dictionary_encode()
-    pairs = np.sort(words.owners << 32 | terms.indices.to_numpy()[words.codes])
+    pairs = np.sort(words.owners() << 32 | terms.indices.to_numpy()[words.codes])
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, terms.dictionary.take(pairs & 0xFFFFFFFF))
@@ -71,12 +71,13 @@ def text_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> di
     entries = pc.index_in(terms, lexicon.terms).fill_null(-1).to_numpy()
     is_insult = _flags(pc.is_in(terms, pa.array(INSULTS)))
     places = np.flatnonzero((is_insult | (entries >= 0))[words.codes])
-    codes, owners = words.codes[places], words.owners[places]
+    text_of = words.owners()
+    codes, owners = words.codes[places], text_of[places]
     weights = np.ones(len(places))
     learned = ~is_insult[codes]
     weights[learned] = lexicon.weights[entries[codes[learned]], variants[owners[learned]]]
     is_hit = weights >= LEXICON_TIERS[0]
-    distance = _distance_to_nearest(np.flatnonzero(addresses[words.codes]), places, words.owners)
+    distance = _distance_to_nearest(np.flatnonzero(addresses[words.codes]), places, text_of)
     per_hit = {
         "insults": is_insult[codes],
         **{f"tier_{number}": weights >= tier for number, tier in enumerate(LEXICON_TIERS)},
@@ -98,7 +99,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> di
     }
     hits = {name: np.bincount(owners, value, len(texts)) for name, value in per_hit.items()}
     totals = hits | {name: words.total(value) for name, value in per_word.items()}
-    word_count = np.maximum(np.bincount(words.owners, minlength=len(texts)), 1)
+    word_count = np.maximum(np.diff(words.bounds), 1)
     return hits | {f"{name}_rate": total / word_count for name, total in totals.items()}
 
 

@@ -18,23 +18,36 @@ def by_size(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, in order: word ``i`` is ``distinct[codes[i]]`` of ``owners[i]``."""
+    """The words of some texts, in order, as ``codes`` into ``distinct``.
+
+    Those of text ``i`` lie from ``bounds[i]`` to before ``bounds[i + 1]``.
+    """
 
     distinct: pa.Array
     codes: np.ndarray
-    owners: np.ndarray
-    text_count: int
+    bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, trim: str = "") -> "Words":
-        """Split at white space, and cut the characters in ``trim`` off both ends of each word."""
-        lists = pc.utf8_split_whitespace(texts.fill_null(""))
-        words = pc.utf8_trim(lists.flatten(), trim) if trim else lists.flatten()
-        present = pc.not_equal(words, "")
-        encoded = words.filter(present).dictionary_encode()
-        owners = lists.value_parent_indices().filter(present)
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), owners.to_numpy(), len(texts))
+    def of(cls, texts: pa.Array) -> "Words":
+        """Split at white space."""
+        trimmed = pc.utf8_trim_whitespace(texts)
+        lists = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        encoded = lists.flatten().dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())
+
+    def respelt(self, spellings: pa.Array) -> "Words":
+        """The same words with a new spelling for each distinct one; equal spellings merge."""
+        encoded = spellings.dictionary_encode()
+        return Words(encoded.dictionary, encoded.indices.to_numpy()[self.codes], self.bounds)
+
+    def owners(self) -> np.ndarray:
+        """For each word, the number of its text."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
     def total(self, per_distinct_word: np.ndarray) -> np.ndarray:
         """For each text, the sum of a value over its words."""
-        return np.bincount(self.owners, per_distinct_word[self.codes], self.text_count)
+        has_words = np.diff(self.bounds) > 0
+        totals = np.zeros(len(has_words))
+        values = per_distinct_word.take(self.codes)
+        totals[has_words] = np.add.reduceat(values, self.bounds[:-1][has_words], dtype=float)
+        return totals
