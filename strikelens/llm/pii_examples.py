@@ -64,6 +64,7 @@ _RECIPES = [
     ),
     (None, _NO_CUE + _THINGS, _PLAIN_NUMBERS + ["## ### ###", "#####.##", "#.#######"]),
     (None, _NO_CUE, ["19##-20##", "# ## # ### ##", "1##.##.#.1##", "##.1##.1##.##", "#.###.###"]),
+    (None, _NO_CUE, ["# " * 9, "# " * 24, "## " * 12, "### " * 8, "#.# ##.# " * 5]),
     ("national_id", _NO_CUE, ["###-##-####"]),
     (
         "national_id",
