@@ -36,6 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table in the shared folder, which stays there.
+
+    Unlike a checkpoint, the table is read by column and has a true size, on which Spark bases its
+    choice of joins. Estimates would grow without bound over the passes of a loop.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """The tasks of a full-width stage: one per core, or the shuffle partitions if set higher."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
@@ -45,13 +56,15 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` to all cores, by ``keys`` if given, ahead of a step that is dear per row.
 
-    Spark sizes partitions by bytes, and would give such a step too few tasks.
+    Spark sizes partitions by bytes, and would give such a step too few tasks. The rows are
+    computed first, so that they never end up in fewer partitions than they had.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    rows = materialize(rows)
+    return rows.repartition(max(task_count(rows.sparkSession), rows.rdd.getNumPartitions()), *keys)
 
 
 def fill_cores(scanned: DataFrame) -> DataFrame:
-    """``spread`` freshly read rows, but only if their files give too few tasks for the cores."""
+    """Deal out freshly read rows, but only if their files give too few tasks for the cores."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 

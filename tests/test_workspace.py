@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from strikelens.workspace import fill_cores, materialize, scratch_folder, shared_folder
+from strikelens.workspace import fill_cores, materialize, scratch_folder, shared_folder, spread
 
 
 def unconfigured_session(master: str) -> Mock:
@@ -46,3 +46,9 @@ def test_only_a_narrow_scan_is_spread(spark):
     wide = spark.range(100, numPartitions=3 * cores)
     assert fill_cores(wide) is wide
     assert fill_cores(wide.coalesce(1)).rdd.getNumPartitions() == cores
+
+
+def test_spreading_never_narrows_a_stage(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() >= cores
+    assert spread(spark.range(100, numPartitions=9 * cores)).rdd.getNumPartitions() == 9 * cores
