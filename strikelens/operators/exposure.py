@@ -10,7 +10,7 @@ from strikelens.functions.numbers import finite, ratio
 from strikelens.operators.joins import lookup, under_each_setting
 from strikelens.operators.quotes import calls_and_puts
 from strikelens.operators.valuation import priceable, with_model_value, with_valuations
-from strikelens.workspace import materialize, spread
+from strikelens.workspace import spread
 
 _MODEL_INPUTS = ("type", "k", "t", "s", "rf", "hist_vol")
 
@@ -63,69 +63,34 @@ def stress_grid(attached: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
 
 
-def _losses(positions: DataFrame, moves: DataFrame) -> DataFrame:
-    """What each ticker's valued positions lose under each of its ranked ``moves``."""
-    move = F.struct("rank", "factor")
-    per_ticker = moves.groupBy("ticker").agg(F.collect_list(move).alias("moves"))
-    trials = lookup(positions, per_ticker, ["ticker"], "inner").select(
-        *positions.columns, F.inline("moves")
-    )
-    return (
-        with_valuations(trials, {"_moved": (F.col("s") * F.col("factor"), F.col("hist_vol"))})
-        .groupBy("ticker", "rank")
-        .agg(F.sum(F.col("oi") * (F.col("bs") - F.col("bs_moved"))).alias("loss"))
-    )
-
-
 def historical_value_at_risk(
     attached: DataFrame, returns: DataFrame, confidence_pct: int = 95
 ) -> DataFrame:
     """Value at risk, expected shortfall and worst loss, replaying each past day's move on spot.
 
-    The tail is the worst ``100 - confidence_pct`` percent of the days, at least one. The result is
-    that of fully repricing every contract on every day, but most of that work is never done. Long
-    options are convex in spot, so with the days ranked by their move, the loss rises to one peak
-    and falls again. Probing one day per tail's length finds the peak, and the whole tail lies
-    within one probe of it.
+    Every contract is fully repriced on every day, where it lies, and only sums per ticker and day
+    are shuffled. The tail is the worst ``100 - confidence_pct`` percent of the days, at least one.
     """
-    positions = open_positions(attached)
-    positions = materialize(with_model_value(positions).select(*positions.columns, "bs"))
-    per_ticker = Window.partitionBy("ticker")
-    rank, tail_size, loss = F.col("rank"), F.col("tail_size"), F.col("loss")
-    moves = materialize(
-        returns.select(
-            "ticker",
-            F.exp("ret").alias("factor"),
-            F.row_number().over(per_ticker.orderBy("ret", "dt")).alias("rank"),
-        )
+    positions = with_model_value(open_positions(attached))
+    moves = returns.groupBy("ticker").agg(F.collect_list(F.exp("ret")).alias("factors"))
+    trials = lookup(positions, moves, ["ticker"], "inner").select(
+        "ticker", "oi", "bs", *_MODEL_INPUTS, F.posexplode("factors").alias("day", "factor")
     )
-    books = materialize(
-        positions.groupBy("ticker")
-        .agg(F.count("*").alias("n_contracts"), F.sum(F.col("oi") * F.col("s")).alias("notional"))
-        .join(moves.groupBy("ticker").agg(F.count("*").alias("n_days")), "ticker")
-        .withColumn("tail_size", F.ceil(F.col("n_days") * (100 - confidence_pct) / 100))
-    )
-
-    is_probe = rank % tail_size == 0
-    probes = materialize(_losses(positions, moves.join(books, "ticker").where(is_probe)))
-    # Probes that rounding can't tell from the highest one all count as the peak.
-    peaks = (
-        probes.join(books, "ticker")
-        .withColumn("highest", F.max(loss).over(per_ticker))
-        .where(F.col("highest") - loss <= 1e-9 * (F.col("notional") + F.abs("highest")))
-        .groupBy("ticker", "tail_size")
-        .agg(F.min(rank - tail_size).alias("first"), F.max(rank + tail_size).alias("last"))
-    )
-    near_peak = moves.join(peaks, "ticker").where(
-        rank.between(F.col("first"), F.col("last")) & ~is_probe
+    losses = (
+        with_valuations(trials, {"_moved": (F.col("s") * F.col("factor"), F.col("hist_vol"))})
+        .groupBy("ticker", "day")
+        .agg(
+            F.count("*").alias("n_contracts"),
+            F.sum(F.col("oi") * (F.col("bs") - F.col("bs_moved"))).alias("loss"),
+        )
     )
+    per_ticker, loss = Window.partitionBy("ticker"), F.col("loss")
     # Rounding could otherwise put the mean of equal losses just outside them.
     shortfall = F.least(F.greatest(F.avg(loss), F.min(loss)), F.max(loss))
     return (
-        probes.unionByName(_losses(positions, near_peak))
-        .join(books, "ticker")
+        losses.withColumn("n_days", F.count("*").over(per_ticker))
         .withColumn("place", F.row_number().over(per_ticker.orderBy(loss.desc())))
-        .where(F.col("place") <= tail_size)
+        .where(F.col("place") <= F.ceil(F.col("n_days") * (100 - confidence_pct) / 100))
         .groupBy("ticker", "n_contracts", "n_days")
         .agg(
             F.min(loss).alias(f"var{confidence_pct}"),

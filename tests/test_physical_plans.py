@@ -53,7 +53,8 @@ def test_filters_on_a_scored_chain_reach_the_scan_and_repeat_no_valuation(
         (screen.risk_counts, 1),
         (screen.rule_set_comparison, 1),
         (screen.replicate_scored_chain, 0),
-        (chain.stress_grid_exposure, 2),
+        (chain.stress_grid_exposure, 1),
+        (chain.historical_value_at_risk, 2),
     ],
 )
 def test_number_of_shuffles(spark, small_dir, explained, plan, expected):
