@@ -1,10 +1,12 @@
 """Finding quotes that don't look like the others, without labelled examples.
 
 The seven flags ask whether a contract is a poor buy; this asks whether its quote is believable. A
-quote is described by how well its fields agree with each other and with its ticker's chain. Normal
-quotes are modelled as one Gaussian over those signs, refitted without the last fit's outliers.
+quote is described by how well its fields agree with each other and with its ticker's chain, and by
+its faults: fields that are impossible or missing. Normal quotes are modelled as one Gaussian over
+the first kind of signs, refitted without outliers until it settles, and by each fault's frequency.
 """
 
+import math
 import operator
 from functools import reduce
 from typing import NamedTuple
@@ -15,48 +17,69 @@ from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import finite
 from strikelens.models.iv_surface import with_learned_iv
+from strikelens.operators.chain_shape import as_of_download
 from strikelens.operators.ordering import number_rows
-from strikelens.operators.valuation import priceable, with_valuations
+from strikelens.operators.valuation import is_priceable, with_valuations
 from strikelens.workspace import materialize
 
 SIGNS = ("iv_off_surface", "price_off_surface", "odd_spread", "far_from_last_trade", "odd_turnover")
+# What no true quote can show, however often it occurs.
+IMPOSSIBLE = {
+    "crossed_quote": "bid > ask",
+    "negative_price": "least(bid, ask, last_px) < 0",
+    "negative_size": "least(opt_vol, oi) < 0",
+    "impossible_strike": "k <= 0",
+}
+# What leaves signs unknown. It is suspicious where it is rare, and normal where it is common.
+LACKING = {
+    "no_price": "NOT coalesce(bid IS NOT NULL AND ask <> 0, false)",
+    "no_iv": "NOT coalesce(iv > 0, false)",
+    "no_terms": "k IS NULL OR exp IS NULL OR NOT coalesce(type IN ('call', 'put'), false)",
+    "expired": "t < 0",
+    "no_market_data": "NOT coalesce(s > 0 AND hist_vol > 0, false)",
+}
 
 # Prices are compared on top of a few ticks, so that a cent's difference in a cheap option is small.
 _PRICE_FLOOR = 0.1
 # Variance added to every sign, so that one that hardly varies can't make tiny differences huge.
 _LEAST_VARIANCE = 1e-4
-# Within the first distance a quote shapes the next fit; beyond the second it is suspicious.
-_INLIER_DISTANCE, _SUSPICIOUS_DISTANCE = 6.0, 10.0
-_REFITS = 2
+# Quotes within this many standard deviations are normal: they alone shape the fit.
+NORMAL_DISTANCE = 8.0
+# Something that more than this share of the quotes lacks is no sign of a bad quote.
+_RARE = 0.02
 
 
 def _describe(scored: DataFrame) -> DataFrame:
-    """The ``SIGNS`` of each priceable quote. ``asinh`` stands in for a logarithm that takes 0."""
-    quotes = materialize(
-        priceable(scored).select(
-            *"quote_id ticker name risk type k t s rf hist_vol".split(),
-            *"iv bid ask mid last_px opt_vol oi".split(),
-        )
+    """The ``SIGNS`` and faults of every quote. ``asinh`` stands in for a logarithm that takes 0."""
+    faults = {name: F.expr(rule).eqNullSafe(True) for name, rule in (IMPOSSIBLE | LACKING).items()}
+    inputs = scored.withColumns(faults).select(
+        *"quote_id ticker name risk type exp k t s rf hist_vol quoted_at".split(),
+        *"iv bid ask mid last_px opt_vol oi".split(),
+        *faults,
+    )
+    quotes = materialize(as_of_download(materialize(inputs)))
+    fitted = with_learned_iv(quotes.where(is_priceable()), F.lit(True)).unionByName(
+        quotes.where(~is_priceable().eqNullSafe(True)), allowMissingColumns=True
     )
-    fitted = with_learned_iv(quotes, F.lit(True))
     valued = with_valuations(fitted, {"_surface": (F.col("s"), F.col("pred_iv"))})
+    valued = valued.withColumn("price", F.coalesce("mid", "bid", "ask"))
 
     def log_price(name: str) -> Column:
-        return F.asinh(F.col(name) / (_PRICE_FLOOR + 0.005 * F.col("s")))
+        return F.asinh(F.col(name) / (_PRICE_FLOOR + 0.005 * F.greatest("s", F.lit(0.0))))
 
     signs = (
         F.log(F.col("iv") / F.col("pred_iv")),
-        log_price("mid") - log_price("bs_surface"),
+        log_price("price") - log_price("bs_surface"),
         log_price("ask") - log_price("bid"),
-        log_price("mid") - log_price("last_px"),
+        log_price("price") - log_price("last_px"),
         F.asinh("opt_vol") - F.asinh("oi"),
     )
     named = (finite(sign).alias(name) for name, sign in zip(SIGNS, signs, strict=True))
-    return materialize(valued.select("quote_id", "ticker", "name", "risk", *named))
+    return materialize(valued.select("quote_id", "ticker", "name", "risk", *named, *faults))
 
 
 class _Gaussian(NamedTuple):
-    """A normal distribution of the signs. A missing sign counts as being at its mean."""
+    """A normal distribution of the signs. An unknown one adds nothing here, but is a fault."""
 
     mean: np.ndarray
     covariance: np.ndarray
@@ -75,13 +98,13 @@ class _Gaussian(NamedTuple):
         )
         return F.sqrt(reduce(operator.add, (value * value for value in whitened)))
 
-    def strongest_sign(self) -> Column:
+    def strengths(self) -> dict[str, Column]:
+        """How many of its own standard deviations each sign is off."""
         deviations = np.sqrt(self.covariance.diagonal()).tolist()
-        strengths = (
-            F.struct((F.abs(offset) / deviation).alias("strength"), F.lit(name).alias("sign"))
+        return {
+            name: F.abs(offset) / deviation
             for name, offset, deviation in zip(SIGNS, self.offsets(), deviations, strict=True)
-        )
-        return F.greatest(*strengths)["sign"]
+        }
 
     def refitted(self, described: DataFrame) -> "_Gaussian":
         """The distribution of ``described``, from one pass over its offsets from this one."""
@@ -93,18 +116,51 @@ class _Gaussian(NamedTuple):
         return _Gaussian(self.mean + shift, covariance + _LEAST_VARIANCE * np.eye(size))
 
 
+def _fit_normal(described: DataFrame) -> _Gaussian:
+    """Refit on the quotes within ``NORMAL_DISTANCE`` until that no longer narrows the fit by 5%."""
+    normal = _Gaussian(np.zeros(len(SIGNS)), np.eye(len(SIGNS))).refitted(described)
+    while True:
+        wider = normal
+        normal = wider.refitted(described.where(wider.distance() <= NORMAL_DISTANCE))
+        volumes = np.linalg.det(normal.covariance) / np.linalg.det(wider.covariance)
+        if volumes ** (0.5 / len(SIGNS)) > 0.95:
+            return normal
+
+
+def _fault_strengths(described: DataFrame) -> dict[str, Column]:
+    """A fault that counts is enough to make a quote suspicious, and weighs more if it is rarer."""
+    rates = described.agg(
+        *(F.avg(F.col(name).cast("int")).alias(name) for name in IMPOSSIBLE | LACKING)
+    ).first()
+    strengths = {}
+    for name, rate in rates.asDict().items():
+        if rate and (name in IMPOSSIBLE or rate < _RARE):
+            strength = NORMAL_DISTANCE + math.sqrt(1 - 2 * math.log(rate))
+            strengths[name] = F.col(name).cast("int") * strength * (2 if name in IMPOSSIBLE else 1)
+    return strengths
+
+
 def anomaly_scores(scored: DataFrame) -> DataFrame:
-    """Every priceable quote's ``anomaly_score`` in standard deviations, and its ``main_sign``."""
+    """Every quote's ``anomaly_score`` in standard deviations, and the ``main_sign`` behind it."""
     described = _describe(scored)
-    normal = _Gaussian(np.zeros(len(SIGNS)), np.eye(len(SIGNS))).refitted(described)
-    for _ in range(_REFITS):
-        normal = normal.refitted(described.where(normal.distance() <= _INLIER_DISTANCE))
-    verdict = {"anomaly_score": normal.distance(), "main_sign": normal.strongest_sign()}
-    return described.withColumns(verdict).drop(*SIGNS)
+    normal = _fit_normal(described.where(~F.greatest(*IMPOSSIBLE, "no_price")))
+    faults = _fault_strengths(described)
+    strongest = F.greatest(
+        *(
+            F.struct(strength.alias("strength"), F.lit(name).alias("sign"))
+            for name, strength in (normal.strengths() | faults).items()
+        )
+    )
+    score = reduce(F.hypot, faults.values(), normal.distance())
+    verdict = {"anomaly_score": score, "main_sign": strongest["sign"]}
+    return described.withColumns(verdict).drop(*SIGNS, *IMPOSSIBLE, *LACKING)
+
 
+def rank_suspicious_quotes(scored: DataFrame, min_score: float = NORMAL_DISTANCE) -> DataFrame:
+    """The quotes beyond ``min_score`` that aren't labelled ``avoid``, worst first by ``pos``.
 
-def rank_suspicious_quotes(scored: DataFrame, min_score: float = _SUSPICIOUS_DISTANCE) -> DataFrame:
-    """The quotes beyond ``min_score`` that aren't labelled ``avoid``, worst first by ``pos``."""
+    By default these are exactly the quotes that the fit has found not to be normal.
+    """
     is_missed = (F.col("anomaly_score") > min_score) & (F.col("risk") != "avoid")
     missed = anomaly_scores(scored).where(is_missed)
     ranked = number_rows(missed, [], [F.desc("anomaly_score"), "quote_id"])

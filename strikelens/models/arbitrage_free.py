@@ -1,81 +1,33 @@
-"""A smooth volatility surface per ticker that allows no static arbitrage.
+"""Calibrating a smooth, arbitrage-free volatility surface per ticker to all of its quotes.
 
-The surface is SSVI with power-law curvature (Gatheral and Jacquier, "Arbitrage-free SVI volatility
-surfaces", 2014). Its at-the-money total variance is the integral of a positive variance that moves
-from a short-term to a long-term level, so it rises with time. The parameters are searched in a
-form that can't leave the region where calendar and butterfly spreads are worth at least zero.
+Quotes are packed into blocks of a bounded size. A chain of one block is searched within its task.
+A larger one takes the very same steps, with the misfit of its blocks added up across the cluster.
+Either way the search runs until it has converged.
 """
 
-from types import ModuleType
-
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import indicator
-from strikelens.operators.chain_shape import parity_gaps
+from strikelens.models import ssvi
+from strikelens.models.ssvi import Search, admissible, misfit
+from strikelens.operators.chain_shape import as_of_download
 from strikelens.operators.diagnostics import with_solved_volatility
 from strikelens.operators.joins import lookup
+from strikelens.operators.projection import with_long_formulas
 from strikelens.operators.valuation import with_valuations
-from strikelens.workspace import materialize, spread
+from strikelens.workspace import materialize, spread, stored
 
-PARAMETERS = ("short_var", "long_var", "reversion", "rho", "eta", "gamma")
+QUOTES_PER_BLOCK = 100_000
 
 # However tight a quote is, its volatility is taken to be uncertain by at least this much.
-_LEAST_UNCERTAINTY = 0.005
-# Quotes are averaged in cells of log time and of log moneyness per root year. The outermost cells
-# are open-ended, so a ticker has a bounded number of them whatever the size of its chain.
-_CELLS_PER_LOG_YEAR, _CELLS_PER_MONEYNESS, _OUTERMOST_CELL = 10, 20, 60
-_MAX_STEPS = 40
-
-
-def _surface_volatility(ops: ModuleType, moneyness, years, parameters):
-    """The surface at a log forward moneyness; ``ops`` is NumPy for arrays or Spark's functions."""
-    short_var, long_var, reversion, rho, eta, gamma = parameters
-    theta = long_var * years - (short_var - long_var) * ops.expm1(-reversion * years) / reversion
-    skewed = moneyness * eta / (theta**gamma * (1 + theta) ** (1 - gamma))
-    smile = 1 + rho * skewed + ops.sqrt(skewed * (skewed + 2 * rho) + 1)
-    return ops.sqrt(0.5 * theta * smile / years)
-
-
-def _admissible(free: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Map six unbounded numbers to parameters that meet the conditions for no arbitrage."""
-    free = np.clip(free, -12, 12)
-    rho = 0.999 * np.tanh(free[3])
-    eta_share, gamma_share = 1 / (1 + np.exp(-free[4:]))
-    return *np.exp(free[:3]), rho, eta_share * 2 / np.sqrt(1 + np.abs(rho)), gamma_share / 2
-
-
-def _calibrate(
-    moneyness: np.ndarray, years: np.ndarray, vol: np.ndarray, weight: np.ndarray
-) -> tuple:
-    """Levenberg-Marquardt on a Cauchy loss, with a weak prior that settles thinly quoted chains."""
-    log_var = 2 * np.log(np.median(vol))
-    prior, prior_weight = np.array([log_var, log_var, 1.0, -0.3, -1.0, 1.0]), 0.05
-    probes = np.hstack([np.zeros((6, 1)), 1e-6 * np.eye(6)])
-
-    def assess(free: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        parameters = _admissible((free[:, None] + probes)[:, :, None])
-        errors = (_surface_volatility(np, moneyness, years, parameters) - vol) * np.sqrt(weight)
-        error, slopes = errors[0], (errors[1:] - errors[0]) / 1e-6
-        trusted = slopes / (1 + error**2 / 4)
-        loss = 4 * np.log1p(error**2 / 4).sum() + prior_weight * ((free - prior) ** 2).sum()
-        gradient = trusted @ error + prior_weight * (free - prior)
-        return loss, gradient, trusted @ slopes.T + prior_weight * np.eye(6)
-
-    free, damping = prior, 0.01
-    loss, gradient, curvature = assess(free)
-    for _ in range(_MAX_STEPS):
-        step = np.linalg.solve(curvature + damping * np.diag(curvature.diagonal()), -gradient)
-        if -gradient @ step < 1e-5 * loss:
-            break
-        trial = assess(free + step)
-        if trial[0] < loss:
-            free, damping, (loss, gradient, curvature) = free + step, damping / 5, trial
-        else:
-            damping *= 10
-    return _admissible(free)
+_LEAST_UNCERTAINTY = 0.003
+_SEARCH = """start array<double>, best array<double>, best_misfit array<double>,
+    trial array<double>, damping double, converged boolean"""
 
 
 def _with_moneyness(attached: DataFrame) -> DataFrame:
@@ -84,8 +36,8 @@ def _with_moneyness(attached: DataFrame) -> DataFrame:
     return attached.withColumn("moneyness", F.when(is_live, moneyness))
 
 
-def calibrate_surfaces(attached: DataFrame) -> DataFrame:
-    """The ``PARAMETERS`` of each ticker that has two-sided quotes.
+def _quote_blocks(attached: DataFrame, size: int) -> DataFrame:
+    """The two-sided ``quotes``, with each ticker's number of ``blocks`` and typical ``vol``.
 
     A quote's mid gives its volatility, and its spread how much that figure is trusted.
     """
@@ -93,53 +45,96 @@ def calibrate_surfaces(attached: DataFrame) -> DataFrame:
     d1 = 0.5 * vol * F.sqrt(years) - moneyness / (vol * F.sqrt(years))
     vega = F.col("s") * F.sqrt(years / (2 * np.pi)) * F.exp(-0.5 * d1 * d1)
     uncertainty = 0.5 * (F.col("ask") - F.col("bid")) / F.greatest(vega, F.lit(1e-9))
-    quotes = (
+    weight = 1 / (uncertainty * uncertainty + _LEAST_UNCERTAINTY**2)
+    quotes = materialize(
         with_solved_volatility(_with_moneyness(attached).where("0 < bid AND bid <= ask"))
         .dropna(subset=["solved_iv"])
-        .withColumn("weight", 1 / (uncertainty * uncertainty + _LEAST_UNCERTAINTY**2))
+        .select("ticker", "name", vol, F.array(moneyness, years, vol, weight).alias("quote"))
     )
-    across = F.round(_CELLS_PER_MONEYNESS * moneyness / F.sqrt(years))
-    cell = (
-        F.round(_CELLS_PER_LOG_YEAR * F.log(years)),
-        F.least(F.greatest(across, F.lit(-_OUTERMOST_CELL)), F.lit(_OUTERMOST_CELL)),
+    chains = quotes.groupBy("ticker").agg(
+        F.ceil(F.count("*") / size).alias("blocks"), F.exp(F.avg(F.log(vol))).alias("vol")
+    )
+    dealt = lookup(quotes, chains, ["ticker"]).withColumn(
+        "block", F.pmod(F.xxhash64("name"), F.col("blocks"))
     )
-    means = (F.sum(F.col("weight") * value) / F.sum("weight") for value in (moneyness, years, vol))
-    cells = quotes.groupBy("ticker", *cell).agg(F.array(*means, F.avg("weight")).alias("cell"))
-
-    @F.pandas_udf(", ".join(f"{name} double" for name in PARAMETERS))
-    def calibrate(chains: pd.Series) -> pd.DataFrame:
-        surfaces = [_calibrate(*chain.reshape(-1, 4).T) for chain in chains]
-        return pd.DataFrame(surfaces, columns=PARAMETERS)
-
     return (
-        spread(cells, "ticker")
-        .groupBy("ticker")
-        .agg(F.flatten(F.sort_array(F.collect_list("cell"))).alias("cells"))
-        .withColumn("surface", calibrate("cells"))
-        .select("ticker", "surface.*")
+        spread(dealt.drop("name", "solved_iv"), "ticker", "block")
+        .groupBy("ticker", "block", "blocks", "vol")
+        .agg(F.flatten(F.sort_array(F.collect_list("quote"))).alias("quotes"))
     )
 
 
-def _at_implied_spot(attached: DataFrame) -> DataFrame:
-    """Move ``s`` to where the ticker's calls and puts agree that it was when they were quoted.
+def _search_within_tasks(blocks: DataFrame) -> DataFrame:
+    def fit(vol: float, quotes: np.ndarray) -> np.ndarray:
+        search = Search.around(vol)
+        while not search.converged:
+            search = search.advanced(misfit(search.trial, quotes))
+        return search.best
 
-    The last close is hours or days off. Against it, calls and puts imply different volatilities.
-    """
-    gaps = parity_gaps(attached).groupBy("ticker").agg(F.percentile_approx("gap", 0.5).alias("gap"))
-    return lookup(attached, gaps, ["ticker"]).withColumn("s", F.col("s") + F.zeroifnull("gap"))
+    @F.pandas_udf("array<double>")
+    def fit_each(vols: pd.Series, chains: pd.Series) -> pd.Series:
+        return pd.Series(map(fit, vols, chains))
+
+    return blocks.select("ticker", fit_each("vol", "quotes").alias("best"))
+
+
+def _search_across_tasks(blocks: DataFrame) -> DataFrame:
+    @F.pandas_udf(_SEARCH)
+    def begin(vols: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(Search.around, vols))
+
+    @F.pandas_udf("array<double>")
+    def assess(trials: pd.Series, quotes: pd.Series) -> pd.Series:
+        return pd.Series(map(misfit, trials, quotes))
+
+    @F.pandas_udf(_SEARCH)
+    def advance(searches: pd.DataFrame, misfits: pd.Series) -> pd.DataFrame:
+        each = map(Search._make, searches.itertuples(index=False))
+        return pd.DataFrame(map(Search.advanced, each, misfits))
+
+    chains = blocks.select("ticker", "vol").distinct()
+    searches = stored(chains.select("ticker", begin("vol").alias("search")))
+    while not (pending := searches.where("NOT search.converged")).isEmpty():
+        of_block = array_to_vector(assess("trial", "quotes"))
+        misfits = (
+            lookup(blocks, pending.select("ticker", "search.trial"), ["ticker"], "inner")
+            .groupBy("ticker")
+            .agg(vector_to_array(Summarizer.sum(of_block)).alias("misfit"))
+        )
+        advanced = pending.join(misfits, "ticker").select("ticker", advance("search", "misfit"))
+        searches = stored(searches.where("search.converged").union(advanced))
+    return searches.select("ticker", "search.best")
+
+
+def calibrate_surfaces(attached: DataFrame, block_size: int = QUOTES_PER_BLOCK) -> DataFrame:
+    """The surface's ``parameters`` for each ticker that has two-sided quotes."""
+
+    @F.pandas_udf("array<double>")
+    def parameters(free: pd.Series) -> pd.Series:
+        return free.map(lambda numbers: np.array(admissible(numbers)))
+
+    blocks = materialize(_quote_blocks(attached, block_size))
+    fitted = _search_within_tasks(blocks.where("blocks = 1"))
+    if not (large := blocks.where("blocks > 1")).isEmpty():
+        fitted = fitted.union(_search_across_tasks(spread(large)))
+    return fitted.select("ticker", parameters("best").alias("parameters"))
 
 
-def revalue_on_surface(attached: DataFrame) -> DataFrame:
+def revalue_on_surface(attached: DataFrame, block_size: int = QUOTES_PER_BLOCK) -> DataFrame:
     """Every contract's ``surface_iv`` and ``surface_value``, and whether that is ``within_quote``.
 
     They are null for an expired contract, and for a ticker without a spot or any usable quote.
+    The surface is one of moneyness, so each contract is valued at the spot of its own download.
     """
     shown = ("ticker", "name", "type", "exp", "k", "bid", "ask")
-    inputs = attached.select(*shown, "quote_id", "mid", "s", "t", "rf")
-    contracts = _at_implied_spot(materialize(inputs))
-    located = lookup(_with_moneyness(contracts), calibrate_surfaces(contracts), ["ticker"])
-    vol = _surface_volatility(F, F.col("moneyness"), F.col("t"), map(F.col, PARAMETERS))
-    on_surface = located.withColumn("surface_iv", F.when(F.isnotnull("moneyness"), vol))
+    inputs = attached.select(*shown, "quote_id", "quoted_at", "mid", "s", "t", "rf")
+    contracts = as_of_download(materialize(inputs))
+    surfaces = calibrate_surfaces(contracts, block_size)
+    located = lookup(_with_moneyness(contracts), surfaces, ["ticker"])
+    parameters = [F.col("parameters")[index] for index in range(ssvi.PARAMETER_COUNT)]
+    theta = F.when(F.isnotnull("moneyness"), ssvi.total_variance(F, F.col("t"), parameters))
+    vol = ssvi.surface_volatility(F, F.col("moneyness"), F.col("t"), F.col("theta"), parameters)
+    on_surface = with_long_formulas(located, {"theta": theta}).withColumn("surface_iv", vol)
     value = F.col("bs_surface")
     inside = value.between(F.col("bid"), F.col("ask"))
     return with_valuations(on_surface, {"_surface": (F.col("s"), F.col("surface_iv"))}).select(

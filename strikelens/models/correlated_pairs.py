@@ -1,68 +1,101 @@
 """Finding tickers whose returns move almost together, without comparing all pairs.
 
-Random hyperplanes (Charikar, 2002) sort the return vectors into buckets, once for each of several
-bands. Vectors at a small angle almost surely share a bucket in some band, and only bucket mates are
-compared. A crowded bucket is cut into tiles, and each task multiplies at most two of them.
+Random hyperplanes (Charikar, 2002) give each return vector a bucket in each of many bands, and a
+short sketch of further bits. Vectors at a small angle almost surely share a bucket in some band.
+Bucket mates are screened on their sketches, and only the pairs that pass get their vectors.
 """
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikelens.models.return_vectors import as_matrices, as_matrix, days_in, unit_return_vectors
+from strikelens.models.return_vectors import as_matrices, days_in, unit_return_vectors
 from strikelens.operators.joins import lookup
-from strikelens.workspace import materialize, spread
+from strikelens.workspace import materialize
 
-_TICKERS_PER_BUCKET = 256
-_LEAST_BITS = 3
+# The correlation of two unrelated stocks, which comes from the market that both move with.
+_USUAL_CORRELATION = 0.4
+_LEAST_BITS = 8
+_SKETCH_WORDS = 8
 _BUCKET = ("band", "bucket")
-_CELL = (*_BUCKET, "first_tile", "second_tile")
 
 
-def _buckets(ticker_count: int, threshold: float, miss_rate: float, seed: int) -> Column:
-    """A vector's bucket in each band. More tickers get more bits, and more bands to keep recall."""
-    bits = max(_LEAST_BITS, (ticker_count // _TICKERS_PER_BUCKET).bit_length())
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log(1 - same_bucket))
+def _same_side(correlation: float) -> float:
+    """The chance that a random hyperplane has two vectors of this correlation on one side."""
+    return 1 - math.acos(correlation) / math.pi
 
-    @F.pandas_udf("array<bigint>")
-    def hash_vectors(batch: pd.DataFrame) -> pd.Series:
-        calendar = days_in(batch)
+
+def _signature(ticker_count: int, threshold: float, miss_rate: float, seed: int) -> Column:
+    """A vector's ``buckets`` and ``sketch``.
+
+    A band has enough bits to leave a ticker about one unrelated bucket mate, however many tickers
+    there are, and there are enough bands to keep the recall.
+    """
+    bits = max(_LEAST_BITS, math.ceil(-math.log(ticker_count + 1, _same_side(_USUAL_CORRELATION))))
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-(_same_side(threshold) ** bits)))
+
+    @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
+    def hash_vectors(batch: pd.DataFrame) -> pd.DataFrame:
+        calendar, width = days_in(batch), bands * bits + 64 * _SKETCH_WORDS
         # Seeding by the day gives every task the same hyperplanes without sharing a calendar.
         generators = (np.random.default_rng([seed, day]) for day in calendar.astype(np.uint32))
-        planes = np.array([generator.standard_normal(bands * bits) for generator in generators])
-        sides = np.concatenate([part @ planes > 0 for part in as_matrices(batch, calendar)])
-        return pd.Series(list(sides.reshape(-1, bands, bits) @ (1 << np.arange(bits))))
+        planes = np.array([generator.standard_normal(width) for generator in generators])
+        sides = np.concatenate([part @ planes > 0 for part in as_matrices(batch, calendar, width)])
+        banded, sketched = np.hsplit(sides, [bands * bits])
+        buckets = [row.reshape(bands, bits) @ (1 << np.arange(bits)) for row in banded]
+        sketches = np.packbits(sketched, axis=1).view(np.int64)
+        return pd.DataFrame({"buckets": buckets, "sketch": list(sketches)})
 
     return hash_vectors(F.struct("days", "rets"))
 
 
-def _cells(vectors: DataFrame, tile_size: int) -> DataFrame:
-    """Send each ticker to every pair of tiles, in each of its buckets, that includes its own."""
-    members = vectors.select("ticker", F.posexplode("buckets").alias(*_BUCKET))
+def bucket_mates(
+    vectors: DataFrame, threshold: float, miss_rate: float, tile_size: int = 1000, seed: int = 0
+) -> DataFrame:
+    """``ticker_a`` and ``ticker_b`` for each bucket they share, and their ``differing`` sketch bits.
+
+    One side of a crowded bucket is cut into tiles, each of which meets the other side in its task.
+    """
+    signature = _signature(vectors.count(), threshold, miss_rate, seed).alias("signature")
+    members = materialize(vectors.select("ticker", signature)).select(
+        "ticker", "signature.sketch", F.posexplode("signature.buckets").alias(*_BUCKET)
+    )
     shared_buckets = (
         members.groupBy(*_BUCKET)
         .count()
         .where(F.col("count") > 1)
         .select(*_BUCKET, F.ceil(F.col("count") / tile_size).alias("tiles"))
     )
+    mates = materialize(lookup(members, shared_buckets, _BUCKET, "inner"))
+
+    def side(suffix: str, tile: Column) -> DataFrame:
+        named = (F.col(name).alias(f"{name}_{suffix}") for name in ("ticker", "sketch"))
+        return mates.select(*_BUCKET, tile.alias("tile"), *named)
+
+    differing = sum(
+        F.bit_count(F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word]))
+        for word in range(_SKETCH_WORDS)
+    )
     return (
-        lookup(members, shared_buckets, _BUCKET, "inner")
-        .withColumn("tile", F.pmod(F.xxhash64("ticker"), F.col("tiles")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(
-            "ticker",
-            "tile",
-            *_BUCKET,
-            F.least("tile", "partner").alias("first_tile"),
-            F.greatest("tile", "partner").alias("second_tile"),
-        )
+        side("a", F.pmod(F.xxhash64("ticker"), F.col("tiles")))
+        .join(side("b", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))), [*_BUCKET, "tile"])
+        .where(F.col("ticker_a") < F.col("ticker_b"))
+        .select("ticker_a", "ticker_b", differing.alias("differing"))
     )
 
 
+def screened(mates: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """The distinct ``bucket_mates`` whose sketches are close enough for ``threshold``."""
+    bits, chance = 64 * _SKETCH_WORDS, 1 - _same_side(threshold)
+    differing = NormalDist(bits * chance, math.sqrt(bits * chance * (1 - chance)))
+    close = mates.where(F.col("differing") <= differing.inv_cdf(1 - miss_rate) + 1)
+    return close.drop("differing").distinct()
+
+
 def correlated_pairs(
     returns: DataFrame,
     threshold: float = 0.9,
@@ -73,33 +106,23 @@ def correlated_pairs(
 ) -> DataFrame:
     """The pairs of tickers with a correlation ``corr`` of at least ``threshold``, each once.
 
-    ``corr`` is exact. A pair right at the threshold is missed with the chance ``miss_rate``, and
-    closer pairs far less often.
+    ``corr`` is exact. A pair right at the threshold is missed with the chance ``miss_rate``, half
+    of it by the buckets and half by the sketches, and closer pairs far less often.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
 
-    def compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
-        band, _, first_tile, second_tile = key
-        cell = cell.sort_values("ticker")
-        tickers, tiles = cell["ticker"].to_numpy(), cell["tile"].to_numpy()
-        matrix = as_matrix(cell, days_in(cell))
-        cosines = np.triu(matrix @ matrix.T, 1)
-        a, b = np.nonzero(cosines >= threshold)
-        # A pair is reported by one cell only: that of its two tiles, in the first band it shares.
-        owned = (tiles[a] != tiles[b]) | (first_tile == second_tile)
-        for earlier_buckets in np.stack(cell["buckets"].to_numpy()).T[:band]:
-            owned &= earlier_buckets[a] != earlier_buckets[b]
-        a, b = a[owned], b[owned]
-        return pd.DataFrame(
-            {"ticker_a": tickers[a], "ticker_b": tickers[b], "corr": np.minimum(cosines[a, b], 1.0)}
-        )
+    @F.pandas_udf("double")
+    def cosine(first: pd.DataFrame, second: pd.DataFrame) -> pd.Series:
+        calendar = np.union1d(days_in(first), days_in(second))
+        parts = zip(as_matrices(first, calendar), as_matrices(second, calendar), strict=True)
+        return pd.Series(np.concatenate([np.vecdot(a, b) for a, b in parts])).clip(upper=1.0)
 
     vectors = materialize(unit_return_vectors(returns, min_returns))
-    buckets = _buckets(vectors.count(), threshold, miss_rate, seed)
-    hashed = materialize(vectors.withColumn("buckets", buckets))
-    return (
-        spread(_cells(hashed, tile_size).join(hashed, "ticker"), *_CELL)
-        .groupBy(*_CELL)
-        .applyInPandas(compare, "ticker_a string, ticker_b string, corr double")
-    )
+    mates = bucket_mates(vectors, threshold, miss_rate / 2, tile_size, seed)
+    pairs = screened(mates, threshold, miss_rate / 2)
+    for side in "ab":
+        vector = F.col("ticker").alias(f"ticker_{side}"), F.struct("days", "rets").alias(side)
+        pairs = pairs.join(vectors.select(*vector), f"ticker_{side}")
+    measured = pairs.select("ticker_a", "ticker_b", cosine("a", "b").alias("corr"))
+    return materialize(measured).where(F.col("corr") >= threshold)

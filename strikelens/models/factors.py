@@ -1,6 +1,5 @@
 """The common factors of daily returns: the leading principal directions of the return vectors."""
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,10 +12,6 @@ from pyspark.sql import functions as F
 from strikelens.models.return_vectors import as_matrices, unit_return_vectors
 from strikelens.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
-_MAX_PASSES = 300
-
 
 def _apply_gram(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """``A'A @ basis`` for the matrix ``A`` of all vectors: summed per task, then per day."""
@@ -38,7 +33,7 @@ def _apply_gram(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) ->
 
 
 def _leading_directions(
-    vectors: DataFrame, calendar: np.ndarray, count: int, basis_cells: int
+    vectors: DataFrame, calendar: np.ndarray, count: int, basis_cells: int, max_passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first ``count`` eigenvalues and eigenvectors of ``A'A``, by subspace iteration.
 
@@ -46,7 +41,7 @@ def _leading_directions(
     """
     width = min(calendar.size, max(basis_cells // calendar.size, 4 * count))
     image = np.random.default_rng(0).standard_normal((calendar.size, width))
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         basis = np.linalg.qr(image).Q
         image = _apply_gram(vectors, calendar, basis)
         values, rotation = np.linalg.eigh(basis.T @ image)
@@ -54,20 +49,26 @@ def _leading_directions(
         directions, noise = basis @ rotation, 1e-12 * values[0]
         residuals = np.linalg.norm(image @ rotation - directions * values, axis=0)
         if (residuals <= 1e-6 * values + noise).all():
-            break
-    else:
-        logger.warning("The factors are too close to tell apart; residuals: %s", residuals)
-    is_real = values > noise
-    return np.where(is_real, values, 0.0), np.where(is_real, directions, 0.0)
+            is_real = values > noise
+            return np.where(is_real, values, 0.0), np.where(is_real, directions, 0.0)
+    raise ArithmeticError(
+        f"The factors have not converged after {max_passes} passes, with residuals {residuals}. "
+        "Raise basis_cells or max_passes."
+    )
 
 
 def return_factors(
-    returns: DataFrame, count: int = 3, min_returns: int = 60, basis_cells: int = 1_000_000
+    returns: DataFrame,
+    count: int = 3,
+    min_returns: int = 60,
+    basis_cells: int = 1_000_000,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Each ticker's ``loading`` on the first ``count`` factors, and their share ``explained``.
 
     Only arrays over the trading days leave the executors, never one over the tickers. Factors
-    beyond the directions that the returns span are all zero.
+    beyond the directions that the returns span are all zero. Factors that have not converged after
+    ``max_passes`` are never returned: that is an ``ArithmeticError``.
     """
     vectors = materialize(unit_return_vectors(returns, max(min_returns, count)))
     days = vectors.select(F.explode("days")).distinct().collect()
@@ -75,7 +76,7 @@ def return_factors(
         schema = "ticker string, factor int, loading double, explained double"
         return returns.sparkSession.createDataFrame([], schema)
     calendar = np.sort([day for (day,) in days])
-    values, directions = _leading_directions(vectors, calendar, count, basis_cells)
+    values, directions = _leading_directions(vectors, calendar, count, basis_cells, max_passes)
 
     @F.pandas_udf("array<double>")
     def project(batch: pd.DataFrame) -> pd.Series:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strikelens.models.evaluation import Evaluated, absolute_errors
 from strikelens.operators.joins import lookup
+from strikelens.operators.statistics import exact_median
 from strikelens.operators.valuation import priceable
 from strikelens.workspace import materialize
 
@@ -103,15 +104,15 @@ def fill_implied_volatility(attached: DataFrame) -> Evaluated:
     """
     quoted = F.when(F.col("quote_id") % 5 == 0, "test").otherwise("train")
     role = F.when(F.col("iv") > 0, quoted).otherwise("missing")
-    inputs = ("ticker", "name", "k", "t", "s", "hist_vol", "iv")
+    inputs = ("ticker", "name", "quote_id", "k", "t", "s", "hist_vol", "iv")
     contracts = materialize(priceable(attached).select(*inputs, role.alias("role")))
     is_training = F.col("role") == "train"
     predicted = with_learned_iv(contracts, is_training)
 
-    train, median = contracts.where(is_training), F.percentile_approx("iv", 0.5, 1000)
-    medians = train.groupBy("ticker").agg(median.alias("median_iv"))
+    train = contracts.where(is_training)
+    medians, overall = (exact_median(train, keys, "iv", "quote_id") for keys in (["ticker"], []))
     test = lookup(predicted.where(F.col("role") == "test"), medians, ["ticker"]).withColumn(
-        "median_iv", F.coalesce("median_iv", train.agg(median).scalar())
+        "median_iv", F.coalesce("median_iv", overall.scalar())
     )
     return Evaluated(
         predicted.select("ticker", "name", "role", "pred_iv"),

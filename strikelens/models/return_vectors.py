@@ -38,8 +38,10 @@ def as_matrix(vectors: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def as_matrices(vectors: pd.DataFrame, calendar: np.ndarray) -> Iterator[np.ndarray]:
-    """``as_matrix`` in runs of rows that stay small however long the calendar is."""
-    step = max(1, _CELLS_AT_ONCE // calendar.size)
+def as_matrices(
+    vectors: pd.DataFrame, calendar: np.ndarray, product_width: int = 1
+) -> Iterator[np.ndarray]:
+    """``as_matrix`` in runs of rows that stay small, as does a product of the given width."""
+    step = max(1, _CELLS_AT_ONCE // max(calendar.size, product_width))
     for start in range(0, len(vectors), step):
         yield as_matrix(vectors.iloc[start : start + step], calendar)

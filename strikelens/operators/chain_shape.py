@@ -7,21 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.functions.black_scholes import discounted, payoff_side
-from strikelens.functions.measures import iv_gap
+from strikelens.functions.measures import iv_gap, time_to_expiry
 from strikelens.functions.numbers import indicator, ratio
+from strikelens.operators.joins import lookup
 from strikelens.operators.ordering import extreme_so_far
 from strikelens.operators.quotes import calls_and_puts
+from strikelens.workspace import materialize
 
 
 def _live(attached: DataFrame) -> DataFrame:
     return calls_and_puts(attached).where("k > 0 AND s > 0 AND t > 0")
 
 
-def parity_gaps(attached: DataFrame) -> DataFrame:
+def parity_gaps(attached: DataFrame, *within: str) -> DataFrame:
     """How far the mids of a call and a put of one strike and expiry stray from put-call parity.
 
     Only two-sided, uncrossed quotes count, the last one loaded on each side. ``beyond_spread``
-    marks a gap that would survive crossing both spreads.
+    marks a gap that would survive crossing both spreads. Both legs agree in the columns ``within``.
     """
 
     def leg(option_type: str) -> Column:
@@ -31,7 +33,7 @@ def parity_gaps(attached: DataFrame) -> DataFrame:
     pairs = (
         _live(attached)
         .where("0 < bid AND bid <= ask")
-        .groupBy("ticker", "exp", "k", "s", "t", "rf")
+        .groupBy("ticker", *within, "exp", "k", "s", "t", "rf")
         .agg(leg("call").alias("call"), leg("put").alias("put"))
         .dropna(subset=["call", "put"])
     )
@@ -40,6 +42,7 @@ def parity_gaps(attached: DataFrame) -> DataFrame:
     half_spreads = (F.col("call.width") + F.col("put.width")) / 2
     return pairs.select(
         "ticker",
+        *within,
         F.col("call.name").alias("call_name"),
         F.col("put.name").alias("put_name"),
         "exp",
@@ -51,6 +54,24 @@ def parity_gaps(attached: DataFrame) -> DataFrame:
     )
 
 
+def as_of_download(attached: DataFrame) -> DataFrame:
+    """Count ``t`` from a quote's own day, and move ``s`` to where its download's pairs put it.
+
+    The last close is hours or days off, and the stock moves between the downloads of one chain. A
+    download with too few pairs takes the ticker's usual shift. ``attached`` is read twice.
+    """
+    gaps = materialize(parity_gaps(attached, "quoted_at").select("ticker", "quoted_at", "gap"))
+    # Among fewer than three pairs, one mistyped quote would move the spot to suit itself.
+    middle = F.when(F.count("*") >= 3, F.percentile_approx("gap", 0.5))
+    shifted = attached
+    for name, keys in (("_own_gap", ["ticker", "quoted_at"]), ("_usual_gap", ["ticker"])):
+        shifted = lookup(shifted, gaps.groupBy(*keys).agg(middle.alias(name)), keys)
+    spot = F.col("s") + F.coalesce("_own_gap", "_usual_gap", F.lit(0.0))
+    day_in_utc = F.date_from_unix_date(F.floor(F.unix_seconds("quoted_at") / 86_400).cast("int"))
+    years = F.coalesce(time_to_expiry(F.col("exp"), day_in_utc), "t")
+    return shifted.withColumns({"s": spot, "t": years}).drop("_own_gap", "_usual_gap")
+
+
 def strike_violations(contracts: DataFrame) -> DataFrame:
     """Contracts bid above the ask of one with a strictly better strike, which can't both be right.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.operators.joins import lookup
+from strikelens.workspace import materialize
 
 SKEW_GROUP = ("ticker", "type", "exp")
 
@@ -44,6 +45,7 @@ def fitted_values(rows: DataFrame, x: str, y: str, keys: Sequence[str] = ()) ->
 
 def market_beta(returns: DataFrame) -> DataFrame:
     """Regress each ticker's daily returns on the market's, the mean of that day's returns."""
+    returns = materialize(returns.select("ticker", "dt", "ret"))
     market = returns.groupBy("dt").agg(F.avg("ret").alias("market_ret"))
     fits = linear_fit(lookup(returns, market, ["dt"]), "market_ret", "ret", ["ticker"])
     return fits.withColumnsRenamed({"slope": "beta", "intercept": "alpha"})

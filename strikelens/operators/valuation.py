@@ -13,8 +13,7 @@ from strikelens.functions import black_scholes as model
 from strikelens.functions.measures import mid_price, scenario_return, time_to_expiry
 from strikelens.operators.joins import lookup
 from strikelens.operators.projection import with_long_formulas
-from strikelens.operators.quotes import calls_and_puts
-from strikelens.settings import RISK_FREE_RATE, STANDARD_SHOCKS, Shocks
+from strikelens.settings import OPTION_TYPES, RISK_FREE_RATE, STANDARD_SHOCKS, Shocks
 
 SCENARIO_COLUMNS = tuple(
     "s_up10 s_dn10 vol_up25 bs_up10 bs_dn10 bs_vol_up up10_ret dn10_ret".split()
@@ -27,7 +26,7 @@ def attach_market_state(
     """Add the ticker's ``val_dt``, ``s`` and ``hist_vol``, the rate ``rf``, ``t`` and ``mid``.
 
     A contract whose ticker has no prices stays, with nulls. ``also`` names further columns of
-    ``market`` to take along.
+    ``market`` to take along. ``rate`` is the one source of the interest rate.
     """
     state = market.select("ticker", "val_dt", "s", "hist_vol", *also)
     return lookup(contracts, state, ["ticker"]).withColumns(
@@ -39,10 +38,15 @@ def attach_market_state(
     )
 
 
-def priceable(attached: DataFrame) -> DataFrame:
-    """The contracts that have a model value, found without computing it."""
+def is_priceable() -> Column:
+    """Whether a contract with its market state has a model value, found without computing it."""
     inputs = map(F.col, ("s", "k", "t", "hist_vol"))
-    return calls_and_puts(attached).where(model.in_model_domain(*inputs))
+    return F.col("type").isin(*OPTION_TYPES) & model.in_model_domain(*inputs)
+
+
+def priceable(attached: DataFrame) -> DataFrame:
+    """The contracts that have a model value."""
+    return attached.where(is_priceable())
 
 
 def with_valuations(attached: DataFrame, cases: Mapping[str, tuple[Column, Column]]) -> DataFrame:

@@ -5,11 +5,12 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from strikelens.models import anomalies, arbitrage_free, forecasts, iv_surface, peer_groups
-from strikelens.models.correlated_pairs import correlated_pairs
+from strikelens.models.correlated_pairs import bucket_mates, correlated_pairs, screened
 from strikelens.models.factors import return_factors
 from strikelens.operators.scoring import score_chain
 from strikelens.plans import chain_sql, models, prices_sql, screen_sql, volume_sql
@@ -69,6 +70,22 @@ def test_crowded_buckets_are_tiled_without_losing_or_doubling_pairs(spark, herd)
     assert_same_rows(tiled, correlated_pairs(returns))
 
 
+def test_few_pairs_of_a_large_market_are_compared_exactly(spark):
+    # These returns are made up: one market factor, and twins right around the threshold.
+    rng, count = np.random.default_rng(3), 3000
+    moves = rng.normal(size=(count, 250)) + rng.uniform(0.4, 1.2, (count, 1)) * rng.normal(size=250)
+    moves[:400] = rng.normal(moves[400:800], 0.45 * moves[400:800].std(1, keepdims=True))
+    moves /= np.linalg.norm(moves, axis=1, keepdims=True)
+    days = np.arange(250)
+    vectors = pa.table({"ticker": range(count), "days": [days] * count, "rets": list(moves)})
+    mates = bucket_mates(spark.createDataFrame(vectors), threshold=0.9, miss_rate=0.001)
+    compared = set(rows_of(screened(mates, threshold=0.9, miss_rate=0.001)))
+    close = set(map(tuple, np.argwhere(np.triu(moves @ moves.T, 1) >= 0.9)))
+    assert len(close) > 250 and len(close & compared) >= 0.99 * len(close)
+    assert mates.count() < 0.08 * math.comb(count, 2)
+    assert len(compared) < 0.001 * math.comb(count, 2)
+
+
 def assert_equals_svd(found: pd.DataFrame, returns: pd.DataFrame) -> None:
     vectors = unit_vectors(returns)
     expected = vectors.to_numpy() @ np.linalg.svd(vectors, full_matrices=False).Vh[:3].T
@@ -91,6 +108,11 @@ def test_factors_of_a_calendar_too_long_for_one_pass(spark, herd):
     )
 
 
+def test_unconverged_factors_are_an_error(spark, herd):
+    with pytest.raises(ArithmeticError, match="not converged"):
+        return_factors(spark.createDataFrame(herd), basis_cells=90 * 12, max_passes=2)
+
+
 def test_factors_beyond_the_rank_are_zero(spark, herd):
     twins = pd.concat([herd[herd.ticker == "T0"].assign(ticker=name) for name in "AB"])
     factors = rows_of(return_factors(spark.createDataFrame(twins)).where("ticker = 'A'"))
@@ -166,7 +188,7 @@ def test_learned_volatility_beats_the_ticker_median(spark, medium_dir, tmp_path)
     baseline = (test.ticker.map(train.groupby("ticker").iv.median()) - test.iv).abs().mean()
     assert error < 0.5 * baseline
     reported = spark.read.parquet(f"{tmp_path}/metrics").first()
-    assert tuple(reported) == pytest.approx((len(test), error, baseline), rel=0.01)
+    assert tuple(reported) == pytest.approx((len(test), error, baseline), rel=1e-9)
 
 
 def test_learned_volatility_uses_training_quotes_only(spark, awkward_dir):
@@ -221,33 +243,60 @@ def test_forecasts_do_not_look_ahead(spark, awkward_dir):
         assert_same_rows(after, before)
 
 
-def test_mistyped_quotes_are_found_suspicious(spark, small_dir):
-    data = MarketData(spark, small_dir)
-    # These slipped decimal points are made up for the test.
-    bad_price, bad_iv = "quote_id % 100 = 1 AND bid > 1", "quote_id % 100 = 2 AND iv > 0"
-    slips = {"bid": bad_price, "ask": bad_price, "iv": bad_iv}
-    quotes = data.quotes().withColumns(
-        {n: F.expr(f"{n} * if({rule}, 10, 1)") for n, rule in slips.items()}
-    )
+def test_mistyped_quotes_are_found_suspicious_and_few_others(spark, medium_dir):
+    data = MarketData(spark, medium_dir)
+    # These errors are made up for the test. Each has its rows, its changes and the least recall.
+    errors = [
+        ("bid > 1", {"bid": "10 * bid", "ask": "10 * ask"}, 1),
+        ("iv > 0", {"iv": "10 * iv"}, 1),
+        ("bid > 0 AND ask > bid", {"bid": "ask", "ask": "bid"}, 1),
+        ("k > 0", {"k": "0"}, 1),
+        ("bid > 2", {"bid": "1.5 * bid", "ask": "1.5 * ask"}, 0.9),
+        ("iv > 0", {"iv": "1.5 * iv"}, 0.9),
+    ]
+    kinds = (F.when(F.expr(f"quote_id % 200 = {n} AND {e[0]}"), n) for n, e in enumerate(errors))
+    quotes = data.quotes().withColumn("error", F.coalesce(*kinds))
+    for number, (_, changes, _) in enumerate(errors):
+        quotes = quotes.withColumns(
+            {name: F.expr(f"if(error = {number}, {new}, {name})") for name, new in changes.items()}
+        )
     scored = score_chain(quotes, data.market())
-    mistyped = scored.where(f"bs IS NOT NULL AND risk <> 'avoid' AND ({bad_price} OR {bad_iv})")
-
-    ranked = anomalies.rank_suspicious_quotes(scored).orderBy("pos").collect()
-    assert set() < {row.quote_id for row in mistyped.collect()} <= {row.quote_id for row in ranked}
-    assert len(ranked) < 0.08 * scored.count()
-    assert [row.pos for row in ranked] == list(range(1, len(ranked) + 1))
-    assert ranked == sorted(ranked, key=lambda row: -row.anomaly_score)
-
-
-def test_anomaly_scores_are_finite_on_odd_rows(spark, awkward_dir):
-    scores = to_pandas(anomalies.anomaly_scores(MarketData(spark, awkward_dir).scored_quotes()))
-    assert len(scores) > 0 and np.isfinite(scores.anomaly_score).all()
-
-
-def test_most_surface_values_lie_within_the_quote(spark, medium_dir):
-    revalued = models.arbitrage_free_surface(spark, medium_dir)
-    assert revalued.count() == MarketData(spark, medium_dir).contracts().count()
-    assert revalued.agg(F.avg("within_quote")).first()[0] > 0.6
+    ranked = to_pandas(anomalies.rank_suspicious_quotes(scored)).sort_values("pos")
+    assert list(ranked.pos) == list(range(1, len(ranked) + 1))
+    assert ranked.anomaly_score.is_monotonic_decreasing
+
+    missed = to_pandas(scored.where("risk <> 'avoid'"))
+    is_listed = missed.quote_id.isin(ranked.quote_id)
+    for number, (_, changes, recall) in enumerate(errors):
+        planted = (missed.error == number) & (missed.bs.notna() | (missed.k == 0))
+        assert is_listed[planted].mean() >= recall, changes
+    assert is_listed[(missed.bid > missed.ask) | (missed.k <= 0)].all()
+    sound = missed.eval("error != error and bs == bs and 0 <= bid <= ask and ask > 0 and iv > 0")
+    assert is_listed[sound].mean() < 0.02
+
+
+def test_every_quote_gets_a_finite_anomaly_score(spark, awkward_dir):
+    scored = MarketData(spark, awkward_dir).scored_quotes()
+    scores = to_pandas(anomalies.anomaly_scores(scored))
+    assert sorted(zip(scores.quote_id)) == rows_of(scored, "quote_id")
+    assert np.isfinite(scores.anomaly_score).all()
+
+
+def test_surface_values_lie_within_the_quotes_of_every_chain(spark, medium_dir):
+    revalued = to_pandas(models.arbitrage_free_surface(spark, medium_dir))
+    assert len(revalued) == MarketData(spark, medium_dir).contracts().count()
+    assert revalued.within_quote.mean() > 0.85
+    # The index's prices scatter by more than its spreads, so no smooth curve passes through most.
+    shares = revalued.groupby("ticker").within_quote.mean()
+    assert shares.pop("ZQINDX") > 0.45 and shares.min() > 0.6
+
+
+def test_a_chain_split_over_tasks_gets_the_same_surface(spark, small_dir):
+    attached = MarketData(spark, small_dir).attached_contracts()
+    ((largest, size),) = attached.groupBy("ticker").count().orderBy("count", "ticker").tail(1)
+    chain = attached.where(F.col("ticker") == largest)
+    whole, split = (arbitrage_free.revalue_on_surface(chain, n) for n in (size, size // 3))
+    assert_same_rows(split, whole, tolerance=1e-5)
 
 
 def test_surfaces_allow_no_arbitrage_at_any_strike_or_expiry(spark, data_dir):
