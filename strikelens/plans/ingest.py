@@ -10,7 +10,7 @@ from strikelens.operators.sheets import SHEET_ROW
 from strikelens.sources import volume_reports, workbooks
 from strikelens.sources.sinks import write_table
 from strikelens.sources.tables import read_table
-from strikelens.workspace import scratch_folder
+from strikelens.workspace import fill_cores, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def _set_aside(rejects: DataFrame, output: str | None) -> None:
 def read_sheet_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cells on the first tab of every workbook. Unreadable files go to ``rejects``."""
     files = read_table(spark, data_dir, "workbooks").select("path", "ticker", "content")
-    grid = workbooks.read_sheet_grid(files)
+    grid = workbooks.read_sheet_grid(fill_cores(files))
     _set_aside(grid.rejects, output)
     return grid.rows.select(*SHEET_ROW, "ticker", "cells")
 
@@ -35,7 +35,7 @@ def read_price_workbooks(
 ) -> DataFrame:
     """The typed bars in the price workbooks. Bad files and rows go to ``rejects``."""
     files = workbooks.of_kind(read_table(spark, data_dir, "workbooks"), "price").drop("modified_at")
-    grid = workbooks.read_sheet_grid(files)
+    grid = workbooks.read_sheet_grid(fill_cores(files))
     bars = sheets.price_sheet_bars(grid.rows)
     _set_aside(grid.rejects.union(bars.rejects), output)
     return bars.rows.select(*SHEET_ROW, "ticker", *sheets.PRICE_HEADERS)

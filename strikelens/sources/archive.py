@@ -6,10 +6,11 @@ from the files.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,31 @@ _PATH_ESCAPES = (
     (r"(?<![^/])\.", "%2E"),
     ("(?<![^/])_", "%5F"),
 )
+# The options of PyArrow's S3 client, and the Hadoop settings below "fs.s3a." that mean the same.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+    "region": "endpoint.region",
+    "endpoint_override": "endpoint",
+}
+
+
+def arrow_location(uri: str, setting: Callable[[str], str | None]) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a Hadoop URI, set up from the Hadoop ``setting``s."""
+    parts = urlsplit(uri)
+    if parts.scheme in ("s3", "s3a", "s3n"):
+        options = {
+            option: setting(f"fs.s3a.bucket.{parts.netloc}.{name}") or setting(f"fs.s3a.{name}")
+            for option, name in _S3_SETTINGS.items()
+        }
+        chosen = {option: value for option, value in options.items() if value}
+        return S3FileSystem(**chosen), parts.netloc + unquote(parts.path)
+    try:
+        return FileSystem.from_uri(uri)
+    except (pa.ArrowInvalid, OSError) as error:
+        raise ValueError(f"Files can't be restored to {uri}: {error}") from error
 
 
 def _safe_path(path: Column) -> Column:
@@ -36,12 +62,15 @@ def _safe_path(path: Column) -> Column:
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to its ``path`` below ``folder``, from the executors.
 
-    A retried task writes the same bytes to the same files again.
+    A retried task writes the same bytes to the same files again. A folder that PyArrow can't reach
+    is an error before any task starts.
     """
-    folder_uri = folders.as_uri(archive.sparkSession, folder)
+    spark = archive.sparkSession
+    file_system, root = arrow_location(
+        folders.as_uri(spark, folder), lambda name: folders.hadoop_setting(spark, name)
+    )
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(folder_uri)
         for batch in batches:
             for stored_as, content in zip(batch["stored_as"], batch["content"], strict=True):
                 target = f"{root}/{stored_as.as_py()}"
@@ -65,5 +94,5 @@ def list_files(scan: DataFrame, folder: str) -> DataFrame:
     spark, manifest = scan.sparkSession, f"{folder}/{_MANIFEST}"
     if folders.exists(spark, manifest):
         return spark.read.parquet(manifest)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return uris.select(folders.relative_path(spark, F.col("uri"), folder).alias("stored_as"))
+    stored_as = folders.relative_path(spark, F.col("uri"), folder)
+    return folders.input_files(scan).select(stored_as.alias("stored_as"))

@@ -1,8 +1,13 @@
 """Paths and listings on any file system that the cluster's Hadoop settings know."""
 
-from pyspark.sql import Column, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The names that Spark's writers give to markers, work in progress and data files.
+_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-[0-9]*-????????-????-????-????-*}"
+
 
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and the path in its fully qualified form."""
@@ -22,18 +27,58 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toUri().toASCIIString()
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """One of the session's Hadoop settings."""
+    return spark._jsparkSession.sessionState().newHadoopConf().get(name)
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    """The entries below ``folder``, whose own name is taken literally, that match a glob."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, glob = _resolve(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(glob) or []
+
+
 def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` has content, and no sign that Spark wrote or began to write it."""
-    file_system, signs = _resolve(spark, f"{folder}/{{_SUCCESS,_temporary,part-*,*=*}}")
-    entries = file_system.globStatus(_resolve(spark, f"{folder}/[^._]*")[1])
-    return bool(entries) and not file_system.globStatus(signs)
+    """Whether anything in ``folder`` or its partition folders wasn't left by a Spark write."""
+    level = ""
+    while entries := _matches(spark, folder, f"{level}*"):
+        partitions = sum(entry.isDirectory() for entry in _matches(spark, folder, f"{level}*=*"))
+        if len(entries) > partitions + len(_matches(spark, folder, level + _SPARK_OUTPUT)):
+            return True
+        level += "*=*/"
+    return False
+
+
+def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names of the matching files and folders in ``folder``; none if it doesn't exist."""
+    return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has marked as complete."""
-    file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    markers = _matches(spark, folder, "*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files below ``folder``, counted without fetching their names."""
+    file_system, qualified = _resolve(spark, folder)
+    return file_system.getContentSummary(qualified).getFileCount()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder, unless it is there already."""
+    file_system, qualified = _resolve(spark, path)
+    file_system.createNewFile(qualified)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for ``scan``. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def relative_path(spark: SparkSession, file_uri: Column, folder: str) -> Column:

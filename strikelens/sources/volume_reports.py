@@ -13,8 +13,9 @@ from strikelens.operators.projection import with_long_formulas
 from strikelens.operators.validation import Checked, as_rejects
 from strikelens.operators.volume import project_volume
 from strikelens.sources.archive import list_files
+from strikelens.sources.compressed import is_compressed, read_compressed_lines
 from strikelens.sources.folders import relative_path
-from strikelens.workspace import materialize, spread
+from strikelens.workspace import fill_cores, materialize
 
 # The report's columns, all required, and their headers.
 VOLUME_HEADERS = {
@@ -39,7 +40,7 @@ def _with_positions(files: DataFrame) -> DataFrame:
 
 
 def _read_lines(lines: DataFrame, files: DataFrame) -> Checked:
-    """Type the ``lines`` of the accepted ``files``; both carry ``path`` and ``positions``."""
+    """Type the ``lines`` of the accepted ``files``, once; both carry ``path`` and ``positions``."""
     line = F.col("line")
     split = lines.where(line != "").withColumn("fields", parsing.split_csv_line(line))
     values = {
@@ -48,16 +49,18 @@ def _read_lines(lines: DataFrame, files: DataFrame) -> Checked:
     }
     report = with_long_formulas(split, values)
     is_sound = F.isnull("volume") | parsing.is_decimal(F.col("volume"), exponent=False)
+    judged = report.withColumn("bad_line", F.when(~is_sound, line))
+    typed = materialize(project_volume(judged, "path", "bad_line"))
 
     # A file's own header fails the test like any repeat of it, but is no fault.
     source = F.col("path").alias("source")
-    headers = files.select(source, "header")
-    bad_lines = report.where(~is_sound).select(source, line).exceptAll(headers)
-    bad_files = files.where(F.isnull("positions")).select(source, "header")
-    rejects = as_rejects(bad_lines, F.lit("bad_volume"), line).union(
-        as_rejects(bad_files, F.lit("missing_column"), F.col("header"))
+    bad_lines = typed.select(source, "bad_line").dropna().exceptAll(files.select(source, "header"))
+    bad_files = files.where(F.isnull("positions")).select(source, "header", "error")
+    file_fault = F.when(F.isnull("error"), "missing_column").otherwise("unreadable")
+    rejects = as_rejects(bad_lines, F.lit("bad_volume"), F.col("bad_line")).union(
+        as_rejects(bad_files, file_fault, F.coalesce("error", "header"))
     )
-    return Checked(project_volume(report.where(is_sound), "path"), rejects)
+    return Checked(typed.where(F.isnull("bad_line")).drop("bad_line"), rejects)
 
 
 def read_volume_files(volume_files: DataFrame) -> Checked:
@@ -72,30 +75,37 @@ def read_volume_files(volume_files: DataFrame) -> Checked:
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
     cuts = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{_PIECE_LENGTH}}}+[^\n]*+"), 0)
     pieces = files.dropna(subset=["positions"]).select(
-        "path", "positions", F.posexplode(cuts).alias("piece_no", "piece")
+        "path", "positions", F.explode(cuts).alias("piece")
     )
-    lines = spread(pieces, "path", "piece_no").select(
+    lines = fill_cores(pieces).select(
         "path", "positions", F.explode(F.split("piece", r"\r?\n|\r\z")).alias("line")
     )
-    return _read_lines(lines, files)
+    return _read_lines(lines, files.withColumn("error", F.lit(None).cast("string")))
 
 
 def read_volume_folder(spark: SparkSession, folder: str) -> Checked:
-    """Like ``read_volume_files``, for all files below ``folder``; large ones are read in splits."""
+    """Like ``read_volume_files``, for all files below ``folder``; large ones are read in splits.
+
+    Files may be compressed. One that can't be unpacked to its end is rejected as a whole.
+    """
     scan = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
-    lines = scan.select(
+    plain = scan.where(~is_compressed()).select(
         F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("is_near_start"),
+        "value",
+    )
+    unpacked = materialize(read_compressed_lines(spark, folder))
+    lines = plain.unionByName(unpacked, allowMissingColumns=True).withColumn(
+        "line", F.regexp_replace("value", r"\r\z", "")
     )
     headers = (
-        lines.where(F.col("split_start") == 0)
+        lines.where("is_near_start")
         .withColumn("reading_order", F.monotonically_increasing_id())
-        .groupBy("uri")
+        .groupBy("uri", "error")
         .agg(F.min_by("line", "reading_order").alias("header"))
         .withColumn("path", relative_path(spark, F.col("uri"), folder))
     )
     listing = list_files(scan, folder).select(F.col("stored_as").alias("path"))
     files = materialize(_with_positions(headers.join(listing, "path", "full").fillna("", "header")))
-    accepted = files.dropna(subset=["positions"]).drop("header")
-    return _read_lines(lookup(lines, accepted, ["uri"], "inner"), files)
+    accepted = files.dropna(subset=["positions"]).select("uri", "path", "positions")
+    return _read_lines(lookup(lines.select("uri", "line"), accepted, ["uri"], "inner"), files)

@@ -1,6 +1,7 @@
 """Reading any number of .xlsx workbooks into one grid of cells, on the executors."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,10 @@ from strikelens.operators.validation import Checked, as_rejects
 from strikelens.sources.archive import list_files
 from strikelens.sources.folders import relative_path
 from strikelens.sources.xlsx import UnreadableWorkbook, first_sheet_rows
-from strikelens.workspace import materialize, spread
+from strikelens.workspace import fill_cores, materialize
+
+_ROWS_PER_BATCH = 2048
+_DECODED = pa.schema({"row_no": pa.int64(), "cells": pa.list_(pa.string()), "error": pa.string()})
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +31,7 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
     listing = list_files(scan, folder)
     empty = listing.join(found.select("stored_as"), "stored_as", "left_anti")
-    files = found.union(empty.select("stored_as", F.current_timestamp(), F.lit(b"")))
+    files = fill_cores(found).union(empty.select("stored_as", F.current_timestamp(), F.lit(b"")))
 
     steps = F.split("stored_as", "/")
     facts = {
@@ -47,32 +51,37 @@ def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind).drop("kind")
 
 
+def _sheet_batches(content: bytes) -> list[pa.RecordBatch]:
+    """A file's sheet rows in small batches, or a single row with its ``error``.
+
+    Damage may show only at a sheet's end, so its batches are held back until then.
+    """
+    try:
+        return [
+            pa.record_batch([*zip(*rows, strict=True), [None] * len(rows)], _DECODED)
+            for rows in batched(first_sheet_rows(content), _ROWS_PER_BATCH)
+        ]
+    except UnreadableWorkbook as unreadable:
+        return [pa.record_batch([[None], [None], [str(unreadable)]], _DECODED)]
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One batch per file: its sheet rows, or a single row with its ``error``."""
     for batch in batches:
         labels = batch.drop_columns("content")
         for index, content in enumerate(batch["content"]):
-            try:
-                rows, error = first_sheet_rows(content.as_py()), None
-            except UnreadableWorkbook as unreadable:
-                rows, error = [(None, None)], str(unreadable)
-            if rows:
-                numbers, cells = zip(*rows, strict=True)
-                yield (
-                    labels.take([index] * len(rows))
-                    .append_column("row_no", pa.array(numbers, pa.int64()))
-                    .append_column("cells", pa.array(cells, pa.list_(pa.string())))
-                    .append_column("error", pa.array([error] * len(rows), pa.string()))
-                )
+            for rows in _sheet_batches(content.as_py()):
+                columns = labels.take([index] * len(rows)).columns + rows.columns
+                yield pa.record_batch(columns, labels.schema.names + rows.schema.names)
 
 
 def read_sheet_grid(workbooks: DataFrame) -> Checked:
     """Decode the first tab of every workbook into rows of ``row_no`` and ``cells``.
 
     The file's ``path`` becomes ``source``, and its other columns are repeated on each row.
-    Unreadable files are the rejects. Decoding is the dear step, so it is done once, right away.
+    Unreadable files are the rejects. Decoding is the dear step, so it is done once, right away,
+    in the tasks that read the files.
     """
-    files = spread(workbooks.withColumnRenamed("path", "source"), "source")
+    files = workbooks.withColumnRenamed("path", "source")
     added = StructType.fromDDL("row_no bigint, cells array<string>, error string")
     schema = StructType([*files.drop("content").schema, *added])
     decoded = materialize(files.mapInArrow(_decode, schema))

@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -30,7 +31,7 @@ class UnreadableWorkbook(ValueError):
     """The content is empty, cut off or no workbook at all."""
 
 
-def first_sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """The number and cells of every row that holds a value, from column A to its last value.
 
     Dates are written ``yyyy-MM-dd HH:mm:ss``; all other values are the text that the file stores.
@@ -39,7 +40,7 @@ def first_sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
         raise UnreadableWorkbook("the file is empty")
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            return _Workbook(package).first_sheet_rows()
+            yield from _Workbook(package).first_sheet_rows()
     except _DAMAGE as error:
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
@@ -91,16 +92,17 @@ class _Workbook:
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self.package.read(part))
 
-    def first_sheet_rows(self) -> list[tuple[int, list[str | None]]]:
-        rows, row_no, row_tag = [], 0, f"{self.namespace}row"
+    def first_sheet_rows(self) -> Iterator[tuple[int, list[str | None]]]:
+        row_no, row_tag = 0, f"{self.namespace}row"
         with self.package.open(self.sheet_part) as sheet:
             for _, element in ElementTree.iterparse(sheet):
                 if element.tag == row_tag:
                     row_no = int(element.get("r", row_no + 1))
+                    if row_no.bit_length() > 63:
+                        raise ValueError("a row number is out of range")
                     if cells := self._cells(element):
-                        rows.append((row_no, cells))
+                        yield row_no, cells
                     element.clear()
-        return rows
 
     def _cells(self, row: Element) -> list[str | None]:
         values, column = {}, -1

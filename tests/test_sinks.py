@@ -27,11 +27,14 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["id\n0\n1\n"]
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize("name", ["notes.txt", "rate=0.04.txt", "part-one.docx", "a=1/b", ".own"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("keep me")
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path))
-    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_reading_with_the_wrong_columns_fails(spark, tmp_path):

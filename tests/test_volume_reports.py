@@ -1,6 +1,8 @@
 """Reading volume downloads, against Python's own CSV reader. The damaged files are made up."""
 
+import bz2
 import csv
+import gzip
 import re
 from datetime import datetime
 
@@ -73,6 +75,26 @@ def test_each_file_is_read_by_its_own_header(spark, configure, tmp_path, source)
     ]
 
 
+def test_a_damaged_compressed_file_is_rejected_whole_and_the_others_are_read(spark, tmp_path):
+    long, marked = FILES["long.csv"], FILES["marked.csv"]
+    contents = {
+        "a.csv": marked.encode(),
+        "a.csv.gz": gzip.compress(marked.encode()),
+        "long.csv.bz2": bz2.compress(long.encode()),
+        "b.csv.gz": b"not compressed at all",
+        "cut.csv.gz": gzip.compress(long.encode())[:-20],
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    read = read_volume_folder(spark, str(tmp_path))
+    sound = {"a.csv": marked, "a.csv.gz": marked, "long.csv.bz2": long}
+    assert_same_rows(read.rows, lines_by_csv_module(spark, sound))
+    assert rows_of(read.rejects, "source", "reason") == [
+        ("b.csv.gz", "unreadable"),
+        ("cut.csv.gz", "unreadable"),
+    ]
+
+
 def test_sample_files(spark, medium_dir, tmp_path):
     files = pq.read_table(f"{medium_dir}/volume_files.parquet").to_pylist()
     expected = lines_by_csv_module(spark, {file["path"]: file["content"] for file in files})
