@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strikelens.jobs.capacity import run_capacity_test
 from strikelens.jobs.screen import run_market_state, run_option_screen, run_volume_spikes
 from strikelens.jobs.workbook_loader import WorkbookLoader
+from strikelens.operators.sheets import SheetOptions
 from strikelens.plans import chain, ingest, loads, models, prices, runs, screen, streams, volume
 from strikelens.plans.inputs import MarketData
 from strikelens.session import build_session
@@ -31,7 +32,8 @@ def named_plans() -> dict[str, Callable[..., DataFrame]]:
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = RiskRules(**{limit.name: getattr(args, limit.name) for limit in fields(RiskRules)})
-    run_option_screen(spark, args.workbooks, args.volume, args.output, rules, args.rate)
+    options = SheetOptions(keep_sign=args.keep_sign, keep_extras=args.keep_extras)
+    run_option_screen(spark, args.workbooks, args.volume, args.output, rules, args.rate, options)
     spark.read.parquet(f"{args.output}/top_risk").orderBy("pos").show(truncate=False)
 
 
@@ -82,6 +84,8 @@ def _parser() -> argparse.ArgumentParser:
 
     full = command("screen", _screen, "run the whole screen", "workbooks", "volume", "output")
     full.add_argument("--rate", type=float, default=RISK_FREE_RATE, help="default: %(default)s")
+    full.add_argument("--keep-sign", action="store_true", help="keep minus signs in chain sheets")
+    full.add_argument("--keep-extras", action="store_true", help="export further sheet columns")
     for limit in fields(RiskRules):
         option = f"--{limit.name.replace('_', '-')}"
         full.add_argument(option, type=float, default=limit.default, help="default: %(default)s")

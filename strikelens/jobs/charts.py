@@ -1,8 +1,9 @@
 """Writing the datasets behind the seven market charts, for any plotting tool to draw."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.operators import prices, reports, volume
@@ -11,6 +12,57 @@ from strikelens.operators.valuation import with_scenarios
 from strikelens.sources.sinks import write_table, write_tables
 from strikelens.workspace import materialize
 
+# The columns of a chart's points that only some charts use.
+_POINT_TYPES = {"dt": "date", "bin": "int", "source": "string", "row_no": "bigint", "x": "double"}
+
+
+def chart_datasets(
+    returns: DataFrame,
+    stressed: DataFrame,
+    series: DataFrame,
+    row_key: Sequence[str] = reports.QUOTE_KEY,
+) -> dict[str, DataFrame]:
+    """The seven datasets in the order of the charts, from returns, scores and a volume series."""
+    return {
+        "rolling_volatility": prices.rolling_volatility(returns),
+        "return_histogram": prices.return_histogram(returns),
+        "market_vs_model": reports.market_vs_model(stressed, row_key=row_key),
+        "iv_by_strike": reports.iv_by_strike(stressed, row_key),
+        "risk_counts": reports.risk_counts(stressed),
+        "option_report": reports.option_report(stressed, row_key),
+        "volume_series": series,
+    }
+
+
+def _points(rows: DataFrame, chart: int, series: Column | str, y: str, **place: Column) -> DataFrame:
+    return rows.select(
+        F.lit(chart).alias("chart"),
+        "ticker",
+        F.lit(series).alias("series"),
+        *(F.lit(place.get(name)).cast(kind).alias(name) for name, kind in _POINT_TYPES.items()),
+        F.col(y).cast("double").alias("y"),
+    )
+
+
+def chart_points(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Every point of the charts in one long table, from datasets of contracts read from sheets."""
+    day, strike = F.col("dt"), F.col("k")
+    contract = {name: F.col(name) for name in ("source", "row_no")}
+    calls, smile, days = (datasets[n] for n in ("market_vs_model", "iv_by_strike", "volume_series"))
+    bin_centre = (F.col("lo") + F.col("hi")) / 2
+    lines = [
+        _points(datasets["rolling_volatility"], 1, "close", "close", dt=day),
+        _points(datasets["return_histogram"], 2, "returns", "n", bin=F.col("bin"), x=bin_centre),
+        *(_points(calls, 3, name, name, x=strike, **contract) for name in ("mid", "bs")),
+        _points(smile, 4, F.col("type"), "iv", x=strike, **contract),
+        _points(smile.select("ticker", "hist_vol").distinct(), 4, "hist_vol", "hist_vol"),
+        _points(datasets["risk_counts"], 5, F.col("label"), "n"),
+        _points(datasets["option_report"], 6, "itm_prob", "itm_prob", x=F.col("be_dist"), **contract),
+        *(_points(days, 7, name, name, dt=day) for name in ("tot_vol", "ma20")),
+        _points(volume.spike_days(days), 7, "spike", "tot_vol", dt=day),
+    ]
+    return reduce(DataFrame.union, lines)
+
 
 def run_risk_report(quotes: DataFrame, bars: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Write each chart's dataset to its own folder, from cleaned quotes, bars and volume lines.
@@ -21,15 +73,7 @@ def run_risk_report(quotes: DataFrame, bars: DataFrame, lines: DataFrame, output
     returns = prices.log_returns(bars)
     # Scoring needs no shuffle, so repeating it per dataset is cheaper than storing the wide table.
     scored = score_chain(quotes, prices.market_state(bars))
-    datasets = {
-        "rolling_volatility": prices.rolling_volatility(returns),
-        "return_histogram": prices.return_histogram(returns),
-        "market_vs_model": reports.market_vs_model(scored),
-        "iv_by_strike": reports.iv_by_strike(scored),
-        "risk_counts": reports.risk_counts(scored),
-        "option_report": reports.option_report(with_scenarios(scored)),
-        "volume_series": volume.volume_series(lines),
-    }
+    datasets = chart_datasets(returns, with_scenarios(scored), volume.volume_series(lines))
     entries = (
         written.agg(
             F.lit(name).alias("dataset"),

@@ -4,14 +4,18 @@ No bad file fails a run: it is listed with a reason in the output's ``rejects``
 """
 
 import logging
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikelens.functions.flags import FLAG_NAMES
+from strikelens.jobs.charts import chart_datasets, chart_points
 from strikelens.operators import prices, reports, sheets, views, volume
+from strikelens.operators.extras import extra_columns, gather_extras, spread_extras
 from strikelens.operators.scoring import score_chain
-from strikelens.operators.sheets import SHEET_ROW
+from strikelens.operators.sheets import SHEET_ROW, SheetOptions
 from strikelens.operators.validation import Checked, row_counts
 from strikelens.operators.valuation import SCENARIO_COLUMNS, with_scenarios
 from strikelens.settings import RISK_FREE_RATE, STANDARD_RULES, VOLATILITY_WINDOWS, RiskRules
@@ -33,6 +37,7 @@ SCORED_COLUMNS = (
 )
 # Where price files overlap, the newest file wins, and within a file the last row.
 _FILE_PRECEDENCE = ("modified_at", *SHEET_ROW)
+_SCREEN_COLUMNS = (*SHEET_ROW, *SCORED_COLUMNS, "vol_dt", "tot_vol", "ma20", "weird_vol")
 
 
 def _workbook_bars(price_grid: DataFrame) -> Checked:
@@ -40,9 +45,21 @@ def _workbook_bars(price_grid: DataFrame) -> Checked:
     return Checked(materialize(prices.daily_bars(read.rows, _FILE_PRECEDENCE)), read.rejects)
 
 
-def export_scores(scored: DataFrame, row_key: tuple[str, ...], output: str) -> DataFrame:
+def _export(rows: DataFrame, names: Sequence[str], output: str) -> DataFrame:
+    """Write the named columns as CSV to ``scores``, and one for each of any ``extras``.
+
+    What is returned is read from there, with the extras that hold some text as a list again.
+    """
+    if "extras" not in rows.columns:
+        return write_csv(rows.select(*names), f"{output}/scores")
+    extras = extra_columns(rows, names)
+    written = write_csv(rows.select(*names, *spread_extras(extras)), f"{output}/scores")
+    return written.select(*names, gather_extras(extras).alias("extras"))
+
+
+def export_scores(scored: DataFrame, row_key: Sequence[str], output: str) -> DataFrame:
     """Stress a scored chain, write it at full width as CSV to ``scores`` and read it back."""
-    return write_csv(with_scenarios(scored).select(*row_key, *SCORED_COLUMNS), f"{output}/scores")
+    return _export(with_scenarios(scored), (*row_key, *SCORED_COLUMNS), output)
 
 
 def run_market_state(spark: SparkSession, workbook_folder: str, output: str) -> DataFrame:
@@ -51,7 +68,7 @@ def run_market_state(spark: SparkSession, workbook_folder: str, output: str) ->
     bars = _workbook_bars(grid.rows)
     market = prices.market_state(bars.rows, recent_windows=VOLATILITY_WINDOWS)
     tables = {
-        "market_state": market.drop("rf"),
+        "market_state": market,
         "returns": prices.rolling_volatility(prices.log_returns(bars.rows)),
         "rejects": grid.rejects.union(bars.rejects),
     }
@@ -73,12 +90,13 @@ def run_chain_scoring(
     output: str,
     rules: RiskRules = STANDARD_RULES,
     rate: float = RISK_FREE_RATE,
+    options: SheetOptions = SheetOptions(),
 ) -> DataFrame:
     """From the grid of the chain sheets to the CSV export ``scores``, which is returned.
 
     The number of contracts found is logged, and written per ticker and type to ``found``.
     """
-    contracts = sheets.chain_contracts(grid)
+    contracts = sheets.chain_contracts(grid, options)
     logger.info("Found %d contracts", contracts.rows.count())
     scored = score_chain(contracts.rows, market, rules, rate)
     tables = {"found": reports.count_by_type(contracts.rows), "rejects": contracts.rejects}
@@ -90,20 +108,28 @@ def run_chain_scoring(
     return scores
 
 
-def run_option_screen(
+class _Downloads(NamedTuple):
+    """What the three kinds of files come to: daily bars, stressed contracts and daily volume."""
+
+    bars: DataFrame
+    screened: DataFrame
+    series: DataFrame
+    rejects: DataFrame
+
+    def chart_tables(self) -> dict[str, DataFrame]:
+        returns = prices.log_returns(self.bars)
+        charts = chart_datasets(returns, self.screened, self.series, SHEET_ROW)
+        return charts | {"rejects": self.rejects}
+
+
+def _read_downloads(
     spark: SparkSession,
     workbook_folder: str,
     volume_folder: str,
-    output: str,
-    rules: RiskRules = STANDARD_RULES,
-    rate: float = RISK_FREE_RATE,
-) -> DataFrame:
-    """The whole screen. Returns the scored contracts, each with its ticker's latest volume.
-
-    It writes them as the CSV export ``scores``, next to the risk and price summaries, the lists of
-    the riskiest contracts and the row counts, and leaves the views ``opts``, ``prices`` and
-    ``rets`` in the session.
-    """
+    rules: RiskRules,
+    rate: float,
+    options: SheetOptions,
+) -> _Downloads:
     grid, lines = side_by_side(
         spark,
         lambda: read_sheet_grid(scan_workbooks(spark, workbook_folder)),
@@ -112,33 +138,62 @@ def run_option_screen(
     bars, contracts, series = side_by_side(
         spark,
         lambda: _workbook_bars(of_kind(grid.rows, "price")),
-        lambda: sheets.chain_contracts(of_kind(grid.rows, "chain")),
-        lambda: write_table(volume.volume_series(lines.rows), f"{output}/volume_series"),
+        lambda: sheets.chain_contracts(of_kind(grid.rows, "chain"), options),
+        lambda: materialize(volume.volume_series(lines.rows)),
     )
     with_volume = volume.attach_latest_volume(contracts.rows, series)
     scored = score_chain(with_volume, prices.market_state(bars.rows), rules, rate)
-    screened = materialize(
-        with_scenarios(scored).select(
-            *SHEET_ROW, *SCORED_COLUMNS, "vol_dt", "tot_vol", "ma20", "weird_vol"
-        )
-    )
+    extras = ["extras"] if options.keep_extras else []
+    screened = materialize(with_scenarios(scored).select(*_SCREEN_COLUMNS, *extras))
+    rejects = grid.rejects.union(bars.rejects).union(contracts.rejects).union(lines.rejects)
+    return _Downloads(bars.rows.drop(*_FILE_PRECEDENCE), screened, series, rejects)
+
+
+def run_download_charts(
+    spark: SparkSession,
+    workbook_folder: str,
+    volume_folder: str,
+    output: str,
+    rules: RiskRules = STANDARD_RULES,
+    rate: float = RISK_FREE_RATE,
+) -> DataFrame:
+    """From the downloads to the datasets of the seven charts. Returns all their points."""
+    read = _read_downloads(spark, workbook_folder, volume_folder, rules, rate, SheetOptions())
+    return chart_points(write_tables(read.chart_tables(), output))
+
 
-    views.register_price_views(bars.rows.drop(*_FILE_PRECEDENCE))
-    views.register_chain_view(screened)
+def run_option_screen(
+    spark: SparkSession,
+    workbook_folder: str,
+    volume_folder: str,
+    output: str,
+    rules: RiskRules = STANDARD_RULES,
+    rate: float = RISK_FREE_RATE,
+    options: SheetOptions = SheetOptions(),
+) -> DataFrame:
+    """The whole screen. Returns the scored contracts, each with its ticker's latest volume.
+
+    It writes them as the CSV export ``scores``, next to the datasets of the seven charts, the risk
+    and price summaries, the lists of the riskiest contracts and the row counts, and leaves the
+    views ``opts``, ``prices`` and ``rets`` in the session.
+    """
+    read = _read_downloads(spark, workbook_folder, volume_folder, rules, rate, options)
+    views.register_price_views(read.bars)
+    views.register_chain_view(read.screened)
     counted = {name: spark.table(name) for name in ("prices", "rets", "opts")}
     tables = {
         "risk_summary": views.risk_summary(spark),
-        "risk_averages": reports.risk_averages(screened),
-        "chain_summary": reports.chain_summary(screened),
+        "risk_averages": reports.risk_averages(read.screened),
+        "chain_summary": reports.chain_summary(read.screened),
         "price_summary": views.price_summary(spark),
-        "top_risk_by_ticker": reports.top_risk_contracts(screened, row_key=SHEET_ROW),
+        "top_risk_by_ticker": reports.top_risk_contracts(read.screened, row_key=SHEET_ROW),
         "top_risk": views.market_top_risk(spark, row_key=SHEET_ROW),
-        "row_counts": row_counts({**counted, "chain": contracts.rows, "daily": series}),
-        "rejects": grid.rejects.union(bars.rejects).union(contracts.rejects).union(lines.rejects),
+        "row_counts": row_counts({**counted, "chain": read.screened, "daily": read.series}),
     }
     side_by_side(
         spark,
-        partial(write_csv, screened, f"{output}/scores"),
+        partial(_export, read.screened, _SCREEN_COLUMNS, output),
         partial(write_tables, tables, output),
+        lambda: write_tables(read.chart_tables(), output),
     )
-    return screened
+    return read.screened

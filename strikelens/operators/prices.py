@@ -1,6 +1,5 @@
 """From price deliveries to daily bars, returns, volatility and each ticker's market state."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import annualized_volatility, finite, ratio
 from strikelens.operators.ordering import newest
-from strikelens.settings import RISK_FREE_RATE, VOLATILITY_WINDOWS
+from strikelens.settings import VOLATILITY_WINDOWS
 
 BAR_KEY = ("ticker", "dt")
 BAR_PRECEDENCE = ("loaded_at", "bar_id")
@@ -48,14 +47,13 @@ def log_returns(bars: DataFrame) -> DataFrame:
     return _with_return(bars).where(F.col("ret").isNotNull())
 
 
-def market_state(
-    bars: DataFrame, rate: float = RISK_FREE_RATE, recent_windows: Sequence[int] = ()
-) -> DataFrame:
+def market_state(bars: DataFrame, *, recent_windows: Sequence[int] = ()) -> DataFrame:
     """One row per ticker, with all that valuation needs to know about the underlying.
 
     The newest bar gives the valuation date ``val_dt`` and the spot ``s``. The ``n`` returns of the
     whole history give their span, mean and sample deviation, which ``hist_vol`` annualises. Each
     of ``recent_windows`` adds a column such as ``vol20``, over only that many latest returns.
+    The interest rate is no part of it: that is chosen where contracts are valued.
     """
     ret = F.col("ret")
     return_day = F.when(ret.isNotNull(), F.col("dt"))
@@ -72,7 +70,6 @@ def market_state(
         .agg(
             F.max("dt").alias("val_dt"),
             F.max_by("close", "dt").alias("s"),
-            F.lit(float(rate)).alias("rf"),
             F.count("ret").alias("n"),
             F.min(return_day).alias("start_dt"),
             F.max(return_day).alias("end_dt"),
@@ -84,15 +81,43 @@ def market_state(
     )
 
 
-def _pooled_deviation(runs: Sequence[Column]) -> Column:
-    """The sample deviation of runs of returns, from each one's ``n``, ``mean`` and ``squares``."""
-    count, squares, drift = runs[0]["n"], runs[0]["squares"], F.lit(0.0)
-    for run in runs[1:]:
-        offset = run["mean"] - runs[0]["mean"]
-        count += F.zeroifnull(run["n"])
-        squares += F.zeroifnull(run["squares"] + run["n"] * offset * offset)
-        drift += F.zeroifnull(run["n"] * offset)
-    return F.sqrt(ratio(squares - drift * drift / count, count - 1))
+def monthly_summaries(bars: DataFrame) -> DataFrame:
+    """All that the market state needs of each ticker's ``month``, from that month's bars alone."""
+    in_month = Window.partitionBy("ticker", "month").orderBy("dt")
+    return (
+        bars.withColumn("month", F.trunc("dt", "month"))
+        .withColumn("ret", F.log(F.try_divide("close", F.lag("close").over(in_month))))
+        .groupBy("ticker", "month")
+        .agg(
+            F.min_by("close", "dt").alias("first_close"),
+            F.max_by("close", "dt").alias("last_close"),
+            F.max("dt").alias("last_dt"),
+            F.count("ret").alias("n"),
+            F.avg("ret").alias("mean"),
+            F.var_pop("ret").alias("variance"),
+        )
+    )
+
+
+def market_from_months(months: DataFrame) -> DataFrame:
+    """``val_dt``, ``s``, ``n`` and ``hist_vol`` of the market state, from ``monthly_summaries``."""
+    ticker, n, bridge = Window.partitionBy("ticker"), F.col("n"), F.col("bridge")
+    earlier_close = F.lag("last_close").over(ticker.orderBy("month"))
+    count = F.sum(n + bridge.isNotNull().cast("long"))
+    total = F.sum(F.zeroifnull(n * F.col("mean")) + F.zeroifnull(bridge))
+    within = n * (F.col("variance") + (F.col("mean") - F.col("centre")) ** 2)
+    squares = F.sum(F.zeroifnull(within) + F.zeroifnull((bridge - F.col("centre")) ** 2))
+    return (
+        months.withColumn("bridge", F.log(F.try_divide("first_close", earlier_close)))
+        .withColumn("centre", ratio(total.over(ticker), count.over(ticker)))
+        .groupBy("ticker")
+        .agg(
+            F.max("last_dt").alias("val_dt"),
+            F.max_by("last_close", "month").alias("s"),
+            count.alias("n"),
+            annualized_volatility(F.sqrt(ratio(squares, count - 1))).alias("hist_vol"),
+        )
+    )
 
 
 def rolling_volatility(
@@ -100,28 +125,36 @@ def rolling_volatility(
 ) -> DataFrame:
     """The price series with ``vol20`` and ``vol60``: volatility over that many latest returns.
 
-    Windows count returns, not days, and need not be full. Spark goes through a sliding frame anew
-    for every row, so only one short frame slides, and longer windows pool its earlier results.
+    Windows count returns, not days, and need not be full.
+    """
+
+    def volatility(size: int) -> Column:
+        deviation = F.stddev_samp("ret").over(by_day().rowsBetween(1 - size, 0))
+        return annualized_volatility(deviation).alias(f"vol{size}")
+
+    return returns.select("ticker", "dt", "close", "ret", *map(volatility, windows))
+
+
+def corporate_actions(bars: DataFrame) -> DataFrame:
+    """The splits and dividends that show as steps in the ratio of close to adjusted close.
+
+    A two-for-one split has the ``factor`` 2. A step of over 15% either way is a ``split``, a
+    smaller fall of the ratio is a ``dividend`` with its amount per share, and a smaller rise is
+    ``unexplained``. Steps that rounding to cents could explain are left out.
     """
-    step = math.gcd(*windows)
-    frame = by_day().rowsBetween(1 - step, 0)
-    count = F.least(F.row_number().over(by_day()), F.lit(step))
-    run = F.struct(
-        count.alias("n"),
-        (F.sum("ret").over(frame) / count).alias("mean"),
-        (F.var_pop("ret").over(frame) * count).alias("squares"),
+    earlier = {f"prev_{name}": F.lag(name).over(by_day()) for name in ("dt", "close", "adj")}
+    factor = (F.col("prev_close") / F.col("prev_adj")) / (F.col("close") / F.col("adj"))
+    step = F.abs(F.log("factor"))
+    rounding = 0.005 * sum(1 / F.col(name) for name in ("close", "adj", "prev_close", "prev_adj"))
+    kind = F.when(step > 0.15, "split").when(factor > 1, "dividend").otherwise("unexplained")
+    dividend = F.when(kind == "dividend", F.col("prev_close") * (1 - 1 / factor))
+    return (
+        bars.where("close > 0 AND adj > 0")
+        .withColumns(earlier)
+        .withColumn("factor", factor)
+        .where(step > rounding)
+        .select("ticker", "dt", "prev_dt", kind.alias("kind"), "factor", dividend.alias("dividend"))
     )
-    earlier_runs = {
-        f"run{back}": F.lag("run0", back).over(by_day()) for back in range(step, max(windows), step)
-    }
-    volatilities = {
-        f"vol{size}": annualized_volatility(
-            _pooled_deviation([F.col(f"run{back}") for back in range(0, size, step)])
-        )
-        for size in windows
-    }
-    pooled = returns.withColumn("run0", run).withColumns(earlier_runs).withColumns(volatilities)
-    return pooled.select("ticker", "dt", "close", "ret", *volatilities)
 
 
 def return_histogram(returns: DataFrame, bins: int = 35) -> DataFrame:

@@ -1,5 +1,7 @@
 """Summaries of a chain, and the datasets behind the option charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ RISK_LIST_COLUMNS = tuple(
     "name type k mid bs iv spr oi opt_vol be_dist itm_prob score risk".split()
 )
 CHART_COLUMNS = tuple("type k mid bs iv risk spr score be_dist itm_prob up10_ret dn10_ret".split())
+# What tells the rows of a chain apart, unless they come from sheets.
+QUOTE_KEY = ("quote_id",)
 
 
 def _averages_by_type(rows: DataFrame, **sources: str) -> DataFrame:
@@ -65,7 +69,7 @@ def risk_counts(scored: DataFrame) -> DataFrame:
 
 
 def top_risk_contracts(
-    scored: DataFrame, count: int = 30, row_key: tuple[str, ...] = ("quote_id",)
+    scored: DataFrame, count: int = 30, row_key: Sequence[str] = QUOTE_KEY
 ) -> DataFrame:
     """Each ticker's riskiest contracts, by score, then spread, then name and ``row_key``."""
     order = [F.desc("score"), F.desc("spr"), "name", *row_key]
@@ -85,22 +89,24 @@ def flag_combinations(scored: DataFrame) -> DataFrame:
     )
 
 
-def option_report(stressed: DataFrame) -> DataFrame:
+def option_report(stressed: DataFrame, row_key: Sequence[str] = QUOTE_KEY) -> DataFrame:
     """The chart columns of every quote, from a scored chain with its scenario returns."""
-    return stressed.select("quote_id", "ticker", *CHART_COLUMNS)
+    return stressed.select(*row_key, "ticker", *CHART_COLUMNS)
 
 
-def market_vs_model(valued: DataFrame, option_type: str = "call") -> DataFrame:
+def market_vs_model(
+    valued: DataFrame, option_type: str = "call", row_key: Sequence[str] = QUOTE_KEY
+) -> DataFrame:
     """Mid price against model value, with ``pos`` lining up a ticker's contracts by strike."""
     one_type = valued.where(F.col("type") == option_type)
-    points = one_type.select("quote_id", "ticker", "k", "mid", "bs")
-    lined_up = number_rows(points, ["ticker"], [F.asc_nulls_last("k"), "quote_id"])
-    return lined_up.select("quote_id", "ticker", "pos", "k", "mid", "bs")
+    points = one_type.select(*row_key, "ticker", "k", "mid", "bs")
+    lined_up = number_rows(points, ["ticker"], [F.asc_nulls_last("k"), *row_key])
+    return lined_up.select(*row_key, "ticker", "pos", "k", "mid", "bs")
 
 
-def iv_by_strike(attached: DataFrame) -> DataFrame:
+def iv_by_strike(attached: DataFrame, row_key: Sequence[str] = QUOTE_KEY) -> DataFrame:
     """Quoted implied volatility by type and strike, next to the ticker's historical volatility."""
-    return attached.select("quote_id", "ticker", "type", "k", "iv", "hist_vol")
+    return attached.select(*row_key, "ticker", "type", "k", "iv", "hist_vol")
 
 
 def break_even_vs_itm(scored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ its position ``row_no`` and its ``cells`` as text.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +55,35 @@ _SCORING_INPUTS = ("k", "bid", "ask", "opt_vol", "oi", "iv")
 _ROWS_PER_SLICE = 4096
 
 
+@dataclass(frozen=True)
+class SheetOptions:
+    """How chain sheets are read.
+
+    ``headers`` may give the standard columns further spellings. ``keep_sign`` keeps minus signs.
+    ``keep_extras`` adds the map ``extras``, with a contract's cells under all other headers.
+    """
+
+    headers: Headers = field(default_factory=CHAIN_HEADERS.copy)
+    keep_sign: bool = False
+    keep_extras: bool = False
+
+
 def _cells_under(headers: Headers, positions: Column) -> dict[str, Column]:
     return {name: F.get("cells", positions[i]) for i, name in enumerate(headers)}
 
 
+def _extra_positions(names: Column, headers: Headers) -> Column:
+    """Each of a header's other non-empty ``names``, with its rightmost position."""
+    known = [HEADER_MARK, "", *(name for spellings in headers.values() for name in spellings)]
+    others = F.array_except(F.array_compact(names), F.lit(known))
+
+    def placed(name: Column) -> Column:
+        position = F.size(names) - F.array_position(F.reverse(names), name).cast("int")
+        return F.struct(name.alias("name"), position.alias("position"))
+
+    return F.transform(others, placed)
+
+
 def _classify(grid: DataFrame) -> DataFrame:
     """Add the stripped first cell ``lead``, and the ``role`` that it gives the row."""
     lead = F.col("lead")
@@ -70,7 +96,9 @@ def _classify(grid: DataFrame) -> DataFrame:
     return grid.withColumn("lead", parsing.strip(F.get("cells", 0))).withColumn("role", role)
 
 
-def label_chain_rows(grid: DataFrame, headers: Headers = CHAIN_HEADERS) -> DataFrame:
+def label_chain_rows(
+    grid: DataFrame, headers: Headers = CHAIN_HEADERS, *, keep_extras: bool = False
+) -> DataFrame:
     """Give every row of the chain sheets its ``role``, and put its cells under standard names.
 
     A ``marker`` sets the option type and a ``header`` the column layout, each until the next one.
@@ -80,14 +108,20 @@ def label_chain_rows(grid: DataFrame, headers: Headers = CHAIN_HEADERS) -> DataF
     role = F.col("role")
     types = F.create_map(*(F.lit(text) for pair in SECTION_TYPES.items() for text in pair))
     section_type = types[F.col("lead")].alias("type")
-    layout = parsing.header_positions(
-        F.transform("cells", parsing.strip), headers.values(), rightmost=True
-    )
-    marked = _classify(grid).select(
-        *grid.columns,
-        role,
-        F.when(role == "marker", F.struct("row_no", section_type)).alias("new_section"),
-        F.when(role == "header", F.struct("row_no", layout.alias("positions"))).alias("new_header"),
+    names = F.col("names")
+    layout = [parsing.header_positions(names, headers.values(), rightmost=True).alias("positions")]
+    if keep_extras:
+        layout.append(_extra_positions(names, headers).alias("extras"))
+    stripped = F.when(role == "header", F.transform("cells", parsing.strip))
+    marked = (
+        _classify(grid)
+        .withColumn("names", stripped)
+        .select(
+            *grid.columns,
+            role,
+            F.when(role == "marker", F.struct("row_no", section_type)).alias("new_section"),
+            F.when(role == "header", F.struct("row_no", *layout)).alias("new_header"),
+        )
     )
     in_force = {"section": F.col("new_section"), "header": F.col("new_header")}
     slices = F.floor(F.col("row_no") / _ROWS_PER_SLICE)
@@ -95,6 +129,9 @@ def label_chain_rows(grid: DataFrame, headers: Headers = CHAIN_HEADERS) -> DataF
 
     is_orphan = (role == "contract") & (F.col("section").isNull() | F.col("header").isNull())
     cells = _cells_under(headers, F.col("header.positions"))
+    if keep_extras:
+        under_extras = F.transform("header.extras.position", lambda place: F.get("cells", place))
+        cells["extras"] = F.map_from_arrays("header.extras.name", under_extras)
     return rows.select(
         "source",
         "row_no",
@@ -128,11 +165,13 @@ def parse_chain_dates(parsed: DataFrame) -> DataFrame:
     return with_long_formulas(parsed, dates)
 
 
-def chain_contracts(grid: DataFrame) -> Checked:
+def chain_contracts(grid: DataFrame, options: SheetOptions = SheetOptions()) -> Checked:
     """Typed contracts that are ready for scoring. Orphaned rows are the rejects."""
     role = F.col("role")
-    candidates = label_chain_rows(grid).where(role.isin("contract", "orphan"))
-    rows = materialize(parse_chain_dates(clean_chain_numbers(candidates)))
+    labelled = label_chain_rows(grid, options.headers, keep_extras=options.keep_extras)
+    candidates = labelled.where(role.isin("contract", "orphan"))
+    cleaned = clean_chain_numbers(candidates, keep_sign=options.keep_sign)
+    rows = materialize(parse_chain_dates(cleaned))
     return Checked(
         rows.where(role == "contract").drop("role"),
         as_rejects(rows.where(role == "orphan"), F.lit("no_section_or_header"), F.col("name")),
@@ -190,7 +229,10 @@ def price_sheet_bars(grid: DataFrame) -> Checked:
         .when(F.isnull("dt"), "bad_date")
         .when(F.col("holds_text"), "bad_number")
     )
+    kept = (*grid.drop("cells").columns, *PRICE_HEADERS)
+    detail = F.when(fault.isNotNull(), F.to_json("cells"))
+    judged = materialize(typed.select(*kept, fault.alias("reason"), detail.alias("detail")))
     return Checked(
-        typed.where(fault.isNull()).select(*grid.drop("cells").columns, *PRICE_HEADERS),
-        as_rejects(typed.where(fault.isNotNull()), fault, F.to_json("cells")),
+        judged.where(F.isnull("reason")).select(*kept),
+        as_rejects(judged.where(F.isnotnull("reason")), F.col("reason"), F.col("detail")),
     )

@@ -22,7 +22,7 @@ SELECT source, row_no, ticker,
             WHEN opening = 'Contract Name' THEN 'header'
             WHEN NOT coalesce(starts_with(opening, ticker), false) THEN 'other'
             WHEN type IS NULL OR header IS NULL THEN 'orphan' ELSE 'contract' END AS role,
-       type, cells[1] AS name,
+       header, cells, type, cells[1] AS name,
        {_cell_under("Last Trade Date", "Last Trade Date (EDT)")} AS last_trade,
        {_cell_under("Strike")} AS k, {_cell_under("Last Price")} AS last_px,
        {_cell_under("Bid")} AS bid, {_cell_under("Ask")} AS ask, {_cell_under("Change")} AS chg,
@@ -41,7 +41,20 @@ FROM (
     ) WINDOW so_far AS (PARTITION BY source ORDER BY row_no)
 )"""
 
-PARSED_CONTRACTS = f"SELECT * EXCLUDE (role) FROM ({_SHEET_ROWS}) WHERE role = 'contract'"
+PARSED_CONTRACTS = f"""
+SELECT * EXCLUDE (role, header, cells) FROM ({_SHEET_ROWS}) WHERE role = 'contract'"""
+
+EXTRA_CELLS = f"""
+SELECT source, row_no, title, any_value(cells)[max(place)] AS cell
+FROM (
+    SELECT *, unnest(header) AS title, generate_subscripts(header, 1) AS place
+    FROM ({_SHEET_ROWS}) WHERE role = 'contract'
+)
+WHERE title NOT IN (
+    '', 'Contract Name', 'Last Trade Date', 'Last Trade Date (EDT)', 'Strike', 'Last Price', 'Bid',
+    'Ask', 'Change', '% Change', 'Volume', 'Open Interest', 'Implied Volatility'
+)
+GROUP BY source, row_no, title HAVING cell <> ''"""
 
 TYPED_CONTRACTS = rf"""
 SELECT * EXCLUDE (digits, day) REPLACE (

@@ -1,6 +1,7 @@
 """Queries on the price history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strikelens.operators import (
     diagnostics,
@@ -12,6 +13,7 @@ from strikelens.operators import (
     volatility,
 )
 from strikelens.plans.inputs import MarketData
+from strikelens.settings import RISK_FREE_RATE
 from strikelens.sources.sinks import write_table
 from strikelens.workspace import scratch_folder
 
@@ -29,7 +31,9 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's valuation date, spot, return summary and historical volatility."""
-    return MarketData(spark, data_dir).market()
+    market = MarketData(spark, data_dir).market()
+    leading = ("ticker", "val_dt", "s")
+    return market.select(*leading, F.lit(RISK_FREE_RATE).alias("rf"), *market.drop(*leading).columns)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +90,11 @@ def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of each month's daily returns across the market."""
     return statistics.monthly_return_quantiles(MarketData(spark, data_dir).returns())
+
+
+def corporate_action_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each ticker's splits and dividends, recovered from its bars and stored as a table."""
+    actions = prices.corporate_actions(MarketData(spark, data_dir).bars())
+    return write_table(actions, f"{output or scratch_folder(spark, 'actions')}/corporate_actions")

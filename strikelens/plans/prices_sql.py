@@ -113,3 +113,16 @@ SELECT ticker, dt,
 FROM (
     SELECT *, list(ret * ret) OVER (PARTITION BY ticker ORDER BY dt) AS squares FROM ({LOG_RETURNS})
 )"""
+
+CORPORATE_ACTIONS = f"""
+SELECT ticker, dt, prev_dt,
+       CASE WHEN abs(ln(factor)) > 0.15 THEN 'split' WHEN factor > 1 THEN 'dividend'
+            ELSE 'unexplained' END AS kind,
+       factor, if(kind = 'dividend', prev_close * (1 - 1 / factor), NULL) AS dividend
+FROM (
+    SELECT *, lag(dt) OVER by_day AS prev_dt, lag(close) OVER by_day AS prev_close,
+           lag(adj) OVER by_day AS prev_adj, (prev_close / prev_adj) / (close / adj) AS factor
+    FROM ({DAILY_BARS}) WHERE close > 0 AND adj > 0
+    WINDOW by_day AS (PARTITION BY ticker ORDER BY dt)
+)
+WHERE abs(ln(factor)) > 0.005 * (1 / close + 1 / adj + 1 / prev_close + 1 / prev_adj)"""

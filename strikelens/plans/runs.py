@@ -1,13 +1,14 @@
 """The batch jobs, run on the input tables. Archived downloads are first restored as files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strikelens.functions.flags import FLAG_NAMES
 from strikelens.jobs import charts, screen
 from strikelens.operators.quotes import clean_quotes
 from strikelens.operators.reports import partition_summary
 from strikelens.operators.scoring import score_chain
-from strikelens.operators.sheets import SHEET_ROW
+from strikelens.operators.sheets import SHEET_ROW, SheetOptions
 from strikelens.plans.inputs import MarketData
 from strikelens.sources.archive import unpack_archive
 from strikelens.sources.sinks import write_partitioned_chain
@@ -23,13 +24,17 @@ def _restore(spark: SparkSession, data_dir: str, archive: str) -> str:
     return folder
 
 
-def option_screen_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole screen, from workbooks and volume files to exported scores and summaries."""
-    workbook_folder, volume_folder = side_by_side(
+def _restore_downloads(spark: SparkSession, data_dir: str) -> list[str]:
+    return side_by_side(
         spark,
         lambda: _restore(spark, data_dir, "workbooks"),
         lambda: _restore(spark, data_dir, "volume_files"),
     )
+
+
+def option_screen_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole screen, from workbooks and volume files to exported scores and summaries."""
+    workbook_folder, volume_folder = _restore_downloads(spark, data_dir)
     output = output or scratch_folder(spark, "option-screen")
     return screen.run_option_screen(spark, workbook_folder, volume_folder, output).select(
         *_CONTRACT,
@@ -38,6 +43,12 @@ def option_screen_job(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def download_charts_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """From workbooks and volume files to every point of the seven market charts."""
+    output = output or scratch_folder(spark, "download-charts")
+    return screen.run_download_charts(spark, *_restore_downloads(spark, data_dir), output)
+
+
 def market_state_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From price workbooks to each ticker's spot, return statistics and volatilities."""
     output = output or scratch_folder(spark, "market-state")
@@ -63,6 +74,25 @@ def chain_scoring_job(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def extra_columns_export_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, keep_sign: bool = False
+) -> DataFrame:
+    """Export the scored contracts with every further column that their sheets carry."""
+    data = MarketData(spark, data_dir)
+    exported = screen.run_chain_scoring(
+        data.table("chain_sheets"),
+        data.market(),
+        output or scratch_folder(spark, "extra-columns"),
+        options=SheetOptions(keep_sign=keep_sign, keep_extras=True),
+    )
+    return exported.select(
+        *SHEET_ROW,
+        *"ticker name chg pct_chg score risk".split(),
+        F.col("extras.name").alias("extra_names"),
+        F.col("extras.value").alias("extra_values"),
+    )
+
+
 def risk_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the datasets behind the seven market charts, and return their manifest."""
     data = MarketData(spark, data_dir)

@@ -1,7 +1,7 @@
 """What the jobs in ``runs`` that start from tables return, stated in DuckDB's SQL."""
 
 from strikelens.plans import prices_sql, screen_sql, volume_sql
-from strikelens.plans.ingest_sql import TYPED_CONTRACTS
+from strikelens.plans.ingest_sql import EXTRA_CELLS, TYPED_CONTRACTS
 from strikelens.plans.screen_sql import FLAGS, QUOTES, SCENARIOS, STRESSED_QUOTES, stressed
 
 SCORED_SHEETS = f"""
@@ -9,6 +9,13 @@ SELECT source, row_no, ticker, name, type, exp, k, t, mid, bs, delta, itm_prob,
        bs_vol_up, {FLAGS}, score, risk
 FROM ({stressed(TYPED_CONTRACTS, "source, row_no")})"""
 
+SHEETS_WITH_EXTRAS = f"""
+SELECT source, row_no, ticker, name, chg, pct_chg, score, risk,
+       coalesce(list(title ORDER BY title) FILTER (title IS NOT NULL), []) AS extra_names,
+       coalesce(list(cell ORDER BY title) FILTER (title IS NOT NULL), []) AS extra_values
+FROM ({stressed(TYPED_CONTRACTS, "source, row_no")})
+LEFT JOIN ({EXTRA_CELLS}) USING (source, row_no) GROUP BY ALL"""
+
 SCORED_EXPORT = f"""
 SELECT quote_id, ticker, name, type, exp, k, last_trade, last_px, bid, ask, chg, pct_chg, opt_vol,
        oi, iv, val_dt, t, s, rf, hist_vol, mid, bs, delta, itm_prob, be, be_dist, {SCENARIOS}, spr,
@@ -20,7 +27,7 @@ SELECT nullif(type, '') AS type, exp, count(*) AS n, count(DISTINCT ticker) AS n
        sum(oi) AS tot_oi
 FROM ({QUOTES}) GROUP BY ALL"""
 
-_CHART_DATASETS = {
+CHART_DATASETS = {
     "rolling_volatility": prices_sql.ROLLING_VOLATILITY,
     "return_histogram": prices_sql.RETURN_HISTOGRAM,
     "market_vs_model": screen_sql.MARKET_VS_MODEL,
@@ -32,5 +39,5 @@ _CHART_DATASETS = {
 CHART_MANIFEST = " UNION ALL ".join(
     f"""SELECT '{name}' AS dataset, count(*) AS n_rows, count(DISTINCT ticker) AS n_tickers
     FROM ({dataset})"""
-    for name, dataset in _CHART_DATASETS.items()
+    for name, dataset in CHART_DATASETS.items()
 )

@@ -39,6 +39,7 @@ STATEMENTS = {
     prices.itm_probability_backtest: prices_sql.ITM_BACKTEST,
     prices.clipped_volatility: prices_sql.CLIPPED_VOLATILITY,
     prices.ewma_volatility: prices_sql.EWMA_VOLATILITY,
+    prices.corporate_action_history: prices_sql.CORPORATE_ACTIONS,
     screen.attach_market_state: screen_sql.QUOTE_MARKET_STATE,
     screen.black_scholes_value: screen_sql.MODEL_VALUES,
     screen.scenario_prices: screen_sql.SCENARIO_PRICES,
@@ -84,6 +85,7 @@ STATEMENTS = {
     chain.iv_skew_residuals: chain_sql.SKEW_RESIDUALS,
     chain.last_trade_valuation: chain_sql.LAST_TRADE_VALUES,
     runs.chain_scoring_job: runs_sql.SCORED_SHEETS,
+    runs.extra_columns_export_job: runs_sql.SHEETS_WITH_EXTRAS,
     runs.risk_report_job: runs_sql.CHART_MANIFEST,
     runs.scored_chain_export: runs_sql.SCORED_EXPORT,
     runs.chain_partitioned_write: runs_sql.PARTITION_SUMMARY,

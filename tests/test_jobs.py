@@ -1,8 +1,10 @@
 """The full runs from files, and the command line. The damaged files are made up for the tests."""
 
+import csv
 import math
 import os
 import statistics
+import uuid
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,9 +13,15 @@ from pyspark.sql import functions as F
 
 from strikelens.cli import main
 from strikelens.jobs.capacity import run_capacity_test
-from strikelens.jobs.screen import run_market_state, run_option_screen
+from strikelens.jobs.screen import (
+    run_chain_scoring,
+    run_download_charts,
+    run_market_state,
+    run_option_screen,
+)
 from strikelens.jobs.workbook_loader import WorkbookLoader
-from strikelens.plans import ingest, ingest_sql, loads, prices_sql, runs, screen_sql
+from strikelens.operators.sheets import CHAIN_HEADERS, SheetOptions
+from strikelens.plans import ingest, ingest_sql, loads, prices_sql, runs, runs_sql, screen_sql
 from strikelens.plans.inputs import MarketData
 from strikelens.sources.tables import read_table
 from tests import made_up, textbook
@@ -54,7 +62,7 @@ CORRECTED_VOL = statistics.stdev(map(math.log, (99 / 100, 102 / 99, 101 / 102)))
 def test_the_whole_screen(spark, downloads):
     output = downloads / "out"
     (output / "scores").mkdir(parents=True)
-    (output / "scores" / "part-left-by-a-stopped-run.csv").write_text("source\nstale\n")
+    (output / "scores" / f"part-00000-{uuid.uuid4()}-c000.csv").write_text("source\nstale\n")
     screened = run_option_screen(spark, f"{downloads}/books", f"{downloads}/volume", str(output))
 
     priced, unpriced = screened.orderBy("ticker").collect()
@@ -80,6 +88,8 @@ def test_the_newest_price_file_wins(spark, downloads):
     (state,) = run_market_state(spark, f"{downloads}/books", f"{downloads}/out").collect()
     assert (state.val_dt, state.s, state.n) == (TODAY, 101, 3)
     assert (state.hist_vol, state.vol20, state.vol60) == pytest.approx([CORRECTED_VOL] * 3)
+    rejects = spark.read.parquet(f"{downloads}/out/rejects")
+    assert rows_of(rejects, "source", "reason") == [("price/TKA/cut.xlsx", "unreadable")]
 
 
 @pytest.fixture(scope="module")
@@ -99,24 +109,122 @@ def decoded_dir(spark, medium_dir, tmp_path_factory) -> str:
     return folder
 
 
-def test_screen_of_the_sample_workbooks(spark, medium_dir, decoded_dir):
-    screened = runs.option_screen_job(spark, medium_dir).drop(
+SCORED_SHEETS = screen_sql.stressed(ingest_sql.TYPED_CONTRACTS, "source, row_no")
+
+
+def assert_written(spark, folder: Path, statement: str, data_dir: str, **options) -> None:
+    written = spark.read.parquet(str(folder))
+    assert_same_rows(written, run_sql(statement, data_dir).select(written.columns), **options)
+
+
+def test_screen_of_the_sample_workbooks(spark, medium_dir, decoded_dir, tmp_path):
+    screened = runs.option_screen_job(spark, medium_dir, str(tmp_path)).drop(
         "vol_dt", "tot_vol", "ma20", "weird_vol"
     )
-    expected = run_sql(
-        screen_sql.stressed(ingest_sql.TYPED_CONTRACTS, "source, row_no"), decoded_dir
-    )
-    assert_same_rows(screened, expected.select(screened.columns))
+    assert_same_rows(screened, run_sql(SCORED_SHEETS, decoded_dir).select(screened.columns))
     assert screened.where(F.isnotnull("bs")).count() > screened.count() / 2
+    assert runs_sql.CHART_DATASETS.keys() < {entry.name for entry in tmp_path.iterdir()}
+
+    by_type = f"""
+    SELECT ticker, type, count(*) AS n, avg(k) AS avg_strike, avg(spr) AS avg_spread,
+           avg(COLUMNS('^(bid|ask|iv|oi|score|be_dist|itm_prob)$')) AS "avg_\\1"
+    FROM ({SCORED_SHEETS}) GROUP BY ticker, type"""
+    by_label = f"""
+    SELECT ticker, type, risk, count(*) AS n, avg(score) AS avg_score, avg(spr) AS avg_spread,
+           avg(itm_prob) AS avg_itm_prob
+    FROM ({SCORED_SHEETS}) GROUP BY ALL"""
 
+    def riskiest(within: str, count: int) -> str:
+        order = "score DESC, spr DESC NULLS LAST, ticker, name, source, row_no"
+        return f"""SELECT *, row_number() OVER ({within} ORDER BY {order})::INT AS pos
+        FROM ({SCORED_SHEETS}) QUALIFY pos <= {count}"""
 
-def test_market_state_of_the_sample_workbooks(spark, medium_dir, decoded_dir):
+    exact = {
+        "chain_summary": by_type,
+        "risk_averages": by_type,
+        "top_risk": riskiest("", 10),
+        "top_risk_by_ticker": riskiest("PARTITION BY ticker", 30),
+    }
+    for name, statement in exact.items():
+        assert_written(spark, tmp_path / name, statement, decoded_dir)
+    rounded = {"risk_summary": by_label, "price_summary": prices_sql.PRICE_SUMMARY}
+    for name, statement in rounded.items():
+        assert_written(spark, tmp_path / name, statement, decoded_dir, tolerance=0.0101)
+
+
+def test_market_state_of_the_sample_workbooks(spark, medium_dir, decoded_dir, tmp_path):
     statement = f"""
     SELECT state.* EXCLUDE (rf), vol20, vol60 FROM ({prices_sql.MARKET_STATE}) AS state
     LEFT JOIN ({prices_sql.ROLLING_VOLATILITY}) AS r ON state.ticker = r.ticker AND dt = end_dt"""
-    assert_same_rows(
-        runs.market_state_job(spark, medium_dir), run_sql(statement, decoded_dir), 1e-12
-    )
+    found = runs.market_state_job(spark, medium_dir, str(tmp_path))
+    assert_same_rows(found, run_sql(statement, decoded_dir), 1e-12)
+    assert_written(spark, tmp_path / "returns", prices_sql.ROLLING_VOLATILITY, decoded_dir)
+
+
+def test_chart_points_of_the_sample_downloads(spark, medium_dir, decoded_dir, tmp_path):
+    runs.volume_spike_job(spark, medium_dir, str(tmp_path))
+    statement = f"""
+    WITH opts AS ({SCORED_SHEETS}), bins AS ({prices_sql.RETURN_HISTOGRAM}),
+         days AS (FROM '{tmp_path}/volume_series/*.parquet')
+    SELECT chart, ticker, series, dt, bin, source, row_no, x, y::DOUBLE AS y
+    FROM ({" UNION ALL BY NAME ".join(f"SELECT ticker, {line}" for line in (
+        f"1 chart, 'close' series, dt, close y FROM ({prices_sql.LOG_RETURNS})",
+        "2 chart, 'returns' series, bin, (lo + hi) / 2 x, n y FROM bins",
+        "3 chart, 'mid' series, source, row_no, k x, mid y FROM opts WHERE type = 'call'",
+        "3 chart, 'bs' series, source, row_no, k x, bs y FROM opts WHERE type = 'call'",
+        "4 chart, type series, source, row_no, k x, iv y FROM opts",
+        "4 chart, 'hist_vol' series, max(hist_vol) y FROM opts GROUP BY ticker",
+        "5 chart, type || ' - ' || risk series, count(*) y FROM opts GROUP BY ticker, type, risk",
+        "6 chart, 'itm_prob' series, source, row_no, be_dist x, itm_prob y FROM opts",
+        "7 chart, 'tot_vol' series, dt, tot_vol y FROM days",
+        "7 chart, 'ma20' series, dt, ma20 y FROM days",
+        "7 chart, 'spike' series, dt, tot_vol y FROM days WHERE weird_vol = 1",
+    ))})"""
+    assert_same_rows(runs.download_charts_job(spark, medium_dir), run_sql(statement, decoded_dir))
+
+
+def test_a_rerun_of_the_charts_follows_the_files(spark, downloads):
+    folders = (f"{downloads}/books", f"{downloads}/volume", f"{downloads}/out")
+    assert run_download_charts(spark, *folders).where("ticker = 'TKB'").count() == 4
+    (downloads / "books/chain/TKB/options.xlsx").write_bytes(b"no workbook")
+    assert run_download_charts(spark, *folders).where("ticker = 'TKB'").isEmpty()
+    rejects = rows_of(spark.read.parquet(f"{downloads}/out/rejects"), "source", "reason")
+    assert ("chain/TKB/options.xlsx", "unreadable") in rejects
+
+
+def test_a_rerun_replaces_every_dataset_of_the_report(spark, awkward_dir, small_dir, tmp_path):
+    for data_dir in (awkward_dir, small_dir):
+        runs.risk_report_job(spark, data_dir, str(tmp_path))
+    for name, statement in runs_sql.CHART_DATASETS.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(statement, small_dir))
+
+
+def test_extra_columns_and_signs_reach_the_export(spark, tmp_path):
+    awkward = 'a.`b`, "c"\nd'
+    sheet = [
+        ["Calls"],
+        ["Contract Name", " Delta\xa0", "Chg", "RISK", "", None, "Delta", "delta", awkward],
+        ["T1", "hidden", "-0.5", "own", "x", "y", " 0.4", "", 'one, "two"\nthree'],
+        ["T2", "hidden", "-"],
+        ["Puts"],
+        ["Contract Name", "Change", "Note", "extras"],
+        ["T3", "-2", "late", "more"],
+    ]
+    rows = [dict(source="s", ticker="T", row_no=n, cells=row) for n, row in enumerate(sheet, 1)]
+    market = spark.createDataFrame([], "ticker string, val_dt date, s double, hist_vol double")
+    options = SheetOptions(CHAIN_HEADERS | {"chg": ("Change", "Chg")}, True, True)
+    grid = made_up.table(spark, "chain_sheets", rows)
+    exported = run_chain_scoring(grid, market, str(tmp_path), options=options)
+    assert rows_of(exported, "name", "chg", "risk", "extras") == [
+        ("T1", -0.5, "review", [("Delta", " 0.4"), ("RISK", "own"), (awkward, sheet[2][-1])]),
+        ("T2", None, "review", []),
+        ("T3", -2.0, "review", [("Note", "late"), ("extras", "more")]),
+    ]
+    with next(tmp_path.glob("scores/*.csv")).open(newline="") as file:
+        assert next(csv.reader(file))[-7:] == [
+            "risk", "Delta_2", "Note", "RISK_2", awkward, "delta_3", "extras"
+        ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/found")) == [("T", "call", 2), ("T", "put", 1)]
 
 
 def test_ledger_of_the_sample_workbooks(spark, medium_dir, decoded_dir):

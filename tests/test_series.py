@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from strikelens.operators import prices, volatility, volume
+from strikelens.operators import prices, quotes, scoring, volatility, volume
 from tests import made_up
 from tests.comparing import rows_of
 
@@ -43,6 +43,38 @@ def test_volatility_is_exactly_zero_once_the_window_is_calm(spark):
     assert vol60 > 0
 
 
+def test_any_windows_are_plain_frames(spark, capsys):
+    moves = np.random.default_rng(0).normal(0, 0.02, 100)
+    returns = returns_of(spark, np.exp(moves.cumsum()).tolist())
+    rolling = prices.rolling_volatility(returns, (20, 63))
+    expected = [moves[-size:].std(ddof=1) * math.sqrt(252) for size in (20, 63)]
+    assert rows_of(rolling, "dt", "vol20", "vol63")[-1][1:] == pytest.approx(expected)
+    rolling.explain()
+    assert capsys.readouterr().out.count("lag(") == 1
+
+
+def test_the_rate_has_one_source(spark):
+    bars = prices.daily_bars(made_up.table(spark, "price_bars", made_up.bars("T", [1.0, 2.0])))
+    with pytest.raises(TypeError):
+        prices.market_state(bars, rate=0.01)
+    market = prices.market_state(bars)
+    chain = made_up.table(spark, "option_quotes", [dict(ticker="T"), dict(ticker="UNPRICED")])
+    scored = scoring.score_chain(quotes.clean_quotes(chain), market, rate=0.01)
+    assert "rf" not in market.columns and rows_of(scored, "rf") == [(0.01,)] * 2
+
+
+def test_splits_and_dividends_are_told_from_rounding(spark):
+    closes = [100.0, 50.0, None, 49.0, 49.0, 49.0]
+    adjusted = [49.0, 49.0, 49.0, 49.0, 49.01, 48.0]
+    rows = [bar | dict(adj=adj) for bar, adj in zip(made_up.bars("T", closes), adjusted)]
+    actions = prices.corporate_actions(prices.daily_bars(made_up.table(spark, "price_bars", rows)))
+    assert rows_of(actions, "dt", "prev_dt", "kind", "factor", "dividend") == [
+        (rows[1]["dt"], rows[0]["dt"], "split", 2.0, None),
+        (rows[3]["dt"], rows[1]["dt"], "dividend", 50 / 49, pytest.approx(1.0)),
+        (rows[5]["dt"], rows[4]["dt"], "unexplained", pytest.approx(48 / 49.01), None),
+    ]
+
+
 def test_equal_returns_fall_in_the_middle_bin(spark):
     bins = rows_of(prices.return_histogram(returns_of(spark, [4.0] * 6)), "bin", "lo", "hi", "n")
     assert (bins[0][1], bins[-1][2]) == pytest.approx((-0.5, 0.5))
