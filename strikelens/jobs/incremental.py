@@ -4,7 +4,7 @@ A load has a name that is unique to it, such as its delivery's number. After a s
 again under the same name: it is applied exactly once. One job at a time may write to a table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strikelens.functions.flags import FLAG_NAMES
@@ -16,6 +16,18 @@ from strikelens.sources.tables import SCHEMAS
 from strikelens.workspace import materialize, side_by_side
 
 _DAY = ("ticker", "dt")
+# The months since year 0. Rows without a date come before all others.
+_MONTH = "coalesce(year(dt) * 12 + month(dt), 0)"
+_TICKER_BUCKETS = 4
+# Tables of days are stored by month and ticker bucket.
+DAY_SHARD = f"{_MONTH} * {_TICKER_BUCKETS} + pmod(hash(ticker), {_TICKER_BUCKETS})"
+
+
+def _read_months(days: StoredTable, wanted: DataFrame) -> DataFrame:
+    """The stored rows in the month of any ``ticker`` and ``dt`` of ``wanted``."""
+    stored = days.read(shards=days.shards_of(wanted)).withColumn("month", F.expr(_MONTH))
+    months = wanted.select("ticker", F.expr(_MONTH).alias("month")).distinct()
+    return lookup(stored, months, ["ticker", "month"], "left_semi").drop("month")
 
 
 class PriceHistory:
@@ -24,7 +36,7 @@ class PriceHistory:
     def __init__(self, spark: SparkSession, store: str):
         schema = SCHEMAS["price_bars"]
         self.bars = StoredTable(
-            spark, f"{store}/bars", schema, _DAY, prices.BAR_PRECEDENCE, sorted_by=_DAY
+            spark, f"{store}/bars", schema, _DAY, prices.BAR_PRECEDENCE, _DAY, DAY_SHARD
         )
         self.undated = StoredTable(spark, f"{store}/undated_bars", schema, ["bar_id"])
 
@@ -36,10 +48,34 @@ class PriceHistory:
             lambda: self.undated.upsert(deliveries.where(F.isnull("dt")), load),
         )
 
+
+class MarketHistory(PriceHistory):
+    """A price history with the table ``months``, from which the market state follows.
+
+    A late or corrected bar changes the summary of its own month only, so no other bars are read.
+    """
+
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
+        schema = """ticker string, month date, first_close double, last_close double, last_dt date,
+            n bigint, mean double, variance double"""
+        keys = ("ticker", "month")
+        self.months = StoredTable(spark, f"{store}/months", schema, keys, sorted_by=keys)
+
+    def merge(self, deliveries: DataFrame, load: str) -> None:
+        super().merge(deliveries, load)
+        if not self.months.holds(load):
+            touched = _read_months(self.bars, self.bars.read_load(load))
+            self.months.upsert(prices.monthly_summaries(touched), load)
+
+    def market(self) -> DataFrame:
+        """The market state of every ticker."""
+        return prices.market_from_months(self.months.read())
+
     def market_after(self, load: str) -> DataFrame:
-        """The market state of the tickers that got bars in ``load``, over all their stored bars."""
-        tickers = self.bars.read_load(load).select("ticker")
-        return prices.market_state(self.bars.read(within=tickers))
+        """The market state of the tickers that got bars in ``load``."""
+        tickers = self.months.read_load(load).select("ticker")
+        return prices.market_from_months(self.months.read(within=tickers))
 
 
 class CurrentChain:
@@ -60,23 +96,65 @@ class CurrentChain:
 
 
 class VolumeSeries:
-    """The table ``volume_series``: daily totals with their moving averages and spike flags."""
+    """The table ``volume_series``: daily totals with their moving averages and spike flags.
+
+    The average counts a ticker's own days, which may lie far apart. So the small table
+    ``calendar`` has a bit for each of them, and tells which months hold a day's neighbours.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
         schema = """ticker string, dt date, n_lines bigint, tot_vol double, ma20 double,
             weird_vol int"""
-        self.series = StoredTable(spark, f"{store}/volume_series", schema, _DAY, sorted_by=_DAY)
+        self.series = StoredTable(
+            spark, f"{store}/volume_series", schema, _DAY, sorted_by=_DAY, shard=DAY_SHARD
+        )
+        self.calendar = StoredTable(
+            spark, f"{store}/calendar", "ticker string, dt date, days bigint", _DAY, sorted_by=_DAY
+        )
+
+    def around(self, days: DataFrame) -> DataFrame:
+        """The stored months that hold any of ``days``, or a day within an average's reach of one."""
+        if (last_load := self.series.last_load()) is None:
+            return self.series.read()
+        # Entering a load's days only when they are needed keeps both tables in step across a stop.
+        if not self.calendar.holds(last_load):
+            entered = self._with_days(self.series.read_load(last_load))
+            self.calendar.upsert(entered.where("is_touched"), last_load)
+        months = self._with_days(days).withColumn("is_near", F.lit(False))
+        size, passed = F.bit_count("days"), F.col("passed")
+        for direction in (F.asc("dt"), F.desc("dt")):
+            so_far = Window.partitionBy("ticker").orderBy(direction)
+            days_between = passed - size - F.max(F.when(F.col("is_touched"), passed)).over(so_far)
+            months = months.withColumn("passed", F.sum(size).over(so_far)).withColumn(
+                "is_near", F.col("is_near") | (days_between < volume.SPIKE_WINDOW - 1)
+            )
+        return _read_months(self.series, materialize(months.where("is_near")))
+
+    def _with_days(self, days: DataFrame) -> DataFrame:
+        """The calendars of the tickers of ``days``, with those added; ``dt`` is a month's first."""
+        added = days.select(
+            "ticker",
+            F.trunc("dt", "month").alias("dt"),
+            F.expr("shiftleft(1L, coalesce(day(dt), 0)) AS days"),
+            F.lit(True).alias("is_touched"),
+        )
+        return (
+            self.calendar.read(within=days.select("ticker"))
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy(*_DAY)
+            .agg(F.bit_or("days").alias("days"), F.max("is_touched").alias("is_touched"))
+        )
 
     def add(self, report: DataFrame, load: str) -> None:
         """Add report lines to their trade dates, and repair the averages that those days enter.
 
-        Only the stored totals of the load's tickers are read, and only changed rows are written.
+        Only the months around those days are read, and only changed rows are written.
         """
         if self.series.holds(load):
             return
         arrived = materialize(volume.daily_volume(volume.project_volume(report)))
         totals = (
-            self.series.read(within=arrived.select("ticker"))
+            self.around(arrived)
             .unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
             .repartition("ticker")
             .groupBy("ticker", "dt")
@@ -87,8 +165,12 @@ class VolumeSeries:
                 F.max("is_new").alias("has_new_lines"),
             )
         )
+        # Other rows may lack their neighbours here, but their stored averages still hold.
+        averaged_days = prices.by_day().rowsBetween(1 - volume.SPIKE_WINDOW, 0)
+        totals = totals.withColumn("is_affected", F.max("has_new_lines").over(averaged_days))
         changed = F.col("has_new_lines") | ~F.col("ma20").eqNullSafe(F.col("stored_ma20"))
-        self.series.upsert(volume.with_spike_flags(totals).where(changed), load)
+        repaired = volume.with_spike_flags(totals).where(F.col("is_affected") & changed)
+        self.series.upsert(repaired, load)
 
 
 class RiskScores:
@@ -98,13 +180,13 @@ class RiskScores:
         flags = ", ".join(f"{flag} int" for flag in FLAG_NAMES)
         schema = f"""quote_id bigint, ticker string, name string, {flags}, score int, risk string,
             old_score int, old_risk string"""
-        self.history = PriceHistory(spark, store)
+        self.history = MarketHistory(spark, store)
         keys = ("ticker", "quote_id")
         self.scores = StoredTable(spark, f"{store}/scores", schema, keys, sorted_by=keys)
 
     def add_quotes(self, cleaned_quotes: DataFrame, load: str) -> None:
         """Score quotes against the prices stored so far."""
-        scored = score_chain(cleaned_quotes, prices.market_state(self.history.bars.read()))
+        scored = score_chain(cleaned_quotes, self.history.market())
         no_past = {"old_score": F.lit(None), "old_risk": F.lit(None)}
         self.scores.upsert(scored.withColumns(no_past), load)
 

@@ -26,10 +26,10 @@ def current_chain(quotes: DataFrame) -> DataFrame:
 
 
 def with_previous_quote(quotes: DataFrame, *columns: str) -> DataFrame:
-    """Add the ``quote_id`` and ``columns`` of the contract's preceding quote, as ``prev_...``."""
+    """Add the time, id and ``columns`` of the contract's preceding quote, as ``prev_...``."""
     latest = {"_previous": F.struct(*QUOTE_PRECEDENCE, *columns)}
     paired = extreme_so_far(quotes, CONTRACT_KEY, QUOTE_PRECEDENCE, latest, greatest=True)
-    previous = {f"prev_{name}": F.col("_previous")[name] for name in ("quote_id", *columns)}
+    previous = {f"prev_{name}": F.col("_previous")[name] for name in (*QUOTE_PRECEDENCE, *columns)}
     return paired.withColumns(previous).drop("_previous")
 
 

@@ -1,7 +1,7 @@
 """The incremental jobs, backfilled from the input tables in several loads.
 
-Given the same ``output`` again, a backfill resumes where it stopped. Later loads go through the
-classes in ``jobs``.
+Given the same ``output`` again, a backfill resumes where it stopped, and refuses input that has
+changed since. Later loads go through the classes in ``jobs``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,22 @@ from strikelens.jobs.workbook_loader import WorkbookLoader
 from strikelens.operators.prices import BAR_KEY, BAR_NUMBERS
 from strikelens.operators.quotes import CONTRACT_KEY
 from strikelens.plans.inputs import MarketData
-from strikelens.sources.replay import split_into_loads
+from strikelens.sources.replay import pin_input, split_into_loads
 from strikelens.sources.tables import read_table
-from strikelens.workspace import scratch_folder
+from strikelens.workspace import fill_cores, scratch_folder
 
 _SECONDS_PER_DAY = 86_400
 
 
+def _loads(spark: SparkSession, data_dir: str, name: str, output: str) -> dict[str, DataFrame]:
+    return split_into_loads(read_table(spark, data_dir, name), f"{output}/{name}-input")
+
+
 def price_bars_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored price history, after merging late, repeated and corrected deliveries into it."""
-    history = PriceHistory(spark, output or scratch_folder(spark, "price-history"))
-    for load, deliveries in split_into_loads(read_table(spark, data_dir, "price_bars")).items():
+    output = output or scratch_folder(spark, "price-history")
+    history = PriceHistory(spark, output)
+    for load, deliveries in _loads(spark, data_dir, "price_bars", output).items():
         history.merge(deliveries, load)
     return history.bars.read().select(*BAR_KEY, "bar_id", *BAR_NUMBERS)
 
@@ -31,8 +36,9 @@ def current_chain_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The stored newest quote of every contract, after upserting all downloads."""
-    chain = CurrentChain(spark, output or scratch_folder(spark, "current-chain"))
-    for load, download in split_into_loads(read_table(spark, data_dir, "option_quotes")).items():
+    output = output or scratch_folder(spark, "current-chain")
+    chain = CurrentChain(spark, output)
+    for load, download in _loads(spark, data_dir, "option_quotes", output).items():
         chain.upsert(download, load)
     stored = chain.contracts.read()
     return stored.select(*CONTRACT_KEY, *stored.drop(*CONTRACT_KEY, "loaded_at").columns)
@@ -42,8 +48,9 @@ def volume_series_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The stored daily volume series, after adding all report lines as they arrived."""
-    volume = VolumeSeries(spark, output or scratch_folder(spark, "volume-series"))
-    for load, report in split_into_loads(read_table(spark, data_dir, "exchange_volume")).items():
+    output = output or scratch_folder(spark, "volume-series")
+    volume = VolumeSeries(spark, output)
+    for load, report in _loads(spark, data_dir, "exchange_volume", output).items():
         volume.add(report, load)
     return volume.series.read()
 
@@ -52,10 +59,13 @@ def incremental_rescore(spark: SparkSession, data_dir: str, output: str | None =
     """The quotes whose score moves with the bars that arrived since the last trading day began."""
     data = MarketData(spark, data_dir)
     deliveries, quotes = data.table("price_bars"), data.quotes()
-    last_day = deliveries.agg(F.unix_date(F.max("dt"))).first()[0] or 0
+    output = output or scratch_folder(spark, "risk-scores")
+    pin_input(quotes, f"{output}/option_quotes-input")
+    latest = F.zeroifnull(F.unix_date(F.max("dt"))).alias("last_day")
+    (last_day,) = pin_input(deliveries, f"{output}/price_bars-input", latest)
     is_new = F.col("loaded_at") >= F.timestamp_seconds(F.lit(last_day * _SECONDS_PER_DAY))
 
-    scores = RiskScores(spark, output or scratch_folder(spark, "risk-scores"))
+    scores = RiskScores(spark, output)
     scores.history.merge(deliveries.where(~is_new), f"before-day-{last_day}")
     scores.add_quotes(quotes, f"before-day-{last_day}")
     return scores.add_prices(deliveries.where(is_new), quotes, f"from-day-{last_day}")
@@ -67,6 +77,6 @@ def workbook_load_ledger(
     """The ledger of every workbook's fate, after loading them as they arrived."""
     loader = WorkbookLoader(spark, output or scratch_folder(spark, "workbook-store"))
     workbooks = read_table(spark, data_dir, "workbooks")
-    for arrivals in split_into_loads(workbooks, "modified_at").values():
-        loader.load(arrivals)
+    for arrivals in split_into_loads(workbooks, None, "modified_at").values():
+        loader.load(fill_cores(arrivals))
     return loader.ledger.read()

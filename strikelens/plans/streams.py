@@ -1,13 +1,13 @@
 """The streaming jobs, backfilled by replaying the input tables as streams.
 
-Given the same ``output`` again, a backfill resumes where it stopped. Live streams go through the
-classes in ``streaming``.
+Given the same ``output`` again, a backfill resumes where it stopped, and refuses input that has
+changed since. Live streams go through the classes in ``streaming``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikelens.plans.inputs import MarketData
-from strikelens.sources.replay import replay_as_stream
+from strikelens.sources.replay import pin_input, replay_as_stream
 from strikelens.streaming.job import StreamingJob
 from strikelens.streaming.prices import LiveMarketState, OptionToStockVolume
 from strikelens.streaming.quotes import QuoteScoring, QuoteWindows, RiskChangeAlerts
@@ -46,6 +46,7 @@ def stream_quote_scoring(
     """Quotes valued and labelled as they stream in."""
     data = MarketData(spark, data_dir)
     job = QuoteScoring(spark, output or scratch_folder(spark, "quote-scoring"), data.market())
+    pin_input(data.table("price_bars"), f"{job.store}/price_bars-input")
     return _backfill(job, data, "option_quotes")
 
 
@@ -61,6 +62,7 @@ def stream_risk_changes(spark: SparkSession, data_dir: str, output: str | None =
     """The quotes that moved their contract to another risk label."""
     data = MarketData(spark, data_dir)
     job = RiskChangeAlerts(spark, output or scratch_folder(spark, "risk-changes"), data.market())
+    pin_input(data.table("price_bars"), f"{job.store}/price_bars-input")
     return _backfill(job, data, "option_quotes")
 
 

@@ -5,25 +5,50 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikelens.sources.folders import exists
-from strikelens.sources.sinks import replacing
+from strikelens.sources.folders import exists, file_count
+from strikelens.sources.sinks import replacing, write_table
 
 DEFAULT_LOADS = 3
 
 
-def _load_number(history: DataFrame, arrival: str, count: int) -> Column:
+class ChangedInput(ValueError):
+    """A backfill was pointed at the output of one that had other input."""
+
+
+def pin_input(rows: DataFrame, record: str, *facts: Column) -> list:
+    """Tie a backfill to ``rows``, and return the aggregates ``facts`` as its first run found them.
+
+    The first run writes a checksum to the folder ``record``. A resumed backfill skips the loads
+    that it has applied, so with other rows it would be wrong, and is refused.
+    """
+    spark, row_hash = rows.sparkSession, F.xxhash64(*rows.columns).cast("decimal(20)")
+    found = rows.agg(F.struct(F.count("*"), F.sum(row_hash)).alias("checksum"), *facts)
+    if not exists(spark, f"{record}/_SUCCESS"):
+        return list(write_table(found, record).first()[1:])
+    checksum, *recorded = spark.read.schema(found.schema).parquet(record).first()
+    if checksum != found.first().checksum:
+        raise ChangedInput(f"The input differs from that recorded in {record}; use a new folder.")
+    return recorded
+
+
+def _load_number(history: DataFrame, record: str | None, arrival: str, count: int) -> Column:
     """Which of up to ``count`` periods, each with about as many rows, a row arrived in."""
     instant = F.unix_micros(arrival)
     shares = [step / count for step in range(1, count + 1)]
-    ends = history.agg(F.percentile_approx(instant, shares, 100)).first()[0] or []
-    return sum(((instant > end).cast("int") for end in ends[:-1]), F.lit(0))
+    cuts = F.percentile_approx(instant, shares, 100).alias("cuts")
+    (ends,) = pin_input(history, record, cuts) if record else history.agg(cuts).first()
+    return sum(((instant > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
 
 
 def split_into_loads(
-    history: DataFrame, arrival: str = "loaded_at", count: int = DEFAULT_LOADS
+    history: DataFrame, record: str | None, arrival: str = "loaded_at", count: int = DEFAULT_LOADS
 ) -> dict[str, DataFrame]:
-    """Divide ``history`` into ``count`` named loads, in order of the timestamp ``arrival``."""
-    number = _load_number(history, arrival, count)
+    """Divide ``history`` into ``count`` named loads, in order of the timestamp ``arrival``.
+
+    The input and the cuts are pinned in ``record``, so a name always means the same rows. Only a
+    job that doesn't go by the names can do without one.
+    """
+    number = _load_number(history, record, arrival, count)
     return {f"backfill-{index}": history.where(number == index) for index in range(count)}
 
 
@@ -33,12 +58,12 @@ def replay_as_stream(history: DataFrame, inbox: str, batches: int = DEFAULT_LOAD
     A resumed backfill finds the inbox complete and leaves it alone, so no file is read twice.
     """
     spark = history.sparkSession
+    period = _load_number(history, f"{inbox}-input", "loaded_at", batches)
     if not exists(spark, f"{inbox}/_SUCCESS"):
-        periods = history.withColumn("period", _load_number(history, "loaded_at", batches))
-        replacing(periods, inbox).partitionBy("period").save()
-    file_count = len(spark.read.schema(history.schema).parquet(inbox).inputFiles())
+        replacing(history.withColumn("period", period), inbox).partitionBy("period").save()
+    data_files = file_count(spark, inbox) - 1
     return (
         spark.readStream.schema(history.schema)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=math.ceil(file_count / batches) or 1)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=math.ceil(data_files / batches) or 1)
         .parquet(inbox)
     )

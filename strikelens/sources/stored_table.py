@@ -1,9 +1,10 @@
 """Upserts on plain Parquet, for jobs that keep a table current load by load."""
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from strikelens.operators.joins import lookup
 from strikelens.operators.ordering import newest
-from strikelens.sources.folders import finished_subfolders
+from strikelens.sources import folders
 from strikelens.sources.sinks import replacing
 
 _MOST_FILTER_VALUES = 200
+_MERGED = "merged"
 
 
 class _Part(NamedTuple):
@@ -37,7 +39,7 @@ def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``wanted`` in all of its columns.
 
     If its first column has few values, they become a filter, by which Parquet skips the pages that
-    lack them. A small load then costs little, however large the table is.
+    lack them.
     """
     leading, *others = wanted.columns
     found = wanted.select(leading).distinct().limit(_MOST_FILTER_VALUES + 1).collect()
@@ -59,8 +61,12 @@ class StoredTable:
     of the ``keys``, readers keep the row with the greatest ``precedence`` columns, then from the
     latest load; without keys, every row stays. Files are ``sorted_by`` what readers look for.
 
+    ``shard`` is SQL for a whole number that all versions of a row share, such as its month. Rows
+    are stored by it, so that a reader opens only the shards that it needs. It must never change.
+
     To keep reading cheap, every ``fan_in`` folders are merged into one, every ``fan_in`` of those
-    again, and so on. The folders that a merge covers are left in place but no longer read.
+    again, and so on. The folders that a merge covers are left in place but no longer read. Folders
+    are found by number and loads by name, so the past loads are never listed.
     """
 
     spark: SparkSession
@@ -69,67 +75,112 @@ class StoredTable:
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
     sorted_by: Sequence[str] = ()
+    shard: str | None = None
     fan_in: int = 16
 
     def holds(self, load: str) -> bool:
         """Whether the load of this name has been applied."""
-        return any(part.label == _load_label(load) for part in self._parts())
-
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match ``within``, a table of key columns, if given."""
-        parts = self._live_parts()
-        changes = self._scan(parts)
+        return bool(self._parts_of(load))
+
+    def last_load(self) -> str | None:
+        """The name of the load that was applied last, if any."""
+        part = self._load_part(self._last_number())
+        return part and unquote(part.label.removeprefix("load-"))
+
+    def shards_of(self, rows: DataFrame) -> set[int]:
+        """The shards that ``rows`` belong in."""
+        return {shard for (shard,) in rows.selectExpr(self.shard).distinct().collect()}
+
+    def read(
+        self, within: DataFrame | None = None, shards: Container[int] | None = None
+    ) -> DataFrame:
+        """The current rows, or only those in ``shards`` and those that match a table of keys."""
+        parts = self._covering(0, self._last_number())
+        changes = self._scan(parts, shards)
         if parts and within is not None:
             changes = _matching(changes, within)
         return _standing(self._resolve(changes) if len(parts) > 1 else changes)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load inserted or replaced."""
-        return _standing(self._scan([p for p in self._parts() if p.label == _load_label(load)]))
+        return _standing(self._scan(self._parts_of(load)))
 
     def upsert(self, rows: DataFrame, load: str, withdraw: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key, but remove the keys where ``withdraw`` holds."""
         if self.holds(load):
             return
-        number = max((part.last for part in self._parts()), default=0) + 1
+        number = self._last_number() + 1
         changes = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)),
             F.lit(number).cast("long").alias("_load"),
             F.lit(withdraw).eqNullSafe(True).alias("_withdrawn"),
         )
+        folders.touch(self.spark, f"{self.folder}/attempts/{_load_label(load)}/{number}")
         self._write(changes, _Part(number, number, _load_label(load)))
         if number % self.fan_in == 0:
-            self._merge_up_to(number)
-
-    def _merge_up_to(self, number: int) -> None:
-        span = self.fan_in
-        while number % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        merged = _Part(number - span + 1, number, "merged")
-        covered = [part for part in self._live_parts() if part.first >= merged.first]
-        self._write(self._resolve(self._scan(covered)), merged)
+            start = number - self._span_ending_at(number)
+            covered = self._scan(self._covering(start, number))
+            self._write(self._resolve(covered), _Part(start + 1, number, _MERGED))
 
     def _write(self, changes: DataFrame, part: _Part) -> None:
-        ordered = changes.sortWithinPartitions(*self.sorted_by) if self.sorted_by else changes
-        replacing(ordered, self._path(part)).save()
+        partitions = ["shard"] if self.shard else []
+        if self.shard:
+            changes = changes.withColumn("shard", F.expr(self.shard)).hint("rebalance", "shard")
+        if order := [*partitions, *self.sorted_by]:
+            changes = changes.sortWithinPartitions(*order)
+        replacing(changes, self._path(part)).partitionBy(partitions).save()
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         return newest(changes, self.keys, [*self.precedence, "_load"]) if self.keys else changes
 
-    def _parts(self) -> list[_Part]:
-        names = (name.split("-", 2) for name in finished_subfolders(self.spark, self.folder))
-        return [_Part(int(first), int(last), label) for first, last, label in names]
+    def _parts_of(self, load: str) -> list[_Part]:
+        """The finished one, if any, among the numbers under which a load was attempted."""
+        label = _load_label(load)
+        numbers = map(int, folders.entry_names(self.spark, f"{self.folder}/attempts/{label}"))
+        return list(filter(self._is_finished, (_Part(n, n, label) for n in numbers)))
+
+    def _load_part(self, number: int) -> _Part | None:
+        labels = folders.finished_subfolders(self.spark, self._path(_Part(number, number, "")))
+        return _Part(number, number, labels[0]) if labels else None
+
+    def _last_number(self) -> int:
+        """Loads are numbered without gaps, so doubling and halving finds the last."""
+        beyond = 1
+        while self._load_part(beyond):
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._load_part(n))
+
+    def _span_ending_at(self, number: int) -> int:
+        span = 1
+        while number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
 
-    def _live_parts(self) -> list[_Part]:
-        live = []
-        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
+    def _covering(self, start: int, last: int) -> list[_Part]:
+        """The fewest parts that hold the loads after ``start`` up to ``last``."""
+        parts = []
+        while last > start:
+            merged = _Part(last - self._span_ending_at(last) + 1, last, _MERGED)
+            is_merged = merged.first < last and self._is_finished(merged)
+            parts.append(merged if is_merged else self._load_part(last))
+            last = parts[-1].first - 1
+        return parts
 
-    def _path(self, part: _Part) -> str:
-        return f"{self.folder}/{part.first:08d}-{part.last:08d}-{part.label}"
+    def _is_finished(self, part: _Part) -> bool:
+        return folders.exists(self.spark, f"{self._path(part)}/_SUCCESS")
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.first:08d}-{part.last:08d}/{part.label}"
+
+    def _scan(self, parts: Sequence[_Part], shards: Container[int] | None = None) -> DataFrame:
+        paths = list(map(self._path, parts))
+        if shards is not None:
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in folders.entry_names(self.spark, path, "shard=*")
+                if int(name.removeprefix("shard=")) in shards
+            ]
         reader = self.spark.read.schema(f"{self.schema}, _load bigint, _withdrawn boolean")
-        return reader.parquet(*map(self._path, parts))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)

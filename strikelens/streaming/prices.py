@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import ratio
-from strikelens.jobs.incremental import PriceHistory
+from strikelens.jobs.incremental import MarketHistory
 from strikelens.operators.prices import BAR_KEY, BAR_PRECEDENCE, clean_bars
 from strikelens.operators.volume import attributed, project_volume
 from strikelens.sources.stored_table import StoredTable
@@ -15,12 +15,12 @@ class LiveMarketState(StreamingJob):
     """Each ticker's spot and historical volatility, from new, late and corrected bars.
 
     A correction changes returns in the middle of a history, so running sums wouldn't do: the
-    tickers of each batch are worked out again from their stored bars.
+    months that a batch touches are summed up again from their stored bars.
     """
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(store)
-        self.history = PriceHistory(spark, store)
+        self.history = MarketHistory(spark, store)
         schema = "ticker string, val_dt date, s double, n bigint, hist_vol double"
         self.result = StoredTable(spark, f"{store}/market_state", schema, ["ticker"])
 

@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikelens.functions.measures import mid_price, relative_spread
-from strikelens.operators.quotes import CONTRACT_KEY, clean_quotes, with_previous_quote
+from strikelens.operators.quotes import (
+    CONTRACT_KEY,
+    QUOTE_PRECEDENCE,
+    clean_quotes,
+    current_chain,
+    with_previous_quote,
+)
 from strikelens.operators.scoring import score_chain
 from strikelens.settings import STANDARD_RULES, RiskRules
 from strikelens.sources.stored_table import StoredTable
 from strikelens.streaming.job import StreamingJob
 from strikelens.workspace import materialize
 
+# Labels are stored by the day of their quote, in UTC.
+_QUOTE_DAY = "floor(unix_seconds(quoted_at) / 86400)"
+_LABEL = (*QUOTE_PRECEDENCE, "risk")
+
 
 class QuoteScoring(StreamingJob):
     """Every quote, valued and labelled as it arrives, against a fixed ``market`` state."""
@@ -68,8 +78,9 @@ class QuoteWindows(StreamingJob):
 class RiskChangeAlerts(StreamingJob):
     """An alert for each quote whose label differs from that of the contract's quote before it.
 
-    A late quote takes its place in the contract's stored history. That affects two alerts at most,
-    its own and its successor's, and only those are written or withdrawn.
+    Most quotes follow their contract's ``newest`` one, and need nothing else. A late quote takes
+    its place among the stored ``labels``. Each of those names its predecessor, so only the days
+    from the late quote on are read. It affects two alerts at most, its own and its successor's.
     """
 
     def __init__(
@@ -78,17 +89,46 @@ class RiskChangeAlerts(StreamingJob):
         super().__init__(store)
         self.market, self.rules = materialize(market), rules
         quote = "quote_id bigint, ticker string, name string"
-        labels = f"{quote}, quoted_at timestamp, risk string, load string"
+        label = f"{quote}, quoted_at timestamp, risk string"
+        linked = f"""{label}, prev_quoted_at timestamp, prev_quote_id bigint, prev_risk string,
+            is_new boolean"""
         alerts = f"{quote}, prev_quote_id bigint, prev_risk string, risk string"
-        self.labels = StoredTable(spark, f"{store}/labels", labels, sorted_by=CONTRACT_KEY)
+        self.labels = StoredTable(
+            spark, f"{store}/labels", linked, ["quote_id"], sorted_by=CONTRACT_KEY, shard=_QUOTE_DAY
+        )
+        self.newest = StoredTable(
+            spark, f"{store}/newest", label, CONTRACT_KEY, QUOTE_PRECEDENCE, CONTRACT_KEY
+        )
         self.result = StoredTable(spark, f"{store}/risk_changes", alerts, ["quote_id"])
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        scored = score_chain(clean_quotes(batch), self.market, self.rules)
-        self.labels.upsert(scored.withColumn("load", F.lit(load)), load)
-        histories = self.labels.read(within=self.labels.read_load(load).select(*CONTRACT_KEY))
-        quotes = with_previous_quote(histories, "risk", "load")
+    def neighbours(self, quotes: DataFrame) -> DataFrame:
+        """The stored labels of the contracts of ``quotes``, at least from the one before them on."""
+        place = F.struct(*QUOTE_PRECEDENCE)
+        earliest = quotes.groupBy(*CONTRACT_KEY).agg(F.min(place).alias("earliest"))
+        stored = self.newest.read(within=earliest.select("ticker"))
+        newest = materialize(stored.join(earliest, list(CONTRACT_KEY)))
+        late = newest.where(place > F.col("earliest"))
+        spanned = late.selectExpr("explode(array(quoted_at, earliest.quoted_at)) AS quoted_at")
+        first_day, last_day = spanned.selectExpr(f"min({_QUOTE_DAY})", f"max({_QUOTE_DAY})").first()
+        found = newest.select(*CONTRACT_KEY, *_LABEL)
+        if first_day is None:
+            return found
+        since = self.labels.read(late.select(*CONTRACT_KEY), range(first_day, last_day + 1))
+        own, previous = (
+            F.struct(*(F.col(prefix + name).alias(name) for name in _LABEL))
+            for prefix in ("", "prev_")
+        )
+        both = since.select(*CONTRACT_KEY, F.inline(F.array(own, previous)))
+        return found.union(both.dropna(subset=["quote_id"])).distinct()
 
+    def apply(self, batch: DataFrame, load: str) -> None:
+        if not self.labels.holds(load):
+            scored = score_chain(clean_quotes(batch), self.market, self.rules)
+            new = materialize(scored.select(*CONTRACT_KEY, *_LABEL, F.lit(True).alias("is_new")))
+            timeline = new.union(self.neighbours(new).withColumn("is_new", F.lit(False)))
+            linked = with_previous_quote(timeline, "risk", "is_new")
+            self.labels.upsert(linked.where("is_new OR prev_is_new"), load)
+        changed = self.labels.read_load(load)
+        self.newest.upsert(current_chain(changed), load)
         is_alert = F.col("risk") != F.col("prev_risk")
-        affected = F.when(F.col("load") == load, is_alert).otherwise(F.col("prev_load") == load)
-        self.result.upsert(quotes.where(affected), load, withdraw=~is_alert)
+        self.result.upsert(changed.where(is_alert | ~F.col("is_new")), load, withdraw=~is_alert)

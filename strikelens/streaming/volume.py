@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strikelens.jobs.incremental import VolumeSeries
+from strikelens.jobs.incremental import DAY_SHARD, VolumeSeries
 from strikelens.operators import volume
 from strikelens.sources.stored_table import StoredTable
 from strikelens.streaming.job import StreamingJob
@@ -59,12 +59,13 @@ class VolumeSpikeAlerts(StreamingJob):
         super().__init__(store)
         self.volume = VolumeSeries(spark, store)
         schema = "ticker string, dt date, tot_vol double, ma20 double"
-        self.result = StoredTable(spark, f"{store}/spike_alerts", schema, _DAY)
+        self.result = StoredTable(spark, f"{store}/spike_alerts", schema, _DAY, shard=DAY_SHARD)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self.volume.add(batch, load)
         changed = self.volume.series.read_load(load)
         calm_days = changed.where(F.col("weird_vol") == 0).select(*_DAY)
-        calmed_down = self.result.read(within=calm_days).withColumn("is_over", F.lit(True))
+        standing = self.result.read(calm_days, self.result.shards_of(calm_days))
+        calmed_down = standing.withColumn("is_over", F.lit(True))
         alerts = volume.spike_days(changed).unionByName(calmed_down, allowMissingColumns=True)
         self.result.upsert(alerts, load, withdraw=F.col("is_over"))

@@ -2,18 +2,31 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from strikelens.jobs.incremental import CurrentChain, PriceHistory, RiskScores, VolumeSeries
+from strikelens.jobs.incremental import (
+    CurrentChain,
+    MarketHistory,
+    PriceHistory,
+    RiskScores,
+    VolumeSeries,
+)
 from strikelens.jobs.workbook_loader import WorkbookLoader
-from strikelens.plans import loads, loads_sql, screen_sql
+from strikelens.operators import prices
+from strikelens.operators.volume import project_volume, volume_series
+from strikelens.plans import loads, loads_sql, screen_sql, streams
+from strikelens.sources import folders
+from strikelens.sources.replay import ChangedInput
 from strikelens.sources.stored_table import StoredTable
 from strikelens.sources.tables import read_table
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.stopping import Stopped, stop_before_writing
+from tests.stopping import Stopped, stop_after_writing, stop_before_writing
+from tests.watching import rows_scanned
 
 
 @pytest.fixture
@@ -43,18 +56,33 @@ def test_later_loads_replace_and_withdraw_rows_across_merges(store):
         assert dict(store.read().collect()) == expected
     upsert(store, "day 0/[*]", {"a": 99})
     assert dict(store.read().collect()) == expected
-    assert len({file.split("/")[-2] for file in store.read().inputFiles()}) <= 3
+    assert len({file.split("/")[-3] for file in store.read().inputFiles()}) <= 3
 
 
 def test_an_unfinished_load_does_not_count(store, tmp_path):
     upsert(store, "first", {"a": 1})
     upsert(store, "second", {"a": 2, "b": 2})
-    next(tmp_path.glob("*second/_SUCCESS")).unlink()
+    next(tmp_path.glob("*/*second/_SUCCESS")).unlink()
     assert rows_of(store.read()) == [("a", 1)]
     upsert(store, "second", {"a": 3})
     assert rows_of(store.read()) == [("a", 3)]
 
 
+def test_past_loads_are_not_listed(store, tmp_path):
+    upsert(store, "first", {"a": 1})
+    # These stand for 4095 further loads without rows, and for the merge of all.
+    empty_loads = [f"{number:08d}-{number:08d}/load-{number}" for number in range(2, 4097)]
+    for name in [*empty_loads, "00000001-00004096/merged"]:
+        (tmp_path / name).mkdir(parents=True)
+        (tmp_path / name / "_SUCCESS").touch()
+    with patch.object(folders, "finished_subfolders", wraps=folders.finished_subfolders) as listing:
+        upsert(store, "next", {"b": 2})
+    assert listing.call_count < 30
+    assert all(call.args[1].rstrip("/") != store.folder for call in listing.call_args_list)
+    assert store.holds("first") and not store.holds("other") and store.last_load() == "next"
+    assert rows_of(store.read()) == [("b", 2)]
+
+
 @pytest.mark.parametrize("count", [0, 3, 900])
 def test_reading_within_few_or_many_keys(spark, store, count):
     upsert(store, "first", {None: 0, **{str(n): 0 for n in range(1000)}})
@@ -109,6 +137,73 @@ def test_a_late_line_rewrites_only_the_days_it_affects(spark, tmp_path):
     ]
 
 
+def long_history(spark):
+    """A made-up number for 250 tickers on the last 720 days, of which ticker 0 skips most."""
+    return (
+        spark.range(250 * 720)
+        .selectExpr("id", "string(id % 250) AS ticker", "int(id / 250) AS age")
+        .withColumn("dt", F.date_sub(F.lit(made_up.TODAY), "age"))
+        .withColumn("number", F.pmod(F.xxhash64("id"), 1000) + 1)
+        .where("ticker <> '0' OR age % 5 = 0")
+    )
+
+
+def test_a_load_of_volume_reads_only_the_months_around_its_days(spark, tmp_path):
+    report = long_history(spark).selectExpr(
+        "age",
+        "date_format(dt, 'M/d/yyyy') AS trade_date",
+        *(f"ticker AS {n}" for n in ("options_class", "underlying", "product_type", "exchange")),
+        "number AS volume",
+    )
+    volume = VolumeSeries(spark, str(tmp_path))
+    volume.add(report.where("age NOT IN (0, 400)"), "history")
+    for age in (0, 400):
+        with rows_scanned("volume_series") as scans:
+            volume.add(report.where(F.col("age") == age), f"age-{age}")
+        assert 0 < sum(scans) < report.count() / 5
+    expected = volume_series(project_volume(report))
+    assert_same_rows(volume.series.read().drop("n_lines"), expected)
+
+
+def test_a_load_of_bars_reads_only_the_months_of_its_days(spark, tmp_path):
+    deliveries = long_history(spark).selectExpr(
+        "age", "id AS bar_id", "ticker", "dt", "timestamp(dt) AS loaded_at",
+        *(f"double(number) AS {name}" for name in prices.BAR_NUMBERS),
+    )
+    history = MarketHistory(spark, str(tmp_path))
+    history.merge(deliveries.where("age NOT IN (0, 400)"), "history")
+    with rows_scanned("bars") as scans:
+        history.merge(deliveries.where("age IN (0, 400)"), "new and late")
+        market = history.market_after("new and late")
+    assert 0 < sum(scans) <= 2 * 31 * 250
+    assert_same_rows(market, prices.market_state(deliveries).select(market.columns))
+
+
+@pytest.mark.parametrize(
+    ("plan", "first_table"),
+    [
+        (loads.price_bars_merge, "bars"),
+        (loads.current_chain_upsert, "contracts"),
+        (loads.volume_series_refresh, "volume_series"),
+        (loads.incremental_rescore, "bars"),
+        (streams.stream_volume_dedup, "daily_totals"),
+        (streams.stream_volume_spikes, "volume_series"),
+        (streams.stream_market_state, "bars"),
+        (streams.stream_quote_scoring, "scored_quotes"),
+        (streams.stream_quote_windows, "quote_windows"),
+        (streams.stream_risk_changes, "labels"),
+        (streams.stream_price_volume_join, "option_to_stock"),
+    ],
+)
+def test_a_backfill_refuses_to_resume_with_other_input(
+    spark, awkward_dir, small_dir, tmp_path, plan, first_table
+):
+    with stop_after_writing(first_table), pytest.raises((Stopped, StreamingQueryException)):
+        plan(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ChangedInput):
+        plan(spark, small_dir, str(tmp_path))
+
+
 def test_rescoring_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
     with stop_before_writing("scores", after=1), pytest.raises(Stopped):
         loads.incremental_rescore(spark, awkward_dir, str(tmp_path))

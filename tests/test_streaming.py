@@ -14,6 +14,7 @@ from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import NOON, TODAY, volume_line
 from tests.stopping import stop_after_writing, stop_before_writing
+from tests.watching import rows_scanned
 
 RESULTS = {
     streams.stream_volume_dedup: ("daily_totals", streams_sql.DISTINCT_VOLUME_TOTALS),
@@ -86,6 +87,27 @@ def test_a_late_quote_takes_over_an_alert(spark, tmp_path):
     assert alerts_after((5, illiquid), (0, illiquid)) == [(0, 1, "review"), (3, 5, "caution")]
 
 
+def test_past_labels_are_read_only_for_late_quotes_and_only_from_their_day_on(spark, tmp_path):
+    market = spark.createDataFrame([], "ticker string, val_dt date, s double, hist_vol double")
+    job = RiskChangeAlerts(spark, str(tmp_path), market)
+
+    def scanned_for(days: list[int], **quote) -> int:
+        rows = [
+            dict(quote_id=1000 * day + n, ticker=f"T{n}", name="N", quoted_at=NOON + timedelta(day))
+            | quote
+            for day in days
+            for n in range(250)
+        ]
+        with rows_scanned("labels") as scans:
+            job.apply(made_up.table(spark, "option_quotes", rows), f"from-{days[0]}")
+        return sum(scans)
+
+    assert scanned_for([*range(30), 50]) == scanned_for([51]) == 0
+    assert scanned_for([49], bid=0.0, ask=1.0, oi=0.0, opt_vol=0.0) == 2 * 250
+    alerts = job.result.read().where("ticker = 'T7'")
+    assert rows_of(alerts, "prev_quote_id", "quote_id") == [(29_007, 49_007), (49_007, 50_007)]
+
+
 def test_windows_can_be_closed_to_bound_the_state(spark, tmp_path):
     job = QuoteWindows(spark, str(tmp_path), close_after="1 hour")
     for hours in (0, 5, 0):
