@@ -10,14 +10,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikelens.llm.columns import bind, digest, document_key, text_or_empty
-from strikelens.llm.staging import stored, update_documents
+from strikelens.llm.columns import bind, document_key, text_or_empty
+from strikelens.llm.staging import join_salted, stored, update_documents
 from strikelens.llm.suffix_array import suffix_array
-from strikelens.operators.joins import lookup
 from strikelens.operators.ordering import extreme_so_far
 from strikelens.workspace import task_count
 
 _SLICES_PER_TASK = 8
+# Two hashes stand for a line: 128 bits are enough that no two lines of a corpus share them.
+_LINE_HASHES = ["first_hash", "second_hash"]
 
 
 def drop_repeated_lines(
@@ -59,28 +60,29 @@ def drop_repeated_lines(
 def later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """What to delete from each ``doc``: ``n_lines`` from ``at`` on, counting non-blank lines.
 
-    Runs that overlap or touch are merged.
+    Runs that overlap are merged.
     """
-    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars))
-    members = _interval_members(suffixes, min_lines)
-    place = F.struct("doc", "at")
-    intervals = members.groupBy("depth", "interval").agg(
+    lines = stored(_in_corpus_order(_repeated_lines(docs), min_lines, min_chars))
+    members = _interval_members(suffix_array(lines.drop("doc", "at")), min_lines)
+    place = F.col("place")
+    intervals = members.groupBy("interval", "depth", "salts").agg(
         F.min(place).alias("earliest"),
         F.min(F.when(F.col("slot") > F.col("interval"), F.col("lcp"))).alias("n_lines"),
     )
-    copies = lookup(members, intervals.dropna(), ["depth", "interval"], "inner").where(
-        (place != F.col("earliest")) & (F.col("n_lines") >= F.col("least_run"))
+    copies = (
+        join_salted(members, intervals.dropna(), ["interval", "depth"], "place")
+        .where(place > F.col("earliest"))
+        .select("end", "place", (place + F.col("n_lines")).alias("stop"))
     )
-    ends = copies.groupBy("doc", "at").agg(F.max(F.col("at") + F.col("n_lines")).alias("end"))
-    in_document = Window.partitionBy("doc").orderBy("at")
-    reached = F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        ends.withColumn("starts_run", F.col("at") > reached)
-        .withColumn("run", F.count_if("starts_run").over(in_document))
-        .groupBy("doc", "run")
-        .agg(F.min("at").alias("at"), (F.max("end") - F.min("at")).alias("n_lines"))
-        .drop("run")
+    in_stretch = Window.partitionBy("end").orderBy("place")
+    reached = F.max("stop").over(in_stretch.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        copies.withColumn("starts_run", place >= reached)
+        .withColumn("run", F.count_if("starts_run").over(in_stretch))
+        .groupBy("end", "run")
+        .agg(F.min(place).alias("place"), (F.max("stop") - F.min(place)).alias("n_lines"))
     )
+    return runs.join(lines, "place").select("doc", "at", F.col("n_lines").cast("int"))
 
 
 def _lines() -> Column:
@@ -88,58 +90,74 @@ def _lines() -> Column:
 
 
 def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return F.ltrim(line, F.lit(" \t\v\f\r")) != ""
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines that occur more than once, each with its id and the ``least_run`` from it.
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """The lines that occur more than once, each with its id ``symbol`` and its ``salts``.
 
     No repeat can reach across any other line, so leaving those out only shortens the suffixes.
     """
-    lines = docs.select(
-        document_key().alias("doc"), F.filter(_lines(), _has_content).alias("lines")
-    ).select("doc", F.posexplode_outer("lines").alias("at", "line"))
+    hashes = (F.xxhash64(F.lit(name), "line").alias(name) for name in _LINE_HASHES)
     lines = stored(
-        lines.dropna().select(
-            "doc", "at", digest(F.col("line")).alias("digest"), F.length("line").alias("chars")
-        )
+        docs.select(document_key().alias("doc"), F.filter(_lines(), _has_content).alias("lines"))
+        .select("doc", F.posexplode_outer("lines").alias("at", "line"))
+        .where(F.isnotnull("at"))
+        .select("doc", "at", *hashes, F.length("line").alias("chars"))
     )
-    line_ids = (
-        lines.groupBy("digest")
+    salts = F.ceil(F.col("count") / _slice_size(lines)).alias("salts")
+    line_ids = stored(
+        lines.groupBy(*_LINE_HASHES)
         .count()
         .where(F.col("count") > 1)
-        .select("digest", F.monotonically_increasing_id().alias("symbol"))
+        .select(*_LINE_HASHES, F.monotonically_increasing_id().alias("symbol"), salts)
     )
-    repeated = lookup(lines, line_ids, ["digest"], "inner").drop("digest").distinct()
-    in_document = Window.partitionBy("doc").orderBy("at")
+    # Each of these lines fills more than a slice, so they are fewer than the slices.
+    frequent = F.broadcast(line_ids.where("salts > 1").drop("symbol"))
+    lines = lines.join(frequent, _LINE_HASHES, "left").fillna(1, "salts")
+    return join_salted(lines, line_ids, _LINE_HASHES, "doc", "at").drop(*_LINE_HASHES).distinct()
+
+
+def _in_corpus_order(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Add each line's ``place``, the ``start`` and ``end`` of its unbroken stretch of lines, and
+    the ``least_run`` from it that counts."""
+    stretch = Window.partitionBy("doc", "stretch")
     long_enough = (
-        F.when(F.sum("chars").over(in_document.rowsBetween(0, size - 1)) >= min_chars, size)
-        for size in range(1, min_lines)
+        F.when(F.sum("chars").over(stretch.orderBy("at").rowsBetween(0, n - 1)) >= min_chars, n)
+        for n in range(1, min_lines)
+    )
+    return (
+        lines.repartitionByRange("doc")
+        .sortWithinPartitions("doc", "at")
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("stretch", F.col("place") - F.col("at"))
+        .withColumn("least_run", F.coalesce(*long_enough, F.lit(min_lines)))
+        .withColumn("start", F.min("place").over(stretch))
+        .withColumn("end", F.max("place").over(stretch) + 1)
+        .drop("stretch", "chars")
     )
-    least_run = F.coalesce(*long_enough, F.lit(min_lines))
-    return repeated.select("doc", "at", "symbol", least_run.alias("least_run"))
+
+
+def _slice_size(rows: DataFrame) -> int:
+    return math.ceil((rows.count() + 1) / (_SLICES_PER_TASK * task_count(rows.sparkSession)))
 
 
 def _interval_members(suffixes: DataFrame, min_lines: int) -> DataFrame:
     """Per suffix and ``depth``, the first slot of the ``interval`` that shares so many lines.
 
-    Deeper intervals would delete nothing more: runs of ``min_lines`` lines cover any longer one.
+    Only depths at which the run counts are listed. Deeper ones than ``min_lines`` would delete
+    nothing more, as runs of that many lines cover any longer one.
     """
-    slice_size = math.ceil(
-        (suffixes.count() + 1) / (_SLICES_PER_TASK * task_count(suffixes.sparkSession))
-    )
-    openings = {
-        f"opened_{depth}": F.when(F.col("lcp") < depth, F.col("slot"))
-        for depth in range(1, min_lines + 1)
-    }
-    scanned = extreme_so_far(
-        suffixes, [], ["slot"], openings, greatest=True, slices=F.floor(F.col("slot") / slice_size)
-    )
+    depths = range(1, min_lines + 1)
+    openings = {f"opened_{n}": F.when(F.col("lcp") < n, F.col("slot")) for n in depths}
+    slices = F.floor(F.col("slot") / _slice_size(suffixes))
+    scanned = extreme_so_far(suffixes, [], ["slot"], openings, greatest=True, slices=slices)
     firsts = F.array(*(F.coalesce(own, F.col(earlier)) for earlier, own in openings.items()))
     return (
         stored(scanned.select(*suffixes.columns, firsts.alias("firsts")))
         .select(*suffixes.columns, F.posexplode("firsts").alias("depth", "interval"))
         .withColumn("depth", F.col("depth") + 1)
+        .where(F.col("depth").between(F.col("least_run"), F.col("end") - F.col("place")))
     )
 
 

@@ -42,6 +42,13 @@ def with_group_least(rows: DataFrame, keys: Sequence[str], value: str, name: str
     return rows.join(whole, [*keys, "_salt"]).drop("_salt")
 
 
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], *identity: str) -> DataFrame:
+    """Join on ``keys``, where both sides have the number of ``salts`` that a key is split into."""
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), F.col("salts")))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return dealt.join(copied.drop("salts"), [*keys, "_salt"]).drop("_salt")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as it takes to differ from all columns."""
     taken = {column.lower() for column in rows.columns}

@@ -2,115 +2,117 @@
 
 After pass k, a suffix's rank orders its first 2^k symbols (Manber and Myers, 1993). Each suffix
 keeps the ``ranks`` of all passes that told something new about it. As arrays these sort like the
-suffixes themselves, and the number of ranks that two suffixes share gives the highest binary digit
-of their common prefix's length.
+suffixes themselves, and the number of ranks that two suffixes share gives the length of their
+common prefix to within a factor of two.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikelens.llm.staging import salted, stored
+from strikelens.llm.staging import join_salted, stored
 from strikelens.operators.ordering import number_rows
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
-    """Sort the suffixes of sequences given as ``doc``, position ``at`` and a ``symbol`` from 0 up.
+    """Sort the suffixes of many sequences, whose ``symbol``s are numbers from 0 up.
 
-    A suffix ends where its document does, or before a position that is missing. The result has
-    the other input columns too, with the ``slot`` from 1 that each suffix sorts into, and ``lcp``,
-    the symbols that it shares with the one before. Equal suffixes sort by ``doc`` and ``at``.
+    Each symbol has its own ``place``; its sequence takes up those from ``start`` to before ``end``.
+    ``salts`` is the number of tasks to deal a symbol's occurrences to. The result adds the ``slot``
+    from 1 that each suffix sorts into, and ``lcp``, the symbols that it shares with the one before.
+    Equal suffixes sort by place.
     """
-    ranked = _rank_suffixes(symbols)
-    ordered = number_rows(ranked, [], ["ranks", "doc", "at"]).withColumnRenamed("pos", "slot")
-    carried = [name for name in symbols.columns if name != "symbol"]
-    return _with_common_prefixes(ordered, carried)
+    ordered = number_rows(_rank_suffixes(symbols), [], ["ranks", "place"])
+    earlier = ordered.select(
+        (F.col("pos") + 1).alias("pos"), F.struct("place", "end", "ranks").alias("other")
+    )
+    equal = F.zip_with("ranks", "other.ranks", lambda own, other: own == other)
+    known = F.pow(F.lit(2), F.zeroifnull(F.array_size(F.filter(equal, lambda same: same))) - 1)
+    shorter = F.least(_length(), F.col("other.end") - F.col("other.place"))
+    bounded = stored(
+        ordered.join(earlier, "pos", "left")
+        .withColumn("known", known.cast("long"))
+        .select(
+            *symbols.columns,
+            F.col("pos").alias("slot"),
+            F.least("known", shorter).alias("lcp"),
+            F.least(F.greatest(2 * F.col("known") - 1, F.lit(0)), shorter).alias("most"),
+            (F.col("other.place") - F.col("place")).alias("shift"),
+        )
+    )
+    compared = stored(_compare(bounded.where("lcp < most"), symbols))
+    return bounded.where("lcp = most").unionByName(compared).drop("most", "shift")
+
+
+def _length() -> Column:
+    return F.col("end") - F.col("place")
 
 
 def _rank_suffixes(symbols: DataFrame) -> DataFrame:
-    """Add ``ranks`` and the ``length`` of each suffix. A stretch leaves once it is fully ranked."""
-    in_document = Window.partitionBy("doc").orderBy("at")
-    stretch = Window.partitionBy("doc", "stretch")
-    measured = symbols.withColumn("stretch", F.col("at") - F.row_number().over(in_document)).select(
-        *(name for name in symbols.columns if name != "symbol"),
-        (F.max("at").over(stretch) - F.col("at") + 1).alias("length"),
-        F.count("*").over(stretch).alias("stretch_length"),
-        F.col("symbol").cast("long").alias("rank"),
-        F.array(F.col("symbol").cast("long")).alias("ranks"),
-    )
-    finished, active, reach = [], stored(_with_rank_ahead(measured, 1)), 1
-    longest = active.agg(F.max("length")).first()[0] or 0
+    """Add the ``ranks`` of each suffix. A sequence leaves the loop once it is fully ranked."""
+    symbol, size = F.col("symbol").cast("long"), F.col("end") - F.col("start")
+    first = symbols.withColumns({"rank": symbol, "ranks": F.array(symbol)})
+    finished, active, reach = [], _with_rank_ahead(first.where(size > 1), 1), 1
+    longest = symbols.agg(F.max(size)).first()[0] or 0
     while reach < longest:
-        finished.append(active.where(F.col("stretch_length") <= reach))
-        doubled = _double(active.where(F.col("stretch_length") > reach), reach)
+        doubled = stored(_with_rank_ahead(_double(active, reach), 2 * reach))
         reach *= 2
-        active = stored(_with_rank_ahead(doubled, reach))
-    return reduce(DataFrame.unionByName, finished, active).drop("stretch_length", "rank", "ahead")
+        finished.append(doubled.where(size <= reach).drop("ahead"))
+        active = doubled.where(size > reach)
+    return reduce(DataFrame.unionByName, finished, first.where(size == 1)).drop("rank")
 
 
 def _with_rank_ahead(suffixes: DataFrame, reach: int) -> DataFrame:
     """Add the rank of the suffix ``reach`` symbols on, or -1, which sorts first, past the end."""
-    ahead = F.lead("rank", reach).over(Window.partitionBy("doc").orderBy("at"))
-    return suffixes.withColumn("ahead", F.when(F.col("length") > reach, ahead).otherwise(-1))
+    in_sequence = Window.partitionBy("end").orderBy("place")
+    return suffixes.withColumn("ahead", F.lead("rank", reach, -1).over(in_sequence))
 
 
 def _double(suffixes: DataFrame, reach: int) -> DataFrame:
-    """Rank the pairs of ``rank`` and ``ahead``. Ranks need only keep the order, so they have gaps.
-
-    A pair that many suffixes share is listed once per salt, and so joins back on all tasks.
-    """
+    """Rank the distinct pairs of ``rank`` and ``ahead``. Ranks keep the order but have gaps."""
     pair = ["rank", "ahead"]
-    suffixes = salted(suffixes, "doc", "at")
     renamed = (
-        suffixes.select(*pair, "_salt")
+        suffixes.select(*pair, "salts")
         .distinct()
         .repartitionByRange(*pair)
         .sortWithinPartitions(*pair)
-        .withColumn("serial", F.monotonically_increasing_id())
-        .select(*pair, "_salt", F.min("serial").over(Window.partitionBy(*pair)).alias("renamed"))
+        .withColumn("renamed", F.monotonically_increasing_id())
     )
-    ranks = F.when(F.col("length") > reach, F.array_append("ranks", F.col("renamed")))
+    ranks = F.when(_length() > reach, F.array_append("ranks", F.col("renamed")))
     return (
-        suffixes.join(renamed, [*pair, "_salt"])
+        join_salted(suffixes, renamed, pair, "place")
         .withColumns({"rank": F.col("renamed"), "ranks": ranks.otherwise(F.col("ranks"))})
-        .drop("renamed", "_salt")
+        .drop("renamed")
     )
 
 
-def _with_common_prefixes(ordered: DataFrame, carried: list[str]) -> DataFrame:
-    """Match neighbours one binary digit at a time, until they part or one of them ends."""
-    rest = F.struct("ranks", "length")
-    earlier = ordered.select(
-        (F.col("slot") + 1).alias("slot"),
-        F.col("doc").alias("other_doc"),
-        F.col("at").alias("other_at"),
-        rest.alias("other"),
+def _compare(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Settle the ``lcp`` of neighbours that lie ``shift`` apart, and share no more than ``most``.
+
+    Successive places with the same shift part at the same symbol, so only the first of them is
+    compared. That leaves n log n comparisons at most (Kärkkäinen, Manzini and Puglisi, "Permuted
+    Longest-Common-Prefix Array", 2009).
+    """
+    place = F.col("place")
+    aligned = Window.partitionBy("end", "shift").orderBy("place")
+    is_head = ~F.lag("place").over(aligned).eqNullSafe(place - 1)
+    chained = pairs.withColumn("is_head", is_head).withColumn(
+        "head", F.max(F.when(F.col("is_head"), place)).over(aligned)
     )
-    pairs = ordered.select(*carried, "slot", F.lit(0).alias("lcp"), rest.alias("own")).join(
-        earlier, "slot", "left"
+    offsets = F.explode(F.sequence(place + F.col("lcp"), place + F.col("most") - 1))
+    own, other = (
+        symbols.select(place.alias(name), F.col("symbol").alias(f"{name}_symbol"))
+        for name in ("own", "other")
     )
-    settled = []
-    while True:
-        pairs = stored(_advance(pairs))
-        settled.append(pairs.where("NOT open").select(*carried, "slot", "lcp"))
-        pairs = pairs.where("open")
-        if pairs.isEmpty():
-            return reduce(DataFrame.union, settled)
-        for name, doc, at in (("own", "doc", "at"), ("other", "other_doc", "other_at")):
-            rests = ordered.select(F.struct("doc", "at").alias("place"), rest.alias(name))
-            place = F.struct(F.col(doc).alias("doc"), (F.col(at) + F.col("lcp")).alias("at"))
-            pairs = pairs.withColumn("place", place).join(rests, "place").drop("place")
-
-
-def _advance(pairs: DataFrame) -> DataFrame:
-    equal = F.zip_with("own.ranks", "other.ranks", lambda own, other: own == other)
-    shared_ranks = F.coalesce(F.array_size(F.filter(equal, lambda same: same)), F.lit(0))
-    shorter = F.least("own.length", "other.length")
-    matched = F.least(F.pow(F.lit(2), F.col("shared_ranks") - 1).cast("int"), shorter)
-    may_go_on = (F.col("shared_ranks") > 1) & (matched < shorter)
-    return (
-        pairs.withColumn("shared_ranks", shared_ranks)
-        .withColumns({"lcp": F.col("lcp") + matched, "open": may_go_on})
-        .drop("shared_ranks", "own", "other")
+    differs = F.col("own_symbol") != F.col("other_symbol")
+    partings = (
+        chained.where("is_head")
+        .select("head", "shift", (place + F.col("most")).alias("limit"), offsets.alias("own"))
+        .join(own, "own")
+        .join(other, F.col("other") == F.col("own") + F.col("shift"))
+        .groupBy("head")
+        .agg(F.min(F.when(differs, F.col("own")).otherwise(F.col("limit"))).alias("parting"))
     )
+    settled = chained.join(partings, "head").withColumn("lcp", F.col("parting") - place)
+    return settled.select(*pairs.columns)
