@@ -63,11 +63,13 @@ class CalibratedTrees:
         return bind(self.margin(features), calibrate)
 
 
-def fit_calibrated_trees(examples: DataFrame, tree_count: int, depth: int) -> CalibratedTrees:
+def fit_calibrated_trees(
+    examples: DataFrame, tree_count: int, depth: int, least_leaf: int = 2
+) -> CalibratedTrees:
     """Fit to ``features`` and a 0/1 ``label``; rows marked ``calibrates`` serve only to calibrate.
 
-    If either part lacks a label, all rows serve both ends. If the whole table lacks one, the model
-    answers with the share of label 1, which is 0 for no rows.
+    Each leaf holds at least ``least_leaf`` examples. If either part lacks a label, all rows serve
+    both ends. If the whole table has one label only, the model answers with it, and for no rows, 0.
     """
     examples = stored(examples.select("features", F.col("label").cast("double"), "calibrates"))
     sizes = examples.groupBy("label", "calibrates").count().collect()
@@ -79,14 +81,23 @@ def fit_calibrated_trees(examples: DataFrame, tree_count: int, depth: int) -> Ca
         for_trees = for_calibration = examples
 
     booster = GBTClassifier(
-        maxIter=tree_count, maxDepth=depth, stepSize=0.3, maxBins=256, minInstancesPerNode=2, seed=0
+        maxIter=tree_count,
+        maxDepth=depth,
+        minInstancesPerNode=least_leaf,
+        stepSize=0.3,
+        maxBins=256,
+        seed=0,
     ).fit(for_trees.withColumn("features", array_to_vector("features")))
     trees = [
         _nodes(_NODE.finditer(tree.toDebugString), weight)
         for tree, weight in zip(booster.trees, booster.treeWeights)
     ]
     margin = CalibratedTrees(0.0, depth, trees).margin(F.col("features"))
-    curve = IsotonicRegression().fit(for_calibration.withColumn("features", margin))
+    # Platt's targets: a label that was seen n times is sure only to n + 1 in n + 2.
+    zeros, ones = (sum(row["count"] for row in sizes if row.label == n) for n in (0, 1))
+    target = F.when(F.col("label") == 1, 1 - 1 / (ones + 2)).otherwise(1 / (zeros + 2))
+    targets = for_calibration.select(margin.alias("features"), target.alias("label"))
+    curve = IsotonicRegression().fit(targets)
     knots = list(zip(curve.boundaries.tolist(), curve.predictions.tolist()))
     ramps = [
         {"start": start, "width": stop - start, "rise": high - low}

@@ -5,6 +5,7 @@ from the labels. An example's own label must not shape the lexicon that describe
 would trust the lexicon too much. So each fold of examples gets weights learned from the others.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,7 +60,9 @@ def train_toxicity_model(
         "label",
         (F.col("fold") < _CALIBRATION_FOLDS).alias("calibrates"),
     )
-    return ToxicityModel(lexicon, fit_calibrated_trees(described, tree_count, depth))
+    # Labels are noisy, and small leaves would learn the style of the mislabelled texts.
+    least_leaf = 1 + math.isqrt(examples.count()) // 2
+    return ToxicityModel(lexicon, fit_calibrated_trees(described, tree_count, depth, least_leaf))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
