@@ -72,7 +72,8 @@ def drop_near_duplicates(
     """One row of each of ``near_duplicate_groups``, with all its columns: that of the least id."""
     key, copy = unused_name(docs, "doc"), unused_name(docs, "copy")
     first = _grouped(docs, shingle_words, max_distance).where("is_first")
-    in_fixed_order = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
+    other_columns = F.to_json(F.struct("*").dropFields("text"))
+    in_fixed_order = Window.partitionBy(key).orderBy(F.xxhash64(other_columns))
     return (
         docs.withColumn(key, document_key())
         .withColumn(copy, F.row_number().over(in_fixed_order))
