@@ -102,6 +102,20 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_sequences(read_table(spark, data_dir, "documents"))
 
 
+QUERIES = (
+    language_id,
+    embedding_neighbours,
+    token_counts,
+    decontamination,
+    license_scan,
+    personal_data,
+    simhash_groups,
+    line_dedup,
+    toxicity,
+    sequence_packing,
+)
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model learned from ``docs`` and the folder's labels, but for a fifth kept for testing."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
