@@ -7,23 +7,32 @@ characters ahead, and no token spans two pre-tokens. That is what makes splicing
 import base64
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from strikelens.llm.word_batches import by_size
+
 # The pre-tokens of byte-level BPE: contractions, letters, digits, other signs, white space.
-_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRE_TOKEN = regex.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 _PATTERN_LOOKAHEAD = 2
 # A space that follows anything but white space always starts a pre-token.
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 40
+# Characters that are letters, digits or spaces alike in all regex engines and Unicode versions.
+_LATIN_1 = re.compile(r"[\n -~¡-ÿ]*")
+# A vocabulary spells the bytes that can't be printed as the characters from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLINGS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+_TEXT_BYTES_AT_ONCE = 32 * 2**20
 
 
 class Encoder(Protocol):
@@ -48,6 +57,58 @@ def load_encoder(path: str | Path) -> Callable[[], Encoder]:
     raise ValueError(f"{path.name} is not a plain byte-level BPE, so splices can't be proven.")
 
 
+def count_texts(encoder: Encoder, texts: pa.Array) -> np.ndarray:
+    """The tokens of each text. The encoder sees each distinct word of a batch only once."""
+    counts = [np.empty(0, np.int64)]
+    for part in by_size(texts, _TEXT_BYTES_AT_ONCE):
+        words, firsts = _cut_into_words(texts[part])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        per_word = np.fromiter(map(encoder.count, distinct), np.int64)[coded.indices.to_numpy()]
+        counts.append(np.diff(np.append(0, per_word).cumsum()[firsts]))
+    return np.concatenate(counts)
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space that surely follows no white space; also say where each text starts.
+
+    In UTF-8, white space beyond ASCII is two bytes from C2 on or three from E1, E2 or E3 on.
+    """
+    _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, bounds[-1])
+    is_cut = np.append(data == ord(" "), False)
+    is_cut[1:] &= data > ord(" ")
+    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return words, np.searchsorted(cuts, bounds)
+
+
+def outer_boundaries(
+    encoder: Encoder, texts: list[str], head_end: int, tail_start: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``boundaries`` of each text, at least up to ``head_end`` and from ``tail_start`` on.
+
+    Offsets are many times dearer than counts, so the words in between are only counted.
+    """
+
+    def middle(text: str) -> slice:
+        first = _SPACE_AFTER_WORD.search(text, head_end, tail_start)
+        last = first and _SPACE_AFTER_WORD.match(text, text.rfind(" ", head_end, tail_start))
+        return slice(first.start(), last.start()) if last else slice(0, 0)
+
+    middles = list(map(middle, texts))
+    inner = pa.array([text[part] for text, part in zip(texts, middles)], pa.large_string())
+    for text, part, count in zip(texts, middles, count_texts(encoder, inner)):
+        head_offsets, head_before = encoder.boundaries(text[: part.start])
+        tail_offsets, tail_before = encoder.boundaries(text[part.stop :])
+        offsets, once = np.unique(np.append(head_offsets, tail_offsets + part.stop), True)
+        yield offsets, np.append(head_before, tail_before + head_before[-1] + count)[once]
+
+
 def _can_be_spliced(description: dict) -> bool:
     splitter = description["pre_tokenizer"] or {}
     return (
@@ -63,25 +124,8 @@ def _can_be_spliced(description: dict) -> bool:
     )
 
 
-class _WordCounts(dict):
-    """The tokens of a word with a space in front. The tokenizer is asked once for each."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._has_added_words = any(token.content.isalpha() for token in added)
-
-    def __missing__(self, word: str) -> int:
-        if word.isascii() and word.isalpha() and not self._has_added_words:
-            # This is one pre-token already; the vocabulary spells its space as Ġ.
-            count = len(self._model.tokenize(f"Ġ{word}"))
-        else:
-            count = len(self._tokenizer.encode(f" {word}", add_special_tokens=False))
-        if len(self) == _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = count
-        return count
+def _pre_tokens(text: str) -> list[str]:
+    return [text] if text.removeprefix(" ").isalpha() else _PRE_TOKEN.findall(text)
 
 
 class _JsonEncoder:
@@ -91,14 +135,20 @@ class _JsonEncoder:
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordCounts(self._tokenizer)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self.lookahead = _PATTERN_LOOKAHEAD + max((len(t.content) for t in added), default=0)
+        self._tokenize = self._tokenizer.model.tokenize
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._find_added = re.compile("|".join(map(re.escape, added)) or "(?!)").search
+        self.lookahead = _PATTERN_LOOKAHEAD + max(map(len, added), default=0)
 
     def count(self, text: str) -> int:
-        first, *others = _SPACE_AFTER_WORD.split(text)
-        opening = len(self._tokenizer.encode(first, add_special_tokens=False))
-        return opening + sum(map(self._words.__getitem__, others))
+        if self._find_added(text) or not _LATIN_1.fullmatch(text):
+            return len(self._tokenizer.encode(text, add_special_tokens=False))
+        # The tokenizer's model is much faster than its pre-tokenizer, so plain text skips that.
+        count = 0
+        for piece in _pre_tokens(text):
+            spelt = piece.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+            count += len(self._tokenize(spelt))
+        return count
 
     def boundaries(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -116,18 +166,17 @@ class _RankEncoder:
     def __init__(self, content: str):
         lines = map(str.split, content.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
-        )
-        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        # Pre-tokens are cut here, as the library's own matching overflows on very long white space.
+        self._encode = tiktoken.Encoding(
+            "ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
 
     def count(self, text: str) -> int:
-        return len(self._encoding.encode_to_numpy(text, disallowed_special=()))
+        count = 0
+        for piece in _pre_tokens(text):
+            count += len(self._encode(piece))
+        return count
 
     def boundaries(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        pre_tokens = ["", *regex.findall(_PRE_TOKEN, text)]
-        tokens = self._encoding.encode_to_numpy(text, disallowed_special=())
-        byte_offsets = np.cumsum(list(map(len, map(str.encode, pre_tokens))))
-        before = np.searchsorted(np.cumsum(self._token_bytes[tokens]), byte_offsets, "right")
-        return np.cumsum(list(map(len, pre_tokens))), before
+        sizes = [(len(piece), len(self._encode(piece))) for piece in ["", *_pre_tokens(text)]]
+        return tuple(np.cumsum(sizes, 0).T)

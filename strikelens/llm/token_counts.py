@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikelens.llm.columns import bind, blocks, digest, text_or_empty
-from strikelens.llm.encoders import Encoder, load_encoder
+from strikelens.llm.encoders import Encoder, count_texts, load_encoder, outer_boundaries
 from strikelens.llm.staging import stored
 from strikelens.operators.joins import lookup
 from strikelens.operators.ordering import top_per_group
@@ -48,7 +48,7 @@ def count_tokens(
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = cache(build)
         for texts in batches:
-            yield pa.array([encoder().count(text.as_py()) for text in texts], pa.int64())
+            yield pa.array(count_texts(encoder(), texts))
 
     rows = docs.select(
         F.struct("doc_id", *keep).alias("kept"),
@@ -90,8 +90,7 @@ def _encode_chunks(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = cache(build)
         for chunks in batches:
-            encoded = [_encode_chunk(encoder(), chunk.as_py(), stride, overlap) for chunk in chunks]
-            yield pa.array(encoded, _ENCODED)
+            yield pa.array(_describe(encoder(), chunks.to_pylist(), stride, overlap), _ENCODED)
 
     def overlapping(parts: Column) -> Column:
         def extended(own: Column, at: Column) -> Column:
@@ -104,17 +103,17 @@ def _encode_chunks(
     return distinct.select("digest", "number", encode("chunk").alias("encoded"))
 
 
-def _encode_chunk(encoder: Encoder, chunk: str, stride: int, overlap: int) -> dict:
-    """A chunk's token count, and the tokens before each trusted boundary in its two overlaps."""
-    offsets, before = encoder.boundaries(chunk)
-    ends_with_text = len(chunk) < stride + overlap
-    trusted = offsets <= len(chunk) - (0 if ends_with_text else encoder.lookahead)
-    head, tail = trusted & (offsets <= overlap), trusted & (offsets >= stride)
-    return {
-        "n_tokens": before[-1],
-        "head": list(zip(offsets[head], before[head])),
-        "tail": list(zip(offsets[tail] - stride, before[tail])),
-    }
+def _describe(encoder: Encoder, chunks: list[str], stride: int, overlap: int) -> Iterator[dict]:
+    """Each chunk's token count, and the tokens before each trusted boundary in its overlaps."""
+    for chunk, (offsets, before) in zip(chunks, outer_boundaries(encoder, chunks, overlap, stride)):
+        ends_with_text = len(chunk) < stride + overlap
+        trusted = offsets <= len(chunk) - (0 if ends_with_text else encoder.lookahead)
+        head, tail = trusted & (offsets <= overlap), trusted & (offsets >= stride)
+        yield {
+            "n_tokens": before[-1],
+            "head": list(zip(offsets[head], before[head])),
+            "tail": list(zip(offsets[tail] - stride, before[tail])),
+        }
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
