@@ -12,9 +12,10 @@ from strikelens.llm.decontamination import drop_contaminated
 from strikelens.llm.line_dedup import drop_repeated_lines
 from strikelens.llm.queries import packed_sequences, toxicity_model
 from strikelens.llm.simhash import drop_near_duplicates
-from strikelens.llm.staging import stored, unused_name
+from strikelens.llm.staging import unused_name
 from strikelens.llm.tables import read_table
 from strikelens.llm.toxicity import drop_toxic
+from strikelens.workspace import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
