@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikelens.llm.staging import stored, with_group_least
+from strikelens.llm.staging import with_group_least
+from strikelens.workspace import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from strikelens.llm.columns import (
     shingles,
     text_or_empty,
 )
-from strikelens.llm.staging import broadcast_within, filter_documents, stored
+from strikelens.llm.staging import broadcast_within, filter_documents
+from strikelens.workspace import stored
 
 
 def as_targets(texts: DataFrame, identity: Column, shingle_words: int) -> DataFrame:

@@ -24,7 +24,6 @@ from strikelens.llm.staging import (
     INDEX_BROADCAST_BYTES,
     broadcast_within,
     filter_documents,
-    stored,
     update_documents,
 )
 

@@ -22,12 +22,8 @@ from strikelens.llm.columns import (
     text_or_empty,
 )
 from strikelens.llm.containment import as_targets, verify_containment
-from strikelens.llm.staging import (
-    INDEX_BROADCAST_BYTES,
-    broadcast_within,
-    stored,
-    update_documents,
-)
+from strikelens.llm.staging import INDEX_BROADCAST_BYTES, broadcast_within, update_documents
+from strikelens.workspace import stored
 
 # Bands of two rows draw fewer false candidates. A passage gets them if this many are enough.
 _MOST_TWO_ROW_BANDS = 64
@@ -73,7 +69,8 @@ def scan_licenses(
     ``templates`` has ``family``, ``license`` and ``text``. Licences of one family differ in a word
     or two, so ``licenses`` names only those that match best in their family, all of them if they
     tie. Case and punctuation don't count. Null and wordless texts match nothing and get empty
-    lists. Null and repeated ids pass through, and repeated templates count once.
+    lists. Null and repeated ids pass through, and repeated templates count once. A template
+    shorter than a shingle matches only a document of the very same words.
     """
     per_document = (
         find_templates(docs, templates, search)
@@ -192,5 +189,5 @@ def _band_key(members: Iterable[str]) -> Column:
 
 
 def _or_zero(value: Column) -> Column:
-    """Values that can't be null spare the loop its checks, and the join a second look at its key."""
+    """Values that can't be null spare the loop its checks, and the join a second pass."""
     return F.coalesce(value, F.lit(0))

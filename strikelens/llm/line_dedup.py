@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikelens.llm.columns import bind, document_key, text_or_empty
-from strikelens.llm.staging import join_salted, stored, update_documents
+from strikelens.llm.staging import join_salted, update_documents
 from strikelens.llm.suffix_array import suffix_array
 from strikelens.operators.ordering import extreme_so_far
-from strikelens.workspace import task_count
+from strikelens.workspace import stored, task_count
 
 _SLICES_PER_TASK = 8
 # Two hashes stand for a line: 128 bits are enough that no two lines of a corpus share them.

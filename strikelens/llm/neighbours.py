@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.llm.bit_codes import BitCodes, random_rotation
-from strikelens.llm.staging import INDEX_BROADCAST_BYTES, salted, stored
+from strikelens.llm.staging import INDEX_BROADCAST_BYTES, salted
 from strikelens.operators.ordering import top_per_group
-from strikelens.workspace import task_count
+from strikelens.workspace import stored, task_count
 
 _INDEX_SCHEMA = """
     dimensions int, ids array<bigint>, centre array<double>, codes binary, lengths array<double>,

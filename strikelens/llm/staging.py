@@ -1,4 +1,4 @@
-"""Intermediate tables, and joins that stay balanced when one group holds many of the rows."""
+"""Joins with documents, and joins that stay balanced when one group holds many of the rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,23 +7,12 @@ from pyspark.sql import functions as F
 
 from strikelens.llm.columns import document_key
 from strikelens.operators.joins import measured_bytes
-from strikelens.workspace import scratch_folder, task_count
+from strikelens.workspace import stored, task_count
 
 # Up to this size, an index of test items, templates or queries goes to every executor.
 INDEX_BROADCAST_BYTES = 64 * 2**20
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder, where they outlive lost executors.
-
-    Unlike a checkpoint, the table is read by column and has a true size, on which Spark bases its
-    choice of joins. Estimates would grow without bound over the passes of a loop.
-    """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def broadcast_within(index: DataFrame, limit: int) -> DataFrame:
     """Mark ``index`` for broadcast if it measures at most ``limit`` bytes; else it is shuffled."""
     return F.broadcast(index) if measured_bytes(index) <= limit else index
@@ -42,7 +31,9 @@ def with_group_least(rows: DataFrame, keys: Sequence[str], value: str, name: str
     return rows.join(whole, [*keys, "_salt"]).drop("_salt")
 
 
-def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], *identity: str) -> DataFrame:
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *identity: str
+) -> DataFrame:
     """Join on ``keys``, where both sides have the number of ``salts`` that a key is split into."""
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), F.col("salts")))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))

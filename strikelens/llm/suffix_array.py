@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikelens.llm.staging import join_salted, stored
+from strikelens.llm.staging import join_salted
 from strikelens.operators.ordering import number_rows
+from strikelens.workspace import stored
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
