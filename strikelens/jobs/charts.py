@@ -34,19 +34,19 @@ def chart_datasets(
     }
 
 
-def _points(rows: DataFrame, chart: int, series: Column | str, y: str, **place: Column) -> DataFrame:
+def _points(rows: DataFrame, chart: int, series: Column | str, y: str, **at: Column) -> DataFrame:
     return rows.select(
         F.lit(chart).alias("chart"),
         "ticker",
         F.lit(series).alias("series"),
-        *(F.lit(place.get(name)).cast(kind).alias(name) for name, kind in _POINT_TYPES.items()),
+        *(F.lit(at.get(name)).cast(kind).alias(name) for name, kind in _POINT_TYPES.items()),
         F.col(y).cast("double").alias("y"),
     )
 
 
 def chart_points(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Every point of the charts in one long table, from datasets of contracts read from sheets."""
-    day, strike = F.col("dt"), F.col("k")
+    day, strike, distance = F.col("dt"), F.col("k"), F.col("be_dist")
     contract = {name: F.col(name) for name in ("source", "row_no")}
     calls, smile, days = (datasets[n] for n in ("market_vs_model", "iv_by_strike", "volume_series"))
     bin_centre = (F.col("lo") + F.col("hi")) / 2
@@ -57,7 +57,7 @@ def chart_points(datasets: Mapping[str, DataFrame]) -> DataFrame:
         _points(smile, 4, F.col("type"), "iv", x=strike, **contract),
         _points(smile.select("ticker", "hist_vol").distinct(), 4, "hist_vol", "hist_vol"),
         _points(datasets["risk_counts"], 5, F.col("label"), "n"),
-        _points(datasets["option_report"], 6, "itm_prob", "itm_prob", x=F.col("be_dist"), **contract),
+        _points(datasets["option_report"], 6, "itm_prob", "itm_prob", x=distance, **contract),
         *(_points(days, 7, name, name, dt=day) for name in ("tot_vol", "ma20")),
         _points(volume.spike_days(days), 7, "spike", "tot_vol", dt=day),
     ]

@@ -113,7 +113,7 @@ class VolumeSeries:
         )
 
     def around(self, days: DataFrame) -> DataFrame:
-        """The stored months that hold any of ``days``, or a day within an average's reach of one."""
+        """The stored months with any of ``days``, or with a day within an average's reach."""
         if (last_load := self.series.last_load()) is None:
             return self.series.read()
         # Entering a load's days only when they are needed keeps both tables in step across a stop.

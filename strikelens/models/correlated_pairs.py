@@ -56,7 +56,7 @@ def _signature(ticker_count: int, threshold: float, miss_rate: float, seed: int)
 def bucket_mates(
     vectors: DataFrame, threshold: float, miss_rate: float, tile_size: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """``ticker_a`` and ``ticker_b`` for each bucket they share, and their ``differing`` sketch bits.
+    """``ticker_a`` and ``ticker_b`` per shared bucket, and their ``differing`` sketch bits.
 
     One side of a crowded bucket is cut into tiles, each of which meets the other side in its task.
     """

@@ -85,7 +85,7 @@ class Search(NamedTuple):
         return cls(start, start, np.array([math.inf]), start, 0.05, False)
 
     def advanced(self, trial_misfit: np.ndarray) -> "Search":
-        """Take or refuse the trial, and propose the next. Refusals shrink the step until it ends."""
+        """Take or refuse the trial, and propose the next. Refusals shrink the step to nothing."""
         offset = self.trial - self.start
         pull = _PENALTY @ offset
         total = trial_misfit + np.concatenate([[offset @ pull], pull, _PENALTY.ravel()])

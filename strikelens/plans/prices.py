@@ -32,8 +32,8 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's valuation date, spot, return summary and historical volatility."""
     market = MarketData(spark, data_dir).market()
-    leading = ("ticker", "val_dt", "s")
-    return market.select(*leading, F.lit(RISK_FREE_RATE).alias("rf"), *market.drop(*leading).columns)
+    leading, rate = ("ticker", "val_dt", "s"), F.lit(RISK_FREE_RATE).alias("rf")
+    return market.select(*leading, rate, *market.drop(*leading).columns)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ class RiskChangeAlerts(StreamingJob):
         self.result = StoredTable(spark, f"{store}/risk_changes", alerts, ["quote_id"])
 
     def neighbours(self, quotes: DataFrame) -> DataFrame:
-        """The stored labels of the contracts of ``quotes``, at least from the one before them on."""
+        """The stored labels of the same contracts, from the last one before ``quotes`` on."""
         place = F.struct(*QUOTE_PRECEDENCE)
         earliest = quotes.groupBy(*CONTRACT_KEY).agg(F.min(place).alias("earliest"))
         stored = self.newest.read(within=earliest.select("ticker"))
