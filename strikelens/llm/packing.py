@@ -3,10 +3,14 @@
 Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language
 Modeling", 2024). Conflicts arise only within a bin, so the pieces are dealt by hash into shards of
 a fixed size that are packed on their own. A large source or cluster spreads over all shards.
+
+The pieces of a shard's most frequent source need a bin each in any case, so they go first, and the
+others fill up those bins. Within both groups the longest piece goes first.
 """
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -48,8 +52,7 @@ def pack_documents(lengths: DataFrame, capacity: int = 2048, shard_size: int = 8
     empty = pieces.where("n_tokens = 0").withColumns({"bin_id": nowhere, "bin_offset": nowhere})
 
     def pack(shard: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)]
-        table = table.select(_PIECE).sort_by(order)
+        table = _in_packing_order(table.select(_PIECE))
         sizes = table["n_tokens"].to_pylist()
         places = best_fit(sizes, _bits(table["source"]), _bits(table["cluster"]), capacity)
         bins, offsets = np.array(places, np.int64).T
@@ -87,6 +90,13 @@ def best_fit(
     return places
 
 
+def _in_packing_order(pieces: pa.Table) -> pa.Table:
+    pieces = pieces.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)])
+    sources = pieces["source"].to_pylist()
+    leading = dict(Counter(source for source in sources if source is not None).most_common(1))
+    return pieces.take(np.argsort([source not in leading for source in sources], kind="stable"))
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each value that several pieces of the shard have, and 0 for the rest."""
     counts = values.drop_null().value_counts().to_pylist()

@@ -68,17 +68,23 @@ def test_a_source_and_a_cluster_that_each_hold_a_third_of_the_rows(spark):
     assert sorted(again) == sorted(packed)
 
 
+def test_the_bins_that_a_large_source_needs_are_filled_up(spark):
+    rows = [(n, 50, f"s{n}") if n % 2 else (n, 10, "large") for n in range(400)]
+    packed = pack_documents(made_up.table(spark, LENGTHS, rows), capacity=100)
+    assert packed.select("bin_id").distinct().count() == 200
+
+
 def test_odd_rows(spark):
     rows = [(None, 3), (1, None), (2, 0), (3, 3), (3, 3), (4, 3, "a"), (5, 1, "a"), (6, 20)]
     table = made_up.table(spark, LENGTHS, rows).selectExpr("*", "1 piece", "2 shard", "3 total")
     packed = pack_documents(table, capacity=10)
     assert rows_of(packed, "doc_id", "piece", "n_tokens", "bin_id", "bin_offset") == [
-        (None, 0, 3, 2, 6),
+        (None, 0, 3, 0, 6),
         (1, 0, 0, None, None),
         (2, 0, 0, None, None),
-        (3, 0, 3, 2, 0),
-        (4, 0, 3, 2, 3),
-        (5, 0, 1, 3, 0),
-        (6, 0, 10, 0, 0),
-        (6, 1, 10, 1, 0),
+        (3, 0, 3, 0, 3),
+        (4, 0, 3, 0, 0),
+        (5, 0, 1, 1, 0),
+        (6, 0, 10, 2, 0),
+        (6, 1, 10, 3, 0),
     ]
