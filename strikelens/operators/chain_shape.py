@@ -60,16 +60,15 @@ def as_of_download(attached: DataFrame) -> DataFrame:
     The last close is hours or days off, and the stock moves between the downloads of one chain. A
     download with too few pairs takes the ticker's usual shift. ``attached`` is read twice.
     """
-    gaps = materialize(parity_gaps(attached, "quoted_at").select("ticker", "quoted_at", "gap"))
+    day_in_utc = F.date_from_unix_date(F.floor(F.unix_seconds("quoted_at") / 86_400).cast("int"))
+    quotes = attached.withColumn("t", F.coalesce(time_to_expiry(F.col("exp"), day_in_utc), "t"))
+    gaps = materialize(parity_gaps(quotes, "quoted_at").select("ticker", "quoted_at", "gap"))
     # Among fewer than three pairs, one mistyped quote would move the spot to suit itself.
     middle = F.when(F.count("*") >= 3, F.percentile_approx("gap", 0.5))
-    shifted = attached
     for name, keys in (("_own_gap", ["ticker", "quoted_at"]), ("_usual_gap", ["ticker"])):
-        shifted = lookup(shifted, gaps.groupBy(*keys).agg(middle.alias(name)), keys)
+        quotes = lookup(quotes, gaps.groupBy(*keys).agg(middle.alias(name)), keys)
     spot = F.col("s") + F.coalesce("_own_gap", "_usual_gap", F.lit(0.0))
-    day_in_utc = F.date_from_unix_date(F.floor(F.unix_seconds("quoted_at") / 86_400).cast("int"))
-    years = F.coalesce(time_to_expiry(F.col("exp"), day_in_utc), "t")
-    return shifted.withColumns({"s": spot, "t": years}).drop("_own_gap", "_usual_gap")
+    return quotes.withColumn("s", spot).drop("_own_gap", "_usual_gap")
 
 
 def strike_violations(contracts: DataFrame) -> DataFrame:
