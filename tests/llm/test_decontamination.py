@@ -37,7 +37,7 @@ def test_signatures_are_the_least_hashes_and_as_long_as_their_partition_asks(spa
     docs = made_up.documents(spark, [(size, prose(size, size + 4)) for size in (950, 1000, 8000)])
     signed = docs.select("doc_id", *(signature(F.col("text"), 5, share) for share in (0.25, 1.0)))
     found = sorted(signed.collect())
-    assert [len(part) for _, part, _ in found] == [261, 261, 2171]
+    assert [len(part) for _, part, _ in found] == [math.ceil(1.125**n / 4) for n in (59, 59, 77)]
     assert all(part == sorted(whole)[: len(part)] for _, part, whole in found)
 
 
