@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 from typing import Protocol
 
@@ -18,7 +19,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from strikelens.llm.word_batches import by_size
+from strikelens.llm.word_batches import Words, by_size
 
 # The pre-tokens of byte-level BPE: contractions, letters, digits, other signs, white space.
 _PRE_TOKEN = regex.compile(
@@ -32,7 +33,7 @@ _LATIN_1 = re.compile(r"[\n -~¡-ÿ]*")
 # A vocabulary spells the bytes that can't be printed as the characters from U+0100 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
 _BYTE_SPELLINGS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
-_TEXT_BYTES_AT_ONCE = 32 * 2**20
+_TEXT_BYTES_AT_ONCE = 16 * 2**20
 
 
 class Encoder(Protocol):
@@ -59,18 +60,17 @@ def load_encoder(path: str | Path) -> Callable[[], Encoder]:
 
 def count_texts(encoder: Encoder, texts: pa.Array) -> np.ndarray:
     """The tokens of each text. The encoder sees each distinct word of a batch only once."""
-    counts = [np.empty(0, np.int64)]
+    counts = np.zeros(len(texts), np.int64)
     for part in by_size(texts, _TEXT_BYTES_AT_ONCE):
-        words, firsts = _cut_into_words(texts[part])
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        per_word = np.fromiter(map(encoder.count, distinct), np.int64)[coded.indices.to_numpy()]
-        counts.append(np.diff(np.append(0, per_word).cumsum()[firsts]))
-    return np.concatenate(counts)
+        words = Words.of(texts[part], _cut_into_words)
+        pages = (words.distinct[page].to_numpy(False) for page in by_size(words.distinct, 2**20))
+        per_word = map(encoder.count, chain.from_iterable(pages))
+        counts[part] = words.total(np.fromiter(per_word, float))
+    return counts
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that surely follows no white space; also say where each text starts.
+def _cut_into_words(texts: pa.Array) -> pa.LargeListArray:
+    """Cut the texts before each space that surely follows no white space.
 
     In UTF-8, white space beyond ASCII is two bytes from C2 on or three from E1, E2 or E3 on.
     """
@@ -84,7 +84,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return words, np.searchsorted(cuts, bounds)
+    return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
 
 def outer_boundaries(

@@ -27,7 +27,7 @@ MAX_LANGUAGES = 512
 # The probability that a language spreads evenly over all pieces, for those it was never seen with.
 _UNSEEN_SHARE = 1e-3
 _SIGNS_AND_DIGITS = string.punctuation + string.digits
-_TEXT_BYTES_AT_ONCE = 32 * 2**20
+_TEXT_BYTES_AT_ONCE = 16 * 2**20
 _WORD_BYTES_AT_ONCE = 2**16
 
 

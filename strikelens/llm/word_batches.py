@@ -1,6 +1,6 @@
 """Texts split into words inside a task, so that each distinct word is worked on only once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Splitting takes about ten times the size of the text, so it is done in small steps.
+_BYTES_PER_SPLIT = 2 * 2**20
+
 
 def by_size(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive ranges of ``texts``, each of about ``limit`` bytes or of one longer text."""
@@ -16,6 +19,11 @@ def by_size(texts: pa.Array, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def _at_white_space(texts: pa.Array) -> pa.ListArray:
+    trimmed = pc.utf8_trim_whitespace(texts)
+    return pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, in order, as ``codes`` into ``distinct``.
@@ -28,12 +36,19 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """Split at white space."""
-        trimmed = pc.utf8_trim_whitespace(texts)
-        lists = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        encoded = lists.flatten().dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())
+    def of(
+        cls, texts: pa.Array, split: Callable[[pa.Array], pa.ListArray] = _at_white_space
+    ) -> "Words":
+        """The words of one or more texts, by default those between white space."""
+        seen, codes, counts = [], [], [[0]]
+        for part in by_size(texts, _BYTES_PER_SPLIT):
+            lists = split(texts[part])
+            encoded = lists.flatten().dictionary_encode()
+            codes.append(encoded.indices.to_numpy() + sum(map(len, seen)))
+            counts.append(np.diff(lists.offsets))
+            seen.append(encoded.dictionary)
+        words = cls(pa.concat_arrays(seen), np.concatenate(codes), np.concatenate(counts).cumsum())
+        return words.respelt(words.distinct)
 
     def respelt(self, spellings: pa.Array) -> "Words":
         """The same words with a new spelling for each distinct one; equal spellings merge."""
