@@ -1,12 +1,16 @@
 """Paths and listings on any file system that the cluster's Hadoop settings know."""
 
 import re
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The names that Spark's writers give to markers, work in progress and data files.
 _SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-[0-9]*-????????-????-????-????-*}"
+# Where replaced output is kept. Spark's readers skip names that start with an underscore.
+_SUPERSEDED = "_superseded"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -50,6 +54,21 @@ def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
     return False
 
 
+def set_aside(spark: SparkSession, folder: str) -> str | None:
+    """Keep ``folder`` under a new name in ``_superseded`` next to it, and return that path.
+
+    A missing or empty folder is left as it is, and gives None.
+    """
+    if not _matches(spark, folder, "*"):
+        return None
+    file_system, qualified = _resolve(spark, folder)
+    version = f"{qualified.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    kept = _resolve(spark, f"{qualified.getParent()}/{_SUPERSEDED}/{version}")[1]
+    if not (file_system.mkdirs(kept.getParent()) and file_system.rename(qualified, kept)):
+        raise OSError(f"{folder} could not be moved to {kept}")
+    return str(kept)
+
+
 def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names of the matching files and folders in ``folder``; none if it doesn't exist."""
     return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]

@@ -1,4 +1,4 @@
-"""Writing results. Each write replaces what an earlier one left in its place."""
+"""Writing results. Each write takes the place of an earlier one, which is kept aside."""
 
 import logging
 import uuid
@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from strikelens.sources.folders import holds_foreign_files
+from strikelens.sources.folders import holds_foreign_files, set_aside
 from strikelens.workspace import side_by_side
 
 logger = logging.getLogger(__name__)
@@ -28,15 +28,17 @@ _ROWS_PER_CSV_FILE = 1_000_000
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A Parquet writer that replaces all of an earlier output in ``folder`` and marks it complete.
 
-    A folder with other content is refused, so that a mistyped path can't destroy it.
+    Nothing is deleted: the earlier output moves to ``_superseded`` next to ``folder``, so neither a
+    failed rerun nor a mistyped path loses a table. A folder with other content is refused.
     """
     if holds_foreign_files(rows.sparkSession, folder):
         raise FileExistsError(f"{folder} holds files that are not the output of an earlier run")
+    if kept := set_aside(rows.sparkSession, folder):
+        logger.info("Kept the earlier content of %s in %s", folder, kept)
     return (
         rows.write.format("parquet")
-        .mode("overwrite")
+        .mode("append")
         .option("path", folder)
-        .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     )
 

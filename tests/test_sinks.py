@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from strikelens.sources.sinks import read_csv, write_csv, write_partitioned_chain
+from strikelens.sources.sinks import read_csv, write_csv, write_partitioned_chain, write_table
 from strikelens.sources.tables import read_table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -27,6 +27,17 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["id\n0\n1\n"]
 
 
+def test_replaced_output_is_kept_even_if_the_rerun_fails(spark, tmp_path):
+    folder = str(tmp_path / "scores")
+    spark.range(3).write.parquet(folder)
+    assert rows_of(write_table(spark.range(1), folder)) == [(0,)]
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(1).select(F.raise_error("stopped").cast("long")), folder)
+    assert rows_of(write_table(spark.range(2), folder)) == [(0,), (1,)]
+    kept = (marker.parent for marker in tmp_path.glob("_superseded/scores-*/_SUCCESS"))
+    assert sorted(spark.read.parquet(str(version)).count() for version in kept) == [1, 3]
+
+
 @pytest.mark.parametrize("name", ["notes.txt", "rate=0.04.txt", "part-one.docx", "a=1/b", ".own"])
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
     (tmp_path / "_SUCCESS").touch()
