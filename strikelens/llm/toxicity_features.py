@@ -10,10 +10,13 @@ import pyarrow.compute as pc
 
 from strikelens.llm.word_batches import Words
 
-# Common English insults, which count before any label has been seen.
+# Common insults in English, German, French and Spanish, which count before any label is seen.
 INSULTS = (
     "asshole bastard bitch cretin dumb dumbass fool fuck fucking idiot idiots imbecile jerk loser "
-    "losers moron morons scum shit stupid ugly"
+    "losers moron morons scum shit stupid ugly "
+    "abschaum arschloch blöd dumm dummkopf hässlich scheiße schlampe trottel versager vollidiot "
+    "abruti connard connasse crétin débile idiote imbécile merde ordure salaud salope stupide "
+    "cabrón escoria estúpida estúpido gilipollas idiota imbécil mierda pendejo puta tonta tonto"
 ).split()
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = (

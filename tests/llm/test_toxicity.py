@@ -34,6 +34,13 @@ def test_features():
         assert found[name] == pytest.approx(values), name
 
 
+def test_insults_in_other_languages_count_without_labels():
+    texts = ["Du Trottel!", "tu es un CRÉTIN", "¡Eres un estúp1do!", "du bist klug, con gusto"]
+    unlearned = Lexicon(pa.array([], pa.string()), np.zeros((0, 1)))
+    found = text_features(pa.array(texts), unlearned, np.zeros(len(texts), int))
+    assert found["aimed"].tolist() == [1, 1, 1, 0]
+
+
 def test_disguised_spellings_are_one_term():
     terms = distinct_terms(pa.array(["Stupid, stuuupid! stup1d s-t-u-p-i-d", ""]))
     assert terms.to_pylist() == [["stupid"], []]
