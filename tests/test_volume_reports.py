@@ -103,6 +103,6 @@ def test_sample_files(spark, medium_dir, tmp_path):
         assert_same_rows(
             runs.volume_spike_job(spark, medium_dir, str(tmp_path)), volume_series(expected)
         )
-    assert {entry.name for entry in tmp_path.iterdir()} == {
-        "volume_series", "latest_volume", "rejects"
-    }
+    tables = ["latest_volume", "rejects", "volume_series"]
+    assert {entry.name for entry in tmp_path.iterdir()} == {*tables, "_superseded"}
+    assert sorted(kept.name.split("-")[0] for kept in tmp_path.glob("_superseded/*")) == tables
