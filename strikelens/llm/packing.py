@@ -72,11 +72,13 @@ def best_fit(
     """The bin and offset of each piece, taken in order; sources and clusters are bitmaps.
 
     Open bins are sorted by the room left. The search starts at the first that is large enough,
-    and goes on through its successors until one shares no bit with the piece.
+    and goes on through its successors until one shares no bit with the piece. A source that has
+    opened every bin skips the search, which would take time by the square of its pieces.
     """
-    open_bins, places, opened = [], [], 0
+    open_bins, places, opened, in_every_bin = [], [], 0, ~0
     for size, source, cluster in zip(sizes, sources, clusters):
-        for at in range(bisect_left(open_bins, (size,)), len(open_bins)):
+        first = len(open_bins) if source & in_every_bin else bisect_left(open_bins, (size,))
+        for at in range(first, len(open_bins)):
             room, number, bin_sources, bin_clusters = open_bins[at]
             if not (bin_sources & source or bin_clusters & cluster):
                 del open_bins[at]
@@ -84,6 +86,7 @@ def best_fit(
         else:
             room, number, bin_sources, bin_clusters = capacity, opened, 0, 0
             opened += 1
+            in_every_bin &= source
         places.append((number, capacity - room))
         if room > size:
             insort(open_bins, (room - size, number, bin_sources | source, bin_clusters | cluster))

@@ -1,6 +1,7 @@
 """Packing, against a search of all bins and by putting the documents together again."""
 
 import random
+import time
 from collections import defaultdict
 from itertools import accumulate
 
@@ -34,6 +35,13 @@ def test_each_piece_goes_to_the_tightest_bin_without_a_conflict(pieces):
     assert best_fit(*zip(*pieces), capacity=10) == expected
 
 
+def test_a_single_source_opens_its_bins_without_searching_them():
+    count, began = 50_000, time.process_time()
+    places = best_fit([1] * count, [1] * count, [0] * count, capacity=10)
+    assert places == [(number, 0) for number in range(count)]
+    assert time.process_time() - began < 5
+
+
 def assert_sound(pieces: list, lengths: dict[int, int], capacity: int, least_fill: float) -> None:
     by_document, by_bin = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.bin_offset):
