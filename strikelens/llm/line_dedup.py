@@ -26,10 +26,12 @@ def drop_repeated_lines(
     min_lines: int = 3,
     min_chars: int = 50,
     count_column: str = "n_removed_lines",
+    min_occurrences: int = 10,
 ) -> DataFrame:
     """``docs`` with later copies of repeated runs cut from ``text``, and their lines counted.
 
-    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so that a short line
+    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, or if it stands
+    ``min_occurrences`` times in the corpus. So boilerplate goes however short it is, and a line
     that repeats by chance stays. Later means by ``doc_id``, null first, and then by position, also
     within a document; the first copy of every line always stays. Lines end at ``\\n`` and compare
     exactly. Blank lines neither count nor break a run, and go only from within one.
@@ -39,7 +41,7 @@ def drop_repeated_lines(
     of each other: they are one document and get the same text.
     """
     cuts = (
-        later_copies(docs, min_lines, min_chars)
+        later_copies(docs, min_lines, min_chars, min_occurrences)
         .groupBy("doc")
         .agg(
             F.collect_list(F.struct("at", "n_lines")).alias("runs"),
@@ -57,7 +59,9 @@ def drop_repeated_lines(
     return update_documents(docs, cuts, shorten)
 
 
-def later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def later_copies(
+    docs: DataFrame, min_lines: int, min_chars: int, min_occurrences: int
+) -> DataFrame:
     """What to delete from each ``doc``: ``n_lines`` from ``at`` on, counting non-blank lines.
 
     Runs that overlap are merged.
@@ -65,12 +69,14 @@ def later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     lines = stored(_in_corpus_order(_repeated_lines(docs), min_lines, min_chars))
     members = _interval_members(suffix_array(lines.drop("doc", "at")), min_lines)
     place = F.col("place")
+    long_enough = F.every(F.col("depth") >= F.col("least_run"))
     intervals = members.groupBy("interval", "depth", "salts").agg(
         F.min(place).alias("earliest"),
         F.min(F.when(F.col("slot") > F.col("interval"), F.col("lcp"))).alias("n_lines"),
+        (long_enough | (F.count("*") >= min_occurrences)).alias("counts"),
     )
     copies = (
-        join_salted(members, intervals.dropna(), ["interval", "depth"], "place")
+        join_salted(members, intervals.where("counts").dropna(), ["interval", "depth"], "place")
         .where(place > F.col("earliest"))
         .select("end", "place", (place + F.col("n_lines")).alias("stop"))
     )
@@ -120,7 +126,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
 def _in_corpus_order(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Add each line's ``place``, the ``start`` and ``end`` of its unbroken stretch of lines, and
-    the ``least_run`` from it that counts."""
+    the ``least_run`` from it that counts by its length."""
     stretch = Window.partitionBy("doc", "stretch")
     long_enough = (
         F.when(F.sum("chars").over(stretch.orderBy("at").rowsBetween(0, n - 1)) >= min_chars, n)
@@ -145,8 +151,8 @@ def _slice_size(rows: DataFrame) -> int:
 def _interval_members(suffixes: DataFrame, min_lines: int) -> DataFrame:
     """Per suffix and ``depth``, the first slot of the ``interval`` that shares so many lines.
 
-    Only depths at which the run counts are listed. Deeper ones than ``min_lines`` would delete
-    nothing more, as runs of that many lines cover any longer one.
+    Depths beyond ``min_lines`` would delete nothing more, as runs of that many lines cover any
+    longer one.
     """
     depths = range(1, min_lines + 1)
     openings = {f"opened_{n}": F.when(F.col("lcp") < n, F.col("slot")) for n in depths}
@@ -157,7 +163,7 @@ def _interval_members(suffixes: DataFrame, min_lines: int) -> DataFrame:
         stored(scanned.select(*suffixes.columns, firsts.alias("firsts")))
         .select(*suffixes.columns, F.posexplode("firsts").alias("depth", "interval"))
         .withColumn("depth", F.col("depth") + 1)
-        .where(F.col("depth").between(F.col("least_run"), F.col("end") - F.col("place")))
+        .where(F.col("depth") <= F.col("end") - F.col("place"))
     )
 
 

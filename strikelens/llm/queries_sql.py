@@ -39,8 +39,9 @@ WITH lines AS (
 ), copies AS (
     SELECT doc_id, number, numbers[size] AS last_number
     FROM (SELECT *, unnest(range(1, len(run) + 1)) AS size FROM ahead)
-    WHERE size = 3 OR length(array_to_string(run[1:size], '')) >= 50
     QUALIFY row_number() OVER (PARTITION BY run[1:size] ORDER BY doc_id, number) > 1
+        AND (size = 3 OR length(array_to_string(run[1:size], '')) >= 50
+             OR count(*) OVER (PARTITION BY run[1:size]) >= 10)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(number, last_number + 1)) AS number, true AS is_removed
     FROM copies

@@ -1,6 +1,8 @@
 """The suffix array and the deletion of repeated lines, against brute force."""
 
+import math
 import random
+from collections import defaultdict
 from os.path import commonprefix
 
 import pytest
@@ -12,20 +14,24 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm import made_up
 
 
-def without_later_copies(texts: list[str], min_lines: int, min_chars: int) -> list[str]:
+def without_later_copies(
+    texts: list[str], min_lines: int, min_chars: int, min_occurrences: float
+) -> list[str]:
     """Try every run of every length against all that start earlier."""
-    seen, shortened = set(), []
-    for text in texts:
-        lines, removed = text.split("\n"), set()
+    documents, places, removed = [text.split("\n") for text in texts], defaultdict(list), set()
+    for doc, lines in enumerate(documents):
         filled = [number for number, line in enumerate(lines) if line.strip()]
         for start in range(len(filled)):
             for stop in range(start + 1, len(filled) + 1):
                 run = tuple(lines[number] for number in filled[start:stop])
-                if run in seen and (len(run) >= min_lines or len("".join(run)) >= min_chars):
-                    removed.update(range(filled[start], filled[stop - 1] + 1))
-                seen.add(run)
-        shortened.append("\n".join(line for n, line in enumerate(lines) if n not in removed))
-    return shortened
+                places[run].append([(doc, n) for n in range(filled[start], filled[stop - 1] + 1)])
+    for run, found in places.items():
+        if len(run) >= min_lines or len("".join(run)) >= min_chars or len(found) >= min_occurrences:
+            removed.update(*found[1:])
+    return [
+        "\n".join(line for n, line in enumerate(lines) if (doc, n) not in removed)
+        for doc, lines in enumerate(documents)
+    ]
 
 
 def test_the_suffix_array_is_sorted_and_has_exact_common_prefixes(spark, as_if_large):
@@ -47,8 +53,11 @@ def test_the_suffix_array_is_sorted_and_has_exact_common_prefixes(spark, as_if_l
     assert rows_of(found, "slot", "place", "lcp") == expected
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(3, 12), (5, 1000)])
-def test_every_later_copy_goes_and_nothing_else(spark, min_lines, min_chars):
+@pytest.mark.parametrize(
+    ("min_lines", "min_chars", "min_occurrences"),
+    [(3, 12, math.inf), (5, 1000, math.inf), (3, 50, 10), (3, 50, 140)],
+)
+def test_every_later_copy_goes_and_nothing_else(spark, min_lines, min_chars, min_occurrences):
     source = random.Random(min_lines)
     lines = ["a", "b", "c", "medium", "middling", "a rather long line", "", " "]
     texts = [
@@ -56,9 +65,19 @@ def test_every_later_copy_goes_and_nothing_else(spark, min_lines, min_chars):
         for n in range(150)
     ]
     docs = made_up.documents(spark, list(enumerate(texts)))
-    expected = without_later_copies(texts, min_lines, min_chars)
-    found = rows_of(drop_repeated_lines(docs, min_lines, min_chars), "doc_id", "text")
-    assert found == list(enumerate(expected)) and expected != texts
+    expected = without_later_copies(texts, min_lines, min_chars, min_occurrences)
+    found = drop_repeated_lines(docs, min_lines, min_chars, min_occurrences=min_occurrences)
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected)) and expected != texts
+
+
+def test_short_boilerplate_goes_and_a_rare_short_repeat_stays(spark):
+    bodies = [f"only in {n}" + "\nYes." * (n < 9) for n in range(10)]
+    rows = [(n, f"Share this\n{body}") for n, body in enumerate(bodies)]
+    found = drop_repeated_lines(made_up.documents(spark, [rows[0], *rows]))
+    assert rows_of(found, "doc_id", "text", "n_removed_lines") == [
+        *[(*rows[0], 0)] * 2,
+        *[(n, bodies[n], 1) for n in range(1, 10)],
+    ]
 
 
 def test_the_sample(spark, small_dir):
