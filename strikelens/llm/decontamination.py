@@ -8,6 +8,8 @@ threshold is turned into settings for each partition:
   bound of its partition. Each of its shingles is in the signature with at least that chance.
 * The lower bound of an item's partition gives the fewest shingles that a match shares, and so the
   number of signature values that must collide before the pair is verified.
+
+An item shorter than a shingle is looked up whole, among the documents' shingles of its own width.
 """
 
 import math
@@ -18,7 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikelens.llm.columns import bind, document_key, folded_words, shingle_hashes, text_or_empty
+from strikelens.llm.columns import (
+    bind,
+    document_key,
+    folded_words,
+    shingle_hashes,
+    shingles,
+    text_or_empty,
+)
 from strikelens.llm.containment import as_targets, least_shared, verify_containment
 from strikelens.llm.staging import (
     INDEX_BROADCAST_BYTES,
@@ -51,7 +60,7 @@ def flag_contaminated(
     """Per row of ``docs``: ``doc_id``, ``contaminated``, ``item_ids`` and the best ``containment``.
 
     ``items`` has ``item_id`` and ``text``. Null and wordless texts match nothing, on either side.
-    An item shorter than a shingle matches only a document of the very same words. Repeated items
+    An item shorter than a shingle matches wherever all its words stand in a row. Repeated items
     are listed once, null and repeated document ids pass through, and a clean document has no
     ``containment``.
     """
@@ -85,14 +94,19 @@ def drop_contaminated(
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Each verified pair: the key ``doc``, ``item_id``, ``containment`` and ``first_word``."""
     targets = as_targets(items, F.struct("item_id"), search.shingle_words)
+    width = F.size(F.split(F.get("shingles", 0), " "))
+    long = targets.where(width == search.shingle_words)
+    short = targets.where(width < search.shingle_words)
     verified = verify_containment(
         docs,
-        targets,
-        candidate_pairs(docs, targets, search),
+        long,
+        candidate_pairs(docs, long, search),
         shingle_words=search.shingle_words,
         threshold=search.threshold,
         broadcast_bytes=search.broadcast_bytes,
     )
+    if widths := [row[0] for row in short.select(width).distinct().collect()]:
+        verified = verified.unionByName(_whole_matches(docs, short, widths, search))
     return verified.select("doc", "target.item_id", "containment", "first_word")
 
 
@@ -149,5 +163,26 @@ def collisions_needed(shared: int, share: float, miss_rate: float) -> int:
     return max(bisect_left(below_mean, math.log(miss_rate), key=log_chance_of_at_most), 1)
 
 
+def _whole_matches(
+    docs: DataFrame, targets: DataFrame, widths: list[int], search: LeakSearch
+) -> DataFrame:
+    """Like ``verify_containment``, for ``targets`` that are one shingle of any of ``widths``."""
+
+    def of_each_width(words: Column) -> Column:
+        return F.array(*(shingles(words, width) for width in widths))
+
+    shingled = F.explode_outer(bind(folded_words(text_or_empty()), of_each_width))
+    wanted = targets.select("target", F.explode("shingles").alias("shingle"))
+    return (
+        docs.select(document_key().alias("doc"), "text")
+        .select("doc", shingled.alias("shingles"))
+        .select("doc", F.posexplode_outer("shingles").alias("word", "shingle"))
+        .join(broadcast_within(wanted, search.broadcast_bytes), "shingle")
+        .groupBy("doc", "target")
+        .agg(F.min("word").alias("first_word"))
+        .withColumn("containment", F.lit(1.0))
+    )
+
+
 def _partition_bound(size: Column, rounding: Callable[[Column], Column]) -> Column:
     return F.pow(F.lit(_PARTITION_RATIO), rounding(F.log(_PARTITION_RATIO, size)))

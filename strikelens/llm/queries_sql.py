@@ -1,26 +1,32 @@
 """What two of the corpus queries return, stated by brute force in DuckDB's SQL."""
 
 
-def _shingles(table: str, key: str) -> str:
+def _words(table: str, key: str) -> str:
     return rf"""
+    SELECT {key}, regexp_extract_all(upper(replace(text, 'ß', 'ss')), '[\pL\pM\pN]+') AS words
+    FROM {table}"""
+
+
+def _shingles(table: str, key: str) -> str:
+    return f"""
     SELECT DISTINCT {key}, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
     )) AS shingle
-    FROM (
-        SELECT {key},
-               regexp_extract_all(upper(replace(text, 'ß', 'ss')), '[\pL\pM\pN]+') AS words
-        FROM {table}
-    )
-    WHERE len(words) > 0"""
+    FROM {table}"""
 
 
 LEAKED_ITEMS = f"""
-WITH items AS (
+WITH item_words AS (
+    SELECT *, least(len(words), 5) AS width
+    FROM ({_words("benchmark", "item_id")}) WHERE len(words) > 0
+), document_words AS (
+    SELECT * FROM ({_words("documents", "doc_id")}), (SELECT DISTINCT width FROM item_words)
+), items AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS size
-    FROM ({_shingles("benchmark", "item_id")})
+    FROM ({_shingles("item_words", "item_id")})
 ), leaks AS (
     SELECT doc_id, item_id, count(*) / size AS containment
-    FROM ({_shingles("documents", "doc_id")}) JOIN items USING (shingle)
+    FROM ({_shingles("document_words", "doc_id")}) JOIN items USING (shingle)
     GROUP BY doc_id, item_id, size HAVING 5 * count(*) >= 4 * size
 )
 SELECT doc_id, count(containment) > 0 AS contaminated,

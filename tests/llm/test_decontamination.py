@@ -58,12 +58,26 @@ def test_items_of_any_size_are_found_right_from_the_threshold(spark, as_if_large
     assert rows_of(flag_contaminated(made_up.documents(spark, rows), benchmark, search)) == expected
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(broadcast_bytes=0)])
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, search):
+    items = [(size, prose(size, size)) for size in range(1, 6)]
+    rows = [(size, f"{prose('a', 30)} {text.upper()}, {prose('b', 30)}") for size, text in items]
+    rows += [(6, items[3][1].replace(" ", " not ", 1)), (7, f"{items[0][1]} {items[2][1]}")]
+    benchmark = made_up.table(spark, SCHEMAS["benchmark"], items)
+    assert rows_of(flag_contaminated(made_up.documents(spark, rows), benchmark, search)) == [
+        *[(size, True, [size], 1.0) for size, _ in items],
+        (6, False, [], None),
+        (7, True, [1, 3], 1.0),
+    ]
+
+
 def test_odd_rows(spark):
     item, nameless = "die große Straße " + prose(0, 12), prose(1, 20)
     items = [(7, item), (7, item), (8, item), (None, nameless), (9, None), (10, "?"), (11, "yes")]
     benchmark = made_up.table(spark, SCHEMAS["benchmark"], items)
     rows = [(None, item.upper()), (None, "clean"), (1, None), (2, ""), (3, item), (3, item)]
-    docs = made_up.documents(spark, [*rows, (4, nameless), (5, "Yes."), (6, "yes and no")])
+    rows += [(4, nameless), (5, "Yes."), (6, "yes and no"), (7, "eyes and nose")]
+    docs = made_up.documents(spark, rows)
     assert rows_of(flag_contaminated(docs, benchmark), "doc_id", "contaminated", "item_ids") == [
         (None, False, []),
         (None, True, [7, 8]),
@@ -72,7 +86,8 @@ def test_odd_rows(spark):
         *[(3, True, [7, 8])] * 2,
         (4, True, []),
         (5, True, [11]),
-        (6, False, []),
+        (6, True, [11]),
+        (7, False, []),
     ]
-    clean = docs.where("doc_id IN (1, 2, 6) OR text = 'clean'")
+    clean = docs.where("doc_id IN (1, 2, 7) OR text = 'clean'")
     assert_same_rows(drop_contaminated(docs, benchmark), clean)
