@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikelens.llm.columns import text_or_empty
+from strikelens.llm.columns import document_key, text_or_empty
 from strikelens.llm.decontamination import flag_contaminated
 from strikelens.llm.language_id import identify_languages, train_language_model
 from strikelens.llm.license_templates import standard_templates
@@ -15,7 +15,7 @@ from strikelens.llm.pii import find_personal_data, train_span_model
 from strikelens.llm.pii_candidates import STRICT_GENERATORS
 from strikelens.llm.pii_examples import made_up_examples
 from strikelens.llm.segmentation import PieceVocabulary
-from strikelens.llm.simhash import near_duplicate_groups
+from strikelens.llm.simhash import near_duplicate_clusters, near_duplicate_groups
 from strikelens.llm.tables import read_table
 from strikelens.llm.token_counts import count_tokens
 from strikelens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -98,8 +98,10 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document's tokens lie in training sequences."""
-    return packed_sequences(read_table(spark, data_dir, "documents"))
+    """Where each document's tokens lie in training sequences, with near duplicates kept apart."""
+    docs = read_table(spark, data_dir, "documents")
+    lengths = _token_lengths(docs.withColumn("doc", document_key()), "doc")
+    return pack_documents(lengths.join(near_duplicate_clusters(docs), "doc"))
 
 
 QUERIES = (
@@ -123,10 +125,13 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def packed_sequences(docs: DataFrame) -> DataFrame:
-    """Count the tokens of ``docs`` and pack them, with equal texts as the duplicate clusters."""
+    """Pack ``docs`` whose near duplicates are already gone, with equal texts as the clusters."""
     clustered = docs.withColumn("cluster", F.xxhash64(text_or_empty()))
-    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    return pack_documents(count_tokens(clustered, ranks, keep=["source", "cluster"]))
+    return pack_documents(_token_lengths(clustered, "cluster"))
+
+
+def _token_lengths(docs: DataFrame, key: str) -> DataFrame:
+    return count_tokens(docs, vocabulary_file("byte_bpe_50k.tiktoken"), keep=["source", key])
 
 
 def _fold(count: int) -> Column:

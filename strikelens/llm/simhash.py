@@ -67,6 +67,16 @@ def near_duplicate_groups(
     return grouped.select("doc.doc_id", "fingerprint", "component_id", once_per_row).drop("row")
 
 
+def near_duplicate_clusters(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
+    """Per key ``doc``, a ``cluster`` number for its one of the ``near_duplicate_groups``.
+
+    Unlike ``component_id``, it tells the groups apart even where ids are null or repeated.
+    """
+    return _grouped(docs, shingle_words, max_distance).select("doc", F.col("root").alias("cluster"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
@@ -85,7 +95,7 @@ def drop_near_duplicates(
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``fingerprints`` with ``component_id``, and whether a document ``is_first`` in its group."""
+    """``fingerprints`` with their group's ``root`` and ``component_id``, and which ``is_first``."""
     signed = stored(fingerprints(docs, shingle_words))
     precedence = F.struct(F.col("doc.doc_id").isNull().alias("lacks_id"), "doc")
     distinct = stored(signed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
@@ -96,9 +106,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         )
     )
     firsts = members.groupBy("root").agg(F.min("first").alias("first"))
-    by_fingerprint = lookup(members.drop("first"), firsts, ["root"]).drop("root")
+    by_fingerprint = lookup(members.drop("first"), firsts, ["root"])
     return lookup(signed, by_fingerprint, ["fingerprint"]).select(
         *signed.columns,
+        "root",
         F.col("first.doc.doc_id").alias("component_id"),
         (F.col("first.doc") == F.col("doc")).alias("is_first"),
     )

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from strikelens.llm import queries
 from strikelens.llm.packing import best_fit, pack_documents
+from strikelens.llm.tables import SCHEMAS
 from tests.comparing import rows_of
 from tests.llm import made_up
 
@@ -63,6 +64,17 @@ def test_the_sample(spark, medium_dir):
     assert_sound(queries.sequence_packing(spark, medium_dir).collect(), lengths, 2048, 0.95)
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    text, other = " ".join([made_up.prose(0, 5)] * 21), made_up.prose(1, 20)
+    texts = [(1, text), (2, f"{text} more"), (None, f"so {text}"), (3, other), (4, None)]
+    rows = [(key, text, None, f"s{n}") for n, (key, text) in enumerate(texts)]
+    made_up.table(spark, SCHEMAS["documents"], rows).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = rows_of(queries.sequence_packing(spark, str(tmp_path)), "doc_id", "bin_id")
+    assert [key for key, _ in packed] == [None, 1, 2, 3, 4]
+    bins = [number for _, number in packed]
+    assert len(set(bins[:3])) == 3 and bins[3] in bins[:3] and bins[4] is None
+
+
 def test_a_source_and_a_cluster_that_each_hold_a_third_of_the_rows(spark):
     source = random.Random(0)
     rows = [
