@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.llm.boosting import CalibratedTrees, fit_calibrated_trees
-from strikelens.llm.columns import folded_words, shingle_hashes, text_or_empty
+from strikelens.llm.columns import digest, folded_words, shingle_hashes, text_or_empty
 from strikelens.llm.toxicity_features import LEXICON_TIERS, Lexicon, distinct_terms, text_features
 from strikelens.llm.word_batches import by_size
-from strikelens.operators.ordering import top_per_group
+from strikelens.operators.ordering import number_rows, top_per_group
 from strikelens.workspace import stored
 
 _FOLDS = 8
 _CALIBRATION_FOLDS = 2
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
+_LEAST_HASHES = 8
+_NEAR_COPY_SIMILARITY = 0.8
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ def train_toxicity_model(
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the
     lexicon keeps its ``max_terms`` strongest terms. Near copies count once, so that the ordinary
-    words of a much-copied text don't pass for toxic. Null labels are left out, and a document with
+    words of a much-copied text don't pass for toxic: a text gives way only to one of its label
+    with which it shares 80% of their 5-word shingles. Null labels are left out, and a document with
     both labels is toxic. With one label only, every score is that label; with none, 0.
     """
     examples = stored(_examples(docs, labels, max_examples))
@@ -81,7 +84,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``text``, ``label`` and ``fold``, with one text for each least shingle hash and label."""
+    """``text``, ``label`` and ``fold``, without the exact and near copies within a label."""
     labels = labels.where(F.col("toxic").isin(0, 1))
     draw = F.pmod(F.xxhash64("doc_id"), max(labels.count(), 1))
     chosen = (
@@ -91,15 +94,47 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .orderBy(draw, "doc_id")
         .limit(limit)
     )
-    least_hash = F.array_min(shingle_hashes(folded_words(F.col("text")), 5))
     labelled = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("least_hash", least_hash)
+        .withColumn("key", digest(F.concat_ws(" ", "label", "text")))
     )
-    return top_per_group(labelled, ["least_hash", "label"], ["doc_id", "text"], 1).select(
-        "text", "label", F.pmod(F.xxhash64("least_hash"), _FOLDS).alias("fold")
+    least_hashes = F.slice(F.sort_array(_distinct_hashes()), 1, _LEAST_HASHES).alias("least_hashes")
+    texts = stored(
+        top_per_group(labelled, ["key"], ["doc_id"], 1).select("key", "text", "label", least_hashes)
     )
+    fold = F.pmod(F.xxhash64(F.get("least_hashes", 0)), _FOLDS).alias("fold")
+    kept = texts.join(F.broadcast(_near_copies(texts)), "key", "left_anti")
+    return kept.select("text", "label", fold)
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """The ``key`` of each text that is a near copy of the one before it.
+
+    Sorting by their least hashes brings similar texts together. A shared passage can do so too,
+    so neighbours are compared by all their shingles.
+    """
+    ordered = number_rows(texts.drop("text"), [], ["label", "least_hashes", "key"]).select(
+        "pos", "label", F.get("least_hashes", 0).alias("least"), "key"
+    )
+    earlier = ordered.withColumn("pos", F.col("pos") + 1).withColumnRenamed("key", "earlier")
+    sides = ordered.join(earlier, ["pos", "label", "least"]).select(
+        F.col("key").alias("later"), F.explode(F.array("key", "earlier")).alias("key")
+    )
+    one, other = F.get("pair", 0), F.get("pair", 1)
+    similarity = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+    return stored(
+        texts.join(F.broadcast(sides), "key")
+        .select("later", _distinct_hashes().alias("hashes"))
+        .groupBy("later")
+        .agg(F.collect_list("hashes").alias("pair"))
+        .where(similarity >= _NEAR_COPY_SIMILARITY)
+        .select(F.col("later").alias("key"))
+    )
+
+
+def _distinct_hashes() -> Column:
+    return F.array_distinct(shingle_hashes(folded_words(F.col("text")), 5))
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:

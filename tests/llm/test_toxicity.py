@@ -8,7 +8,7 @@ import pytest
 
 from strikelens.llm import queries
 from strikelens.llm.tables import SCHEMAS
-from strikelens.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from strikelens.llm.toxicity import _examples, drop_toxic, score_toxicity, train_toxicity_model
 from strikelens.llm.toxicity_features import Lexicon, distinct_terms, text_features
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import made_up
@@ -76,6 +76,16 @@ def test_a_new_insult_is_learned_and_odd_rows_are_scored(spark):
     assert_same_rows(drop_toxic(odd, model), odd.where("doc_id <= 3"))
 
 
+def test_near_copies_count_once_and_texts_that_share_a_passage_all_count(spark):
+    unrelated = [f"{prose(n, 30)} {prose('passage', 40)}" for n in range(60)]
+    copies = [f"{prose('copied', 200)} {prose('passage', 40)} {n % 20}" for n in range(40)]
+    docs = made_up.documents(spark, list(enumerate([*unrelated, *copies])))
+    labels = made_up.table(spark, SCHEMAS["labels"], [(n, int(n == 99)) for n in range(100)])
+    found = rows_of(_examples(docs, labels, 100), "text", "label")
+    assert [text for text, _ in found if text not in copies] == sorted(unrelated)
+    assert sorted(label for text, label in found if text in copies) == [0, 1]
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.0), ([(1, 0)], 0.0), ([(1, 1)], 1.0)])
 def test_without_both_labels_all_scores_are_equal(spark, marks, score):
     docs = made_up.documents(spark, [(1, "idiot"), (2, None)])
