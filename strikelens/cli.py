@@ -16,8 +16,10 @@ from strikelens.plans import chain, ingest, loads, models, prices, runs, screen,
 from strikelens.plans.inputs import MarketData
 from strikelens.session import build_session
 from strikelens.settings import RISK_FREE_RATE, RiskRules
-from strikelens.sources.sinks import write_csv, write_table
+from strikelens.sources.publishing import restore
+from strikelens.sources.sinks import Output, write_csv, write_table
 from strikelens.sources.workbooks import scan_workbooks
+from strikelens.workspace import scratch_space
 
 
 def named_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -34,7 +36,7 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     rules = RiskRules(**{limit.name: getattr(args, limit.name) for limit in fields(RiskRules)})
     options = SheetOptions(keep_sign=args.keep_sign, keep_extras=args.keep_extras)
     run_option_screen(spark, args.workbooks, args.volume, args.output, rules, args.rate, options)
-    spark.read.parquet(f"{args.output}/top_risk").orderBy("pos").show(truncate=False)
+    Output(spark, args.output).table("top_risk").orderBy("pos").show(truncate=False)
 
 
 def _market_state(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,18 +62,31 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     writes_tables = "output" in inspect.signature(plan).parameters
     result = plan(spark, args.data, **({"output": args.output} if writes_tables else {}))
     if args.output:
-        (write_csv if args.csv else write_table)(result, f"{args.output}/result")
+        (write_csv if args.csv else write_table)(result, args.output, "result")
     else:
         result.show(truncate=False)
 
 
+def _locate(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(Output(spark, args.output).locate(args.table))
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    for run, state, folder in Output(spark, args.output).history():
+        print(f"{run}  {state:11}  {folder}")
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    restore(spark, args.output, args.earlier)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strikelens", description="Risk screening of options.")
     commands = parser.add_subparsers(dest="command", required=True)
     folders = {
         "workbooks": "folder of price/<ticker>/*.xlsx and chain/<ticker>/*.xlsx",
         "volume": "folder of volume report CSV files",
-        "output": "folder to write to",
+        "output": "folder of the results",
         "data": "folder of the Parquet input tables",
     }
 
@@ -99,6 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder to write to; without it the first rows are shown")
     query.add_argument("--csv", action="store_true", help="write the result as CSV, not Parquet")
     commands.add_parser("list", help="list the ready-made queries and jobs")
+
+    locate = command("locate", _locate, "print the folder with a table's current files", "output")
+    locate.add_argument("table", nargs="?", default="", help="none for a folder's only table")
+    command("history", _history, "list the runs in an output folder", "output")
+    earlier = command("restore", _restore, "publish an earlier run again", "output")
+    earlier.add_argument("earlier", metavar="run", help="see the history command")
     return parser
 
 
@@ -111,4 +132,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("strikelens").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_space(spark):
+        args.run(spark, args)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from strikelens.operators.joins import replicate_rows
 from strikelens.operators.regression import fitted_values, linear_fit
 from strikelens.operators.scoring import score_attached
-from strikelens.sources.sinks import write_csv
+from strikelens.sources.publishing import publishing
+from strikelens.sources.sinks import save_csv
 from strikelens.workspace import materialize, spread
 
 
@@ -32,5 +33,6 @@ def run_capacity_test(
 
     timings = attached.sparkSession.createDataFrame(runs, "mult int, rows bigint, secs double")
     timings = timings.coalesce(1).withColumn("rows_per_sec", F.col("rows") / F.col("secs"))
-    write_csv(linear_fit(timings, "rows", "secs"), f"{output}/fit")
-    return write_csv(fitted_values(timings, "rows", "secs"), f"{output}/timings")
+    with publishing(attached.sparkSession, output) as folder:
+        save_csv(linear_fit(timings, "rows", "secs"), f"{folder}/fit")
+        return save_csv(fitted_values(timings, "rows", "secs"), f"{folder}/timings")

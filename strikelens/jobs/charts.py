@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from strikelens.operators import prices, reports, volume
 from strikelens.operators.scoring import score_chain
 from strikelens.operators.valuation import with_scenarios
-from strikelens.sources.sinks import write_table, write_tables
+from strikelens.sources.publishing import publishing
+from strikelens.sources.sinks import save_table, save_tables
 from strikelens.workspace import materialize
 
 # The columns of a chart's points that only some charts use.
@@ -65,7 +66,7 @@ def chart_points(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_risk_report(quotes: DataFrame, bars: DataFrame, lines: DataFrame, output: str) -> DataFrame:
-    """Write each chart's dataset to its own folder, from cleaned quotes, bars and volume lines.
+    """Publish each chart's dataset as a table, from cleaned quotes, bars and volume lines.
 
     The ``manifest``, which is returned, counts rows and tickers from the files as written.
     """
@@ -74,12 +75,17 @@ def run_risk_report(quotes: DataFrame, bars: DataFrame, lines: DataFrame, output
     # Scoring needs no shuffle, so repeating it per dataset is cheaper than storing the wide table.
     scored = score_chain(quotes, prices.market_state(bars))
     datasets = chart_datasets(returns, with_scenarios(scored), volume.volume_series(lines))
+    with publishing(quotes.sparkSession, output) as folder:
+        return save_table(_manifest(save_tables(datasets, folder)), f"{folder}/manifest")
+
+
+def _manifest(datasets: Mapping[str, DataFrame]) -> DataFrame:
     entries = (
-        written.agg(
+        rows.agg(
             F.lit(name).alias("dataset"),
             F.count("*").alias("n_rows"),
             F.count_distinct("ticker").alias("n_tickers"),
         )
-        for name, written in write_tables(datasets, output).items()
+        for name, rows in datasets.items()
     )
-    return write_table(reduce(DataFrame.union, entries), f"{output}/manifest")
+    return reduce(DataFrame.union, entries)

@@ -1,5 +1,6 @@
-"""Full runs, from downloads to an output folder. A rerun replaces the earlier output.
+"""Full runs, from downloads to an output folder.
 
+A run's tables replace the earlier ones together, once all are written. A failed run changes none.
 No bad file fails a run: it is listed with a reason in the output's ``rejects`` table.
 """
 
@@ -19,7 +20,8 @@ from strikelens.operators.sheets import SHEET_ROW, SheetOptions
 from strikelens.operators.validation import Checked, row_counts
 from strikelens.operators.valuation import SCENARIO_COLUMNS, with_scenarios
 from strikelens.settings import RISK_FREE_RATE, STANDARD_RULES, VOLATILITY_WINDOWS, RiskRules
-from strikelens.sources.sinks import write_csv, write_table, write_tables
+from strikelens.sources.publishing import publishing
+from strikelens.sources.sinks import save_csv, save_table, save_tables, write_tables
 from strikelens.sources.volume_reports import read_volume_folder
 from strikelens.sources.workbooks import of_kind, read_sheet_grid, scan_workbooks
 from strikelens.workspace import materialize, side_by_side
@@ -45,21 +47,22 @@ def _workbook_bars(price_grid: DataFrame) -> Checked:
     return Checked(materialize(prices.daily_bars(read.rows, _FILE_PRECEDENCE)), read.rejects)
 
 
-def _export(rows: DataFrame, names: Sequence[str], output: str) -> DataFrame:
+def _export(rows: DataFrame, names: Sequence[str], folder: str) -> DataFrame:
     """Write the named columns as CSV to ``scores``, and one for each of any ``extras``.
 
     What is returned is read from there, with the extras that hold some text as a list again.
     """
     if "extras" not in rows.columns:
-        return write_csv(rows.select(*names), f"{output}/scores")
+        return save_csv(rows.select(*names), f"{folder}/scores")
     extras = extra_columns(rows, names)
-    written = write_csv(rows.select(*names, *spread_extras(extras)), f"{output}/scores")
+    written = save_csv(rows.select(*names, *spread_extras(extras)), f"{folder}/scores")
     return written.select(*names, gather_extras(extras).alias("extras"))
 
 
 def export_scores(scored: DataFrame, row_key: Sequence[str], output: str) -> DataFrame:
-    """Stress a scored chain, write it at full width as CSV to ``scores`` and read it back."""
-    return _export(with_scenarios(scored), (*row_key, *SCORED_COLUMNS), output)
+    """Stress a scored chain, publish it at full width as the CSV ``scores`` and read it back."""
+    with publishing(scored.sparkSession, output) as folder:
+        return _export(with_scenarios(scored), (*row_key, *SCORED_COLUMNS), folder)
 
 
 def run_market_state(spark: SparkSession, workbook_folder: str, output: str) -> DataFrame:
@@ -79,8 +82,9 @@ def run_volume_spikes(spark: SparkSession, volume_folder: str, output: str) -> D
     """From volume reports to ``volume_series``, which is returned, and ``latest_volume``."""
     lines = read_volume_folder(spark, volume_folder)
     tables = {"volume_series": volume.volume_series(lines.rows), "rejects": lines.rejects}
-    series = write_tables(tables, output)["volume_series"]
-    write_table(volume.latest_volume(series), f"{output}/latest_volume")
+    with publishing(spark, output) as folder:
+        series = save_tables(tables, folder)["volume_series"]
+        save_table(volume.latest_volume(series), f"{folder}/latest_volume")
     return series
 
 
@@ -98,13 +102,14 @@ def run_chain_scoring(
     """
     contracts = sheets.chain_contracts(grid, options)
     logger.info("Found %d contracts", contracts.rows.count())
-    scored = score_chain(contracts.rows, market, rules, rate)
+    stressed = with_scenarios(score_chain(contracts.rows, market, rules, rate))
     tables = {"found": reports.count_by_type(contracts.rows), "rejects": contracts.rejects}
-    scores, _ = side_by_side(
-        grid.sparkSession,
-        partial(export_scores, scored, SHEET_ROW, output),
-        partial(write_tables, tables, output),
-    )
+    with publishing(grid.sparkSession, output) as folder:
+        scores, _ = side_by_side(
+            grid.sparkSession,
+            partial(_export, stressed, (*SHEET_ROW, *SCORED_COLUMNS), folder),
+            partial(save_tables, tables, folder),
+        )
     return scores
 
 
@@ -190,10 +195,11 @@ def run_option_screen(
         "top_risk": views.market_top_risk(spark, row_key=SHEET_ROW),
         "row_counts": row_counts({**counted, "chain": read.screened, "daily": read.series}),
     }
-    side_by_side(
-        spark,
-        partial(_export, read.screened, _SCREEN_COLUMNS, output),
-        partial(write_tables, tables, output),
-        lambda: write_tables(read.chart_tables(), output),
-    )
+    with publishing(spark, output) as folder:
+        side_by_side(
+            spark,
+            partial(_export, read.screened, _SCREEN_COLUMNS, folder),
+            partial(save_tables, tables, folder),
+            lambda: save_tables(read.chart_tables(), folder),
+        )
     return read.screened

@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 def _set_aside(rejects: DataFrame, output: str | None) -> None:
     output = output or scratch_folder(rejects.sparkSession, "ingest")
-    written = write_table(rejects, f"{output}/rejects")
+    written = write_table(rejects, output, "rejects")
     if counts := dict(written.groupBy("reason").count().collect()):
         logger.warning("Set aside in %s/rejects: %s", output, counts)
 

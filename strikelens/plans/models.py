@@ -24,7 +24,7 @@ def _report(model: Evaluated, output: str | None) -> DataFrame:
     logger.info("Test metrics: %s", model.metrics)
     figures = (F.lit(value).cast("double").alias(name) for name, value in model.metrics.items())
     output = output or scratch_folder(spark, "model")
-    write_table(spark.range(1, numPartitions=1).select(*figures), f"{output}/metrics")
+    write_table(spark.range(1, numPartitions=1).select(*figures), output, "metrics")
     return model.predictions
 
 

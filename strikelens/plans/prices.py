@@ -58,7 +58,7 @@ def price_bar_validation(
     """Count each ticker's faulty deliveries, after writing them to ``bar_quarantine``."""
     output = output or scratch_folder(spark, "bar-validation")
     deliveries = MarketData(spark, data_dir).table("price_bars")
-    faults = write_table(validation.bar_faults(deliveries), f"{output}/bar_quarantine")
+    faults = write_table(validation.bar_faults(deliveries), output, "bar_quarantine")
     return validation.count_bar_faults(deliveries, faults)
 
 
@@ -97,4 +97,4 @@ def corporate_action_history(
 ) -> DataFrame:
     """Each ticker's splits and dividends, recovered from its bars and stored as a table."""
     actions = prices.corporate_actions(MarketData(spark, data_dir).bars())
-    return write_table(actions, f"{output or scratch_folder(spark, 'actions')}/corporate_actions")
+    return write_table(actions, output or scratch_folder(spark, "actions"), "corporate_actions")

@@ -114,4 +114,4 @@ def chain_partitioned_write(
     """Store all quotes as ``chain``, by type and expiry, and summarise each stored partition."""
     output = output or scratch_folder(spark, "partitioned-chain")
     quotes = read_table(spark, data_dir, "option_quotes")
-    return partition_summary(clean_quotes(write_partitioned_chain(quotes, f"{output}/chain")))
+    return partition_summary(clean_quotes(write_partitioned_chain(quotes, output, "chain")))

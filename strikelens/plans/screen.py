@@ -153,4 +153,4 @@ def quote_validation(spark: SparkSession, data_dir: str, output: str | None = No
     """The quotes whose inputs silence risk flags, after writing them to ``quote_quarantine``."""
     output = output or scratch_folder(spark, "quote-validation")
     faults = validation.quote_faults(MarketData(spark, data_dir).attached_quotes())
-    return write_table(faults, f"{output}/quote_quarantine").select("quote_id", "reason", "ticker")
+    return write_table(faults, output, "quote_quarantine").select("quote_id", "reason", "ticker")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.sources import folders
-from strikelens.sources.sinks import replacing
+from strikelens.sources.sinks import Output, write_table
 
 _MANIFEST = "_manifest/files"
 # Parts of a path that would lead out of the folder, or make Spark skip the file or fail on it.
@@ -83,7 +83,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
         {"stored_as": _safe_path(F.col("path")), "content": F.col("content").cast("binary")}
     )
     manifest = files.mapInArrow(write_files, files.drop("content").schema)
-    replacing(manifest, f"{folder}/{_MANIFEST}").save()
+    write_table(manifest, f"{folder}/{_MANIFEST}")
 
 
 def list_files(scan: DataFrame, folder: str) -> DataFrame:
@@ -93,6 +93,6 @@ def list_files(scan: DataFrame, folder: str) -> DataFrame:
     """
     spark, manifest = scan.sparkSession, f"{folder}/{_MANIFEST}"
     if folders.exists(spark, manifest):
-        return spark.read.parquet(manifest)
+        return Output(spark, manifest).table()
     stored_as = folders.relative_path(spark, F.col("uri"), folder)
     return folders.input_files(scan).select(stored_as.alias("stored_as"))

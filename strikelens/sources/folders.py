@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The names that Spark's writers give to markers, work in progress and data files.
-_SPARK_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-[0-9]*-????????-????-????-????-*}"
-# Where replaced output is kept. Spark's readers skip names that start with an underscore.
+_SPARK_OUTPUT = "_SUCCESS,_temporary,.spark-staging-*,part-[0-9]*-????????-????-????-????-*"
+# Where stopped writes are kept. Spark's readers skip names that start with an underscore.
 _SUPERSEDED = "_superseded"
 
 
@@ -20,12 +20,41 @@ def _resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(hadoop_path)
 
 
+class OwnFolder:
+    """A folder with a new, random name that is made here and now.
+
+    This is the only kind of folder that the library removes, and only through the object that made
+    it, so no path from an argument, a setting or the data can ever be deleted.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex[:12]}"
+        self.path = f"{parent}/{self.name}"
+        self._file_system, self._qualified = _resolve(spark, self.path)
+        if exists(spark, self.path) or not self._file_system.mkdirs(self._qualified):
+            raise OSError(f"{self.path} could not be made as a new folder")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._file_system.delete(self._qualified, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, qualified = _resolve(spark, path)
     return file_system.exists(qualified)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write has marked ``folder`` as complete."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def literal(path: str) -> str:
+    """``path`` for a reader that would take brackets or stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a URI that means the same place on every machine."""
     return _resolve(spark, path)[1].toUri().toASCIIString()
@@ -38,17 +67,16 @@ def hadoop_setting(spark: SparkSession, name: str) -> str | None:
 
 def _matches(spark: SparkSession, folder: str, pattern: str):
     """The entries below ``folder``, whose own name is taken literally, that match a glob."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, glob = _resolve(spark, f"{literal}/{pattern}")
+    file_system, glob = _resolve(spark, f"{literal(folder)}/{pattern}")
     return file_system.globStatus(glob) or []
 
 
-def holds_foreign_files(spark: SparkSession, folder: str) -> bool:
-    """Whether anything in ``folder`` or its partition folders wasn't left by a Spark write."""
-    level = ""
+def holds_foreign_files(spark: SparkSession, folder: str, *expected: str) -> bool:
+    """Whether ``folder`` or its partition folders hold more than Spark output and ``expected``."""
+    level, known = "", "{" + ",".join([_SPARK_OUTPUT, *expected]) + "}"
     while entries := _matches(spark, folder, f"{level}*"):
         partitions = sum(entry.isDirectory() for entry in _matches(spark, folder, f"{level}*=*"))
-        if len(entries) > partitions + len(_matches(spark, folder, level + _SPARK_OUTPUT)):
+        if len(entries) > partitions + len(_matches(spark, folder, level + known)):
             return True
         level += "*=*/"
     return False

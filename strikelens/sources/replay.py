@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikelens.sources.folders import exists, file_count
-from strikelens.sources.sinks import replacing, write_table
+from strikelens.sources.folders import file_count, is_finished
+from strikelens.sources.sinks import first_writer, save_table
 
 DEFAULT_LOADS = 3
 
@@ -23,8 +23,8 @@ def pin_input(rows: DataFrame, record: str, *facts: Column) -> list:
     """
     spark, row_hash = rows.sparkSession, F.xxhash64(*rows.columns).cast("decimal(20)")
     found = rows.agg(F.struct(F.count("*"), F.sum(row_hash)).alias("checksum"), *facts)
-    if not exists(spark, f"{record}/_SUCCESS"):
-        return list(write_table(found, record).first()[1:])
+    if not is_finished(spark, record):
+        return list(save_table(found, record).first()[1:])
     checksum, *recorded = spark.read.schema(found.schema).parquet(record).first()
     if checksum != found.first().checksum:
         raise ChangedInput(f"The input differs from that recorded in {record}; use a new folder.")
@@ -59,8 +59,8 @@ def replay_as_stream(history: DataFrame, inbox: str, batches: int = DEFAULT_LOAD
     """
     spark = history.sparkSession
     period = _load_number(history, f"{inbox}-input", "loaded_at", batches)
-    if not exists(spark, f"{inbox}/_SUCCESS"):
-        replacing(history.withColumn("period", period), inbox).partitionBy("period").save()
+    if not is_finished(spark, inbox):
+        first_writer(history.withColumn("period", period), inbox).partitionBy("period").save()
     data_files = file_count(spark, inbox) - 1
     return (
         spark.readStream.schema(history.schema)

@@ -1,18 +1,27 @@
-"""Writing results. Each write takes the place of an earlier one, which is kept aside."""
+"""Writing results and reading them back.
+
+The ``write_`` functions publish what they write, so that it replaces the earlier table of that name
+in one step. The ``save_`` functions only fill a new folder; a job calls several of them inside one
+``publishing`` block. All return the rows as read from the new files.
+"""
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from strikelens.sources.folders import holds_foreign_files, set_aside
+from strikelens.sources import folders
+from strikelens.sources.publishing import Published, claim_folder, publishing, table_folder
+from strikelens.sources.tables import SCHEMAS
 from strikelens.workspace import side_by_side
 
 logger = logging.getLogger(__name__)
 
+Schema = StructType | str
+
 # Plain RFC 4180 CSV, with nothing trimmed.
 _CSV_DIALECT = {
     "header": True,
@@ -23,62 +32,137 @@ _CSV_DIALECT = {
 }
 # Text may hold line breaks, so a CSV file is read by one task; this keeps that task short.
 _ROWS_PER_CSV_FILE = 1_000_000
+_CHAIN_PARTITIONS = ("type", "exp")
+
+
+class Output(Published):
+    """Reads the tables of an output folder, all as they stood when it was opened."""
+
+    def table(self, name: str = "", schema: Schema | None = None) -> DataFrame:
+        """A Parquet table."""
+        return _read_parquet(self.spark, self.locate(name), schema)
+
+    def csv(self, name: str, schema: Schema) -> DataFrame:
+        """A CSV export; a header that doesn't match ``schema`` is an error."""
+        return _read_csv(self.spark, self.locate(name), schema)
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A Parquet writer that replaces all of an earlier output in ``folder`` and marks it complete.
+def read_csv(spark: SparkSession, output: str, schema: Schema, name: str = "") -> DataFrame:
+    """Read what ``write_csv`` last published."""
+    return Output(spark, output).csv(name, schema)
 
-    Nothing is deleted: the earlier output moves to ``_superseded`` next to ``folder``, so neither a
-    failed rerun nor a mistyped path loses a table. A folder with other content is refused.
+
+def read_partitioned_chain(
+    spark: SparkSession, output: str, name: str = "", schema: Schema = SCHEMAS["option_quotes"]
+) -> DataFrame:
+    """Read what ``write_partitioned_chain`` last published.
+
+    A filter on ``type`` or ``exp`` opens only those partitions. The schema is declared, as folder
+    names don't tell the types of these two columns, and an empty chain has no files.
     """
-    if holds_foreign_files(rows.sparkSession, folder):
-        raise FileExistsError(f"{folder} holds files that are not the output of an earlier run")
-    if kept := set_aside(rows.sparkSession, folder):
-        logger.info("Kept the earlier content of %s in %s", folder, kept)
-    return (
-        rows.write.format("parquet")
-        .mode("append")
-        .option("path", folder)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    )
+    return Output(spark, output).table(name, schema)
+
+
+def write_table(rows: DataFrame, output: str, name: str = "") -> DataFrame:
+    """Publish ``rows`` as the Parquet table ``name``, or as the only table of ``output``."""
+    return _write(save_table, rows, output, name)
+
+
+def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Publish several named Parquet tables: all of them or, if one fails, none."""
+    with publishing(_session_of(tables), output) as folder:
+        return save_tables(tables, folder)
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as Parquet, and return them as read from there."""
-    replacing(rows, folder).save()
+def write_csv(rows: DataFrame, output: str, name: str = "") -> DataFrame:
+    """Publish ``rows`` as the CSV export ``name``, or as the only table of ``output``."""
+    return _write(save_csv, rows, output, name)
+
+
+def write_partitioned_chain(quotes: DataFrame, output: str, name: str = "") -> DataFrame:
+    """Publish quotes with one folder per type and expiry. No partition of an earlier run stays."""
+    return _write(save_partitioned_chain, quotes, output, name)
+
+
+def save_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet."""
+    first_writer(rows, folder).save()
     logger.info("Wrote %s", folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _read_parquet(rows.sparkSession, folder, rows.schema)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """``write_table`` for several tables at once, each to the subfolder with its name."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
-    return dict(zip(tables, side_by_side(spark, *writes), strict=True))
+def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``save_table`` for several tables at once, each to the subfolder with its name."""
+    saves = (partial(save_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(_session_of(tables), *saves), strict=True))
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as CSV files with a header, and return them as read from there.
+def save_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as CSV files with a header.
 
     Null is written as nothing and empty text as ``""``, so no value is lost.
     """
-    replacing(rows, folder).save(format="csv", maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV_DIALECT)
+    options = {"maxRecordsPerFile": _ROWS_PER_CSV_FILE, **_CSV_DIALECT}
+    first_writer(rows, folder).save(format="csv", **options)
     logger.info("Wrote %s", folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    return _read_csv(rows.sparkSession, folder, rows.schema)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote; a header that doesn't match ``schema`` is an error."""
-    # With the default marker for null, which is empty, Spark would also read "" as null.
-    unused_text = uuid.uuid4().hex
-    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", **_CSV_DIALECT}
-    return spark.read.schema(schema).options(nullValue=unused_text, **options).csv(folder)
+def save_partitioned_chain(quotes: DataFrame, folder: str) -> DataFrame:
+    """Write quotes as Parquet, in one folder per type and expiry.
+
+    Rebalancing gives a small partition one file, and splits a large one among many writers.
+    """
+    balanced = quotes.hint("rebalance", *_CHAIN_PARTITIONS)
+    first_writer(balanced, folder).partitionBy(*_CHAIN_PARTITIONS).save()
+    logger.info("Wrote %s", folder)
+    return _read_parquet(quotes.sparkSession, folder, quotes.schema)
 
 
-def write_partitioned_chain(quotes: DataFrame, folder: str) -> DataFrame:
-    """Store quotes in one folder per type and expiry, and return them as read from there.
+def first_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A Parquet writer for a folder that counts only once the write has marked it complete.
 
-    Rebalancing gives a small partition one file, and splits a large one among many writers.
+    What a stopped attempt left there moves to ``_superseded`` next to it. A folder that is already
+    complete or has other content is refused, so no table is ever taken from its readers.
     """
-    replacing(quotes.hint("rebalance", "type", "exp"), folder).partitionBy("type", "exp").save()
-    return quotes.sparkSession.read.schema(quotes.schema).parquet(folder).select(*quotes.columns)
+    spark = rows.sparkSession
+    if folders.is_finished(spark, folder) or folders.holds_foreign_files(spark, folder):
+        raise FileExistsError(f"{folder} holds more than the remains of a stopped write")
+    if kept := folders.set_aside(spark, folder):
+        logger.info("Kept the remains of a stopped write to %s in %s", folder, kept)
+    return (
+        rows.write.format("parquet")
+        .mode("append")
+        .option("path", folder)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    )
+
+
+def _write(
+    save: Callable[[DataFrame, str], DataFrame], rows: DataFrame, output: str, name: str
+) -> DataFrame:
+    if not name:
+        claim_folder(rows.sparkSession, output)
+    with publishing(rows.sparkSession, output) as folder:
+        return save(rows, table_folder(folder, name))
+
+
+def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
+
+
+def _read_parquet(spark: SparkSession, folder: str, schema: Schema | None) -> DataFrame:
+    """Columns come in the order of ``schema``, though Spark lists partition columns last."""
+    if schema is None:
+        return spark.read.parquet(folders.literal(folder))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.schema(fields).parquet(folders.literal(folder))
+    return rows if rows.columns == fields.names else rows.select(*fields.names)
+
+
+def _read_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+    # With the default marker for null, which is empty, Spark would also read "" as null.
+    unused_text = uuid.uuid4().hex
+    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", **_CSV_DIALECT}
+    reader = spark.read.schema(schema).options(nullValue=unused_text, **options)
+    return reader.csv(folders.literal(folder))

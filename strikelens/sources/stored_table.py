@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from strikelens.operators.joins import lookup
 from strikelens.operators.ordering import newest
 from strikelens.sources import folders
-from strikelens.sources.sinks import replacing
+from strikelens.sources.sinks import first_writer
 
 _MOST_FILTER_VALUES = 200
 _MERGED = "merged"
@@ -128,7 +128,7 @@ class StoredTable:
             changes = changes.withColumn("shard", F.expr(self.shard)).hint("rebalance", "shard")
         if order := [*partitions, *self.sorted_by]:
             changes = changes.sortWithinPartitions(*order)
-        replacing(changes, self._path(part)).partitionBy(partitions).save()
+        first_writer(changes, self._path(part)).partitionBy(partitions).save()
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         return newest(changes, self.keys, [*self.precedence, "_load"]) if self.keys else changes
@@ -168,7 +168,7 @@ class StoredTable:
         return parts
 
     def _is_finished(self, part: _Part) -> bool:
-        return folders.exists(self.spark, f"{self._path(part)}/_SUCCESS")
+        return folders.is_finished(self.spark, self._path(part))
 
     def _path(self, part: _Part) -> str:
         return f"{self.folder}/{part.first:08d}-{part.last:08d}/{part.label}"

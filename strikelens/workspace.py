@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from strikelens.sources.folders import OwnFolder
+
+_open_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -25,9 +31,29 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return _open_space.get() or shared_folder(spark)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new, unused folder on shared storage."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """The path of a new, unused folder on shared storage, within the open ``scratch_space``."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """Keep the intermediate tables of a block in one new folder, which is removed afterwards.
+
+    DataFrames made in the block may read those tables, so write or collect results before it ends.
+    Outside any block, intermediate tables stay in the shared folder.
+    """
+    folder = OwnFolder(spark, _scratch_root(spark), "scratch")
+    outer = _open_space.set(folder.path)
+    try:
+        yield folder.path
+    finally:
+        _open_space.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,16 +63,40 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table in the shared folder, which stays there.
+    """Like ``materialize``, but as a Parquet table in a ``scratch_folder``.
 
     Unlike a checkpoint, the table is read by column and has a true size, on which Spark bases its
     choice of joins. Estimates would grow without bound over the passes of a loop.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    return _stored_in(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def _stored_in(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Relay:
+    """Hands a table from step to step of a loop, and keeps only the latest version on storage."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder: OwnFolder | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``step(rows)`` as the new ``rows``, then drop the old ones and the step's scratch.
+
+        The new table is complete by then, so no lost executor can need what is dropped.
+        """
+        spark = self.rows.sparkSession
+        folder = OwnFolder(spark, _scratch_root(spark), "step")
+        with scratch_space(spark):
+            self.rows = _stored_in(step(self.rows), f"{folder.path}/table")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+
+
 def task_count(spark: SparkSession) -> int:
     """The tasks of a full-width stage: one per core, or the shuffle partitions if set higher."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
@@ -72,5 +122,6 @@ def fill_cores(scanned: DataFrame) -> DataFrame:
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs, so that small ones don't leave cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [future.result() for future in futures]

@@ -23,6 +23,7 @@ from strikelens.jobs.workbook_loader import WorkbookLoader
 from strikelens.operators.sheets import CHAIN_HEADERS, SheetOptions
 from strikelens.plans import ingest, ingest_sql, loads, prices_sql, runs, runs_sql, screen_sql
 from strikelens.plans.inputs import MarketData
+from strikelens.sources.sinks import Output
 from strikelens.sources.tables import read_table
 from tests import made_up, textbook
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -72,14 +73,15 @@ def test_the_whole_screen(spark, downloads):
     assert (priced.row_no, priced.oi, priced.tot_vol, priced.ma20) == (4, 1250, 30, 20)
     assert (unpriced.type, unpriced.risk) == ("put", "review")
     assert (unpriced.bs, unpriced.vol_dt) == (None, None)
-    exported = spark.read.csv(f"{output}/scores", header=True)
+    published = Output(spark, str(output))
+    exported = spark.read.csv(published.locate("scores"), header=True)
     assert (exported.columns, exported.count()) == (screened.columns, 2)
-    assert rows_of(spark.read.parquet(f"{output}/rejects"), "source", "reason") == [
+    assert rows_of(published.table("rejects"), "source", "reason") == [
         ("chain/TKA/options.xlsx", "no_section_or_header"),
         ("chain/TKB/empty.xlsx", "unreadable"),
         ("price/TKA/cut.xlsx", "unreadable"),
     ]
-    counts = dict(spark.read.parquet(f"{output}/row_counts").collect())
+    counts = dict(published.table("row_counts").collect())
     assert counts == {"prices": 4, "rets": 3, "chain": 2, "opts": 2, "daily": 2}
     assert [spark.table(view).count() for view in ("prices", "rets", "opts")] == [4, 3, 2]
 
@@ -88,7 +90,7 @@ def test_the_newest_price_file_wins(spark, downloads):
     (state,) = run_market_state(spark, f"{downloads}/books", f"{downloads}/out").collect()
     assert (state.val_dt, state.s, state.n) == (TODAY, 101, 3)
     assert (state.hist_vol, state.vol20, state.vol60) == pytest.approx([CORRECTED_VOL] * 3)
-    rejects = spark.read.parquet(f"{downloads}/out/rejects")
+    rejects = Output(spark, f"{downloads}/out").table("rejects")
     assert rows_of(rejects, "source", "reason") == [("price/TKA/cut.xlsx", "unreadable")]
 
 
@@ -113,7 +115,7 @@ SCORED_SHEETS = screen_sql.stressed(ingest_sql.TYPED_CONTRACTS, "source, row_no"
 
 
 def assert_written(spark, folder: Path, statement: str, data_dir: str, **options) -> None:
-    written = spark.read.parquet(str(folder))
+    written = Output(spark, str(folder.parent)).table(folder.name)
     assert_same_rows(written, run_sql(statement, data_dir).select(written.columns), **options)
 
 
@@ -123,7 +125,8 @@ def test_screen_of_the_sample_workbooks(spark, medium_dir, decoded_dir, tmp_path
     )
     assert_same_rows(screened, run_sql(SCORED_SHEETS, decoded_dir).select(screened.columns))
     assert screened.where(F.isnotnull("bs")).count() > screened.count() / 2
-    assert runs_sql.CHART_DATASETS.keys() < {entry.name for entry in tmp_path.iterdir()}
+    (run,) = Output(spark, str(tmp_path)).history()
+    assert runs_sql.CHART_DATASETS.keys() < {entry.name for entry in Path(run.folder).iterdir()}
 
     by_type = f"""
     SELECT ticker, type, count(*) AS n, avg(k) AS avg_strike, avg(spr) AS avg_spread,
@@ -165,7 +168,7 @@ def test_chart_points_of_the_sample_downloads(spark, medium_dir, decoded_dir, tm
     runs.volume_spike_job(spark, medium_dir, str(tmp_path))
     statement = f"""
     WITH opts AS ({SCORED_SHEETS}), bins AS ({prices_sql.RETURN_HISTOGRAM}),
-         days AS (FROM '{tmp_path}/volume_series/*.parquet')
+         days AS (FROM '{Output(spark, str(tmp_path)).locate("volume_series")}/*.parquet')
     SELECT chart, ticker, series, dt, bin, source, row_no, x, y::DOUBLE AS y
     FROM ({" UNION ALL BY NAME ".join(f"SELECT ticker, {line}" for line in (
         f"1 chart, 'close' series, dt, close y FROM ({prices_sql.LOG_RETURNS})",
@@ -188,7 +191,7 @@ def test_a_rerun_of_the_charts_follows_the_files(spark, downloads):
     assert run_download_charts(spark, *folders).where("ticker = 'TKB'").count() == 4
     (downloads / "books/chain/TKB/options.xlsx").write_bytes(b"no workbook")
     assert run_download_charts(spark, *folders).where("ticker = 'TKB'").isEmpty()
-    rejects = rows_of(spark.read.parquet(f"{downloads}/out/rejects"), "source", "reason")
+    rejects = rows_of(Output(spark, f"{downloads}/out").table("rejects"), "source", "reason")
     assert ("chain/TKB/options.xlsx", "unreadable") in rejects
 
 
@@ -196,7 +199,7 @@ def test_a_rerun_replaces_every_dataset_of_the_report(spark, awkward_dir, small_
     for data_dir in (awkward_dir, small_dir):
         runs.risk_report_job(spark, data_dir, str(tmp_path))
     for name, statement in runs_sql.CHART_DATASETS.items():
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(statement, small_dir))
+        assert_same_rows(Output(spark, str(tmp_path)).table(name), run_sql(statement, small_dir))
 
 
 def test_extra_columns_and_signs_reach_the_export(spark, tmp_path):
@@ -220,11 +223,12 @@ def test_extra_columns_and_signs_reach_the_export(spark, tmp_path):
         ("T2", None, "review", []),
         ("T3", -2.0, "review", [("Note", "late"), ("extras", "more")]),
     ]
-    with next(tmp_path.glob("scores/*.csv")).open(newline="") as file:
+    published = Output(spark, str(tmp_path))
+    with next(Path(published.locate("scores")).glob("*.csv")).open(newline="") as file:
         assert next(csv.reader(file))[-7:] == [
             "risk", "Delta_2", "Note", "RISK_2", awkward, "delta_3", "extras"
         ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/found")) == [("T", "call", 2), ("T", "put", 1)]
+    assert rows_of(published.table("found")) == [("T", "call", 2), ("T", "put", 1)]
 
 
 def test_ledger_of_the_sample_workbooks(spark, medium_dir, decoded_dir):
@@ -245,7 +249,7 @@ def test_capacity_test_times_each_multiple(spark, small_dir, tmp_path):
     timings = run_capacity_test(attached, str(tmp_path), (1, 2, 5))
     assert rows_of(timings, "mult", "rows") == [(n, n * attached.count()) for n in (1, 2, 5)]
     assert sum(row.resid for row in timings.collect()) == pytest.approx(0, abs=1e-9)
-    assert spark.read.csv(f"{tmp_path}/fit", header=True).first().n == "3"
+    assert spark.read.csv(Output(spark, str(tmp_path)).locate("fit"), header=True).first().n == "3"
 
 
 def test_command_line_loads_each_workbook_once(spark, downloads):
@@ -269,4 +273,4 @@ def test_command_line_query(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "price_bar_validation" in capsys.readouterr().out
     main(["query", "price_bar_validation", "--data", small_dir, "--output", str(tmp_path), "--csv"])
-    assert {entry.name for entry in tmp_path.iterdir()} == {"bar_quarantine", "result"}
+    assert {entry.name for entry in tmp_path.glob("_runs/*/*")} == {"bar_quarantine", "result"}

@@ -15,6 +15,7 @@ from strikelens.models.factors import return_factors
 from strikelens.operators.scoring import score_chain
 from strikelens.plans import chain_sql, models, prices_sql, screen_sql, volume_sql
 from strikelens.plans.inputs import MarketData
+from strikelens.sources.sinks import Output
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import TODAY
 
@@ -187,7 +188,7 @@ def test_learned_volatility_beats_the_ticker_median(spark, medium_dir, tmp_path)
     error = (test.pred_iv - test.iv).abs().mean()
     baseline = (test.ticker.map(train.groupby("ticker").iv.median()) - test.iv).abs().mean()
     assert error < 0.5 * baseline
-    reported = spark.read.parquet(f"{tmp_path}/metrics").first()
+    reported = Output(spark, str(tmp_path)).table("metrics").first()
     assert tuple(reported) == pytest.approx((len(test), error, baseline), rel=1e-9)
 
 
@@ -223,7 +224,7 @@ def test_spike_forecast_ranks_and_is_calibrated(spark, medium_dir, tmp_path):
     area = (spikes[:, None] > calm).mean()
     assert area > 0.7
     assert known.prob.mean() == pytest.approx(known.next_spike.mean(), abs=0.02)
-    reported = spark.read.parquet(f"{tmp_path}/metrics").first()
+    reported = Output(spark, str(tmp_path)).table("metrics").first()
     assert reported.area_under_roc == pytest.approx(area, abs=0.005)
 
 

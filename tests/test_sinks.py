@@ -1,11 +1,20 @@
 """What is written reads back unchanged. The awkward text is made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from strikelens.sources.sinks import read_csv, write_csv, write_partitioned_chain, write_table
+from strikelens.sources.sinks import (
+    Output,
+    first_writer,
+    read_csv,
+    read_partitioned_chain,
+    write_csv,
+    write_partitioned_chain,
+    write_table,
+)
 from strikelens.sources.tables import read_table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -24,7 +33,8 @@ def test_csv_loses_nothing(spark, tmp_path):
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     write_csv(spark.range(100), str(tmp_path))
     assert rows_of(write_csv(spark.range(2, numPartitions=1), str(tmp_path))) == [(0,), (1,)]
-    assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["id\n0\n1\n"]
+    files = Path(Output(spark, str(tmp_path)).locate()).glob("*.csv")
+    assert [file.read_text() for file in files] == ["id\n0\n1\n"]
 
 
 def test_replaced_output_is_kept_even_if_the_rerun_fails(spark, tmp_path):
@@ -34,8 +44,18 @@ def test_replaced_output_is_kept_even_if_the_rerun_fails(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         write_table(spark.range(1).select(F.raise_error("stopped").cast("long")), folder)
     assert rows_of(write_table(spark.range(2), folder)) == [(0,), (1,)]
-    kept = (marker.parent for marker in tmp_path.glob("_superseded/scores-*/_SUCCESS"))
-    assert sorted(spark.read.parquet(str(version)).count() for version in kept) == [1, 3]
+    kept = [*(run.folder for run in Output(spark, folder).history()), folder]
+    assert [spark.read.parquet(version).count() for version in kept] == [2, 1, 3]
+
+
+def test_a_stopped_write_can_be_repeated_but_a_finished_one_cannot(spark, tmp_path):
+    folder = tmp_path / "load"
+    first_writer(spark.range(3), str(folder)).save()
+    with pytest.raises(FileExistsError):
+        first_writer(spark.range(2), str(folder))
+    (folder / "_SUCCESS").unlink()
+    first_writer(spark.range(2), str(folder)).save()
+    assert spark.read.parquet(str(folder)).count() == 2
 
 
 @pytest.mark.parametrize("name", ["notes.txt", "rate=0.04.txt", "part-one.docx", "a=1/b", ".own"])
@@ -61,5 +81,23 @@ def test_partitioned_chain_keeps_every_row(spark, awkward_dir, tmp_path):
     write_partitioned_chain(quotes.withColumn("type", F.lit("stale")), str(tmp_path))
     stored = write_partitioned_chain(quotes, str(tmp_path))
     assert_same_rows(stored, quotes.replace("", None, "type"))
-    one_partition = spark.read.parquet(f"{tmp_path}/type=put/exp=2024-11-14")
+    folder = Output(spark, str(tmp_path)).locate()
+    one_partition = spark.read.parquet(f"{folder}/type=put/exp=2024-11-14")
     assert one_partition.count() == quotes.where("type = 'put' AND exp = '2024-11-14'").count() > 0
+
+
+def test_one_partition_is_read_without_the_others(spark, awkward_dir, tmp_path):
+    quotes = read_table(spark, awkward_dir, "option_quotes")
+    write_partitioned_chain(quotes, str(tmp_path), "chain")
+    for file in tmp_path.rglob("type=call/*/*.parquet"):
+        file.write_text("damaged on purpose")
+    stored, wanted = read_partitioned_chain(spark, str(tmp_path), "chain"), "type = 'put'"
+    assert stored.dtypes == quotes.dtypes
+    assert rows_of(stored.where(wanted), "quote_id") == rows_of(quotes.where(wanted), "quote_id")
+
+
+def test_an_empty_chain_replaces_a_full_one(spark, awkward_dir, tmp_path):
+    quotes = read_table(spark, awkward_dir, "option_quotes")
+    for rows in (quotes, quotes.limit(0)):
+        write_partitioned_chain(rows, str(tmp_path))
+    assert read_partitioned_chain(spark, str(tmp_path)).isEmpty()

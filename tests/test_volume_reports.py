@@ -5,6 +5,7 @@ import csv
 import gzip
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from strikelens.operators.volume import volume_series
 from strikelens.plans import ingest, runs
 from strikelens.sources.archive import unpack_archive
+from strikelens.sources.sinks import Output
 from strikelens.sources.volume_reports import read_volume_files, read_volume_folder
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
@@ -104,5 +106,7 @@ def test_sample_files(spark, medium_dir, tmp_path):
             runs.volume_spike_job(spark, medium_dir, str(tmp_path)), volume_series(expected)
         )
     tables = ["latest_volume", "rejects", "volume_series"]
-    assert {entry.name for entry in tmp_path.iterdir()} == {*tables, "_superseded"}
-    assert sorted(kept.name.split("-")[0] for kept in tmp_path.glob("_superseded/*")) == tables
+    history = Output(spark, str(tmp_path)).history()
+    assert [run.state for run in history] == ["current", "superseded"]
+    for run in history:
+        assert sorted(entry.name for entry in Path(run.folder).iterdir()) == tables

@@ -5,7 +5,18 @@ from unittest.mock import Mock
 
 import pytest
 
-from strikelens.workspace import fill_cores, materialize, scratch_folder, shared_folder, spread
+from strikelens.workspace import (
+    Relay,
+    fill_cores,
+    materialize,
+    scratch_folder,
+    scratch_space,
+    shared_folder,
+    side_by_side,
+    spread,
+    stored,
+)
+from tests.stopping import Stopped
 
 
 def unconfigured_session(master: str) -> Mock:
@@ -52,3 +63,27 @@ def test_spreading_never_narrows_a_stage(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() >= cores
     assert spread(spark.range(100, numPartitions=9 * cores)).rdd.getNumPartitions() == 9 * cores
+
+
+def local(folder: str) -> Path:
+    return Path(folder.removeprefix("file:"))
+
+
+def test_a_scratch_space_holds_the_tables_of_all_threads_and_only_it_is_removed(spark):
+    outside = stored(spark.range(3))
+    with pytest.raises(Stopped), scratch_space(spark) as folder:
+        stored(spark.range(1))
+        side_by_side(spark, lambda: stored(spark.range(1)), lambda: stored(spark.range(1)))
+        assert len(list(local(folder).iterdir())) == 3
+        raise Stopped
+    assert not local(folder).exists()
+    assert outside.count() == 3 and not scratch_folder(spark, "later").startswith(folder)
+
+
+def test_a_relay_keeps_only_its_latest_table(spark):
+    with scratch_space(spark) as folder:
+        relay = Relay(spark.range(1))
+        for _ in range(4):
+            relay.advance(lambda rows: stored(rows.union(rows)))
+            assert len(list(local(folder).rglob("_SUCCESS"))) == 1
+        assert relay.rows.count() == 16
