@@ -38,10 +38,10 @@ def _reasons(faults: Mapping[str, Column]) -> Column:
     return F.array(*(F.when(found, name) for name, found in faults.items()))
 
 
-def quote_faults(attached: DataFrame) -> DataFrame:
-    """One row per quote and ``reason`` for which some of its risk flags can't be trusted."""
+def _quote_checks() -> dict[str, Column]:
+    """What can be wrong with a quote that carries its market state."""
     bid, ask = F.col("bid"), F.col("ask")
-    faults = {
+    return {
         "bad_type": _fails(F.col("type").isin(*OPTION_TYPES)),
         "bad_strike": _fails(F.col("k") > 0),
         "no_expiry": F.isnull("exp"),
@@ -52,6 +52,16 @@ def quote_faults(attached: DataFrame) -> DataFrame:
         "no_iv": _fails(F.col("iv") > 0),
         "no_liquidity": F.isnull("oi") | F.isnull("opt_vol"),
     }
+
+
+def is_sound_quote() -> Column:
+    """Whether a quote has none of the ``quote_faults``, so that its label can be trusted."""
+    return ~F.greatest(*_quote_checks().values())
+
+
+def quote_faults(attached: DataFrame) -> DataFrame:
+    """One row per quote and ``reason`` for which some of its risk flags can't be trusted."""
+    faults = _quote_checks()
     faulty = attached.where(F.greatest(*faults.values()))
     return faulty.withColumn("reason", F.explode(_reasons(faults))).dropna(subset=["reason"])
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strikelens.operators import (
     diagnostics,
+    hedging,
     prices,
     regression,
     statistics,
@@ -77,6 +78,11 @@ def itm_probability_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.backtest_itm_probability(MarketData(spark, data_dir).rolling())
 
 
+def delta_hedge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's gains and losses from selling calls at model value and hedging them daily."""
+    return hedging.hedge_summary(hedging.hedge_errors(MarketData(spark, data_dir).rolling()))
+
+
 def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's volatility once outlying returns are removed."""
     return volatility.clipped_volatility(MarketData(spark, data_dir).returns())

@@ -91,6 +91,32 @@ SELECT strike_pct, least(floor(10 * itm_prob), 9)::INT AS bucket, count(*) AS n,
        count(*) FILTER (end_close > k) AS n_hits, avg(itm_prob) AS avg_prob
 FROM ({valued(_TRIAL_CALLS, "close", "vol60")}) GROUP BY ALL"""
 
+_HEDGE_DAYS = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY dt) AS place
+    FROM ({ROLLING_VOLATILITY})
+)
+SELECT sale.ticker, sale.dt AS sold, held.place - sale.place AS day, held.close, sale.close AS k,
+       sale.vol60, (max(held.dt) OVER path - held.dt) / 365e0 AS t, 'call' AS type, 0.045e0 AS rf
+FROM numbered AS sale JOIN numbered AS held
+    ON held.ticker = sale.ticker AND held.place BETWEEN sale.place AND sale.place + 20
+WHERE sale.vol60 > 0 WINDOW path AS (PARTITION BY sale.ticker, sale.dt)
+QUALIFY count(*) OVER path = 21 AND min(held.close) OVER path > 0"""
+HEDGE_ERRORS = f"""
+SELECT ticker, count(*) AS n, avg(error) AS avg_error, stddev_samp(error) AS sd_error,
+       min(error) AS worst_error
+FROM (
+    SELECT ticker, sum((option_flow - bought * close) * exp(rf * t) / k) AS error
+    FROM (
+        SELECT *,
+               CASE day WHEN 0 THEN bs WHEN 20 THEN -greatest(close - k, 0) ELSE 0 END
+                   AS option_flow,
+               if(day < 20, delta, 0)
+                   - lag(delta, 1, 0) OVER (PARTITION BY ticker, sold ORDER BY day) AS bought
+        FROM ({valued(_HEDGE_DAYS, "close", "vol60")})
+    ) GROUP BY ticker, sold
+) GROUP BY ticker"""
+
 CLIPPED_VOLATILITY = f"""
 WITH RECURSIVE passes AS (
     SELECT ticker, count(*) AS n, 0 AS rounds, list(ret) AS kept

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from strikelens.functions.flags import FLAG_NAMES
 from strikelens.jobs import charts, screen
+from strikelens.operators.alternatives import safer_alternatives
 from strikelens.operators.quotes import clean_quotes
 from strikelens.operators.reports import partition_summary
 from strikelens.operators.scoring import score_chain
 from strikelens.operators.sheets import SHEET_ROW, SheetOptions
 from strikelens.plans.inputs import MarketData
 from strikelens.sources.archive import unpack_archive
-from strikelens.sources.sinks import write_partitioned_chain
+from strikelens.sources.sinks import write_csv, write_partitioned_chain
 from strikelens.sources.tables import read_table
 from strikelens.workspace import fill_cores, scratch_folder, side_by_side
 
@@ -108,6 +109,16 @@ def scored_chain_export(spark: SparkSession, data_dir: str, output: str | None =
     return screen.export_scores(scored, ("quote_id",), output)
 
 
+def safer_alternatives_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export each flagged contract with the nearest one that passes the screen on sound data."""
+    output = output or scratch_folder(spark, "safer-alternatives")
+    data = MarketData(spark, data_dir)
+    scored = score_chain(data.contracts(), data.market())
+    return write_csv(safer_alternatives(scored), output, "alternatives")
+
+
 def chain_partitioned_write(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

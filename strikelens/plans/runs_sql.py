@@ -1,6 +1,6 @@
 """What the jobs in ``runs`` that start from tables return, stated in DuckDB's SQL."""
 
-from strikelens.plans import prices_sql, screen_sql, volume_sql
+from strikelens.plans import chain_sql, prices_sql, screen_sql, volume_sql
 from strikelens.plans.ingest_sql import EXTRA_CELLS, TYPED_CONTRACTS
 from strikelens.plans.screen_sql import FLAGS, QUOTES, SCENARIOS, STRESSED_QUOTES, stressed
 
@@ -22,6 +22,20 @@ SELECT quote_id, ticker, name, type, exp, k, last_trade, last_px, bid, ask, chg,
        prem, iv_gap, {FLAGS}, score, risk
 FROM ({STRESSED_QUOTES})"""
 
+SAFER_ALTERNATIVES = f"""
+WITH labelled AS ({chain_sql.SCORED_CONTRACTS}), candidates AS (
+    FROM labelled ANTI JOIN ({screen_sql.QUOTE_FAULTS}) USING (quote_id) WHERE risk = 'review'
+)
+SELECT own.ticker, own.name, own.score, own.risk, alt.name AS alt_name, alt.exp AS alt_exp,
+       alt.k AS alt_k, alt.score AS alt_score, alt.mid - own.mid AS extra_cost
+FROM labelled AS own LEFT JOIN candidates AS alt
+    ON alt.ticker = own.ticker AND alt.type = own.type
+    AND alt.exp >= if(own.k IS NULL, NULL, own.exp)
+WHERE own.risk != 'review'
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY own.ticker, own.name ORDER BY alt.exp, abs(alt.k - own.k), alt.score, alt.name
+)"""
+
 PARTITION_SUMMARY = f"""
 SELECT nullif(type, '') AS type, exp, count(*) AS n, count(DISTINCT ticker) AS n_tickers,
        sum(oi) AS tot_oi

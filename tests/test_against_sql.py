@@ -37,6 +37,7 @@ STATEMENTS = {
     prices.price_history_gaps: prices_sql.HISTORY_GAPS,
     prices.market_beta_fit: prices_sql.MARKET_BETA,
     prices.itm_probability_backtest: prices_sql.ITM_BACKTEST,
+    prices.delta_hedge_backtest: prices_sql.HEDGE_ERRORS,
     prices.clipped_volatility: prices_sql.CLIPPED_VOLATILITY,
     prices.ewma_volatility: prices_sql.EWMA_VOLATILITY,
     prices.corporate_action_history: prices_sql.CORPORATE_ACTIONS,
@@ -88,6 +89,7 @@ STATEMENTS = {
     runs.extra_columns_export_job: runs_sql.SHEETS_WITH_EXTRAS,
     runs.risk_report_job: runs_sql.CHART_MANIFEST,
     runs.scored_chain_export: runs_sql.SCORED_EXPORT,
+    runs.safer_alternatives_job: runs_sql.SAFER_ALTERNATIVES,
     runs.chain_partitioned_write: runs_sql.PARTITION_SUMMARY,
     loads.price_bars_merge: loads_sql.STORED_BARS,
     loads.current_chain_upsert: loads_sql.STORED_CONTRACTS,
