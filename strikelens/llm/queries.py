@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from strikelens.llm.columns import document_key, text_or_empty
 from strikelens.llm.decontamination import flag_contaminated
+from strikelens.llm.infilling import rearrange, restored
 from strikelens.llm.language_id import identify_languages, train_language_model
 from strikelens.llm.license_templates import standard_templates
 from strikelens.llm.licenses import scan_licenses
 from strikelens.llm.line_dedup import drop_repeated_lines
+from strikelens.llm.list_digests import id_list_digests
 from strikelens.llm.neighbours import build_index, nearest_neighbours
 from strikelens.llm.packing import pack_documents
 from strikelens.llm.pii import find_personal_data, train_span_model
 from strikelens.llm.pii_candidates import STRICT_GENERATORS
 from strikelens.llm.pii_examples import made_up_examples
+from strikelens.llm.prefix_trie import PrefixTrie, build_prefix_trie
+from strikelens.llm.quality import judge_quality, measure_documents, train_quality_model
 from strikelens.llm.segmentation import PieceVocabulary
 from strikelens.llm.simhash import near_duplicate_clusters, near_duplicate_groups
 from strikelens.llm.tables import read_table
@@ -104,6 +108,31 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(lengths.join(near_duplicate_clusters(docs), "doc"))
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the output and of its undoing."""
+    rearranged = rearrange(read_table(spark, data_dir, "documents"))
+    return rearranged.select(
+        *"doc_id n form prefix_chars middle_chars".split(),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opening of the conversations, with who shares it and the tokens that sharing saves."""
+    return trie_report(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main rule statistics, and whether it is good enough to keep."""
+    measured = measure_documents(read_table(spark, data_dir, "documents"))
+    model = train_quality_model(measured, read_table(spark, data_dir, "labels"))
+    return judge_quality(measured, model).select(
+        *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words".split(),
+        *"base_failed kept anomaly_score".split(),
+    )
+
+
 QUERIES = (
     language_id,
     embedding_neighbours,
@@ -115,9 +144,21 @@ QUERIES = (
     line_dedup,
     toxicity,
     sequence_packing,
+    fill_in_middle,
+    conversation_trie,
+    quality_rules,
 )
 
 
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes, named by least member and depth, with a digest of the conversations they end."""
+    digests = id_list_digests(trie.ends, "node", "conv_id")
+    return trie.nodes.join(digests, "node", "left").select(
+        *"conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split(),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model learned from ``docs`` and the folder's labels, but for a fifth kept for testing."""
     labels = read_table(docs.sparkSession, data_dir, "labels")

@@ -1,4 +1,4 @@
-"""What two of the corpus queries return, stated by brute force in DuckDB's SQL."""
+"""What some of the corpus queries return, stated by brute force in DuckDB's SQL."""
 
 
 def _words(table: str, key: str) -> str:
@@ -60,3 +60,61 @@ WITH lines AS (
 )
 SELECT doc_id, rebuilt.text, coalesce(n_removed_lines, 0) AS n_removed_lines
 FROM documents LEFT JOIN rebuilt USING (doc_id)"""
+
+INFILLING_CUTS = r"""
+WITH drawn AS (
+    SELECT doc_id, text, regexp_extract_all(text, '[^\n]*\n|[^\n]+') AS units, len(units) AS n,
+           [('0x' || substr(sha256(concat('7:', doc_id)), 1 + 8 * i, 8))::BIGINT FOR i IN range(4)]
+               AS draws
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+), parts AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+           coalesce(array_to_string(units[1:cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(units[cuts[2] + 1:], ''), '') AS tail,
+           CASE WHEN text = '' OR regexp_matches(text, '<[PSM]>') THEN 'plain'
+                WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+                        ELSE text END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM parts"""
+
+
+def trie_nodes(conversations: str) -> str:
+    """The trie of a statement with one row per ``conv_id`` and the list of its ``turns``."""
+    return rf"""
+    WITH prefixes AS (
+        SELECT conv_id, turns, unnest(range(len(turns) + 1)) AS depth FROM ({conversations})
+    ), nodes AS (
+        SELECT turns[1:depth] AS node, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+               count(DISTINCT turns[depth + 1]) AS n_children,
+               string_agg(conv_id, ',' ORDER BY conv_id) FILTER (len(turns) = depth) AS ends
+        FROM prefixes GROUP BY ALL
+    ), subtrees AS (
+        SELECT node[1:above] AS node, count(*) FILTER (n_children = 0) AS n_leaves,
+               sum((n_convs - 1) * words)::BIGINT AS saved_tokens
+        FROM (
+            SELECT *, unnest(range(depth + 1)) AS above,
+                   len(regexp_extract_all(coalesce(node[-1].text, ''), '[^ \x09-\x0D]+')) AS words
+            FROM nodes
+        ) GROUP BY ALL
+    )
+    SELECT own.conv_id, own.depth, parent.conv_id AS parent_conv_id, own.n_convs, own.n_children,
+           n_leaves, saved_tokens, sha256(coalesce(own.ends, '')) AS ends_sha256
+    FROM nodes AS own JOIN subtrees USING (node)
+    LEFT JOIN nodes AS parent ON parent.node = own.node[1:-2] AND parent.depth = own.depth - 1"""
+
+
+CONVERSATION_TRIE = trie_nodes("""
+    SELECT conv_id,
+           list({role: role, text: text} ORDER BY turn NULLS FIRST,
+                sha256(concat_ws(':', length(role), role, text))) AS turns
+    FROM (
+        SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+        FROM conversations
+    ) GROUP BY conv_id""")

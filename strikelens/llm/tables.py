@@ -6,7 +6,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>",
     "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, toxic int",
+    "labels": "doc_id bigint, toxic int, quality int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
