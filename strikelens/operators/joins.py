@@ -43,7 +43,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     table = materialize(table)
     if measured_bytes(table) <= broadcast_limit(facts.sparkSession):
         return null_safe_join(facts, F.broadcast(table), keys, how)
-    return _salted_join(facts, table, keys, how)
+    return salted_join(facts, table, keys, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -65,7 +65,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(shares.where(F.col("_shares") > 1))
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that splits each hot key into pieces of a quarter of a task's fair share.
 
     Spark's own skew handling steps back when a later grouping could reuse the join's partitioning,
