@@ -19,6 +19,7 @@ from strikelens.workspace import stored
 
 _ROOT = bytes(16)
 _HALVES = ("high", "low")
+_TURN_ORDER = ("turn", "content", "serial")
 _ROLLED_UP = ("n_leaves", "saved_tokens")
 
 
@@ -69,11 +70,7 @@ def build_prefix_trie(
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
     serial = F.monotonically_increasing_id().alias("serial")
     digested = stored(conversations.select("conv_id", "turn", content, words, serial))
-    paths = stored(
-        _turn_nodes(digested, slice_turns).unionByName(
-            _roots(digested, conv_ids), allowMissingColumns=True
-        )
-    )
+    paths = _paths(digested, conv_ids, slice_turns)
     turns = conversations.select(content, role.alias("role"), text.alias("text"))
     return PrefixTrie(
         _described_nodes(paths, task_nodes),
@@ -82,49 +79,78 @@ def build_prefix_trie(
     )
 
 
-def _roots(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """The first step of each conversation's path, with all its ``turns_left``."""
-    listed = turns.select("conv_id", F.lit(1).alias("turns"))
+def _paths(turns: DataFrame, conv_ids: DataFrame | None, slice_turns: int) -> DataFrame:
+    """Each ``node`` of each conversation from the root on, with its ``turns_left`` from there."""
+    listed = turns.select("conv_id", F.lit(1).alias("length"))
     if conv_ids is not None:
         listed = listed.union(conv_ids.select("conv_id", F.lit(0)))
-    place = {"node": F.lit(_ROOT), "top": F.lit(_ROOT), "depth": F.lit(0), "words": F.lit(0)}
-    return listed.groupBy("conv_id").agg(F.sum("turns").alias("turns_left")).withColumns(place)
-
-
-def _turn_nodes(turns: DataFrame, slice_turns: int) -> DataFrame:
-    """For each turn the ``node`` that it leads to, its ``parent``, and the ``top`` at depth 1."""
-    depth = F.col("pos")
-    steps = {f"node_{half}": F.xxhash64(F.lit(half), depth, "content") for half in _HALVES}
-    steps |= {f"top_{half}": steps[f"node_{half}"] * (depth == 1).cast("int") for half in _HALVES}
-    sliced = number_rows(turns, ["conv_id"], ["turn", "content", "serial"]).withColumns(
-        {"slice": F.floor((depth - 1) / slice_turns), **steps}
+    lengths = listed.groupBy("conv_id").agg(F.sum("length").alias("length"))
+    unusual = stored(lengths.where(~F.col("length").between(1, slice_turns)))
+    if unusual.where("length > 0").isEmpty():
+        steps = stored(_node_ids(_in_one_slice(turns)))
+    else:
+        marked, is_long = lookup(turns, unusual, ["conv_id"]), F.isnotnull("length")
+        sliced = _node_ids(_in_slices(marked.where(is_long), slice_turns))
+        steps = stored(sliced.union(_node_ids(_in_one_slice(marked.where(~is_long)))))
+
+    starts = steps.where("depth = 1").selectExpr("conv_id", "turns_left + 1 AS turns_left")
+    root = {"node": F.lit(_ROOT), "top": F.lit(_ROOT), "depth": F.lit(0), "words": F.lit(0)}
+    at_root = starts.union(unusual.where("length = 0")).withColumns(root)
+    return steps.unionByName(at_root, allowMissingColumns=True)
+
+
+def _turn_hashes() -> dict[str, Column]:
+    """What the turn at ``pos`` adds to the id of a ``node``, and of its ``top`` at depth 1."""
+    hashes = {f"node_{half}": F.xxhash64(F.lit(half), "pos", "content") for half in _HALVES}
+    is_first = (F.col("pos") == 1).cast("int")
+    return hashes | {f"top_{half}": hashes[f"node_{half}"] * is_first for half in _HALVES}
+
+
+def _in_one_slice(turns: DataFrame) -> DataFrame:
+    """``_in_slices`` for conversations that fit one, which takes a single shuffle."""
+    conversation = Window.partitionBy("conv_id")
+    return turns.select(
+        "*",
+        F.row_number().over(conversation.orderBy(*_TURN_ORDER)).cast("long").alias("pos"),
+        F.count("*").over(conversation).alias("group_n"),
+        F.lit(0).alias("slice"),
+        *(F.lit(0).alias(f"carry_{name}") for name in _turn_hashes()),
     )
 
+
+def _in_slices(turns: DataFrame, slice_turns: int) -> DataFrame:
+    """Number the turns, and add their ``slice`` and the XOR of the hashes of all earlier slices."""
+    numbered = number_rows(turns, ["conv_id"], _TURN_ORDER)
+    sliced = numbered.withColumn("slice", F.floor((F.col("pos") - 1) / slice_turns))
+    hashes = {f"carry_{name}": own for name, own in _turn_hashes().items()}
     earlier_slices = Window.partitionBy("conv_id").orderBy("slice")
     carries = (
-        sliced.where(F.col("group_n") > slice_turns)
-        .groupBy("conv_id", (F.col("slice") + 1).alias("slice"))
-        .agg(*(F.bit_xor(name).alias(name) for name in steps))
-        .withColumns({f"carry_{name}": F.bit_xor(name).over(earlier_slices) for name in steps})
-        .drop(*steps)
+        sliced.groupBy("conv_id", (F.col("slice") + 1).alias("slice"))
+        .agg(*(F.bit_xor(own).alias(name) for name, own in hashes.items()))
+        .withColumns({name: F.bit_xor(name).over(earlier_slices) for name in hashes})
     )
-    so_far = Window.partitionBy("conv_id", "slice").orderBy(depth)
+    return lookup(sliced, carries, ["conv_id", "slice"])
+
+
+def _node_ids(sliced: DataFrame) -> DataFrame:
+    """For each turn the ``node`` that it leads to, its ``parent`` and its ``top``."""
+    so_far, hashes = Window.partitionBy("conv_id", "slice").orderBy("pos"), _turn_hashes()
     ids = {
-        name: F.bit_xor(name).over(so_far).bitwiseXOR(F.zeroifnull(f"carry_{name}"))
-        for name in steps
+        name: F.bit_xor(own).over(so_far).bitwiseXOR(F.zeroifnull(f"carry_{name}"))
+        for name, own in hashes.items()
     }
     for half in _HALVES:
-        ids[f"parent_{half}"] = ids[f"node_{half}"].bitwiseXOR(F.col(f"node_{half}"))
+        ids[f"parent_{half}"] = ids[f"node_{half}"].bitwiseXOR(hashes[f"node_{half}"])
 
     def as_bytes(name: str) -> Column:
-        halves = (F.lpad(F.hex(ids[f"{name}_{half}"]), 16, "0") for half in _HALVES)
+        halves = (F.lpad(F.hex(f"{name}_{half}"), 16, "0") for half in _HALVES)
         return F.unhex(F.concat(*halves)).alias(name)
 
-    return lookup(sliced, carries, ["conv_id", "slice"]).select(
+    return sliced.withColumns(ids).select(
         *"conv_id content words".split(),
         *map(as_bytes, ("node", "parent", "top")),
-        depth.alias("depth"),
-        (F.col("group_n") - depth).alias("turns_left"),
+        F.col("pos").alias("depth"),
+        (F.col("group_n") - F.col("pos")).alias("turns_left"),
     )
 
 
