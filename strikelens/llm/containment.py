@@ -10,7 +10,8 @@ from strikelens.llm.columns import (
     shingles,
     text_or_empty,
 )
-from strikelens.llm.staging import broadcast_within, filter_documents
+from strikelens.llm.staging import filter_documents, join_index
+from strikelens.operators.joins import measured_bytes
 from strikelens.workspace import stored
 
 
@@ -42,13 +43,14 @@ def verify_containment(
     """The ``candidates``, pairs of ``doc`` and ``target``, that reach ``threshold``.
 
     ``targets`` has the ``shingles`` of each ``target``. Shingles are compared as text, not by
-    hash, and a document is read once however many candidates it has. The result adds
+    hash, and a document is read once however many candidates it has. They meet by document and
+    shingle, so only candidates are compared and no shingle is a frequent key. The result adds
     ``containment``, and ``first_word``, the position from 0 of the first shingle in common.
     """
     candidates = stored(candidates.select("doc", "target"))
     distinct = targets.select("target", F.array_distinct("shingles").alias("shingles"))
-    wanted = distinct.select(
-        "target", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    wanted = join_index(candidates, distinct, ["target"], broadcast_bytes).select(
+        "doc", "target", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     present = (
         filter_documents(docs.select("doc_id", "text"), candidates, keep=True)
@@ -58,12 +60,14 @@ def verify_containment(
         )
         .select("doc", F.posexplode_outer("shingles").alias("word", "shingle"))
     )
+    known = distinct.select(F.explode("shingles").alias("shingle"))
+    if measured_bytes(known) <= broadcast_bytes:
+        present = present.join(F.broadcast(known), "shingle", "left_semi")
     return (
-        present.join(broadcast_within(wanted, broadcast_bytes), "shingle")
+        present.join(wanted.hint("merge"), ["doc", "shingle"])
         .groupBy("doc", "target", "size")
-        .agg(F.count_distinct("shingle").alias("shared"), F.min("word").alias("first_word"))
+        .agg(F.size(F.collect_set("shingle")).alias("shared"), F.min("word").alias("first_word"))
         .where(F.col("shared") >= least_shared(F.col("size"), threshold))
-        .join(candidates, ["doc", "target"], "left_semi")
         .withColumn("containment", F.col("shared") / F.col("size"))
         .select("doc", "target", "containment", "first_word")
     )

@@ -1,21 +1,22 @@
 """Finding the short items of a test set inside long documents, by size-partitioned MinHash.
 
 A long document that holds a short item is hardly similar to it, so no single MinHash setting finds
-both. As in Zhu et al., "LSH Ensemble", 2016, the sets are partitioned by size, and the containment
-threshold is turned into settings for each partition:
+both. As in Zhu et al., "LSH Ensemble", 2016, the items are partitioned by size, and the containment
+threshold is turned into settings for each partition on its own:
 
-* A document's signature is its k smallest shingle hashes, where k is a fixed share of the upper
-  bound of its partition. Each of its shingles is in the signature with at least that chance.
-* The lower bound of an item's partition gives the fewest shingles that a match shares, and so the
-  number of signature values that must collide before the pair is verified.
+* A document's signature for a partition is the MinHash of each window of so many shingles. That
+  value is one of an item's with a chance equal to the share of the window that the item contains.
+* The larger a partition's items, the wider its windows can be, and the shorter its signature.
+* A pair is verified once it has as many collisions as a leak at the threshold is all but sure of.
 
-An item shorter than a shingle is looked up whole, among the documents' shingles of its own width.
+Items of fewer words than a shingle occur by chance in clean text. They are looked up whole, and are
+reported apart from the leaks.
 """
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,57 +29,93 @@ from strikelens.llm.columns import (
     shingles,
     text_or_empty,
 )
-from strikelens.llm.containment import as_targets, least_shared, verify_containment
+from strikelens.llm.containment import as_targets, verify_containment
 from strikelens.llm.staging import (
     INDEX_BROADCAST_BYTES,
-    broadcast_within,
     filter_documents,
+    join_index,
     update_documents,
 )
 
-# Each size partition reaches this many times as far as the one before it.
-_PARTITION_RATIO = 1.125
+# Partition n has the items of 2 ** n distinct shingles up to twice that; no array is longer.
+_PARTITIONS = 31
+
+
+class Signing(NamedTuple):
+    """The ``window`` of a partition's signature, and the ``collisions`` that make a candidate."""
+
+    window: int
+    collisions: int
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """An item has leaked into a document that holds ``threshold`` of its distinct shingles.
 
-    Case and punctuation don't count. ``miss_rate`` bounds the chance that such a pair is not
-    found. The items are broadcast up to ``broadcast_bytes``, and joined by shuffle beyond it.
+    Case and punctuation don't count. ``miss_rate`` bounds the chance that such a pair is not found,
+    however the item's words were changed, left out, interrupted or moved about. Items shorter than
+    a shingle contaminate a document only if ``short_items_count``. The items are broadcast up to
+    ``broadcast_bytes``, and joined by a salted shuffle beyond it.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-6
     broadcast_bytes: int = INDEX_BROADCAST_BYTES
+    short_items_count: bool = False
+
+    def signing(self, partition: int) -> Signing:
+        """The widest windows that keep the ``miss_rate`` for all items of a partition.
+
+        Each break in a copy loses the shingles that span it, so a leak has few unbroken runs, and
+        only the windows at the two ends of a run can be partly filled.
+        """
+        shared = math.ceil(self.threshold * 2**partition - 1e-9)
+        lost = math.floor((1 - self.threshold) * (2 ** (partition + 1) - 1) + 1e-9)
+        ends = 2 * (1 + lost // (self.shingle_words - 1) if self.shingle_words > 1 else shared)
+
+        def sure_collisions(window: int) -> int:
+            filled = math.ceil((shared - ends * (window - 1)) / window)
+            touched = shared // window + ends
+            return max(filled, sure_hits(touched, shared / window / touched, self.miss_rate))
+
+        window = 1
+        while sure_collisions(2 * window):
+            window *= 2
+        return Signing(window, sure_collisions(window))
 
 
 def flag_contaminated(
     docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``item_ids`` and the best ``containment``.
-
-    ``items`` has ``item_id`` and ``text``. Null and wordless texts match nothing, on either side.
-    An item shorter than a shingle matches wherever all its words stand in a row. Repeated items
-    are listed once, null and repeated document ids pass through, and a clean document has no
-    ``containment``.
+    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``item_ids``, the best ``containment``
+    and ``short_item_ids``.
+
+    ``items`` has ``item_id`` and ``text``. Null and wordless texts match nothing, on either side,
+    and texts of any length are searched whole. An item shorter than a shingle is listed wherever
+    all its words stand in a row. Repeated items are listed once, null and repeated document ids
+    pass through, and a document without leaks has no ``containment``. Without items all documents
+    are clean, and without documents the result is empty.
     """
-    per_document = (
-        find_leaks(docs, items, search)
-        .groupBy("doc")
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("containment").alias("containment"),
-        )
+    targets = _targets(items, search)
+    item_id, is_leak = F.col("item_id"), F.isnotnull("containment")
+    matches = _leaks(docs, targets, search).unionByName(
+        _short_matches(docs, targets, search), allowMissingColumns=True
+    )
+    per_document = matches.groupBy("doc").agg(
+        F.bool_or(is_leak | F.lit(search.short_items_count)).alias("contaminated"),
+        F.sort_array(F.collect_set(F.when(is_leak, item_id))).alias("item_ids"),
+        F.max("containment").alias("containment"),
+        F.sort_array(F.collect_set(F.when(~is_leak, item_id))).alias("short_item_ids"),
     )
     flagged = update_documents(
         docs.select("doc_id", "text"),
         per_document,
         lambda found: {
-            "contaminated": found.isNotNull(),
+            "contaminated": found["contaminated"].eqNullSafe(True),
             "item_ids": F.coalesce(found["item_ids"], F.array()),
             "containment": found["containment"],
+            "short_item_ids": F.coalesce(found["short_item_ids"], F.array()),
         },
     )
     return flagged.drop("text")
@@ -88,101 +125,92 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``flag_contaminated`` finds clean."""
-    return filter_documents(docs, find_leaks(docs, items, search), keep=False)
+    targets = _targets(items, search)
+    contaminated = _leaks(docs, targets, search).select("doc")
+    if search.short_items_count:
+        contaminated = contaminated.union(_short_matches(docs, targets, search).select("doc"))
+    return filter_documents(docs, contaminated, keep=False)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Each verified pair: the key ``doc``, ``item_id``, ``containment`` and ``first_word``."""
-    targets = as_targets(items, F.struct("item_id"), search.shingle_words)
-    width = F.size(F.split(F.get("shingles", 0), " "))
-    long = targets.where(width == search.shingle_words)
-    short = targets.where(width < search.shingle_words)
-    verified = verify_containment(
-        docs,
-        long,
-        candidate_pairs(docs, long, search),
-        shingle_words=search.shingle_words,
-        threshold=search.threshold,
-        broadcast_bytes=search.broadcast_bytes,
-    )
-    if widths := [row[0] for row in short.select(width).distinct().collect()]:
-        verified = verified.unionByName(_whole_matches(docs, short, widths, search))
-    return verified.select("doc", "target.item_id", "containment", "first_word")
+    return _leaks(docs, _targets(items, search), search)
 
 
 def candidate_pairs(docs: DataFrame, targets: DataFrame, search: LeakSearch) -> DataFrame:
-    """The pairs of ``doc`` and ``target`` with as many collisions as their partitions ask for."""
+    """The pairs of ``doc`` and ``target`` with as many collisions as their partition asks for."""
     hashes = F.array_distinct("hashes")
-    lower_bound = F.least(_partition_bound(F.size(hashes), F.floor), F.size(hashes))
-    targets = targets.withColumn("shared", least_shared(lower_bound, search.threshold).cast("int"))
-    # There are under 200 partitions, whatever the items.
-    partitions = [row.shared for row in targets.select("shared").distinct().collect()] or [1]
-    share = 1 - search.miss_rate ** (1 / min(partitions))
-    needed = [collisions_needed(shared, share, search.miss_rate) for shared in partitions]
-    index = targets.select(
-        "target",
-        F.map_from_arrays(F.lit(partitions), F.lit(needed))[F.col("shared")].alias("needed"),
-        F.explode(hashes).alias("hash"),
-    )
-    signed = docs.select(
-        document_key().alias("doc"),
-        signature(text_or_empty(), search.shingle_words, share).alias("signature"),
-    )
+    partition = F.length(F.bin(F.size(hashes))) - 1
+    settings = zip(Signing._fields, zip(*map(search.signing, range(_PARTITIONS))))
+    signed = targets.withColumns({name: F.lit(list(each))[partition] for name, each in settings})
+    windows = sorted(row.window for row in signed.select("window").distinct().collect())
+    index = signed.select("target", *Signing._fields, F.explode(hashes).alias("hash"))
+    values = signatures(docs, search.shingle_words, windows)
     return (
-        signed.select("doc", F.explode_outer("signature").alias("hash"))
-        .join(broadcast_within(index, search.broadcast_bytes), "hash")
-        .groupBy("doc", "target", "needed")
+        join_index(values, index, ["window", "hash"], search.broadcast_bytes)
+        .groupBy("doc", "target", "collisions")
         .count()
-        .where(F.col("count") >= F.col("needed"))
+        .where(F.col("count") >= F.col("collisions"))
     )
 
 
-def signature(text: Column, shingle_words: int, share: float) -> Column:
-    """A text's smallest shingle hashes: ``share`` of the most that its size partition can have."""
-
-    def smallest(hashes: Column) -> Column:
-        upper_bound = F.greatest(_partition_bound(F.size(hashes), F.ceil), F.size(hashes))
-        return F.slice(hashes, 1, F.ceil(share * upper_bound).cast("int"))
-
-    hashes = shingle_hashes(folded_words(text), shingle_words)
-    return bind(F.sort_array(F.array_distinct(hashes)), smallest)
+def signatures(docs: DataFrame, shingle_words: int, windows: list[int]) -> DataFrame:
+    """Per ``doc`` and width of ``window``, the least shingle ``hash`` of each of its windows."""
+    hashes = shingle_hashes(folded_words(text_or_empty()), shingle_words)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("hashes"), F.lit(1)), "window")
+    least = F.zeroifnull(F.array_min(F.slice("hashes", "start", "window")))
+    return (
+        docs.select(document_key().alias("doc"), hashes.alias("hashes"))
+        .withColumn("window", F.explode(F.lit(windows).cast("array<int>")))
+        .withColumn("start", F.explode(starts))
+        .select("doc", "window", least.alias("hash"))
+    )
 
 
-def collisions_needed(shared: int, share: float, miss_rate: float) -> int:
-    """How many of ``shared`` shingles are in a signature, but for a chance of ``miss_rate``.
+def sure_hits(trials: int, chance: float, miss_rate: float) -> int:
+    """How many of some independent trials succeed, but for a chance of ``miss_rate``.
 
-    Hoeffding's bound on the lower tail holds for drawing without replacement as well.
+    Hoeffding's bound on the lower tail needs only their mean ``chance``.
     """
 
     def log_chance_of_at_most(hits: int) -> float:
-        misses = shared - hits
-        of_hits = hits * math.log(share * shared / hits) if hits else 0
-        return of_hits + misses * math.log((1 - share) * shared / misses)
+        misses = trials - hits
+        of_hits = hits * math.log(chance * trials / hits) if hits else 0
+        return of_hits + misses * math.log((1 - chance) * trials / misses)
 
-    below_mean = range(math.ceil(share * shared))
-    return max(bisect_left(below_mean, math.log(miss_rate), key=log_chance_of_at_most), 1)
+    below_mean = range(math.ceil(chance * trials))
+    return bisect_left(below_mean, math.log(miss_rate), key=log_chance_of_at_most)
 
 
-def _whole_matches(
-    docs: DataFrame, targets: DataFrame, widths: list[int], search: LeakSearch
-) -> DataFrame:
-    """Like ``verify_containment``, for ``targets`` that are one shingle of any of ``widths``."""
+def _targets(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The items with the ``width`` of their shingles, which is less than usual for a short one."""
+    targets = as_targets(items, F.struct("item_id"), search.shingle_words)
+    return targets.withColumn("width", F.size(F.split(F.get("shingles", 0), " ")))
 
-    def of_each_width(words: Column) -> Column:
-        return F.array(*(shingles(words, width) for width in widths))
 
-    shingled = F.explode_outer(bind(folded_words(text_or_empty()), of_each_width))
-    wanted = targets.select("target", F.explode("shingles").alias("shingle"))
-    return (
-        docs.select(document_key().alias("doc"), "text")
-        .select("doc", shingled.alias("shingles"))
-        .select("doc", F.posexplode_outer("shingles").alias("word", "shingle"))
-        .join(broadcast_within(wanted, search.broadcast_bytes), "shingle")
-        .groupBy("doc", "target")
-        .agg(F.min("word").alias("first_word"))
-        .withColumn("containment", F.lit(1.0))
+def _leaks(docs: DataFrame, targets: DataFrame, search: LeakSearch) -> DataFrame:
+    long = targets.where(F.col("width") == search.shingle_words)
+    verified = verify_containment(
+        docs,
+        long,
+        candidate_pairs(docs, long, search),
+        shingle_words=search.shingle_words,
+        threshold=search.threshold,
+        broadcast_bytes=search.broadcast_bytes,
     )
+    return verified.select("doc", "target.item_id", "containment", "first_word")
+
 
+def _short_matches(docs: DataFrame, targets: DataFrame, search: LeakSearch) -> DataFrame:
+    """``doc`` and ``item_id`` for each occurrence of a short item. With none, no text is read."""
+    short = targets.where(F.col("width") < search.shingle_words)
+    widths = [row.width for row in short.select("width").distinct().collect()]
+    wanted = short.select("target.item_id", F.explode("shingles").alias("shingle"))
+
+    def of_each_width(words: Column) -> Column:
+        return F.array(*(shingles(words, width) for width in widths)).cast("array<array<string>>")
 
-def _partition_bound(size: Column, rounding: Callable[[Column], Column]) -> Column:
-    return F.pow(F.lit(_PARTITION_RATIO), rounding(F.log(_PARTITION_RATIO, size)))
+    shingled = F.flatten(bind(folded_words(text_or_empty()), of_each_width))
+    present = docs.where(F.lit(bool(widths))).select(document_key().alias("doc"), "text")
+    present = present.select("doc", F.explode_outer(shingled).alias("shingle"))
+    return join_index(present, wanted, ["shingle"], search.broadcast_bytes).drop("shingle")

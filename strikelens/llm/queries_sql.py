@@ -25,13 +25,15 @@ WITH item_words AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS size
     FROM ({_shingles("item_words", "item_id")})
 ), leaks AS (
-    SELECT doc_id, item_id, count(*) / size AS containment
+    SELECT doc_id, item_id, count(*) / size AS containment,
+           min(len(string_split(shingle, ' '))) < 5 AS is_short
     FROM ({_shingles("document_words", "doc_id")}) JOIN items USING (shingle)
     GROUP BY doc_id, item_id, size HAVING 5 * count(*) >= 4 * size
 )
-SELECT doc_id, count(containment) > 0 AS contaminated,
-       coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), []) AS item_ids,
-       max(containment) AS containment
+SELECT doc_id, count(*) FILTER (NOT is_short) > 0 AS contaminated,
+       list_sort(list_distinct(list(if(is_short, NULL, item_id)))) AS item_ids,
+       max(containment) FILTER (NOT is_short) AS containment,
+       list_sort(list_distinct(list(if(is_short, item_id, NULL)))) AS short_item_ids
 FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id"""
 
 TEXTS_WITHOUT_REPEATS = r"""

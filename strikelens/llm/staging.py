@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikelens.llm.columns import document_key
-from strikelens.operators.joins import measured_bytes
+from strikelens.operators.joins import measured_bytes, salted_join
 from strikelens.workspace import stored, task_count
 
 # Up to this size, an index of test items, templates or queries goes to every executor.
@@ -18,6 +18,16 @@ def broadcast_within(index: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(index) if measured_bytes(index) <= limit else index
 
 
+def join_index(rows: DataFrame, index: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """Join ``rows`` to an ``index`` by broadcast within ``limit`` bytes, and else by shuffle.
+
+    The shuffle splits frequent keys, such as the shingles of a passage that many documents share.
+    """
+    if measured_bytes(index) <= limit:
+        return rows.join(F.broadcast(index), keys)
+    return salted_join(rows, index, keys, "inner")
+
+
 def salted(rows: DataFrame, *identity: str) -> DataFrame:
     """Add ``_salt``, which deals any group over all tasks, the same way if a task is retried."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), task_count(rows.sparkSession)))

@@ -1,18 +1,25 @@
 """The search for benchmark items, against brute force and on planted leaks."""
 
 import math
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from strikelens.llm import queries, queries_sql
+from strikelens.llm.columns import folded_words, shingle_hashes
+from strikelens.llm.containment import as_targets
 from strikelens.llm.decontamination import (
     LeakSearch,
-    collisions_needed,
+    candidate_pairs,
     drop_contaminated,
+    find_leaks,
     flag_contaminated,
-    signature,
+    signatures,
+    sure_hits,
 )
+from strikelens.llm.staging import join_index
 from strikelens.llm.tables import SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import made_up
@@ -25,20 +32,61 @@ def test_the_sample(spark, medium_dir):
     assert any(found["contaminated"].to_pylist())
 
 
-@pytest.mark.parametrize("shared", [8, 9, 20, 45, 400])
-def test_the_needed_collisions_keep_the_miss_rate(shared):
+@pytest.mark.parametrize("trials", [9, 20, 45, 400])
+def test_the_needed_collisions_keep_the_miss_rate(trials):
     share = 1 - 1e-6 ** (1 / 8)
-    needed = collisions_needed(shared, share, 1e-6)
-    too_few = (math.comb(shared, n) * share**n * (1 - share) ** (shared - n) for n in range(needed))
-    assert sum(too_few) <= 1.001e-6 and needed >= shared // 5
+    needed = sure_hits(trials, share, 1e-6)
+    too_few = (math.comb(trials, n) * share**n * (1 - share) ** (trials - n) for n in range(needed))
+    assert sum(too_few) <= 1.001e-6 and needed >= trials // 5
 
 
-def test_signatures_are_the_least_hashes_and_as_long_as_their_partition_asks(spark):
-    docs = made_up.documents(spark, [(size, prose(size, size + 4)) for size in (950, 1000, 8000)])
-    signed = docs.select("doc_id", *(signature(F.col("text"), 5, share) for share in (0.25, 1.0)))
-    found = sorted(signed.collect())
-    assert [len(part) for _, part, _ in found] == [math.ceil(1.125**n / 4) for n in (59, 59, 77)]
-    assert all(part == sorted(whole)[: len(part)] for _, part, whole in found)
+def test_signatures_are_the_least_hashes_of_windows_that_widen_with_the_partition(spark):
+    assert [LeakSearch().signing(n).window for n in range(10)] == [1, 1, 2, 4, 4, 4, 4, 8, 16, 16]
+    docs = made_up.documents(spark, [(0, prose(0, 1005))])
+    (hashes,) = docs.select(shingle_hashes(folded_words(F.col("text")), 5)).first()
+    expected = [(w, min(hashes[at : at + w])) for w in (4, 16) for at in range(0, 1001, w)]
+    assert rows_of(signatures(docs, 5, [4, 16]), "window", "hash") == sorted(expected)
+
+
+def test_a_tiny_item_changes_no_other_items_candidates(spark):
+    words = prose("long", 300).split()
+    rows = [(n, f"{prose(n, 40)} {' '.join(words[n : n + 5])}") for n in range(200)]
+    docs, found = made_up.documents(spark, rows), []
+    for others in ([], [(1, prose("tiny", 6))]):
+        items = made_up.table(spark, SCHEMAS["benchmark"], [(0, " ".join(words)), *others])
+        targets = as_targets(items, F.struct("item_id"), 5)
+        found.append(rows_of(candidate_pairs(docs, targets, LeakSearch()), "doc.doc_id"))
+    assert found[0] == found[1] and len(found[0]) < len(rows) / 5
+
+
+def test_edited_and_scattered_copies_against_brute_force(spark):
+    source, texts = random.Random(0), []
+    items = [prose(n, size).split() for n, size in enumerate([5, 7, 12, 19, 24, 44, 90, 150, 600])]
+    for n in range(900):
+        words = list(items[n % len(items)])
+        for _ in range(source.randint(0, 1 + len(words) // 20)):
+            at = source.randrange(len(words))
+            words[at : at + source.randint(0, 1)] = prose((n, at), source.randint(0, 9)).split()
+        cut = source.choice([0, source.randrange(len(words))])
+        texts.append(prose(-n - 1, n % 23).split() + words[cut:] + words[:cut])
+    wanted, present = ([set(zip(*(w[n:] for n in range(5)))) for w in ws] for ws in (items, texts))
+    expected = [
+        (doc_id, item_id, len(own & has) / len(own))
+        for doc_id, has in enumerate(present)
+        for item_id, own in enumerate(wanted)
+        if 5 * len(own & has) >= 4 * len(own)
+    ]
+    docs = made_up.documents(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = made_up.table(spark, SCHEMAS["benchmark"], list(enumerate(map(" ".join, items))))
+    assert rows_of(find_leaks(docs, benchmark), "doc.doc_id", "item_id", "containment") == expected
+    assert 300 < len(expected) < 850
+
+
+def test_a_shingle_of_a_third_of_all_rows_is_split_among_the_tasks(spark, as_if_large):
+    rows = spark.range(30_000).selectExpr("id AS doc", "if(id % 3 = 0, 0, id) AS hash")
+    joined = join_index(rows, spark.range(30_000).toDF("hash"), ["hash"], limit=0)
+    per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 30_000 and max(per_task.values()) < 2 * 30_000 / 8
 
 
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(broadcast_bytes=0)])
@@ -50,7 +98,7 @@ def test_items_of_any_size_are_found_right_from_the_threshold(spark, as_if_large
             for shared in (size, size * 4 // 5, size * 4 // 5 - 1):
                 leak = ", ".join(words[: shared + 4]).upper()
                 found = ([size], shared / size) if shared >= 0.8 * size else ([], None)
-                expected.append((len(rows), bool(found[0]), *found))
+                expected.append((len(rows), bool(found[0]), *found, []))
                 rows.append((len(rows), f"{prose(padding, padding)}\n{leak}!"))
     benchmark = made_up.table(
         spark, SCHEMAS["benchmark"], [(size, " ".join(words)) for size, words in items.items()]
@@ -65,9 +113,10 @@ def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, s
     rows += [(6, items[3][1].replace(" ", " not ", 1)), (7, f"{items[0][1]} {items[2][1]}")]
     benchmark = made_up.table(spark, SCHEMAS["benchmark"], items)
     assert rows_of(flag_contaminated(made_up.documents(spark, rows), benchmark, search)) == [
-        *[(size, True, [size], 1.0) for size, _ in items],
-        (6, False, [], None),
-        (7, True, [1, 3], 1.0),
+        *[(size, False, [], None, [size]) for size in range(1, 5)],
+        (5, True, [5], 1.0, []),
+        (6, False, [], None, []),
+        (7, False, [], None, [1, 3]),
     ]
 
 
@@ -77,17 +126,18 @@ def test_odd_rows(spark):
     benchmark = made_up.table(spark, SCHEMAS["benchmark"], items)
     rows = [(None, item.upper()), (None, "clean"), (1, None), (2, ""), (3, item), (3, item)]
     rows += [(4, nameless), (5, "Yes."), (6, "yes and no"), (7, "eyes and nose")]
-    docs = made_up.documents(spark, rows)
-    assert rows_of(flag_contaminated(docs, benchmark), "doc_id", "contaminated", "item_ids") == [
-        (None, False, []),
-        (None, True, [7, 8]),
-        (1, False, []),
-        (2, False, []),
-        *[(3, True, [7, 8])] * 2,
-        (4, True, []),
-        (5, True, [11]),
-        (6, True, [11]),
-        (7, False, []),
+    docs, strict = made_up.documents(spark, rows), LeakSearch(short_items_count=True)
+    assert rows_of(flag_contaminated(docs, benchmark, strict).drop("containment")) == [
+        (None, False, [], []),
+        (None, True, [7, 8], []),
+        (1, False, [], []),
+        (2, False, [], []),
+        *[(3, True, [7, 8], [])] * 2,
+        (4, True, [], []),
+        (5, True, [], [11]),
+        (6, True, [], [11]),
+        (7, False, [], []),
     ]
-    clean = docs.where("doc_id IN (1, 2, 7) OR text = 'clean'")
-    assert_same_rows(drop_contaminated(docs, benchmark), clean)
+    for search, kept in ((strict, "1, 2, 7"), (LeakSearch(), "1, 2, 5, 6, 7")):
+        clean = docs.where(f"doc_id IN ({kept}) OR text = 'clean'")
+        assert_same_rows(drop_contaminated(docs, benchmark, search), clean)
