@@ -1,16 +1,29 @@
-"""The wording by which common licences are granted or referred to."""
+"""The texts of common licences, and the wording by which they are granted or referred to.
+
+Words in double braces tell look-alike licences apart, and must be there for a template to match.
+"""
+
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikelens.llm.columns import constant
 
+# Verbatim texts, each named by its SPDX identifier.
+WHOLE_TEXTS = Path(__file__).with_name("license_texts")
+
+# Each GNU licence's version, and the names that it goes by.
 _GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("1", "General Public"),
+    "GPL-2.0": ("2", "General Public"),
+    "GPL-3.0": ("3", "General Public"),
+    "LGPL-2.0": ("2", "Library General Public", "Lesser General Public"),
+    "LGPL-2.1": ("2.1", "Lesser General Public"),
+    "LGPL-3.0": ("3", "Lesser General Public"),
+    "AGPL-3.0": ("3", "Affero General Public"),
+    "GFDL-1.2": ("1.2", "Free Documentation"),
+    "GFDL-1.3": ("1.3", "Free Documentation"),
 }
 _CREATIVE_COMMONS_TERMS = {
     "BY": "Attribution",
@@ -21,58 +34,79 @@ _CREATIVE_COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+
+def _required(words: str) -> str:
+    return "{{" + words + "}}"
+
+
+def _gnu_notices(name: str, version: str) -> list[str]:
+    return [
+        _required(f"GNU {name} License, version {version}"),
+        _required(f"GNU {name} License v{version}"),
+        f"under the terms of the {_required(f'GNU {name} License')} as published by the Free "
+        f"Software Foundation, either {_required(f'version {version}')}",
+    ]
+
+
 # Standard notices and opening clauses, by family of look-alike licences and by SPDX identifier.
 NOTICES = {
     "MIT": {
         "MIT": [
-            "under the MIT License",
+            "MIT License",
+            "the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             'software and associated documentation files (the "Software"), to deal in the Software '
             "without restriction",
         ],
+        "MIT-0": ["MIT No Attribution"],
     },
     "Apache": {
         "Apache-2.0": [
             "Apache License, Version 2.0",
-            'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
-            "file except in compliance with the License.",
+            "Apache License 2.0",
+            "Apache 2.0 License",
+            'Licensed under the {{Apache License, Version 2.0}} (the "License"); you may not use '
+            "this file except in compliance with the License.",
         ],
     },
+    "Artistic": {"Artistic-1.0-Perl": []},
     "BSD": {
         "BSD-2-Clause": [
-            "under the BSD 2-Clause License",
-            "and/or other materials provided with the distribution. THIS SOFTWARE",
+            "BSD 2-Clause License",
+            "and/or other materials provided with the {{distribution. THIS SOFTWARE}}",
         ],
         "BSD-3-Clause": [
-            "under the BSD 3-Clause License",
+            "BSD 3-Clause License",
             "nor the names of its contributors may be used to endorse or promote products derived "
             "from this software without specific prior written permission",
         ],
     },
     "ISC": {
         "ISC": [
-            "under the ISC License",
+            "ISC License",
+            "the ISC License",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with "
             "or without fee is hereby granted, provided that the above copyright notice and this "
             "permission notice appear in all copies.",
         ],
     },
     "Mozilla": {
+        "MPL-1.1": ["Mozilla Public License Version 1.1"],
         "MPL-2.0": [
             "Mozilla Public License Version 2.0",
-            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "This Source Code Form is subject to the terms of the "
+            "{{Mozilla Public License, v. 2.0}}.",
         ],
     },
     "GNU": {
-        identifier: [
-            f"{name}, version {version}",
-            f"under the terms of the {name} as published by the Free Software Foundation, either "
-            f"version {version} of the License",
-        ]
-        for identifier, (name, version) in _GNU_LICENSES.items()
+        identifier: [notice for name in names for notice in _gnu_notices(name, version)]
+        for identifier, (version, *names) in _GNU_LICENSES.items()
     },
     "Creative Commons": {
-        f"CC-{code}-4.0": [f"CC {code} 4.0", f"Creative Commons {terms} 4.0 International"]
+        f"CC-{code}-4.0": [
+            f"CC {code} 4.0",
+            _required(f"Creative Commons {terms} 4.0") + " International",
+        ]
         for code, terms in _CREATIVE_COMMONS_TERMS.items()
     },
     "Public domain": {
@@ -84,12 +118,13 @@ NOTICES = {
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``NOTICES`` as a table of ``family``, ``license`` and ``text``, to use or to add to."""
+    """The ``NOTICES``, SPDX tags and ``WHOLE_TEXTS`` as ``family``, ``license`` and ``text``."""
+    whole = {file.stem: [file.read_text("utf-8")] for file in WHOLE_TEXTS.glob("*.txt")}
     rows = [
-        {"family": family, "license": identifier, "text": text}
+        {"family": family, "license": name, "text": text}
         for family, licenses in NOTICES.items()
-        for identifier, texts in licenses.items()
-        for text in texts
+        for name, notices in licenses.items()
+        for text in [*notices, _required(f"SPDX-License-Identifier: {name}"), *whole.get(name, [])]
     ]
     templates = constant(rows, "array<struct<family: string, license: string, text: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(templates))

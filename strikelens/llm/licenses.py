@@ -3,30 +3,45 @@
 Templates are cut into passages so short that any occurrence lies wholly in one window. If enough
 of a template stands in a text, so does enough of one of its passages, which puts a floor under the
 Jaccard similarity of that passage and its window. Each passage is indexed under as many bands as
-it takes to collide at that floor, but for a chance of ``miss_rate``.
+it takes to collide at that floor, but for a chance of ``miss_rate``. The passages of a long
+template are so many chances, so they share those bands among them.
+
+A collision tells where the template would begin, and only that excerpt is verified.
 """
 
 import math
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikelens.llm.columns import (
+    bind,
     constant,
     document_key,
     folded_words,
     shingle_hashes,
+    shingles,
     text_or_empty,
 )
-from strikelens.llm.containment import as_targets, verify_containment
-from strikelens.llm.staging import INDEX_BROADCAST_BYTES, broadcast_within, update_documents
+from strikelens.llm.containment import least_shared
+from strikelens.llm.staging import (
+    INDEX_BROADCAST_BYTES,
+    broadcast_within,
+    join_index,
+    update_documents,
+)
+from strikelens.operators.ordering import top_per_group
+from strikelens.operators.projection import with_fields
 from strikelens.workspace import stored
 
+_CELL_WORDS = 64
 # Bands of two rows draw fewer false candidates. A passage gets them if this many are enough.
 _MOST_TWO_ROW_BANDS = 64
+# All passages of a template together get this many times the bands that one alone would need.
+_BAND_RESERVE = 2
 # A band's two permutations, each given by a mask and two shifts. A mask of 0 means none.
 _BAND = {"mask1": "bigint", "near1": "int", "far1": "int"}
 _BAND |= {"mask2": "bigint", "near2": "int", "far2": "int"}
@@ -35,8 +50,9 @@ _BANDS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _BAND.ite
 
 @dataclass(frozen=True)
 class LicenseSearch:
-    """A template matches a document that holds ``threshold`` of its distinct shingles.
+    """A template matches an excerpt that holds ``threshold`` of its distinct shingles.
 
+    An excerpt is a quarter longer than the template, and one starts at every eighth of its length.
     Shingles are short because notices are: "All rights reserved" has three words. A window starts
     every ``stride`` shingles and is twice as long.
     """
@@ -64,75 +80,194 @@ class LicenseSearch:
 def scan_licenses(
     docs: DataFrame, templates: DataFrame, search: LicenseSearch = LicenseSearch()
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, its sorted ``licenses`` and all verified ``matches``.
-
-    ``templates`` has ``family``, ``license`` and ``text``. Licences of one family differ in a word
-    or two, so ``licenses`` names only those that match best in their family, all of them if they
-    tie. Case and punctuation don't count. Null and wordless texts match nothing and get empty
-    lists. Null and repeated ids pass through, and repeated templates count once. A template
-    shorter than a shingle matches only a document of the very same words.
+    """Per row of ``docs``: ``doc_id``, sorted ``licenses``, ``matches`` and ``best_license``.
+
+    ``templates`` has ``family``, ``license`` and ``text``; words in double braces must be there for
+    a match. Licences resemble and mention each other, so a match is ``outranked`` where it lies in
+    one that shares more shingles, or as many and a greater share. ``licenses`` names the others,
+    all of them if they tie, and ``best_license`` the first of those that share most. ``matches``
+    has the best match of each template.
+
+    Case and punctuation don't count, and texts of any length are scanned whole. Null and wordless
+    texts match nothing and get empty lists, as all do without templates. Null and repeated ids pass
+    through, repeated templates count once, and no documents give an empty result. A template
+    shorter than a shingle matches only as a heading, at the very start of a text.
     """
+    # A copy of a template matches in several excerpts, of which only the best shows its extent.
+    copies = _with_outranked(stored(find_templates(docs, templates, search)), "template")
+    matches = _with_outranked(copies.where(~F.col("outranked")).drop("outranked"))
+    rank = F.struct("outranked", -F.col("shared"), -F.col("containment"), "license", "first_word")
+    match = F.struct("first_word", "family", "license", "containment", "outranked")
     per_document = (
-        find_templates(docs, templates, search)
-        .select("doc", F.struct("first_word", "family", "license", "containment").alias("match"))
+        top_per_group(matches, ["doc", "template"], [rank], 1)
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
-    )
-
-    def is_best(match: Column) -> Column:
-        return ~F.exists(
-            "matches",
-            lambda other: other["family"].eqNullSafe(match["family"])
-            & (other["containment"] > match["containment"]),
+        .agg(
+            F.collect_set(F.when(~F.col("outranked"), F.col("license"))).alias("licenses"),
+            F.collect_set(match).alias("matches"),
+            F.min(rank)["license"].alias("best_license"),
         )
+    )
 
-    def lists(found: Column) -> dict[str, Column]:
-        return {name: F.coalesce(found[name], F.array()) for name in ("licenses", "matches")}
+    def described(found: Column) -> dict[str, Column]:
+        lists = {n: F.sort_array(F.coalesce(found[n], F.array())) for n in ("licenses", "matches")}
+        return lists | {"best_license": found["best_license"]}
 
-    best = F.sort_array(F.array_distinct(F.filter("matches", is_best)["license"]))
-    findings = per_document.withColumn("licenses", best)
-    return update_documents(docs.select("doc_id", "text"), findings, lists).drop("text")
+    return update_documents(docs.select("doc_id", "text"), per_document, described).drop("text")
 
 
 def find_templates(
     docs: DataFrame, templates: DataFrame, search: LicenseSearch = LicenseSearch()
 ) -> DataFrame:
-    """Each match: the key ``doc``, ``family``, ``license``, ``containment`` and ``first_word``."""
-    targets = as_targets(templates, F.struct("family", "license"), search.shingle_words)
-    verified = verify_containment(
-        docs,
-        targets,
-        candidate_pairs(docs, targets, search),
-        shingle_words=search.shingle_words,
-        threshold=search.threshold,
-        broadcast_bytes=search.broadcast_bytes,
+    """Each match: the key ``doc``, the ``template`` with its ``family`` and ``license``, the number
+    of ``shared`` shingles, their ``containment`` and ``first_word``.
+
+    A match extends ``reach`` places either side of its ``centre``. That is told from the median
+    place of the shared shingles, which the chance matches in a neighbouring licence hardly move.
+    """
+    prepared = stored(_prepared(templates, search))
+    wanted = prepared.drop("hashes")
+    excerpts = _excerpts(docs, collisions(docs, prepared, search), search)
+    places, words = F.col("places"), F.col("excerpt")
+    has_phrases = bind(_spaced(words), lambda text: F.forall("phrases", lambda p: text.contains(p)))
+    is_enough = F.size("common") >= least_shared(F.size("wanted"), search.threshold)
+    first_word = F.greatest(F.col("begin") + F.get(places, 0) - search.shingle_words + 1, F.lit(0))
+    present, share = shingles(words, search.shingle_words), F.size("common") / F.size("wanted")
+    compared = with_fields(
+        join_index(excerpts, wanted, ["template"], search.broadcast_bytes),
+        F.struct(F.array_intersect("wanted", present).alias("common")),
+    )
+    placed = F.struct(_places(F.col("common"), present).alias("places"))
+    return (
+        with_fields(compared.where(is_enough & has_phrases), placed)
+        .select(
+            *"doc template family license".split(),
+            F.size("common").alias("shared"),
+            share.alias("containment"),
+            first_word.alias("first_word"),
+            (F.col("begin") + _median(places) + share * F.col("median_to_centre")).alias("centre"),
+            (share * F.col("length") / 2).alias("reach"),
+        )
+        .distinct()
     )
-    return verified.select("doc", "target.family", "target.license", "containment", "first_word")
 
 
-def candidate_pairs(docs: DataFrame, targets: DataFrame, search: LicenseSearch) -> DataFrame:
-    """The pairs of ``doc`` and ``target`` in which a window and a passage agree in some band.
+def collisions(docs: DataFrame, templates: DataFrame, search: LicenseSearch) -> DataFrame:
+    """Where a window of a ``doc`` and a passage of a ``template`` agree in some band.
 
-    Windows and bands become rows, but within one compiled loop that keeps only the collisions.
+    The template has ``length`` shingles, and would begin at ``anchor`` if the passage opened the
+    window. Windows and bands become rows, but in one compiled loop that keeps only the collisions.
     """
-    index = stored(_passage_bands(targets, search))
+    index = stored(_passage_bands(templates, search))
     # The settings allow a few hundred bands, whatever the templates.
     bands = [row.asDict() for row in index.select(*_BAND).distinct().collect()]
     bands.sort(key=lambda band: band["mask2"] != 0)
-    hashes = shingle_hashes(folded_words(text_or_empty()), search.shingle_words)
+    hashes = shingle_hashes(_padded_words(search), search.shingle_words)
     last_start = F.greatest(F.size("hashes") - search.stride - 1, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(search.stride)))
     members = _members(F.size("hashes"), 2 * search.stride)
-    return (
+    keys = (
         docs.select(document_key().alias("doc"), hashes.alias("hashes"))
         .withColumn("start", starts)
         .withColumns(members)
-        .select("doc", *members, F.inline(constant(bands, _BANDS)))
+        .select("doc", "start", *members, F.inline(constant(bands, _BANDS)))
         .withColumns({name: _or_zero(F.col(name)) for name in _BAND})
-        .select("doc", _band_key(members).alias("key"))
-        .join(broadcast_within(index.select("key", "target"), search.broadcast_bytes), "key")
-        .select("doc", "target")
-        .distinct()
+        .select("doc", "start", _band_key(members).alias("key"))
+    )
+    return join_index(keys, index.drop(*_BAND), ["key"], search.broadcast_bytes).select(
+        "doc", "template", "length", (F.col("start") - F.col("offset")).alias("anchor")
+    )
+
+
+def _padded_words(search: LicenseSearch) -> Column:
+    """The words of ``text``, after empty ones that give its first few shingles of their own."""
+    padding = F.array_repeat(F.lit(""), search.shingle_words - 1)
+    return F.concat(padding, folded_words(text_or_empty()))
+
+
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def _prepared(templates: DataFrame, search: LicenseSearch) -> DataFrame:
+    """Each distinct ``template`` that has words, with its ``wanted`` shingles and ``phrases``."""
+    width, own = search.shingle_words, folded_words(text_or_empty())
+    heading = F.slice(_padded_words(search), -width, width)
+    words = F.when(F.size(own) < width, heading).otherwise(own)
+    marked = F.regexp_extract_all("text", F.lit(r"\{\{([^}]+)\}\}"))
+    distinct = templates.select("family", "license", "text").where(F.size(own) > 0).distinct()
+    wanted, length = F.array_distinct("shingles"), F.size("shingles")
+    return distinct.withColumn("shingles", shingles(words, width)).select(
+        F.xxhash64("family", "license", "text").alias("template"),
+        "family",
+        "license",
+        F.transform(marked, lambda phrase: _spaced(folded_words(phrase))).alias("phrases"),
+        wanted.alias("wanted"),
+        length.alias("length"),
+        ((length - 1) / 2 - _median(_places(wanted, F.col("shingles")))).alias("median_to_centre"),
+        shingle_hashes(words, width).alias("hashes"),
+    )
+
+
+def _excerpts(docs: DataFrame, collided: DataFrame, search: LicenseSearch) -> DataFrame:
+    """Each ``excerpt`` in which a ``template`` may lie, as the words from ``begin`` on."""
+    step = F.ceil(F.col("length") / 8).cast("int")
+    first, last = (
+        (F.floor((F.col("anchor") + away) / step) * step).cast("int")
+        for away in (-step, 2 * search.stride + step)
+    )
+    place = F.struct(
+        "template",
+        F.greatest(first, F.lit(0)).alias("first"),
+        F.greatest(last, F.lit(0)).alias("last"),
+        step.alias("step"),
+        (F.col("length") + 2 * step + search.shingle_words - 1).alias("n_words"),
+    )
+    to_check = stored(collided.groupBy("doc").agg(F.collect_set(place).alias("to_check")))
+    return (
+        docs.select(document_key().alias("doc"), "text")
+        .join(broadcast_within(to_check, search.broadcast_bytes), "doc")
+        .select("doc", "to_check", _padded_words(search).alias("words"))
+        .select("doc", "words", F.inline("to_check"))
+        .withColumn("begin", F.explode(F.sequence("first", "last", "step")))
+        .withColumn("excerpt", F.slice("words", F.col("begin") + 1, "n_words"))
+        .select("doc", "template", "begin", "excerpt")
+    )
+
+
+def _places(some: Column, sequence: Column) -> Column:
+    """Where in ``sequence`` each of ``some`` of its values first stands, in ascending order.
+
+    Sorting puts each value just before its first place. Searching would take quadratic time.
+    """
+
+    def entries(values: Column, place: Callable[[Column], Column]) -> Column:
+        return F.transform(values, lambda v, at: F.struct(v.alias("value"), place(at).alias("at")))
+
+    def after_markers(places: Column) -> Column:
+        return F.filter(places, lambda _, at: F.get(places, at - 1) < 0)
+
+    merged = F.concat(entries(some, lambda at: -1 - at), entries(sequence, lambda at: at))
+    return F.sort_array(bind(F.sort_array(merged)["at"], after_markers))
+
+
+def _median(ascending: Column) -> Column:
+    return F.get(ascending, F.shiftright(F.size(ascending), 1))
+
+
+def _with_outranked(matches: DataFrame, *alike: str) -> DataFrame:
+    """Add whether a better match, equal in the columns ``alike``, reaches over a match's centre."""
+    centre, reach, merit = F.col("centre"), F.col("reach"), F.struct("shared", "containment")
+    own, first, last = (F.floor((centre + away) / _CELL_WORDS) for away in (0, -reach, reach))
+    rival = F.struct(centre, reach, merit.alias("merit"))
+
+    def outranks(other: Column) -> Column:
+        return (other["merit"] > merit) & (F.abs(other["centre"] - centre) <= other["reach"])
+
+    return (
+        matches.withColumn("cell", F.explode(F.sequence(first, last)))
+        .withColumn("rivals", F.collect_set(rival).over(Window.partitionBy("doc", "cell", *alike)))
+        .where(F.col("cell") == own)
+        .select(*matches.columns, F.exists("rivals", outranks).alias("outranked"))
     )
 
 
@@ -147,20 +282,21 @@ def _bands(rows: int, count: int) -> list[dict[str, int]]:
     return [dict(zip(_BAND, permutation(0) + permutation(1))) for _ in range(count)]
 
 
-def _passage_bands(targets: DataFrame, search: LicenseSearch) -> DataFrame:
+def _passage_bands(templates: DataFrame, search: LicenseSearch) -> DataFrame:
     """Cut templates into passages of nearly equal length, and give each the keys of its bands."""
     longest = search.stride + 1
     by_size = [_bands(*search.banding(size)) for size in range(1, longest + 1)]
     size, count = F.size("hashes"), F.ceil(F.size("hashes") / longest)
     start, stop = (F.floor((F.col("passage") + end) * size / count).cast("int") for end in (0, 1))
     members = _members(stop, longest)
-    distinct = F.size(F.array_distinct(F.array(*members)))
+    alone = constant(by_size, f"array<{_BANDS}>")[F.size(F.array_distinct(F.array(*members))) - 1]
+    own = F.slice(alone, 1, F.ceil(_BAND_RESERVE * F.size(alone) / count).cast("int"))
     return (
-        targets.withColumn("passage", F.explode(F.sequence(F.lit(0), count - 1)))
+        templates.withColumn("passage", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumn("start", start)
         .withColumns(members)
-        .select("target", *members, F.inline(constant(by_size, f"array<{_BANDS}>")[distinct - 1]))
-        .select("target", *_BAND, _band_key(members).alias("key"))
+        .select("template", start.alias("offset"), "length", *members, F.inline(own))
+        .select("template", "offset", "length", *_BAND, _band_key(members).alias("key"))
     )
 
 

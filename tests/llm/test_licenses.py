@@ -1,12 +1,13 @@
 """Licence scans, against brute force and on planted notices."""
 
+import math
 import random
 import re
 
 import pytest
 
 from strikelens.llm import queries
-from strikelens.llm.license_templates import NOTICES, standard_templates
+from strikelens.llm.license_templates import NOTICES, WHOLE_TEXTS, standard_templates
 from strikelens.llm.licenses import LicenseSearch, scan_licenses
 from tests.comparing import rows_of
 from tests.llm import made_up
@@ -15,19 +16,38 @@ from tests.llm.made_up import prose
 TEMPLATES = [
     (name, text) for family in NOTICES.values() for name, texts in family.items() for text in texts
 ]
+WHOLE = {file.stem: file.read_text() for file in WHOLE_TEXTS.iterdir()}
 
 
-def shingles(text: str) -> set[tuple[str, ...]]:
-    words = re.findall(r"[^\W_]+", text.upper())
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.upper())
+
+
+def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return set(zip(words, words[1:], words[2:]))
 
 
+def best_containment(template: str, own: list[str], words: list[str]) -> float:
+    """Try every excerpt of the text."""
+    phrases = [f" {' '.join(words_of(part))} " for part in re.findall("{{(.*?)}}", template)]
+    step = math.ceil((len(own) - 2) / 8)
+    excerpts = (words[at : at + len(own) + 2 * step] for at in range(0, len(words), step))
+    complete = (e for e in excerpts if all(phrase in f" {' '.join(e)} " for phrase in phrases))
+    return max((len(shingles(own) & shingles(e)) / len(shingles(own)) for e in complete), default=0)
+
+
 def assert_equals_brute_force(scanned: list, texts: dict[int, str]) -> None:
     assert sorted(row.doc_id for row in scanned) == sorted(texts)
-    wanted = [(name, shingles(text)) for name, text in TEMPLATES]
+    wanted = [(name, text, words_of(text)) for name, text in TEMPLATES]
+    wanted = [(name, text, [""] * (3 - len(own)) + own) for name, text, own in wanted]
     for row in scanned:
-        present = shingles(texts[row.doc_id])
-        shares = {(name, len(own & present) / len(own)) for name, own in wanted}
+        words = ["", "", *words_of(texts[row.doc_id])]
+        present = shingles(words)
+        shares = {
+            (name, best_containment(text, own, words))
+            for name, text, own in wanted
+            if shingles(own) & present
+        }
         expected = {(name, share) for name, share in shares if share >= 0.8}
         assert {(match.license, match.containment) for match in row.matches} == expected
 
@@ -49,7 +69,7 @@ def test_every_passage_size_has_enough_bands(size):
 def test_every_notice_is_found_at_every_offset_and_with_a_word_changed(spark):
     source, texts, planted = random.Random(0), {}, {}
     for name, notice in TEMPLATES:
-        for offset in range(17):
+        for offset in range(17 if len(words_of(notice)) >= 3 else 1):
             planted[len(texts)] = name
             before, after = prose(len(texts), offset), prose(name, offset % 3 * 9)
             texts[len(texts)] = f"{before} {notice} {after}"
@@ -63,6 +83,32 @@ def test_every_notice_is_found_at_every_offset_and_with_a_word_changed(spark):
     assert all(named[doc_id] == [name] for doc_id, name in planted.items())
 
 
+def test_real_licences_get_their_own_name_and_no_other(spark):
+    granted = "under the terms of the GNU General Public License as published by the Free Software "
+    scattered = (" ".join(some) for some in sorted(shingles(words_of(WHOLE["MIT"]))))
+    worn = [word if n % 20 else "worn" for n, word in enumerate(words_of(WHOLE["Apache-2.0"]))]
+    cases = {f"{prose(name, n)}\n{text}": [name] for n, (name, text) in enumerate(WHOLE.items())}
+    cases |= {
+        WHOLE["LGPL-3.0"] + WHOLE["GPL-3.0"]: ["GPL-3.0", "LGPL-3.0"],
+        f"{WHOLE['MPL-2.0']} Or {granted}Foundation, either version 2": ["MPL-2.0", "GPL-2.0"],
+        WHOLE["BSD-3-Clause"].replace("copyright holder", "University"): ["BSD-3-Clause"],
+        " ".join(worn): ["Apache-2.0"],
+        f"{granted}Foundation; either version 1, or any later version": ["GPL-1.0"],
+        f"{granted}Foundation; either version 7 of the License": [],
+        "/* SPDX-License-Identifier: MIT */": ["MIT"],
+        "code\n# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "# MIT License\n\nCopyright somebody": ["MIT"],
+        f" {prose('gap', 4)} ".join(scattered): [],
+        "Apache License, Version one. Its license version 2 came before version 2.0": [],
+    }
+    docs = made_up.documents(spark, list(enumerate(cases)))
+    found = rows_of(scan_licenses(docs, standard_templates(spark)).drop("matches"))
+    expected = [(sorted(names), names[0] if names else None) for names in cases.values()]
+    assert [row[1:] for row in found] == expected
+
+
 def test_the_shortest_notice_is_found_as_surely_as_promised(spark):
     texts = (f"{prose(n, 16 + n % 8)} All rights reserved {prose(-n, 16)}" for n in range(20_000))
     rows = list(enumerate(texts))
