@@ -1,5 +1,6 @@
 """Gradient-boosted trees with isotonic calibration, fitted by Spark ML and applied as SQL."""
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,6 +20,7 @@ _RAMPS = "array<struct<start: double, width: double, rise: double>>"
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 # Boosting runs a job per level of each tree, so small tasks would spend their time starting up.
 _EXAMPLES_PER_TASK = 20_000
+_LOGISTIC_KNOTS = [(half / 2, 1 / (1 + math.exp(-half))) for half in range(-8, 9)]
 
 
 @dataclass(frozen=True)
@@ -66,39 +68,42 @@ class CalibratedTrees:
 def fit_calibrated_trees(
     examples: DataFrame, tree_count: int, depth: int, least_leaf: int = 2
 ) -> CalibratedTrees:
-    """Fit to ``features`` and a 0/1 ``label``; rows marked ``calibrates`` serve only to calibrate.
+    """Fit to ``features``, a 0/1 ``label`` and a ``weight``; rows lie in one of a few ``fold``s.
 
-    Each leaf holds at least ``least_leaf`` examples. If either part lacks a label, all rows serve
-    both ends. If the whole table has one label only, the model answers with it, and for no rows, 0.
+    A quarter of each label's folds is kept from the trees, to calibrate them. If a label has but
+    one fold, the trees get it and their own logistic curve stands. Each leaf weighs at least
+    ``least_leaf``. If the table has one label only, the model answers with it, and for no rows, 0.
     """
-    examples = stored(examples.select("features", F.col("label").cast("double"), "calibrates"))
-    sizes = examples.groupBy("label", "calibrates").count().collect()
-    if len(labels := {row.label for row in sizes}) < 2:
-        return CalibratedTrees(floor=max(labels, default=0.0))
-    examples = examples.coalesce(1 + sum(row["count"] for row in sizes) // _EXAMPLES_PER_TASK)
-    for_trees, for_calibration = examples.where("NOT calibrates"), examples.where("calibrates")
-    if len(sizes) < 4:
-        for_trees = for_calibration = examples
-
+    label, fold = F.col("label").cast("double"), F.col("fold")
+    examples = stored(examples.select("features", label, fold, F.col("weight").cast("double")))
+    sizes = examples.groupBy("label", "fold").agg(F.count("*"), F.sum("weight")).collect()
+    weights = {(label_value, number): weight for label_value, number, _, weight in sizes}
+    folds = [sorted(number for own, number in weights if own == value) for value in (0, 1)]
+    if not all(folds):
+        return CalibratedTrees(floor=float(bool(folds[1])))
+    held_out = [own[: min(math.ceil(len(own) / 4), len(own) - 1)] for own in folds]
+    calibrates = F.when(label == 0, fold.isin(held_out[0])).otherwise(fold.isin(held_out[1]))
+    examples = examples.coalesce(1 + sum(rows for _, _, rows, _ in sizes) // _EXAMPLES_PER_TASK)
+
+    fitted = sum(weights[n, number] for n in (0, 1) for number in folds[n][len(held_out[n]) :])
     booster = GBTClassifier(
         maxIter=tree_count,
         maxDepth=depth,
-        minInstancesPerNode=least_leaf,
+        weightCol="weight",
+        minWeightFractionPerNode=min(least_leaf / fitted, 0.25),
         stepSize=0.3,
         maxBins=256,
         seed=0,
-    ).fit(for_trees.withColumn("features", array_to_vector("features")))
+    ).fit(examples.where(~calibrates).withColumn("features", array_to_vector("features")))
     trees = [
         _nodes(_NODE.finditer(tree.toDebugString), weight)
         for tree, weight in zip(booster.trees, booster.treeWeights)
     ]
-    margin = CalibratedTrees(0.0, depth, trees).margin(F.col("features"))
-    # Platt's targets: a label that was seen n times is sure only to n + 1 in n + 2.
-    zeros, ones = (sum(row["count"] for row in sizes if row.label == n) for n in (0, 1))
-    target = F.when(F.col("label") == 1, 1 - 1 / (ones + 2)).otherwise(1 / (zeros + 2))
-    targets = for_calibration.select(margin.alias("features"), target.alias("label"))
-    curve = IsotonicRegression().fit(targets)
-    knots = list(zip(curve.boundaries.tolist(), curve.predictions.tolist()))
+    knots = _LOGISTIC_KNOTS
+    if all(held_out):
+        margin = CalibratedTrees(0.0, depth, trees).margin(F.col("features"))
+        totals = (sum(weights[n, number] for number in folds[n]) for n in (0, 1))
+        knots = _isotonic_knots(examples.where(calibrates).withColumn("features", margin), *totals)
     ramps = [
         {"start": start, "width": stop - start, "rise": high - low}
         for (start, low), (stop, high) in pairwise(knots)
@@ -107,6 +112,14 @@ def fit_calibrated_trees(
     return CalibratedTrees(knots[0][1], depth, trees, ramps)
 
 
+def _isotonic_knots(margins: DataFrame, zeros: float, ones: float) -> list[tuple[float, float]]:
+    """The rising curve from margin to probability, given the total weight of either label."""
+    # Platt's targets: a label that was seen n times is sure only to n + 1 in n + 2.
+    target = F.when(F.col("label") == 1, 1 - 1 / (ones + 2)).otherwise(1 / (zeros + 2))
+    curve = IsotonicRegression(weightCol="weight").fit(margins.withColumn("label", target))
+    return list(zip(curve.boundaries.tolist(), curve.predictions.tolist()))
+
+
 def _nodes(printed: Iterator[re.Match], weight: float, root: int = 0) -> list[dict]:
     """The next subtree of a tree that is printed root first, numbered from ``root``."""
     feature, threshold, prediction = next(printed).groups()

@@ -26,7 +26,8 @@ def train_span_model(examples: DataFrame, tree_count: int = 20, depth: int = 6)
     """
     candidates = examples.select(
         "spans",
-        (F.pmod(F.xxhash64("text"), 4) == 0).alias("calibrates"),
+        F.pmod(F.xxhash64("text"), 4).alias("fold"),
+        F.lit(1.0).alias("weight"),
         F.explode(bind(text_or_empty(), candidate_spans)).alias("span"),
     )
     identity = _fields("kind", "start", "end")
@@ -45,7 +46,8 @@ def find_personal_data(
     A span has ``kind``, ``start``, ``end`` and ``probability``; they are in order of start, then
     of ``KINDS``. ``thresholds`` changes the least probability of a kind from 0.5. A candidate that
     lies within another span is left out. Null texts are empty and have no spans. Null and repeated
-    ids pass through, and time grows about in proportion to a text's length.
+    ids pass through, an empty table gives an empty result, and time grows about in proportion to a
+    text's length.
     """
     least = constant(
         dict.fromkeys(KINDS, _DEFAULT_THRESHOLD) | dict(thresholds or {}), "map<string, double>"

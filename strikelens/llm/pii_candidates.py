@@ -13,7 +13,33 @@ from pyspark.sql import functions as F
 
 from strikelens.llm.columns import bind, running
 
-_CONTEXT_CHARS = 32
+_CONTEXT_CHARS = 40
+
+# Words in English, German, French and Spanish from which the wide patterns are built.
+_AT, _DOT = "at|ät|arobase|arroba", "dot|punkt|point|punto"
+_MONTH_STEMS = (
+    "jan|ene|f[eé][bv]|m[aä]r|a[pvb]r|ma[iy]|ju[nli]|aug|ao[uû]|ago|sep|o[ck]t|nov|d[eéi][cz]"
+)
+_PASSWORD_WORDS = (
+    "password|passwd|passcode|passphrase|pwd|pin|passwort|kennwort|geheimzahl|mot de passe|mdp"
+    "|contraseña|clave"
+)
+_NAME_LEADS = (
+    r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme|Mlle)\.?|Miss|Herrn?|Frau|Monsieur|Madame|[Ss]eñora?"
+    r"|[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es"
+)
+_ENGLISH_WAYS = (
+    "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Place|Way|Close"
+    "|Terrace|Square|Crescent|Gardens|Highway|Parkway"
+)
+_GERMAN_WAYS = r"straße|strasse|str\.?|weg|platz|allee|gasse|damm|ufer|chaussee"
+_FRENCH_WAYS = r"rue|avenue|av\.|boulevard|bd|place|chemin|impasse|allée|quai|route|cours"
+_SPANISH_WAYS = r"calle|c/|avenida|avda\.|av\.|plaza|paseo|camino|carrera|ronda"
+
+_NAME = r"\p{Lu}[\p{L}'’-]{1,30}+"
+_PLACE = rf"(?:(?:de|du|des|del|la|las|los) ){{0,2}}(?:[dl]['’])?{_NAME}(?: (?:de )?{_NAME}){{0,3}}"
+_HOUSE = "[0-9]{1,5}[A-Za-z]?"
+_DAY, _MONTH = r"[0-9]{1,2}(?:\.|st|nd|rd|th|er|º)?", rf"(?iu:{_MONTH_STEMS})\p{{L}}{{0,7}}\.?"
 
 
 @dataclass(frozen=True)
@@ -72,70 +98,106 @@ STRICT_GENERATORS = (
 WIDE_GENERATORS = (
     Generator(
         "email_like",
-        r"(?i)(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++"
-        r"(?:@| ?[\[({]at[\])}] ?| at (?=[\p{L}\p{N}-]++ dot ))[\p{L}\p{N}-]++"
-        r"(?:(?:\.| ?[\[({]dot[\])}] ?| dot )[\p{L}\p{N}-]++)++",
-        trigger=r"(?i)[@\[({]| dot ",
-        cue="mail|contact|write|reach",
+        rf"(?iu)(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]++(?: (?:{_DOT}) \p{{L}}++){{0,2}}"
+        rf"(?:@| @ | ?[\[({{](?:{_AT})[\])}}] ?| (?:{_AT}) )[\p{{L}}\p{{N}}-]++"
+        rf"(?:(?:\.| ?[\[({{](?:{_DOT})[\])}}] ?| (?:{_DOT}) )[\p{{L}}\p{{N}}-]++)++",
+        trigger=rf"[@\[({{]| (?i:(?:{_DOT}) |(?:{_AT}) [\w-]++\.\w)",
+        cue="mail|contact|kontakt|write|reach|schreib|courriel|[ée]cri[rv]|correo|escr[ií]b",
     ),
     Generator(
         "ipv6",
         r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])",
-        trigger="[:=]",
-        cue=r"\bip|address|host|client",
+        trigger=":",
+        cue=r"\bip|add?ress|host|client",
     ),
     Generator(
         "card_like",
-        r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])",
-        cue="card|visa|credit|karte|carte|tarjeta",
+        r"(?<![0-9])[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
+        cue="card|visa|amex|credit|karte|carte|tarjeta",
     ),
     Generator(
         "phone_like",
-        r"(?<![\w+.-])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}+(?![0-9])",
-        cue=r"phone|\bt[eé]l|call|mobile|cell|fax",
+        r"(?<![\w+-])(?<![0-9]\.)\(?\+?[0-9](?:[ ()./-]{0,3}[0-9]){6,14}+(?![0-9])",
+        cue=r"phone|\bt[eé]l(?:\b|[eé]f)|\btlf|mobil|m[oó]vil|\bcell?(?:\b|ular)|fax|whatsapp|\bsms"
+        r"|\b(?:call|ring|text|dial|reach|contact)(?: (?:me|us|him|her|them|\w+ (?:on|at))\b|\W*\z)"
+        r"|landline|my number|handy|\b(?:an)?ruf|erreich|festnetz|durchwahl|meine nummer"
+        r"|appel[el]|joign|joindre|portable|\bfixe|contactez|mon numéro|ll[aá]m[ae]|mi número",
     ),
     Generator(
         "national_id",
-        r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])",
-        cue="ssn|social security|tax id|passport",
+        r"(?<!\w)(?:[12](?: ?[0-9]{2}){3}(?: ?[0-9]{3}){2}(?: ?[0-9]{2})?|[0-9]{2}(?: [0-9]{3}){3}"
+        r"|[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}|[A-Z]{2}(?: [0-9]{2}){3} [A-D]"
+        r"|[0-9]{2}\.?[0-9]{3}\.?[0-9]{3}-?[A-Z]|(?=[A-Z]{0,3}[0-9])[A-Z0-9]{8,12})(?!\w)",
+        cue=r"ssn|social|insurance|tax id|passe?port|pasaporte|licen[cs]e|\bid (?:card|n)|identi"
+        r"|steuer|ausweis|reisepass|versicherung|\b(?:nino?|nir|cni|dni|nie|nif|curp)\b|c[eé]dula",
     ),
     Generator(
         "iban",
         r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)",
-        cue="iban|account|konto|compte|cuenta",
+        cue="iban|account|konto|compte|cuenta|transfer|überweis|virement",
     ),
     Generator(
         "secret",
         r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}",
-        cue="token|key|secret|bearer|auth",
+        cue="token|key|secret|bearer|auth|schlüssel|geheim|jeton|clé|clave",
     ),
     Generator(
         "password",
-        r"""(?i)(?<=(?:password|passwd|pwd) ?[:=] ?["']?)[^\s"']{4,}+""",
-        trigger="[:=]",
-        cue="pass|pwd",
+        r"""(?iu)(?<=[\s:="'«„“])"""
+        rf"""(?<=(?<!\p{{L}})(?:{_PASSWORD_WORDS})"?(?: ?[:=] ?| (?:is|was|ist|lautet|est|es):? )"""
+        r"""["'«„“]?)[^\s"'«»„“”]{3,63}[^\s"'«»„“”.,;]""",
+        trigger=rf"(?i){_PASSWORD_WORDS}",
+        cue=r"\b(?:my|our|his|her|mein|unser|mon|notre|mi)\b",
     ),
     Generator(
         "birth_date",
-        r"(?<![0-9.])[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}(?![0-9])",
-        cue=r"born|birth|\bdob\b|geboren|naissance|nacimiento",
+        rf"(?<![\p{{L}}0-9])(?:(?<![0-9]\.)[0-9]{{1,4}}[./-][0-9]{{1,2}}[./-][0-9]{{2,4}}"
+        rf"|(?:{_DAY}[ -](?:of |de )?{_MONTH}|{_MONTH} {_DAY}),?[ -](?:de )?[0-9]{{4}})(?![0-9])",
+        cue=r"born|birth|\bd\.?o\.?b\b|geboren|geburt|\bgeb\.|naissance|\bnée? le|naci[mdó]|\bnací"
+        r"|cumpleaños",
     ),
     Generator(
         "address",
-        r"(?<![0-9])[0-9]{1,5} (?:\p{Lu}\p{Ll}++ ){1,3}"
-        r"(?:Street|Avenue|Ave|Road|Lane|Drive|Boulevard|Blvd)(?!\p{L})",
-        cue="live|address|ship|deliver|resid",
+        rf"(?<![\p{{L}}0-9-])(?:{_HOUSE} (?:(?:{_NAME}|[NSEW]\.?|[0-9]{{1,3}}[a-z]{{2}}) ){{1,4}}"
+        rf"(?:{_ENGLISH_WAYS})|\p{{Lu}}[\p{{L}}-]{{2,40}} ?(?i:{_GERMAN_WAYS}) {_HOUSE}"
+        rf"|{_HOUSE}(?: bis| ter)?,? (?i:{_FRENCH_WAYS}) {_PLACE}"
+        rf"|(?i:{_SPANISH_WAYS}) ?{_PLACE},? (?:n[º°o.]{{1,2}} ?)?{_HOUSE})(?![\p{{L}}0-9])",
+        cue="live|add?ress|ship|deliver|resid|wohn|anschrift|habite|domicil|viv[eo]|direcci",
+    ),
+    Generator(
+        "name",
+        rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_NAME_LEADS}) ){_NAME}(?: {_NAME}){{0,2}}",
+        trigger=rf" (?=\p{{Lu}})(?<=(?:{_NAME_LEADS}) )",
+        cue="name|heiße|appelle|llamo|nombre",
     ),
 )
 KINDS = [generator.kind for generator in (*STRICT_GENERATORS, *WIDE_GENERATORS)]
 
 # Words that announce numbers and codes that belong to things, not to people.
 _HARMLESS_CUE = (
-    r"(?i)\b(?:order|invoice|serial|tracking|isbn|version|build|commit|sha[0-9]*|checksum|total"
-    r"|price|ref|part|released|updated|request)\b"
+    r"\b(?:order|invoice|serial|tracking|isbn|versi[oó]n|build|commit|sha[0-9]*\b|checksum|total"
+    r"|price|r[eé]f(?:\b|[eé]ren)|part\b|released|updated|request|ticket|sku|model|produ[ck]?i?t"
+    r"|bestell|rechnung|artikel|sendung|serien|auftrag|commande|factur|colis|s[eé]rie|pedido)"
+)
+# What follows an amount.
+_UNITS = (
+    r"(?iu)^ ?(?:[€$£%]|(?:eur|euros?|usd|dollars?|km|kg|ms|[kmg]b|bytes|rows|people|times"
+    r"|einwohner|menschen|habitante?s|personnes|personas)\b)"
+)
+# What is counted in a span: kinds of characters, separators, words and changes of kind.
+_COUNTED = (
+    *("[0-9]", r"\p{Ll}", r"\p{Lu}", "[g-zG-Z]", r"[^\p{L}]"),
+    *(" ", "-", r"\.", "/", ":", "_", r"[(\[{]", "@", rf" (?:{_DOT}) "),
+    *(r"(?<![^/_-])\p{L}\p{Ll}{2,}+(?![^/_-])", r"\p{Ll}\p{Lu}|\p{L}[0-9]"),
+)
+# Shapes of a whole span: a mail domain, a trunk prefix, thousands, a date and a leading year.
+_SHAPES = (
+    r"@.*\.\p{L}{2,}+\z",
+    r"^\(?(?:\+|00?[1-9])",
+    r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3})++\z",
+    r"^(?:[0-9]{4}(?:[./-][0-9]{1,2}){2}|(?:[0-9]{1,2}[./-]){2}[0-9]{2,4})\z",
+    r"^(?:19|20)[0-9]{2}\D",
 )
-# What is counted in a span: digits, small and capital letters, letters beyond hex, separators.
-_COUNTED = ("[0-9]", r"\p{Ll}", r"\p{Lu}", "[g-zG-Z]", " ", "-", r"\.", "/", ":", r"[(\[{]", "@")
 
 
 def matches(text: Column, generator: Generator) -> Column:
@@ -175,17 +237,25 @@ def certain_spans(text: Column) -> Column:
 
 
 def candidate_spans(text: Column) -> Column:
-    """The matches of the wide generators, which may overlap, each with whether it ``has_cue``."""
+    """The matches of the wide generators, which may overlap, with where their cues stand."""
 
     def proposed(generator: Generator) -> Column:
-        return F.transform(
-            matches(text, generator),
-            lambda span: span.withField("has_cue", span["before"].rlike(f"(?iu){generator.cue}")),
-        )
+        def with_cues(span: Column) -> Column:
+            followed = span.withField("cue_follows", span["after"].rlike(f"(?iu){generator.cue}"))
+            return followed.withField("cue_gap", _chars_since(generator.cue, span["before"]))
+
+        return F.transform(matches(text, generator), with_cues)
 
     return _where_triggered(text, WIDE_GENERATORS, proposed)
 
 
+def _chars_since(cue: str, before: Column) -> Column:
+    """How far back the last ``cue`` ends; further than any context reaches if there is none."""
+    parts = F.split(before, f"(?iu){cue}")
+    gap = F.length(F.element_at(parts, -1))
+    return F.when(F.size(parts) > 1, gap).otherwise(2 * _CONTEXT_CHARS)
+
+
 def _where_triggered(
     text: Column, generators: tuple[Generator, ...], spans: Callable[[Generator], Column]
 ) -> Column:
@@ -206,11 +276,16 @@ def span_features(span: Column) -> Column:
         *(F.regexp_count(value, F.lit(pattern)) for pattern in _COUNTED),
         F.length(F.regexp_extract(value, "^[0-9]*", 0)),
         F.length(F.regexp_extract(F.reverse(value), "^[0-9]*", 0)),
+        *(value.rlike(shape) for shape in _SHAPES),
         is_card_number(value),
     ]
+    harmless_gap = _chars_since(_HARMLESS_CUE, before)
     of_context = [
-        span["has_cue"],
-        before.rlike(_HARMLESS_CUE),
+        span["cue_gap"] < harmless_gap,
+        span["cue_gap"] > harmless_gap,
+        span["cue_follows"],
+        after.rlike(_UNITS),
+        after.rlike(r"^\.[a-z][a-z0-9]{1,6}\b") | before.rlike(r"(?:://|www\.)\S*\z"),
         before.rlike(r"""[:=] ?["']?\z"""),
         before.rlike(r"\w[./:-]?\z"),
         after.rlike(r"^[./:-]?\w"),

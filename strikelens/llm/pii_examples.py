@@ -17,16 +17,56 @@ _ALPHABETS = {
     "^": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "*": "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
 }
+
+
+def _leads(phrases: str) -> list[str]:
+    """Each of some phrases between bars, followed by each of the usual ways to go on."""
+    joints = (" ", " ", ": ", " : ", " ~~~ ", " ~~~~~~ ~~ ")
+    return [phrase + joint for phrase in phrases.split("|") for joint in joints]
+
+
 _NO_CUE = ["", "", "see ", "and: "]
-_THINGS = ["order ", "invoice no. ", "serial number: ", "tracking id ", "ref ", "part ", "total "]
-_PASSWORD_CUES = ["password: ", "pwd=", 'Password = "']
+_THINGS = _leads(
+    "order|invoice no.|serial number|tracking id|ref|part|total|Bestellnummer|Rechnung|commande"
+    "|facture|pedido"
+)
+_PHONE_CUES = _leads("phone|Tel.|call me on|mobile|fax|téléphone|Telefon|Handy|appelle|móvil|llama")
+_BIRTH_CUES = _leads("born|born on|date of birth|DOB|geboren am|Geburtstag|né le|nacido el")
+_PASSWORD_LABELS = ["password: ", "pwd=", 'Password = "', "Passwort: ", "contraseña: ", "PIN: "]
+_PASSWORD_CLAUSES = ["password is ", "Kennwort ist ", "mot de passe est ", "clave es "]
+_OWN_PASSWORDS = ["my password is ", "mein Passwort lautet ", "mon mdp est ", "mi clave es "]
+_PASSWORDS = ["^~~~~~##", "*********#", "~~~~#!~~^", "~~~~~~#", "####", "^~~~~~_####", "~~~-~~~~"]
+_WORDS = ["~" * length for length in range(4, 13)]
 _LONG_NUMBERS = ["################", "#### #### #### ####", "####-####-####-####"]
-_PLAIN_NUMBERS = ["#######", "########", "#########", "##########", "###########", "### ### ###"]
-_PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "(0##) #### ####"]
-_DATES = ["19##-0#-1#", "20##-1#-2#", "1#.0#.19##", "#/2#/19##", "0#/1#/##"]
+_PLAIN_NUMBERS = [first + "#" * count for first in "1258" for count in range(6, 11)]
+_AMOUNTS = ["3## ### ###", "6## ### ###", "4# ### ###", "7 ### ###", "2.###.###", "5#.###.###"]
+_PHONES = [
+    *("(###) ###-####", "###-###-####", "###.###.####", "(02#) #### ####", "01## ### ####"),
+    *("04 ## ## ## ##", "05.##.##.##.##", "07### ######", "06# / ### ## ##", "03##-#######"),
+]
+_DATES = [
+    *("19##-0#-1#", "20##-1#-2#", "1#.0#.19##", "#/2#/19##", "0#/1#/##", "2#-0#-20##"),
+    *("1# June 19##", "January #, 20##", "#th of Sept. 19##", "2#. Juli 19##", "# avril 20##"),
+    *("1# de enero de 19##", "0#.0#.20##", "0#/0#/19##"),
+]
+_IDENTITY_NUMBERS = [
+    *("###-##-####", "#########", "### ## ####", "^^ ## ## ## A", "^^######B", "## ### ### ###"),
+    *("###########", "1 ## ## ## ### ### ##", "########^", "^#######^", "^########", "##^^#####"),
+]
+_ADDRESSES = [
+    *("### ^~~~~ Street", "## ^~~~~~ ^~~~ Road", "#### ^~~~~~~ Ave", "# ^~~~ Ln", "## ^~~ Way"),
+    *("^~~~~~~strasse ##", "^~~~~~~~~ Platz #", "^~~~~gasse #b", "^~~~-^~~~~-Str. ###"),
+    *("## rue du ^~~~~~", "#, quai ^~~~ ^~~~~~", "Calle ^~~~~~ ##", "plaza de ^~~~~~, #"),
+]
 _HEX_CODES = ["%" * 24, "%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"]
+_PATHS = [
+    *("~~~/20##/0#/~~~~~~-~~~~-~~~~~", "~~~~~~_~~~~~~~_~~~~_v#", "~" * 22 + "#"),
+    *("^~~~~~~-^~~~~-20##-~~~~~~.~~~", "IMG_20######_######_~~~.jpg", "/~~~/~~~~~#/~~~~/~~~~~~~"),
+    *("https://~~~~.example/~~~~~/###/~~~~-~~~~~~", "http://~~~.example/~/" + "*" * 20 + "#"),
+]
 
-# The kind of personal data, or None for look-alikes; the words that lead in; the forms.
+# The kind of personal data, or None for look-alikes; the words that lead in; the forms. What
+# follows a bar in a form is not part of the value.
 _RECIPES = [
     (
         "email_like",
@@ -39,9 +79,12 @@ _RECIPES = [
             "~~~~~ [at] ~~~~~~ [dot] example",
             "~~~~##(at)~~~~~.example",
             "~~~~~~ at ~~~~~ dot example",
+            "~~~~ punkt ~~~~~ at ~~~ punkt example",
+            "~~~~~ arroba ~~~~~~~ punto example",
         ],
     ),
-    (None, [*_NO_CUE, "install "], ["~~~~~@#.##.#", "~~~~-~~~@##.#.#", "~~~~~~~@#.#"]),
+    ("email_like", _leads("email|E-Mail|courriel|correo"), ["~~~~## at ~~~~~.example"]),
+    (None, [*_NO_CUE, "install "], ["~~~~~@#.##.#", "~~~~-~~~@##.#.#", "~~~~~~ at ~~~~~.example"]),
     (
         "ipv6",
         [*_NO_CUE, "from ip ", "client ", "host: "],
@@ -53,50 +96,52 @@ _RECIPES = [
         [*_NO_CUE, "card ", "visa: "],
         ["4##############?", "5### #### #### ###?", "4###.####.####.###?", "5###-####-####-###?"],
     ),
-    ("card_like", ["card number ", "credit card: ", "Visa ", "Karte "], _LONG_NUMBERS),
-    (None, _THINGS, _LONG_NUMBERS + _PHONES + ["978-#-###-#####-#", "###-##-####"]),
+    ("card_like", _leads("card|Visa|Karte|carte|tarjeta"), [*_LONG_NUMBERS, "3### ###### #####"]),
+    (None, _THINGS, _LONG_NUMBERS + _PHONES + ["978-#-###-#####-#", "####-######", "##-###-#####"]),
+    (None, _THINGS, _PHONES + _IDENTITY_NUMBERS),
     (None, _NO_CUE, _LONG_NUMBERS + ["19## 19## 20## 20##"]),
     ("phone_like", _NO_CUE, _PHONES),
-    (
-        "phone_like",
-        ["phone: ", "Tel. ", "call me on ", "mobile ", "fax ", "téléphone "],
-        _PHONES + _PLAIN_NUMBERS + ["###-####", "0## #######", "0###/######"],
-    ),
-    (None, _NO_CUE + _THINGS, _PLAIN_NUMBERS + ["## ### ###", "#####.##", "#.#######"]),
-    (None, _NO_CUE, ["19##-20##", "# ## # ### ##", "1##.##.#.1##", "##.1##.1##.##", "#.###.###"]),
-    (None, _NO_CUE, ["# " * 9, "# " * 24, "## " * 12, "### " * 8, "#.# ##.# " * 5]),
+    ("phone_like", _PHONE_CUES, _PHONES + ["###-####", "0## #######", "0###/######"]),
+    ("phone_like", _PHONE_CUES, _PLAIN_NUMBERS + 4 * ["6## ### ###", "9# ### ## ##", "0#########"]),
+    (None, _THINGS, _PLAIN_NUMBERS + _AMOUNTS + ["#####.##", "#.#######"]),
+    (None, _NO_CUE, _PLAIN_NUMBERS + _AMOUNTS + ["#####.##", "#.#######", "^^######", "^#^#^###"]),
+    (None, _NO_CUE + _PHONE_CUES, [f"{n}| {unit}" for n in _AMOUNTS for unit in ("€", "km")]),
+    (None, _NO_CUE, ["19##-20##", "# ## # ### ##", "1##.##.#.1##", "##.1##.1##.##", "19## - 19##"]),
+    (None, _NO_CUE, ["# " * 9, "## " * 12, "### " * 8, "#.# ##.# " * 5, "#" * 22, "#" * 90]),
     ("national_id", _NO_CUE, ["###-##-####"]),
     (
         "national_id",
-        ["SSN ", "social security number: ", "tax id ", "passport no. "],
-        ["###-##-####", "#########", "### ## ####"],
+        _leads("SSN|social security number|tax id|passport no.|Ausweis|Steuernummer|NIR|DNI"),
+        _IDENTITY_NUMBERS,
     ),
     (
         "iban",
         [*_NO_CUE, "IBAN: ", "account ", "Konto "],
-        ["DE## #### #### #### #### ##", "GB##^^^^##############", "ES## #### #### #### #### ####"],
+        [
+            *("DE## #### #### #### #### ##", "GB##^^^^##############", "NL## ^^^^ #### #### ##"),
+            *("ES## #### #### #### #### ####", "FR## #### #### #### #### #^## ###"),
+        ],
     ),
-    (None, _NO_CUE + _THINGS, ["^^##^#^^^#^^", "^^##########", "^^## ^^^^ ^^^^"]),
+    (None, _NO_CUE + _THINGS[::6], ["^^##^#^^^#^^", "^^##########", "^^## ^^^^ ^^^^"]),
     (
         "secret",
-        ['token = "', "api_key: ", "secret='", "Authorization: Bearer ", "the key is ", "token "],
+        ['token = "', "api_key: ", "secret='", "Authorization: Bearer ", "the key is ", "KEY="],
         _HEX_CODES + ["*" * 23 + "#", "#" + "*" * 39, "*" * 30 + "#/+*********=="],
     ),
     ("secret", _NO_CUE, ["~~~_#" + "*" * 35, "~~-#" + "*" * 47, "^^^^#^^^^^#^^^^^^#^^"]),
     (None, [*_NO_CUE, "commit ", "sha256: ", 'checksum = "', "request id "], _HEX_CODES),
-    (None, _NO_CUE, ["~~~/20##/0#/~~~~~~-~~~~-~~~~~", "~~~~~~_~~~~~~~_~~~~_v#", "~" * 22 + "#"]),
-    ("password", _PASSWORD_CUES, ["^~~~~~##", "*********#", "~~~~#!~~^"]),
-    (None, _PASSWORD_CUES, ["required", "null", "None", "xxxxxxxx", "<...>"]),
-    ("birth_date", ["born ", "born on ", "date of birth: ", "DOB ", "geboren am "], _DATES),
+    (None, _NO_CUE, _PATHS),
+    ("password", _PASSWORD_LABELS + _PASSWORD_CLAUSES + _OWN_PASSWORDS, _PASSWORDS),
+    ("password", _PASSWORD_LABELS + _OWN_PASSWORDS, _WORDS[2:]),
+    (None, _PASSWORD_CLAUSES, _WORDS),
+    ("birth_date", _BIRTH_CUES, _DATES),
+    ("birth_date", ["am ", "~~~~~ am "], [f"{date}| ~~ ^~~~ geboren" for date in _DATES]),
     (None, [*_NO_CUE, "on ", "date: ", "updated ", "version "], _DATES + ["#.#.##", "##.#.####"]),
-    (
-        "address",
-        [*_NO_CUE, "lives at ", "address: ", "ship to "],
-        ["### ^~~~~ Street", "## ^~~~~~ ^~~~ Road", "#### ^~~~~~~ Avenue", "# ^~~~ Lane"],
-    ),
+    ("address", [*_NO_CUE, "lives at ", "Adresse: ", "ship to "], _ADDRESSES),
+    ("name", ["Mr ", "Dr. ", "Frau ", "Mme ", "Sra. ", "my name is "], ["^~~~~~", "^~~~ ^~~~~~~~"]),
 ]
 _OPENINGS = ["", "^~~~ ~~ ~~~~~~ ", "~~~~~~, ~~~ ~~~~~~~~ ~~ ", "~~~~~.\n", "^~~~~~ ~~~. "]
-_ENDINGS = ["", " ~~~~ ~~~~~~.", " ~~ ~~~", "\n^~~~~", '" ~~~~~', " (~~~~)"]
+_ENDINGS = ["", ".", ", ~~~", " ~~~~ ~~~~~~.", " ~~ ~~~", "\n^~~~~", '" ~~~~~', " (~~~~)"]
 
 
 def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
@@ -106,15 +151,15 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
         "array<struct<kind: string, leads: array<string>, forms: array<string>>>",
     )
     recipe = _pick(recipes, "recipe")
-    opening, ending = (
-        _fill(_pick(F.lit(forms), part), part)
-        for forms, part in ((_OPENINGS, "opening"), (_ENDINGS, "ending"))
-    )
+    form = _pick(recipe["forms"], "form")
+    value, trailer = (F.split_part(form, F.lit("|"), F.lit(number)) for number in (1, 2))
+    before = F.concat(_pick(F.lit(_OPENINGS), "opening"), _pick(recipe["leads"], "lead"))
+    after = F.concat(trailer, _pick(F.lit(_ENDINGS), "ending"))
     parts = spark.range(count).select(
         recipe["kind"].alias("kind"),
-        F.concat(opening, _pick(recipe["leads"], "lead")).alias("before"),
-        bind(_fill(_pick(recipe["forms"], "form"), "value"), _with_check_digit).alias("value"),
-        ending.alias("after"),
+        _fill(before, "before").alias("before"),
+        bind(_fill(value, "value"), _with_check_digit).alias("value"),
+        _fill(after, "after").alias("after"),
     )
     start = F.length("before")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))

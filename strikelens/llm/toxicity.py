@@ -17,14 +17,14 @@ from strikelens.llm.boosting import CalibratedTrees, fit_calibrated_trees
 from strikelens.llm.columns import digest, folded_words, shingle_hashes, text_or_empty
 from strikelens.llm.toxicity_features import LEXICON_TIERS, Lexicon, distinct_terms, text_features
 from strikelens.llm.word_batches import by_size
-from strikelens.operators.ordering import number_rows, top_per_group
+from strikelens.operators.ordering import extreme_so_far, number_rows, top_per_group
 from strikelens.workspace import stored
 
 _FOLDS = 8
-_CALIBRATION_FOLDS = 2
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
 _LEAST_HASHES = 8
 _NEAR_COPY_SIMILARITY = 0.8
+_EXAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -44,27 +44,23 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     max_examples: int = 50_000,
-    max_terms: int = 50_000,
     tree_count: int = 20,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 0 or 1, by ``doc_id``.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the
-    lexicon keeps its ``max_terms`` strongest terms. Near copies count once, so that the ordinary
-    words of a much-copied text don't pass for toxic: a text gives way only to one of its label
-    with which it shares 80% of their 5-word shingles. Null labels are left out, and a document with
-    both labels is toxic. With one label only, every score is that label; with none, 0.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id; that also
+    bounds the lexicon. Copies share the weight of one example, so that the ordinary words of a
+    much-copied text don't pass for toxic. Texts of one label are copies if they share 80% of their
+    5-word shingles. Null labels are left out, and a document with both labels is toxic. With one
+    label only, every score is that label; with none, 0.
     """
     examples = stored(_examples(docs, labels, max_examples))
-    lexicon = _learn_lexicon(examples, max_terms)
-    described = examples.select(
-        _features(lexicon, F.col("fold")).alias("features"),
-        "label",
-        (F.col("fold") < _CALIBRATION_FOLDS).alias("calibrates"),
-    )
+    toxic, total = examples.agg(_weight_of(F.col("label") == 1), _weight_of(F.lit(True))).first()
+    lexicon = _learn_lexicon(examples, base_rate=(toxic + 1) / (total + 2))
+    described = examples.withColumn("features", _features(lexicon, F.col("fold")))
     # Labels are noisy, and small leaves would learn the style of the mislabelled texts.
-    least_leaf = 1 + math.isqrt(examples.count()) // 2
+    least_leaf = 1 + math.isqrt(round(total)) // 2
     return ToxicityModel(lexicon, fit_calibrated_trees(described, tree_count, depth, least_leaf))
 
 
@@ -72,7 +68,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Per row of ``docs``: ``doc_id``, ``score``, and ``predicted``, 1 from ``threshold`` on.
 
     The score depends on the whole text and on nothing else, and takes no shuffle. A null text is
-    scored as the empty text, whose features are all 0. Null and repeated ids pass through.
+    scored as the empty text, whose features are all 0. Null and repeated ids pass through, and an
+    empty table gives an empty result.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -84,7 +81,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``text``, ``label`` and ``fold``, without the exact and near copies within a label."""
+    """``text``, ``label``, ``fold`` and ``weight``. Copies within a label share their fold."""
     labels = labels.where(F.col("toxic").isin(0, 1))
     draw = F.pmod(F.xxhash64("doc_id"), max(labels.count(), 1))
     chosen = (
@@ -97,28 +94,40 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     labelled = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("key", digest(F.concat_ws(" ", "label", "text")))
+        .withColumn("key", digest(F.concat_ws(" ", "doc_id", "text")))
     )
     least_hashes = F.slice(F.sort_array(_distinct_hashes()), 1, _LEAST_HASHES).alias("least_hashes")
     texts = stored(
         top_per_group(labelled, ["key"], ["doc_id"], 1).select("key", "text", "label", least_hashes)
     )
     fold = F.pmod(F.xxhash64(F.get("least_hashes", 0)), _FOLDS).alias("fold")
-    kept = texts.join(F.broadcast(_near_copies(texts)), "key", "left_anti")
-    return kept.select("text", "label", fold)
+    return texts.join(F.broadcast(_weights(texts)), "key").select("text", "label", fold, "weight")
 
 
-def _near_copies(texts: DataFrame) -> DataFrame:
-    """The ``key`` of each text that is a near copy of the one before it.
+def _weights(texts: DataFrame) -> DataFrame:
+    """Each ``key`` with its share ``weight`` in its group of copies.
 
-    Sorting by their least hashes brings similar texts together. A shared passage can do so too,
-    so neighbours are compared by all their shingles.
+    Sorting by their least hashes brings similar texts together, and a group ends where a text is
+    no copy of the one before it.
+    """
+    ordered = number_rows(texts.drop("text"), [], ["label", "least_hashes", "key"])
+    ordered = stored(ordered.select("pos", "label", F.get("least_hashes", 0).alias("least"), "key"))
+    marked = ordered.join(F.broadcast(_near_copies(texts, ordered)), "key", "left")
+    opening = F.when(F.isnull("is_copy"), F.col("pos"))
+    slices = F.floor(F.col("pos") / _EXAMPLES_PER_SLICE)
+    scanned = extreme_so_far(marked, [], ["pos"], {"opened": opening}, greatest=True, slices=slices)
+    grouped = scanned.select("key", F.coalesce(opening, F.col("opened")).alias("group"))
+    shares = grouped.groupBy("group").agg((1 / F.count("key")).alias("weight"))
+    return grouped.join(F.broadcast(shares), "group").select("key", "weight")
+
+
+def _near_copies(texts: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The ``key`` of each text that ``is_copy`` of the one before it.
+
+    A shared passage can make unrelated texts neighbours, so they are compared by all shingles.
     """
-    ordered = number_rows(texts.drop("text"), [], ["label", "least_hashes", "key"]).select(
-        "pos", "label", F.get("least_hashes", 0).alias("least"), "key"
-    )
     earlier = ordered.withColumn("pos", F.col("pos") + 1).withColumnRenamed("key", "earlier")
-    sides = ordered.join(earlier, ["pos", "label", "least"]).select(
+    sides = ordered.join(F.broadcast(earlier), ["pos", "label", "least"]).select(
         F.col("key").alias("later"), F.explode(F.array("key", "earlier")).alias("key")
     )
     one, other = F.get("pair", 0), F.get("pair", 1)
@@ -129,7 +138,7 @@ def _near_copies(texts: DataFrame) -> DataFrame:
         .groupBy("later")
         .agg(F.collect_list("hashes").alias("pair"))
         .where(similarity >= _NEAR_COPY_SIMILARITY)
-        .select(F.col("later").alias("key"))
+        .select(F.col("later").alias("key"), F.lit(True).alias("is_copy"))
     )
 
 
@@ -137,31 +146,32 @@ def _distinct_hashes() -> Column:
     return F.array_distinct(shingle_hashes(folded_words(F.col("text")), 5))
 
 
-def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """Weigh terms by how surely the texts that hold them are more often toxic than others."""
+def _weight_of(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("weight"))))
+
+
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
+    """Weigh terms by how surely the texts that hold them are toxic beyond the ``base_rate``."""
 
     @F.arrow_udf("array<string>")
     def terms(texts: pa.Array) -> pa.Array:
         parts = by_size(texts, _TEXT_BYTES_AT_ONCE)
         return pa.concat_arrays([distinct_terms(texts[part]) for part in parts])
 
-    base_rate = examples.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
     weights = []
     for left_out in range(_FOLDS + 1):
         counted = F.col("fold") != left_out
-        rate = _least_rate(F.count_if(counted & (F.col("label") == 1)), F.count_if(counted))
+        rate = _least_rate(_weight_of(counted & (F.col("label") == 1)), _weight_of(counted))
         weights.append((rate - base_rate) / (1 - base_rate))
-    strongest = (
-        examples.select("label", "fold", F.explode(terms("text")).alias("term"))
+    telling = (
+        examples.select("label", "fold", "weight", F.explode(terms("text")).alias("term"))
         .groupBy("term")
         .agg(F.array(*weights).alias("weights"))
         .where(F.array_max("weights") >= LEXICON_TIERS[0])
-        .orderBy(F.desc(F.array_max("weights")), "term")
-        .limit(max_terms)
         .toArrow()
     )
-    table = strongest["weights"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
-    return Lexicon(strongest["term"].combine_chunks(), np.where(table < LEXICON_TIERS[0], 0, table))
+    table = telling["weights"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
+    return Lexicon(telling["term"].combine_chunks(), np.where(table < LEXICON_TIERS[0], 0, table))
 
 
 def _least_rate(hits: Column, trials: Column) -> Column:

@@ -1,8 +1,12 @@
 """Boosted trees as SQL expressions."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
 from strikelens.llm.boosting import fit_calibrated_trees
@@ -20,7 +24,8 @@ def test_the_expression_gives_the_margin_of_the_fitted_trees_and_true_chances(sp
         "array(id % 5 * 1e-7, double(id % 7 - 3)) AS features",
         "if(id % 7 < 3, id % 5 / 4, 0.1D) AS chance",
         "pmod(xxhash64(id), 1000) < 1000 * chance AS label",
-        "id % 2 = 0 AS calibrates",
+        "id % 2 AS fold",
+        "1 AS weight",
     )
     model = fit_calibrated_trees(rows, tree_count=5, depth=4)
     scored = rows.withColumns(
@@ -35,3 +40,23 @@ def test_the_expression_gives_the_margin_of_the_fitted_trees_and_true_chances(sp
         F.avg(F.abs(F.col("calibrated") - F.col("chance"))),
     )
     assert tuple(errors.first()) == (pytest.approx(0, abs=1e-12), pytest.approx(0, abs=0.02))
+
+
+@pytest.mark.parametrize(("folds_with_ones", "calibrating"), [("5, 7", {(1, 5)}), ("7", None)])
+def test_no_row_both_trains_and_calibrates(spark, folds_with_ones, calibrating):
+    label = f"id % 8 IN ({folds_with_ones}) AND id < 40"
+    rows = spark.range(80, numPartitions=1).selectExpr(
+        f"array(double({label})) AS features", f"{label} AS label", "id % 8 AS fold", "1 AS weight"
+    )
+    with (
+        patch.object(GBTClassifier, "fit", autospec=True, side_effect=Estimator.fit) as grow,
+        patch.object(IsotonicRegression, "fit", autospec=True, side_effect=Estimator.fit) as bend,
+    ):
+        model = fit_calibrated_trees(rows, tree_count=2, depth=1)
+    trained, *calibrated = (
+        set(map(tuple, call.args[1].select(F.round("label"), "fold").collect()))
+        for call in grow.call_args_list + bend.call_args_list
+    )
+    assert calibrated == ([{(0, 0), (0, 1)} | calibrating] if calibrating else [])
+    assert trained == {(1, 7), *((0, fold) for fold in range(2, 8))}
+    assert rows.where((model.probability(F.col("features")) > 0.5) != F.col("label")).isEmpty()

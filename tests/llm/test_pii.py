@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from strikelens.llm import queries
 from strikelens.llm.pii import find_personal_data, train_span_model
+from strikelens.llm.pii_candidates import KINDS, candidate_spans, span_features
 from strikelens.llm.pii_examples import made_up_examples
 from tests.comparing import rows_of
 from tests.llm import made_up
+from tests.llm.written_sentences import SENTENCES
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -112,6 +114,51 @@ def test_held_out_sentences(spark, model):
     assert confidence == pytest.approx(precision, abs=0.02)
 
 
+@pytest.fixture(scope="module")
+def written(spark, model) -> list[tuple]:
+    """For each written sentence: its text, its candidates with features, and the chosen spans."""
+    texts = [re.sub("[⟦⟧]", "", sentence) for sentence in SENTENCES]
+    described = F.transform(
+        candidate_spans(F.col("text")), lambda span: span.withField("features", span_features(span))
+    )
+    docs = made_up.documents(spark, list(enumerate(texts)))
+    candidates = dict(docs.select("doc_id", described).collect())
+    return [(texts[n], candidates[n], spans) for n, spans, _ in find(spark, model, texts)]
+
+
+def test_written_sentences_in_four_languages(written):
+    unproposed, missed, false_alarms, true_count = [], [], [], 0
+    for sentence, (text, candidates, chosen) in zip(SENTENCES, written):
+        start, end = sentence.find("⟦"), sentence.find("⟧") - 1
+        false_alarms += [text[s.start : s.end] for s in chosen if s.end <= start or s.start >= end]
+        true_count += start >= 0
+        for spans, failures in ((candidates + chosen, unproposed), (chosen, missed)):
+            if start >= 0 and not any(s.start <= start and end <= s.end for s in spans):
+                failures.append(sentence)
+    assert len(unproposed) <= 0.05 * true_count, unproposed
+    assert len(missed) <= 0.1 * true_count, missed
+    assert len(false_alarms) <= 0.1 * sum(len(chosen) for *_, chosen in written), false_alarms
+
+
+def test_added_spans_against_a_plain_walk_through_the_trees(written, model):
+    def probability(features: list[float]) -> float:
+        margin = 0.0
+        for tree in model.trees:
+            node = tree[0]
+            while "feature" in node:
+                node = tree[node["low" if features[node["feature"]] <= node["value"] else "high"]]
+            margin += node["value"]
+        climbed = ((r["rise"], (margin - r["start"]) / r["width"]) for r in model.ramps)
+        return model.floor + sum(rise * min(max(share, 0), 1) for rise, share in climbed)
+
+    for text, candidates, chosen in written:
+        certain = certain_spans(text)
+        likely = [span[:3] for span in candidates if probability(span.features) >= 0.5]
+        ranked = sorted(certain + likely, key=lambda s: (s[1], -s[2], KINDS.index(s[0])))
+        outermost = [s for n, s in enumerate(ranked) if all(s[2] > end for *_, end in ranked[:n])]
+        assert {span[:3] for span in chosen} == {*certain, *outermost}
+
+
 def test_odd_rows(spark, model):
     runs = ["a" * 300_000 + "@", "7" * 300_000, "1 " * 150_000, "a@" + "b." * 100_000]
     rows = [(None, "a@b.c"), (1, None), (2, ""), (3, "a@b.c"), (3, "a@b.c"), *enumerate(runs, 4)]

@@ -1,5 +1,6 @@
 """Toxicity features, and scores on held-out documents. The insults are made up for the tests."""
 
+import random
 import zlib
 
 import numpy as np
@@ -34,6 +35,33 @@ def test_features():
         assert found[name] == pytest.approx(values), name
 
 
+def test_features_of_random_texts_against_plain_loops():
+    source, weights = random.Random(0), {"idiot": 1.0, "zork": 0.5, "blarg": 0.2}
+    spellings = ["you", "You!", "IDIOT", "idiot?", "Zork", "blarg,", "so", "OK", "a", "--"]
+    texts = [" ".join(source.choices(spellings, k=source.randrange(25))) for _ in range(300)]
+    lexicon = Lexicon(pa.array(["zork", "blarg"]), np.array([[0.5], [0.2]]))
+    found = text_features(pa.array(texts), lexicon, np.zeros(len(texts), int))
+    for number, words in enumerate(map(str.split, texts)):
+        terms = [word.lower().strip("!?,-") for word in words]
+        readers = [at for at, term in enumerate(terms) if term == "you"]
+        hits = {at: weights[term] for at, term in enumerate(terms) if term in weights}
+        gaps = [min((abs(at - reader) for reader in readers), default=np.inf) for at in hits]
+        totals = {
+            "insults": terms.count("idiot"),
+            "tier_0": len(hits),
+            "tier_1": sum(weight >= 0.35 for weight in hits.values()),
+            "weight": sum(weight**2 for weight in hits.values()),
+            "aimed": sum(gap <= 4 for gap in gaps),
+            "closeness": sum(1 / gap for gap in gaps),
+            "second_person": len(readers),
+            "shouted": sum(map(str.isupper, words)),
+            "capitalised": sum(word != word.lower() for word in words),
+            "signs": len("".join(words)) - len("".join(terms)),
+        }
+        for name, total in totals.items():
+            assert found[f"{name}_rate"][number] == pytest.approx(total / max(len(words), 1)), name
+
+
 def test_insults_in_other_languages_count_without_labels():
     texts = ["Du Trottel!", "tu es un CRÉTIN", "¡Eres un estúp1do!", "du bist klug, con gusto"]
     unlearned = Lexicon(pa.array([], pa.string()), np.zeros((0, 1)))
@@ -46,16 +74,16 @@ def test_disguised_spellings_are_one_term():
     assert terms.to_pylist() == [["stupid"], []]
 
 
-def test_held_out_documents(spark, medium_dir):
-    labels = {row["doc_id"]: row["toxic"] for row in made_up.sample(medium_dir, "labels")}
-    found = queries.toxicity(spark, medium_dir).collect()
-    assert len(found) == len(made_up.sample(medium_dir, "documents"))
+def test_held_out_documents(spark, large_dir):
+    labels = {row["doc_id"]: row["toxic"] for row in made_up.sample(large_dir, "labels")}
+    found = queries.toxicity(spark, large_dir).collect()
+    assert len(found) == len(made_up.sample(large_dir, "documents"))
     for row in found:
         assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
     tested = [row for row in found if row.held_out and row.doc_id in labels]
     toxic, clean = ([row.predicted for row in tested if labels[row.doc_id] == n] for n in (1, 0))
-    assert np.mean(toxic) >= 0.6 and np.mean(clean) <= 0.03
+    assert len(toxic) > 50 and np.mean(toxic) >= 0.9 and np.mean(clean) <= 0.01
 
 
 def test_a_new_insult_is_learned_and_odd_rows_are_scored(spark):
@@ -76,14 +104,14 @@ def test_a_new_insult_is_learned_and_odd_rows_are_scored(spark):
     assert_same_rows(drop_toxic(odd, model), odd.where("doc_id <= 3"))
 
 
-def test_near_copies_count_once_and_texts_that_share_a_passage_all_count(spark):
+def test_near_copies_share_one_weight_and_texts_that_share_a_passage_all_count(spark):
     unrelated = [f"{prose(n, 30)} {prose('passage', 40)}" for n in range(60)]
     copies = [f"{prose('copied', 200)} {prose('passage', 40)} {n % 20}" for n in range(40)]
     docs = made_up.documents(spark, list(enumerate([*unrelated, *copies])))
     labels = made_up.table(spark, SCHEMAS["labels"], [(n, int(n == 99)) for n in range(100)])
-    found = rows_of(_examples(docs, labels, 100), "text", "label")
-    assert [text for text, _ in found if text not in copies] == sorted(unrelated)
-    assert sorted(label for text, label in found if text in copies) == [0, 1]
+    expected = [(text, 0, 1) for text in unrelated] + [(text, 0, 1 / 39) for text in copies[:-1]]
+    found = rows_of(_examples(docs, labels, 100), "text", "label", "weight")
+    assert found == sorted([*expected, (copies[-1], 1, 1)])
 
 
 @pytest.mark.parametrize(("marks", "score"), [([], 0.0), ([(1, 0)], 0.0), ([(1, 1)], 1.0)])
