@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strikelens.workspace import stored
 
-_PIECE = ["doc_id", "piece", "token_start", "n_tokens", "source", "cluster"]
+_PIECE = ["doc_id", "piece", "token_start", "n_tokens", "source", "cluster", "text_hash"]
 _BINS_PER_SHARD = 2**24
 
 
@@ -32,16 +32,18 @@ def pack_documents(lengths: DataFrame, capacity: int = 2048, shard_size: int = 8
     ``capacity`` tokens, or two pieces of one source or one duplicate cluster. A null source or
     cluster conflicts with nothing, so a null column turns that rule off.
 
-    A document with null or no tokens gets one row without a bin. Repeated rows are packed once.
-    Equally long pieces go in order of id, and into the oldest of equally tight bins, so the result
-    doesn't depend on how the input is partitioned.
+    A document with null or no tokens gets one row without a bin, and no documents give no rows.
+    Repeated rows are packed once, so different texts whose ids are shared or null need a column
+    ``text_hash`` to tell them apart; their pieces carry it. Equally long pieces go in order of id,
+    and into the oldest of equally tight bins, whichever way the input is partitioned.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total")
     last_piece = F.greatest(F.ceil(F.col("total") / capacity) - 1, F.lit(0))
+    text_hash = F.col("text_hash") if "text_hash" in lengths.columns else F.lit(None).cast("long")
     pieces = stored(
-        lengths.select("doc_id", "source", "cluster", total)
+        lengths.select("doc_id", "source", "cluster", text_hash.alias("text_hash"), total)
         .distinct()
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         .withColumn("token_start", F.col("piece") * capacity)

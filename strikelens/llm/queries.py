@@ -172,7 +172,11 @@ def packed_sequences(docs: DataFrame) -> DataFrame:
 
 
 def _token_lengths(docs: DataFrame, key: str) -> DataFrame:
-    return count_tokens(docs, vocabulary_file("byte_bpe_50k.tiktoken"), keep=["source", key])
+    """Documents without a ``source`` column have no source in common."""
+    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
+    described = docs.withColumns({"source": source, "text_hash": document_key()["text_hash"]})
+    vocabulary = vocabulary_file("byte_bpe_50k.tiktoken")
+    return count_tokens(described, vocabulary, keep=["source", "text_hash", key])
 
 
 def _fold(count: int) -> Column:

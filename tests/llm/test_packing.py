@@ -1,6 +1,7 @@
 """Packing, against a search of all bins and by putting the documents together again."""
 
 import random
+import statistics
 import time
 from collections import defaultdict
 from itertools import accumulate
@@ -61,7 +62,28 @@ def assert_sound(pieces: list, lengths: dict[int, int], capacity: int, least_fil
 
 def test_the_sample(spark, medium_dir):
     lengths = dict(queries.token_counts(spark, medium_dir).select("doc_id", "n_tokens").collect())
-    assert_sound(queries.sequence_packing(spark, medium_dir).collect(), lengths, 2048, 0.95)
+    pieces = queries.sequence_packing(spark, medium_dir).collect()
+    assert_sound(pieces, lengths, 2048, 0.95)
+
+    leading, bins = statistics.mode(piece.source for piece in pieces), defaultdict(list)
+    pieces.sort(key=lambda p: (p.source != leading, -p.n_tokens, p.doc_id, p.piece))
+    for piece in pieces:
+        fitting = [
+            (used, -number)
+            for number, held in enumerate([*bins.values(), []])
+            if (used := sum(p.n_tokens for p in held)) + piece.n_tokens <= 2048
+            if all(piece.source != p.source and piece.cluster != p.cluster for p in held)
+        ]
+        assert (piece.bin_offset, -piece.bin_id) == max(fitting)
+        bins[piece.bin_id].append(piece)
+
+
+def test_different_texts_with_one_id_or_none_lose_no_token(spark):
+    rows = [(None, "red cat"), (None, "old dog"), (7, "big car"), (7, "new hat"), (7, "new hat")]
+    packed = queries.packed_sequences(made_up.table(spark, "doc_id bigint, text string", rows))
+    assert rows_of(packed, "doc_id", "n_tokens") == [(None, 2), (None, 2), (7, 2), (7, 2)]
+    in_one_cluster = packed.selectExpr("doc_id", "n_tokens", "source", "text_hash", "0 AS cluster")
+    assert rows_of(pack_documents(in_one_cluster), "bin_id") == [(0,), (1,), (2,), (3,)]
 
 
 def test_near_copies_never_share_a_sequence(spark, tmp_path):
