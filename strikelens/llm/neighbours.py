@@ -1,30 +1,32 @@
 """Nearest neighbours by Euclidean distance, from one-bit codes and exact reranking.
 
-Blocks of queries meet blocks of the index. Distances are estimated from the codes, and a vector is
-measured exactly only if its error bound leaves it a chance against the best found so far. The
-vectors lie beside their codes, so no candidate pair is shuffled, only each task's best.
+The index stays where it lies, and the queries are broadcast to it in blocks of a measured size.
+Distances are estimated from the codes, and a vector is measured exactly only if its error bound
+leaves it a chance against the best that its task has found so far. The vectors lie beside their
+codes, so neither they nor candidate pairs are shuffled, only each task's best for each query.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.llm.bit_codes import BitCodes, random_rotation
-from strikelens.llm.staging import INDEX_BROADCAST_BYTES, salted
+from strikelens.llm.staging import INDEX_BROADCAST_BYTES
 from strikelens.operators.ordering import top_per_group
-from strikelens.workspace import stored, task_count
+from strikelens.workspace import scratch_folder, stored
 
 _INDEX_SCHEMA = """
     dimensions int, ids array<bigint>, centre array<double>, codes binary, lengths array<double>,
     cosines array<double>, vectors array<double>"""
+_FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _QUERIES_AT_ONCE = 16
 
 
@@ -63,7 +65,6 @@ def nearest_neighbours(
     count: int = 10,
     *,
     deviations: float = 3.0,
-    block_size: int = 1024,
     broadcast_bytes: int = INDEX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each query's ``count`` nearest: ``query_id``, ``rank``, ``vec_id`` and distance ``score``.
@@ -73,27 +74,44 @@ def nearest_neighbours(
     fewer than ``count``. Ties go to the smaller id. A repeated query id is answered once, and a
     repeated ``vec_id`` is listed once, at its least distance. A true neighbour is missed only if
     its estimate is too high by over ``deviations`` standard deviations: at 3, under 1 in 700.
+    Without queries or vectors the result is empty.
     """
-    least_bits, seed = index.least_bits, index.seed
+    found = best_of_each_task(index, queries, count, deviations, broadcast_bytes)
+    least = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    ranked = top_per_group(least, ["query_id"], ["score", "vec_id"], count)
+    return ranked.select("query_id", F.col("pos").alias("rank"), "vec_id", "score")
+
+
+def best_of_each_task(
+    index: VectorIndex, queries: DataFrame, count: int, deviations: float, broadcast_bytes: int
+) -> DataFrame:
+    """At most ``count`` rows for each query and partition of the index.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The index is scanned once for each block of queries, and that block's result is written before
+    the next is broadcast. So the driver and the executors hold only one block at a time.
+    """
+    spark, least_bits, seed = queries.sparkSession, index.least_bits, index.seed
+
+    def search(asked: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rotation = cache(partial(random_rotation, least_bits=least_bits, seed=seed))
-        rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-        for (dimensions, _), tiles in groupby(rows, _query_block):
-            best = None
-            for tile in tiles:
-                best = best or _BestSoFar(tile["queries"].flatten(), count)
-                best.scan(tile, rotation(dimensions), deviations)
-            yield best.as_batch()
-
-    found = (
-        _tiles(index.blocks, queries, block_size, broadcast_bytes)
-        .mapInArrow(search, "query_id bigint, vec_id bigint, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.min("score").alias("score"))
-    )
-    ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], count)
-    return ranked.select("query_id", F.col("pos").alias("rank"), "vec_id", "score")
+        lengths = asked.value["dimensions"]
+        bests = {
+            length: _BestSoFar(asked.value.filter(pc.equal(lengths, length)), count)
+            for length in lengths.unique().to_pylist()
+        }
+        for batch in batches:
+            for row, length in enumerate(batch["dimensions"].to_pylist()):
+                if length in bests:
+                    bests[length].scan(batch[row : row + 1], rotation(length), deviations)
+        yield from (best.as_batch() for best in bests.values())
+
+    folder = scratch_folder(spark, "neighbours")
+    for block in _query_blocks(queries, broadcast_bytes):
+        asked = spark.sparkContext.broadcast(block)
+        found = index.blocks.mapInArrow(partial(search, asked), _FOUND_SCHEMA)
+        found.write.mode("append").parquet(folder)
+        asked.destroy()
+    return spark.read.schema(_FOUND_SCHEMA).parquet(folder)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -105,24 +123,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(blocks: DataFrame, queries: DataFrame, size: int, broadcast_bytes: int) -> DataFrame:
-    """Each block of the index beside each block of about ``size`` queries of the same length."""
-    queries = stored(top_per_group(_usable(queries), ["vec_id"], ["vector"], 1))
-    total, values = queries.agg(F.count("*"), F.sum(F.col("dimensions") + 4)).first()
-    block_count = max(math.ceil(total / size), 1)
-    query_blocks = queries.groupBy(
-        "dimensions", F.pmod(F.xxhash64("vec_id"), block_count).cast("int").alias("block")
-    ).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    blocks = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-    if 8 * (values or 0) <= broadcast_bytes:
-        return blocks.join(F.broadcast(query_blocks), ["dimensions", "block"])
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(task_count(blocks.sparkSession) - 1)))
-    copies = query_blocks.withColumn("_salt", every_salt).hint("merge")
-    return salted(blocks, "ids").join(copies, ["dimensions", "block", "_salt"])
-
-
-def _query_block(tile: pa.RecordBatch) -> tuple[int, int]:
-    return tile["dimensions"][0].as_py(), tile["block"][0].as_py()
+def _query_blocks(queries: DataFrame, limit: int) -> Iterator[pa.Table]:
+    """The distinct queries, in blocks that measure at most ``limit`` bytes or hold just one."""
+    queries = stored(top_per_group(_usable(queries), ["vec_id"], ["vector"], 1).drop("pos"))
+    too_large = (F.sum(8 * (F.col("dimensions") + 2)) > limit) & (F.count("*") > 1)
+    for block_count in (2**doublings for doublings in range(63)):
+        block = F.pmod(F.xxhash64("vec_id"), block_count)
+        if queries.groupBy(block).agg(too_large.alias("too_large")).where("too_large").isEmpty():
+            break
+    return (queries.where(block == number).toArrow() for number in range(block_count))
 
 
 def _values(lists: pa.Array) -> np.ndarray:
@@ -148,9 +157,9 @@ def _encode_block(rows: pa.RecordBatch, rotation: np.ndarray) -> pa.RecordBatch:
 class _BestSoFar:
     """The nearest vectors that one task has found for a block of queries."""
 
-    def __init__(self, queries: pa.StructArray, count: int):
-        self._query_ids = queries.field("vec_id").to_numpy()
-        self._queries = _values(queries.field("vector")).reshape(len(queries), -1)
+    def __init__(self, queries: pa.Table, count: int):
+        self._query_ids = queries["vec_id"].to_numpy()
+        self._queries = _values(queries["vector"].combine_chunks()).reshape(len(queries), -1)
         self._count = count
         self._ids = [np.empty(0, np.int64)] * len(queries)
         self._distances = [np.empty(0)] * len(queries)

@@ -1,13 +1,15 @@
 """Nearest neighbours, against brute force."""
 
 import math
+from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from strikelens.llm import queries
 from strikelens.llm.bit_codes import BitCodes, random_rotation
-from strikelens.llm.neighbours import build_index, nearest_neighbours
+from strikelens.llm.neighbours import best_of_each_task, build_index, nearest_neighbours
 from strikelens.llm.tables import SCHEMAS
 from tests.comparing import rows_of
 from tests.llm import made_up
@@ -49,7 +51,7 @@ def test_recall_on_the_sample(spark, medium_dir):
     assert_recall(rows_of(queries.embedding_neighbours(spark, medium_dir)), vectors, 100)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 4000])
 def test_recall_in_many_blocks_with_a_third_of_all_vectors_equal(spark, broadcast_bytes):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(1200, 20)) * rng.uniform(0.1, 3, (1200, 1))
@@ -59,12 +61,22 @@ def test_recall_in_many_blocks_with_a_third_of_all_vectors_equal(spark, broadcas
     found = nearest_neighbours(
         build_index(table, block_size=150),
         table.where("vec_id % 20 = 0"),
-        block_size=25,
         broadcast_bytes=broadcast_bytes,
     )
     assert_recall(rows_of(found), vectors, 20)
 
 
+def test_a_task_sends_on_ten_rows_a_query_however_many_blocks_there_are(spark):
+    points = np.random.default_rng(3).normal(size=(2000, 8)).tolist()
+    table = made_up.table(spark, SCHEMAS["embeddings"], list(enumerate(points))).coalesce(1)
+    index, context = build_index(table, block_size=100), spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as sent:
+        found = best_of_each_task(index, table.where("vec_id % 25 = 0"), 10, 3.0, 3000)
+    assert Counter(row.query_id for row in found.collect()) == dict.fromkeys(range(0, 2000, 25), 10)
+    sizes = [call.args[0].nbytes for call in sent.call_args_list]
+    assert len(sizes) > 2 and max(sizes) <= 3000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [1.0, 1.0]), (1, [1.0, -1.0]), (1, [1.0, -1.0])]
