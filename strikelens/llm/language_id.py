@@ -88,7 +88,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts of any length are scored whole, without a shuffle. A null text, one without letters, and
     any text under a model that knows no language get ``und`` and 0. Of equally likely languages
-    the first in alphabetical order wins. Null and repeated ids pass through.
+    the first in alphabetical order wins. Null and repeated ids pass through, and an empty table
+    gives an empty result.
     """
     if not model.languages:
         return docs.select("doc_id").withColumns(

@@ -38,7 +38,8 @@ def drop_repeated_lines(
 
     Every row and all other columns are kept; ``count_column`` replaces one of its name. A null
     text stays null, and a document that is all copies becomes empty. Repeated rows are not copies
-    of each other: they are one document and get the same text.
+    of each other: they are one document and get the same text. Texts and lines of any length are
+    compared whole, and an empty table stays empty. With ``min_lines=1`` every later copy goes.
     """
     cuts = (
         later_copies(docs, min_lines, min_chars, min_occurrences)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from itertools import pairwise
+from math import exp, log1p
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,8 @@ import sentencepiece
 _WORD_START = "▁"
 # A letter outside the vocabulary is a piece that it shares with its block of 128 code points.
 _FALLBACK_PIECES = 1024
+# Few stretches are longer than this, and for a few a plain loop is faster than steps on arrays.
+_ARRAY_DEPTH = 64
 
 
 class PieceVocabulary:
@@ -111,8 +114,9 @@ class Lattice:
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
         sources = np.where(self._is_cut[sources], origin, sources)[order]
         targets, pieces = targets[order], self.pieces[order]
-        firsts = np.flatnonzero(np.diff(steps[order], prepend=-1)).tolist()
-        for first, stop in pairwise([*firsts, len(steps)]):
+        shallow = np.count_nonzero(depths <= _ARRAY_DEPTH)
+        firsts = np.flatnonzero(np.diff(steps[order[:shallow]], prepend=-1)).tolist()
+        for first, stop in pairwise([*firsts, shallow]):
             reached = targets[first:stop]
             paths = sums.take(sources[first:stop], 0) + weights.take(pieces[first:stop], 0)
             # A single letter always arrives first, and no other path is likelier by much.
@@ -120,4 +124,16 @@ class Lattice:
                 earlier = sums.take(reached, 0)
                 paths = earlier + np.log(1 + np.exp(paths - earlier))
             sums[reached] = paths
+        deep = sources[shallow:], targets[shallow:], lengths[order[shallow:]]
+        for column, column_weights in zip(sums.T, weights.T):
+            _add_paths(*map(memoryview, (column, *deep, column_weights[pieces[shallow:]])))
         return sums[:origin]
+
+
+def _add_paths(sums: memoryview, *edges: memoryview) -> None:
+    """Go on with a sweep, one edge at a time."""
+    for source, target, length, weight in zip(*edges):
+        if length == 1:
+            sums[target] = sums[source] + weight
+        else:
+            sums[target] += log1p(exp(sums[source] + weight - sums[target]))

@@ -38,7 +38,7 @@ def count_tokens(
     ``n_bytes`` is the text's size in UTF-8, ``n_tokens`` what the tokenizer gives for it as a
     whole, and ``n_chunks`` the number of chunks spliced. A null text is empty and has no tokens.
     Null and repeated ids pass through. A text that fits one chunk is counted where it lies, and
-    equal longer texts are encoded once.
+    equal longer texts are encoded once. An empty table gives an empty result.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strikelens.llm import queries
+from strikelens.llm import queries, segmentation
 from strikelens.llm.language_id import identify_languages, train_language_model
 from strikelens.llm.segmentation import Lattice, PieceVocabulary
 from tests.comparing import rows_of
@@ -47,6 +47,45 @@ def test_the_lattice_sums_over_every_segmentation(words):
     assert uses == pytest.approx([expected_uses[piece] for piece in range(VOCABULARY.size)])
 
 
+def test_long_runs_get_the_same_sums_edge_by_edge(monkeypatch):
+    chances = np.log(np.random.default_rng(0).uniform(0.01, 0.3, (VOCABULARY.size, 2)))
+    lattice = Lattice(VOCABULARY, pa.array(["a" * 300, "ab", "abc" * 90 + "a" * 65]))
+    found = lattice.log_likelihoods(chances), lattice.edge_shares(chances[:, 0])
+    monkeypatch.setattr(segmentation, "_ARRAY_DEPTH", math.inf)
+    np.testing.assert_allclose(found[0], lattice.log_likelihoods(chances))
+    np.testing.assert_allclose(found[1], lattice.edge_shares(chances[:, 0]))
+
+
+def test_training_and_prediction_against_enumeration(spark):
+    examples = [(1, "aab ab aaa", "x"), (2, "abca aab", "x"), (3, "bca cab bcab", "y")]
+    learned = {language: np.full(VOCABULARY.size, 1 / VOCABULARY.size) for language in "xy"}
+
+    def weighted_ways(word: str, language: str) -> list[tuple[list[int], float]]:
+        return [(way, learned[language][way].prod()) for way in segmentations(f"▁{word}")]
+
+    def likelihood(word: str, language: str) -> float:
+        return sum(weight for _, weight in weighted_ways(word, language))
+
+    for _ in range(2):
+        uses = {language: np.zeros(VOCABULARY.size) for language in learned}
+        for word, language in ((w, lang) for _, text, lang in examples for w in text.split()):
+            for way, weight in weighted_ways(word, language):
+                np.add.at(uses[language], way, weight / likelihood(word, language))
+        learned = {name: 0.999 * n / n.sum() + 0.001 / len(n) for name, n in uses.items()}
+
+    model = train_language_model(made_up.documents(spark, examples), VOCABULARY, passes=2)
+    np.testing.assert_allclose(np.exp(model.log_probabilities).T, list(learned.values()))
+    texts = ["abc", "cab ab", "bcaa a", "b"]
+    docs = made_up.documents(spark, list(enumerate(texts)))
+    for number, name, score in identify_languages(docs, model).collect():
+        joint = {
+            language: prior * math.prod(likelihood(w, language) for w in texts[number].split())
+            for language, prior in (("x", 2), ("y", 1))
+        }
+        assert name == max(joint, key=joint.get)
+        assert score == pytest.approx(joint[name] / sum(joint.values()))
+
+
 def test_held_out_documents_get_their_language(spark, medium_dir):
     truth = {row["doc_id"]: row["lang"] for row in made_up.sample(medium_dir, "documents")}
     found = queries.language_id(spark, medium_dir).collect()
@@ -60,7 +99,7 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 def test_odd_rows(spark):
     examples = [(1, "aa aaa", "x"), (2, "bca bca", "y"), (3, "cc", None), (4, None, "z")]
     model = train_language_model(made_up.documents(spark, examples), VOCABULARY)
-    texts = [None, "", "12 ?!", "AA, aa!", "aa " * 50 + "bca " * 100_000, "a" * 20_000, "語 bca"]
+    texts = [None, "", "12 ?!", "AA, aa!", "aa " * 50 + "bca " * 100_000, "a" * 10**6, "語 bca"]
     docs = made_up.documents(spark, [*enumerate(texts), (3, texts[3]), (None, "bca")])
     found = rows_of(identify_languages(docs, model))
     assert [row[:2] for row in found] == [

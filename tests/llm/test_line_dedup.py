@@ -70,6 +70,18 @@ def test_every_later_copy_goes_and_nothing_else(spark, min_lines, min_chars, min
     assert rows_of(found, "doc_id", "text") == list(enumerate(expected)) and expected != texts
 
 
+def test_with_runs_of_one_line_only_first_copies_stay(spark):
+    source, seen = random.Random(0), set()
+    texts = ["\n".join(map(str, source.choices(range(200), k=n % 9))) for n in range(150)]
+    expected = []
+    for text in texts:
+        new = [line for line in dict.fromkeys(text.split()) if line not in seen]
+        expected.append("\n".join(new))
+        seen.update(new)
+    found = drop_repeated_lines(made_up.documents(spark, list(enumerate(texts))), min_lines=1)
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_short_boilerplate_goes_and_a_rare_short_repeat_stays(spark):
     bodies = [f"only in {n}" + "\nYes." * (n < 9) for n in range(10)]
     rows = [(n, f"Share this\n{body}") for n, body in enumerate(bodies)]
