@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikelens.llm.staging import with_group_least
-from strikelens.workspace import stored
+from strikelens.workspace import Relay, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,10 +14,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). The number of
     links never grows, and the passes grow with the logarithm of a component's size.
     """
-    links = stored(_downward(links))
-    while not _are_stars(links):
-        links = stored(_small_star(stored(_large_star(links))))
-    return links.withColumnRenamed("other", "root")
+    passes = Relay(links)
+    passes.advance(_downward)
+    while not _are_stars(passes.rows):
+        passes.advance(lambda rows: _small_star(stored(_large_star(rows))))
+    return passes.rows.withColumnRenamed("other", "root")
 
 
 def _downward(links: DataFrame) -> DataFrame:

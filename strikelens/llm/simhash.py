@@ -3,17 +3,18 @@
 import string
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikelens.llm.columns import document_key, text_or_empty
 from strikelens.llm.components import connected_components
 from strikelens.llm.covering import spanning_links
-from strikelens.llm.staging import unused_name
+from strikelens.llm.staging import filter_documents, unused_name
 from strikelens.operators.joins import lookup
 from strikelens.workspace import stored
 
 _HALF = 32
+_ROWS_PER_ARRAY = 4096
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -61,10 +62,15 @@ def near_duplicate_groups(
     is missed. ``component_id`` is the least id that a document reaches; null only if it reaches no
     id at all. Null and wordless texts have the fingerprint 0 and link like any other. Equal
     fingerprints are searched once, so a group of exact copies costs no more than one document.
+    Texts of any length count whole, and an empty table gives an empty result.
     """
-    once_per_row = F.explode(F.sequence(F.lit(1), "rows")).alias("row")
-    grouped = _grouped(docs, shingle_words, max_distance)
-    return grouped.select("doc.doc_id", "fingerprint", "component_id", once_per_row).drop("row")
+    last = F.least(F.col("first") + _ROWS_PER_ARRAY - 1, "rows")
+    return (
+        _grouped(docs, shingle_words, max_distance)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "rows", F.lit(_ROWS_PER_ARRAY))))
+        .withColumn("row", F.explode(F.sequence("first", last)))
+        .select("doc.doc_id", "fingerprint", "component_id")
+    )
 
 
 def near_duplicate_clusters(
@@ -78,27 +84,77 @@ def near_duplicate_clusters(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, uncut: DataFrame | None = None
 ) -> DataFrame:
-    """One row of each of ``near_duplicate_groups``, with all its columns: that of the least id."""
-    key, copy = unused_name(docs, "doc"), unused_name(docs, "copy")
-    first = _grouped(docs, shingle_words, max_distance).where("is_first")
-    other_columns = F.to_json(F.struct("*").dropFields("text"))
-    in_fixed_order = Window.partitionBy(key).orderBy(F.xxhash64(other_columns))
+    """One row of each of ``near_duplicate_groups``, with all its columns: that of the least id.
+
+    Once the lines that it shares are cut, a near copy no longer resembles its original. So
+    ``uncut`` may give the same documents as they were before. Those of ``docs`` that were near
+    duplicates then give way first, and one of each present group stays among the rest.
+
+    Only the keys that go are joined to ``docs``, so texts are shuffled only if those are many.
+    """
+    signed = stored(fingerprints(docs, shingle_words))
+    earlier = signed.select("doc", "fingerprint").limit(0)
+    if uncut is not None:
+        earlier = stored(_uncut_fingerprints(docs, uncut, shingle_words))
+    both = stored(signed.select("fingerprint").union(earlier.select("fingerprint")).distinct())
+    roots = connected_components(spanning_links(both, max_distance))
+    remnants = earlier.join(_firsts(earlier, roots), "doc", "left_anti")
+    firsts = _firsts(signed.join(remnants, "doc", "left_anti"), roots)
+    surplus = stored(signed.join(firsts, "doc", "left").where("root IS NULL OR rows > 1"))
+    kept, repeated = filter_documents(docs, surplus, keep=False), surplus.dropna(subset=["root"])
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(_first_rows(filter_documents(docs, repeated, keep=True)))
+
+
+def _uncut_fingerprints(docs: DataFrame, uncut: DataFrame, shingle_words: int) -> DataFrame:
+    """For each ``doc``, the fingerprint of the only text of its id, if that has all its lines.
+
+    All bits are flipped. That keeps these fingerprints' distances to each other but parts them from
+    the present ones, so that one search serves both kinds.
+    """
+    lines = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.xxhash64(line))
+    by_id = fingerprints(uncut, shingle_words).groupBy(F.col("doc.doc_id").alias("doc_id"))
+    flipped = F.bitwise_not(F.min("fingerprint")).alias("fingerprint")
+    originals = (
+        by_id.agg(flipped, F.count("*").alias("texts"))
+        .where("texts = 1")
+        .join(uncut.groupBy("doc_id").agg(F.first(lines).alias("uncut_lines")), "doc_id")
+    )
+    present = docs.select("doc_id", document_key().alias("doc"), lines.alias("lines"))
+    is_part = F.size(F.array_except("lines", "uncut_lines")) == 0
+    return present.distinct().join(originals, "doc_id").where(is_part).select("doc", "fingerprint")
+
+
+def _precedence() -> Column:
+    return F.struct(F.col("doc.doc_id").isNull().alias("lacks_id"), "doc")
+
+
+def _firsts(signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """The first ``doc`` of each group's ``root``. Large groups shrink before they are shuffled."""
     return (
-        docs.withColumn(key, document_key())
-        .withColumn(copy, F.row_number().over(in_fixed_order))
-        .where(F.col(copy) == 1)
-        .join(stored(first.select(F.col("doc").alias(key))), key, "left_semi")
-        .drop(key, copy)
+        signed.groupBy("fingerprint")
+        .agg(F.min(_precedence()).alias("first"))
+        .join(roots, F.col("fingerprint") == F.col("node"), "left")
+        .groupBy(F.coalesce("root", "fingerprint").alias("root"))
+        .agg(F.min("first")["doc"].alias("doc"))
     )
 
 
+def _first_rows(docs: DataFrame) -> DataFrame:
+    """One row of each document, chosen by a hash of its other columns."""
+    copy, other_columns = unused_name(docs, "copy"), F.to_json(F.struct("*").dropFields("text"))
+    in_fixed_order = Window.partitionBy(document_key()).orderBy(F.xxhash64(other_columns))
+    numbered = docs.withColumn(copy, F.row_number().over(in_fixed_order))
+    return numbered.where(F.col(copy) == 1).drop(copy)
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``fingerprints`` with their group's ``root`` and ``component_id``, and which ``is_first``."""
     signed = stored(fingerprints(docs, shingle_words))
-    precedence = F.struct(F.col("doc.doc_id").isNull().alias("lacks_id"), "doc")
-    distinct = stored(signed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    distinct = stored(signed.groupBy("fingerprint").agg(F.min(_precedence()).alias("first")))
     roots = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
     members = stored(
         distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
