@@ -5,6 +5,8 @@ return the columns that they were given, whatever else is among them. An empty t
 and texts of any length are used whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from strikelens.llm.simhash import drop_near_duplicates
 from strikelens.llm.staging import unused_name
 from strikelens.llm.tables import read_table
 from strikelens.llm.toxicity import drop_toxic
-from strikelens.workspace import stored
+from strikelens.workspace import Relay
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,25 +28,31 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later copies of repeated runs of lines, and drop the documents that lose every line.
 
-    ``n_chars`` is counted anew where a text changed. Texts that were null or blank stay.
+    Any ``n_chars`` is counted anew where a text changed. Texts that were null or blank stay.
     """
     removed = unused_name(docs, "n_removed_lines")
     unchanged = F.col(removed) == 0
+    length = F.when(unchanged, F.col("n_chars")).otherwise(F.length("text"))
     return (
         drop_repeated_lines(docs, count_column=removed)
         .where(unchanged | F.col("text").rlike(r"\S"))
-        .withColumn("n_chars", F.when(unchanged, F.col("n_chars")).otherwise(F.length("text")))
+        .withColumns({"n_chars": length} if "n_chars" in docs.columns else {})
         .drop(removed)
     )
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and blank texts are one such group."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    """Keep one row of each group of near duplicates. Null and blank texts are one such group.
+
+    Line dedup leaves of a near copy only the lines that differ. So the documents are also compared
+    as they stand in the folder, and such remnants go.
+    """
+    uncut = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=3, uncut=uncut)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null texts stay."""
+    """Drop the documents that hold a benchmark item of five words or more. Null texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -63,8 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
-    rows = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is written as Parquet and reread.
+
+    Once a result is written, that stage's scratch tables and the result before it are removed.
+    """
+    relay = Relay(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        rows = stored(stage(spark, rows, sf_dir))
-    return rows
+        relay.advance(partial(stage, spark, sf_dir=sf_dir))
+    return relay.rows
