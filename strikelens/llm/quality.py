@@ -93,9 +93,12 @@ def train_quality_model(
     )
     passing = measured.where(~rules.failed(F.col("counts")))
     labelled = stored(lookup(passing, verdicts, ["doc_id"], "inner"))
+    good = labelled.where("is_good")
+    # Without this filter, every task would send ``max_examples`` rows of its own to the driver.
+    draw = F.pmod(F.xxhash64("doc_id", "counts", F.lit(seed)), max(good.count(), 1))
     examples = (
-        labelled.where("is_good")
-        .orderBy(F.xxhash64("doc_id", "counts", F.lit(seed)))
+        good.where(draw < 2 * max_examples)
+        .orderBy(draw, "counts")
         .limit(max_examples)
         .select(rule_rates(F.col("counts")))
         .collect()
