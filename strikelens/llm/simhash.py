@@ -23,8 +23,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words lie between ASCII white space, with A to Z in lower case. A bit is set if it is set in
     the XXH64 of over half the shingles, repeats included. So a tie gives 0, as no words do.
     """
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]+"), "")
+    # With all white space turned into blanks, splitting needs no regular expression.
+    changes = string.ascii_uppercase + "\t\n\v\f\r", string.ascii_lowercase + 5 * " "
+    words = F.array_remove(F.split(F.translate(text_or_empty(), *changes), " "), "")
     place = F.col("place")
     shingle = F.concat_ws(" ", *(F.get("words", place + step) for step in range(shingle_words)))
     last_place = F.greatest(F.size("words") - shingle_words, F.lit(0))
