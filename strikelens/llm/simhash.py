@@ -153,7 +153,7 @@ def _first_rows(docs: DataFrame) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``fingerprints`` with their group's ``root`` and ``component_id``, and which ``is_first``."""
+    """``fingerprints`` with their group's ``root`` and ``component_id``."""
     signed = stored(fingerprints(docs, shingle_words))
     distinct = stored(signed.groupBy("fingerprint").agg(F.min(_precedence()).alias("first")))
     roots = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
@@ -165,8 +165,5 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     firsts = members.groupBy("root").agg(F.min("first").alias("first"))
     by_fingerprint = lookup(members.drop("first"), firsts, ["root"])
     return lookup(signed, by_fingerprint, ["fingerprint"]).select(
-        *signed.columns,
-        "root",
-        F.col("first.doc.doc_id").alias("component_id"),
-        (F.col("first.doc") == F.col("doc")).alias("is_first"),
+        *signed.columns, "root", F.col("first.doc.doc_id").alias("component_id")
     )
