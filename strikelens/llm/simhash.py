@@ -1,10 +1,14 @@
 """Near-duplicate groups from SimHash fingerprints."""
 
-import string
-from functools import reduce
+import re
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from strikelens.llm.columns import document_key, text_or_empty
 from strikelens.llm.components import connected_components
@@ -13,7 +17,11 @@ from strikelens.llm.staging import filter_documents, unused_name
 from strikelens.operators.joins import lookup
 from strikelens.workspace import stored
 
-_HALF = 32
+# The seed of Spark's own xxhash64, so that SQL can reproduce any shingle's hash.
+_SEED = 42
+_WHITE_SPACE = re.compile(rb"\s")
+# Words take about ten times the size of their text, so a long text is split page by page.
+_PAGE_BYTES = 2**16
 _ROWS_PER_ARRAY = 4096
 
 
@@ -23,35 +31,27 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words lie between ASCII white space, with A to Z in lower case. A bit is set if it is set in
     the XXH64 of over half the shingles, repeats included. So a tie gives 0, as no words do.
     """
-    # With all white space turned into blanks, splitting needs no regular expression.
-    changes = string.ascii_uppercase + "\t\n\v\f\r", string.ascii_lowercase + 5 * " "
-    words = F.array_remove(F.split(F.translate(text_or_empty(), *changes), " "), "")
-    place = F.col("place")
-    shingle = F.concat_ws(" ", *(F.get("words", place + step) for step in range(shingle_words)))
-    last_place = F.greatest(F.size("words") - shingle_words, F.lit(0))
-    hashes = (
-        docs.select(document_key().alias("doc"), words.alias("words"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
-        .select("doc.*", place, F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0))
-        .toDF("doc_id", "text_hash", "place", "hash")
-    )
-    # Each sum counts two bits at once, one in either half of a long.
-    pair_counts = [
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(2**_HALF + 1)).alias(f"pair_{bit}")
-        for bit in range(_HALF)
-    ]
-    counted = hashes.groupBy("doc_id", "text_hash").agg(
-        F.count("*").alias("shingles"), F.count_if(place == 0).alias("rows"), *pair_counts
-    )
-    votes = [F.col(f"pair_{bit}").bitwiseAND(2**_HALF - 1) for bit in range(_HALF)]
-    votes += [F.shiftrightunsigned(f"pair_{bit}", _HALF) for bit in range(_HALF)]
-    bits = (
-        F.shiftleft((2 * count > F.col("shingles")).cast("long"), bit)
-        for bit, count in enumerate(votes)
-    )
-    fingerprint = reduce(lambda low, high: low.bitwiseOR(high), bits)
-    key = F.struct("doc_id", "text_hash")
-    return counted.select(key.alias("doc"), fingerprint.alias("fingerprint"), "rows")
+    if shingle_words < 1:
+        raise ValueError(f"shingle_words must be at least 1, not {shingle_words}")
+
+    @F.arrow_udf("long")
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    fingerprint = sign(text_or_empty().cast("binary")).alias("fingerprint")
+    signed = docs.select(document_key().alias("doc"), fingerprint)
+    return signed.groupBy("doc", "fingerprint").agg(F.count("*").alias("rows"))
+
+
+def simhash(text: bytes, shingle_words: int = 3, page_bytes: int = _PAGE_BYTES) -> int:
+    """The fingerprint of one UTF-8 text, as a signed number. ``page_bytes`` never changes it."""
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingle_pages(text, shingle_words, page_bytes):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.int32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 
 def near_duplicate_groups(
@@ -110,6 +110,24 @@ def drop_near_duplicates(
     return kept.unionByName(_first_rows(filter_documents(docs, repeated, keep=True)))
 
 
+def _shingle_pages(text: bytes, width: int, page_bytes: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, in pages that end at white space and pass their last words on to the next.
+
+    On bytes, ``lower`` and ``split`` know only ASCII capitals and ASCII white space.
+    """
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + page_bytes)
+        stop = gap.end() if gap else len(text)
+        words += text[start:stop].lower().split()
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(words[step:] for step in range(width))))
+            words, is_short = words[len(words) - width + 1 :], False
+        start = stop
+    if words and is_short:
+        yield [b" ".join(words)]
+
+
 def _uncut_fingerprints(docs: DataFrame, uncut: DataFrame, shingle_words: int) -> DataFrame:
     """For each ``doc``, the fingerprint of the only text of its id, if that has all its lines.
 

@@ -6,30 +6,39 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from strikelens.llm import queries
 from strikelens.llm.components import connected_components
 from strikelens.llm.covering import covering_masks, spanning_links
-from strikelens.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from strikelens.llm.simhash import (
+    drop_near_duplicates,
+    fingerprints,
+    near_duplicate_groups,
+    simhash,
+)
 from tests.comparing import rows_of
 from tests.llm import made_up
 
 
-def fingerprint(text: str | None) -> int:
+def fingerprint(text: str | None, width: int = 3) -> int:
     words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    starts = range(max(len(words) - width + 1, bool(words)))
+    shingles = [b" ".join(words[at : at + width]) for at in starts]
     hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
-def least_reachable(fingerprints: dict[int, int]) -> dict[int, int]:
+def least_reachable(prints: dict[int, int]) -> dict[int, int]:
     least = {}
-    for start in sorted(fingerprints):
+    for start in sorted(prints):
         reached = [] if start in least else [start]
         least.setdefault(start, start)
         for current in reached:
-            for other, value in fingerprints.items():
-                distance = ((value ^ fingerprints[current]) % 2**64).bit_count()
+            for other, value in prints.items():
+                distance = ((value ^ prints[current]) % 2**64).bit_count()
                 if other not in least and distance <= 3:
                     least[other] = start
                     reached.append(other)
@@ -43,6 +52,18 @@ def test_the_sample(spark, medium_dir):
     assert rows_of(queries.simhash_groups(spark, medium_dir)) == sorted(expected)
 
 
+@given(st.text("aBÉ \t\n\v\f\r\x00\x1c\x85\xa0😀"), st.integers(1, 5), st.integers(0, 12))
+def test_pages_never_change_a_fingerprint(text, width, page_bytes):
+    assert simhash(text.encode(), width, page_bytes) % 2**64 == fingerprint(text, width)
+
+
+def test_a_single_shingle_hashes_as_in_sql(spark):
+    texts = ["a", "a b", "a b c", "é ß 😀", " ".join(3 * [40 * "x"])]
+    docs = made_up.documents(spark, list(enumerate(texts)))
+    found = fingerprints(docs).select("doc.doc_id", "fingerprint")
+    assert rows_of(found) == rows_of(docs.select("doc_id", F.xxhash64("text")))
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_some_mask_hides_any_bits_within_the_radius(radius):
     for fixed in (0, covering_masks(radius)[-1]):
