@@ -1,27 +1,30 @@
 """Near-duplicate groups from SimHash fingerprints."""
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import repeat
+import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from strikelens.llm.columns import document_key, text_or_empty
 from strikelens.llm.components import connected_components
 from strikelens.llm.covering import spanning_links
+from strikelens.llm.span_hashes import hash_spans
 from strikelens.llm.staging import filter_documents, unused_name
 from strikelens.operators.joins import lookup
 from strikelens.workspace import stored
 
 # The seed of Spark's own xxhash64, so that SQL can reproduce any shingle's hash.
 _SEED = 42
-_WHITE_SPACE = re.compile(rb"\s")
-# Words take about ten times the size of their text, so a long text is split page by page.
-_PAGE_BYTES = 2**16
+_WHITE_SPACE, _BLANKS = re.compile(rb"\s"), re.compile(b"   *")
+_FOLDED = bytes.maketrans(
+    f"{string.ascii_uppercase}\t\n\v\f\r".encode(), (string.ascii_lowercase + 5 * " ").encode()
+)
+# Hashing takes about twenty times the size of the text, so it is done page by page.
+_PAGE_BYTES = 2**18
 _ROWS_PER_ARRAY = 4096
 
 
@@ -37,21 +40,28 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     @F.arrow_udf("long")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
+            yield pa.array(simhashes(texts, shingle_words))
 
     fingerprint = sign(text_or_empty().cast("binary")).alias("fingerprint")
     signed = docs.select(document_key().alias("doc"), fingerprint)
     return signed.groupBy("doc", "fingerprint").agg(F.count("*").alias("rows"))
 
 
-def simhash(text: bytes, shingle_words: int = 3, page_bytes: int = _PAGE_BYTES) -> int:
-    """The fingerprint of one UTF-8 text, as a signed number. ``page_bytes`` never changes it."""
-    votes, count = np.zeros(64, np.int64), 0
-    for shingles in _shingle_pages(text, shingle_words, page_bytes):
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, np.int32)
-        count += len(hashes)
-    return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
+def simhashes(texts: pa.Array, shingle_words: int = 3, page_bytes: int = _PAGE_BYTES) -> np.ndarray:
+    """The signed fingerprint of each binary UTF-8 text. ``page_bytes`` never changes it."""
+    margins = np.zeros((len(texts), 64), np.int64)
+    owners, pages, size = [], [], 0
+    for owner, text in enumerate(texts):
+        for page in _pages(text.as_py(), shingle_words, page_bytes):
+            if size > page_bytes:
+                np.add.at(margins, owners, _vote_margins(pages, shingle_words))
+                owners, pages, size = [], [], 0
+            owners.append(owner)
+            pages.append(page)
+            size += len(page)
+    if pages:
+        np.add.at(margins, owners, _vote_margins(pages, shingle_words))
+    return np.packbits(margins > 0).view(np.int64)
 
 
 def near_duplicate_groups(
@@ -110,22 +120,38 @@ def drop_near_duplicates(
     return kept.unionByName(_first_rows(filter_documents(docs, repeated, keep=True)))
 
 
-def _shingle_pages(text: bytes, width: int, page_bytes: int) -> Iterator[Iterable[bytes]]:
-    """All shingles, in pages that end at white space and pass their last words on to the next.
-
-    On bytes, ``lower`` and ``split`` know only ASCII capitals and ASCII white space.
-    """
-    words, start, is_short = [], 0, True
+def _pages(text: bytes, width: int, page_bytes: int) -> Iterator[bytes]:
+    """The folded words, joined by single blanks, in pages that overlap by ``width - 1`` words."""
+    carried, start, is_short = [], 0, True
     while start < len(text):
         gap = _WHITE_SPACE.search(text, start + page_bytes)
         stop = gap.end() if gap else len(text)
-        words += text[start:stop].lower().split()
-        if len(words) >= width:
-            yield map(b" ".join, zip(*(words[step:] for step in range(width))))
-            words, is_short = words[len(words) - width + 1 :], False
-        start = stop
-    if words and is_short:
-        yield [b" ".join(words)]
+        folded = b" ".join([*carried, text[start:stop].translate(_FOLDED)])
+        page = _BLANKS.sub(b" ", folded).strip()
+        carried, start = page.rsplit(None, width - 1), stop
+        if len(carried) == width:
+            yield page
+            carried, is_short = carried[1:], False
+    if carried and is_short:
+        yield b" ".join(carried)
+
+
+def _vote_margins(pages: list[bytes], width: int) -> np.ndarray:
+    """Per page and bit, how many more of the shingles' hashes have it set than not."""
+    data = b" ".join([b"", *pages, b""])
+    blanks = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+    word_bounds = blanks.searchsorted(np.cumsum([0, *(len(page) + 1 for page in pages)]))
+    words = np.diff(word_bounds)
+    shingles = np.maximum(words - width + 1, 1)
+    firsts = shingles.cumsum() - shingles
+    opening = np.arange(shingles.sum()) + np.repeat(word_bounds[:-1] - firsts, shingles)
+    closing = opening + np.repeat(np.minimum(words, width), shingles)
+    hashes = hash_spans(data, blanks[opening] + 1, blanks[closing], _SEED)
+    # With a byte for each bit, a long adds eight bits at once, for up to 255 shingles.
+    bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    cuts = np.union1d(firsts, np.arange(0, len(hashes), 255))
+    partial = np.add.reduceat(bits, cuts).view(np.uint8).astype(np.int64)
+    return 2 * np.add.reduceat(partial, cuts.searchsorted(firsts)) - shingles[:, None]
 
 
 def _uncut_fingerprints(docs: DataFrame, uncut: DataFrame, shingle_words: int) -> DataFrame:

@@ -4,9 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from strikelens.llm.simhash import (
     drop_near_duplicates,
     fingerprints,
     near_duplicate_groups,
-    simhash,
+    simhashes,
 )
 from tests.comparing import rows_of
 from tests.llm import made_up
@@ -52,9 +53,19 @@ def test_the_sample(spark, medium_dir):
     assert rows_of(queries.simhash_groups(spark, medium_dir)) == sorted(expected)
 
 
-@given(st.text("aBÉ \t\n\v\f\r\x00\x1c\x85\xa0😀"), st.integers(1, 5), st.integers(0, 12))
-def test_pages_never_change_a_fingerprint(text, width, page_bytes):
-    assert simhash(text.encode(), width, page_bytes) % 2**64 == fingerprint(text, width)
+@settings(deadline=None)
+@given(st.lists(st.text("aBÉ \t\n\v\f\r\0\x1c\x85\xa0😀")), st.integers(1, 5), st.integers(0, 40))
+def test_pages_never_change_a_fingerprint(texts, width, page_bytes):
+    found = simhashes(pa.array(texts, pa.binary()), width, page_bytes)
+    assert found.view(np.uint64).tolist() == [fingerprint(text, width) for text in texts]
+
+
+def test_shingles_of_every_length_and_count():
+    source = random.Random(2)
+    texts = ["".join(source.choices("abcxyz", k=length)) for length in range(70)]
+    texts += [count * "é " for count in (256, 257, 258, 259, 200_000)]
+    found = simhashes(pa.array(texts, pa.binary()))
+    assert found.view(np.uint64).tolist() == list(map(fingerprint, texts))
 
 
 def test_a_single_shingle_hashes_as_in_sql(spark):
