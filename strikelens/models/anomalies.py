@@ -20,7 +20,7 @@ from strikelens.models.iv_surface import with_learned_iv
 from strikelens.operators.chain_shape import as_of_download
 from strikelens.operators.ordering import number_rows
 from strikelens.operators.valuation import is_priceable, with_valuations
-from strikelens.workspace import materialize
+from strikelens.workspace import stored
 
 SIGNS = ("iv_off_surface", "price_off_surface", "odd_spread", "far_from_last_trade", "odd_turnover")
 # What no true quote can show, however often it occurs.
@@ -57,7 +57,7 @@ def _describe(scored: DataFrame) -> DataFrame:
         *"iv bid ask mid last_px opt_vol oi".split(),
         *faults,
     )
-    quotes = materialize(as_of_download(materialize(inputs)))
+    quotes = stored(as_of_download(stored(inputs)))
     fitted = with_learned_iv(quotes.where(is_priceable()), F.lit(True)).unionByName(
         quotes.where(~is_priceable().eqNullSafe(True)), allowMissingColumns=True
     )
@@ -75,7 +75,7 @@ def _describe(scored: DataFrame) -> DataFrame:
         F.asinh("opt_vol") - F.asinh("oi"),
     )
     named = (finite(sign).alias(name) for name, sign in zip(SIGNS, signs, strict=True))
-    return materialize(valued.select("quote_id", "ticker", "name", "risk", *named, *faults))
+    return stored(valued.select("quote_id", "ticker", "name", "risk", *named, *faults))
 
 
 class _Gaussian(NamedTuple):
