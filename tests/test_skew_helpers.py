@@ -15,7 +15,9 @@ ROWS = 30_000
 def facts(spark):
     """A third of the rows have the key ``hot``, and a tenth of the others none."""
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 > 0 THEN string(id % 997) END AS key"
-    return spark.range(ROWS).selectExpr("id AS quote_id", key, "pmod(hash(id), 50) AS value")
+    # Samples depend on the partitions, so their number must not follow the machine's cores.
+    ids = spark.range(ROWS, numPartitions=8)
+    return ids.selectExpr("id AS quote_id", key, "pmod(hash(id), 50) AS value")
 
 
 def largest_partition(rows) -> int:
