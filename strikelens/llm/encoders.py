@@ -7,14 +7,14 @@ characters ahead, and no token spans two pre-tokens. That is what makes splicing
 import base64
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -30,6 +30,10 @@ _PATTERN_LOOKAHEAD = 2
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 # Characters that are letters, digits or spaces alike in all regex engines and Unicode versions.
 _LATIN_1 = re.compile(r"[\n -~¡-ÿ]*")
+# Most words are such a run of letters, which is a single pre-token.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Texts are cut next to these characters, so no special token may hold one.
+_CUT_AT = frozenset(" \n.,")
 # A vocabulary spells the bytes that can't be printed as the characters from U+0100 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
 _BYTE_SPELLINGS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
@@ -44,6 +48,9 @@ class Encoder(Protocol):
     def count(self, text: str) -> int:
         """The number of tokens."""
 
+    def count_each(self, pre_tokens: Iterable[str]) -> Iterator[int]:
+        """The number of tokens in each of some single pre-tokens."""
+
     def boundaries(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The offsets at which pre-tokens start or the text ends, and the tokens before each."""
 
@@ -63,30 +70,59 @@ def count_texts(encoder: Encoder, texts: pa.Array) -> np.ndarray:
     counts = np.zeros(len(texts), np.int64)
     for part in by_size(texts, _TEXT_BYTES_AT_ONCE):
         words = Words.of(texts[part], _cut_into_words)
-        pages = (words.distinct[page].to_numpy(False) for page in by_size(words.distinct, 2**20))
-        per_word = map(encoder.count, chain.from_iterable(pages))
-        counts[part] = words.total(np.fromiter(per_word, float))
+        per_word = np.empty(len(words.distinct))
+        for page in by_size(words.distinct, 2**20):
+            per_word[page] = _count_words(encoder, words.distinct[page])
+        counts[part] = words.total(per_word)
     return counts
 
 
-def _cut_into_words(texts: pa.Array) -> pa.LargeListArray:
-    """Cut the texts before each space that surely follows no white space.
+def _count_words(encoder: Encoder, words: pa.Array) -> np.ndarray:
+    """The tokens of each word. Plain words skip the pattern, which costs more than encoding."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+    spelt, counts = words.to_numpy(False), np.empty(len(words))
+    counts[is_plain] = np.fromiter(encoder.count_each(spelt[is_plain]), float)
+    counts[~is_plain] = np.fromiter(map(encoder.count, spelt[~is_plain]), float)
+    return counts
 
-    In UTF-8, white space beyond ASCII is two bytes from C2 on or three from E1, E2 or E3 on.
-    """
+
+def _cut_into_words(texts: pa.Array) -> pa.LargeListArray:
+    """Cut the texts where the parts have the same pre-tokens alone as they have together."""
     _, offsets, content = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, bounds[-1])
-    is_cut = np.append(data == ord(" "), False)
-    is_cut[1:] &= data > ord(" ")
-    is_cut[2:] &= data[:-1] != 0xC2
-    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_cut = _safe_cuts(np.frombuffer(content, np.uint8, bounds[-1]))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return pa.LargeListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether UTF-8 ``data`` may be cut before each byte, and at its end.
+
+    It may before a space or line feed that follows no white space, between such a line feed and a
+    letter, and between a letter and a full stop or comma. White space beyond ASCII is two bytes
+    from C2 on or three from E1, E2 or E3 on.
+    """
+    padded = np.append(data, np.zeros(3, np.uint8))
+    is_cut = (padded == ord(" ")) | (padded == ord("\n"))
+    is_cut[1:] &= padded[:-1] > ord(" ")
+    is_cut[2:] &= padded[:-2] != 0xC2
+    is_cut[3:] &= (padded[:-3] < 0xE1) | (padded[:-3] > 0xE3)
+
+    def is_letter(narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+        """Whether an ASCII letter lies at ``narrow``, or a two-byte one of Latin-1 at ``wide``."""
+        lower, second = padded[narrow] | 0x20, padded[wide + 1] | 0x20
+        is_ascii = (lower >= ord("a")) & (lower <= ord("z"))
+        return is_ascii | (padded[wide] == 0xC3) & (second != "÷".encode()[1])
+
+    lines = np.flatnonzero(is_cut & (padded == ord("\n"))) + 1
+    stops = np.flatnonzero((padded == ord(".")) | (padded == ord(",")))
+    is_cut[lines[is_letter(lines, lines)]] = True
+    is_cut[stops[is_letter(stops - 1, stops - 2)]] = True
+    return is_cut[: len(data) + 1]
+
+
 def outer_boundaries(
     encoder: Encoder, texts: list[str], head_end: int, tail_start: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,13 +153,15 @@ def _can_be_spliced(description: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not description["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in description["added_tokens"]
-        )
+        and all(map(_stays_within_a_word, description["added_tokens"]))
     )
 
 
+def _stays_within_a_word(added_token: dict) -> bool:
+    sees_neighbours = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+    return not sees_neighbours and _CUT_AT.isdisjoint(added_token["content"])
+
+
 def _pre_tokens(text: str) -> list[str]:
     return [text] if text.removeprefix(" ").isalpha() else _PRE_TOKEN.findall(text)
 
@@ -150,6 +188,9 @@ class _JsonEncoder:
             count += len(self._tokenize(spelt))
         return count
 
+    def count_each(self, pre_tokens: Iterable[str]) -> Iterator[int]:
+        return map(self.count, pre_tokens)
+
     def boundaries(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist()
@@ -172,10 +213,10 @@ class _RankEncoder:
         ).encode_ordinary
 
     def count(self, text: str) -> int:
-        count = 0
-        for piece in _pre_tokens(text):
-            count += len(self._encode(piece))
-        return count
+        return sum(self.count_each(_pre_tokens(text)))
+
+    def count_each(self, pre_tokens: Iterable[str]) -> Iterator[int]:
+        return map(len, map(self._encode, pre_tokens))
 
     def boundaries(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         sizes = [(len(piece), len(self._encode(piece))) for piece in ["", *_pre_tokens(text)]]

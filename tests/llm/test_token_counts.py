@@ -1,6 +1,7 @@
 """Spliced token counts, against the tokenizer's own count of each whole text."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -58,6 +59,20 @@ def test_counting_word_by_word_changes_nothing(tokenizer):
     assert counts.tolist() == [whole_count(text, tokenizer) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_50k.tiktoken"])
+def test_every_neighbourhood_of_a_cut_keeps_its_count(tokenizer, name):
+    texts = list(map("".join, product(" \n.,'sé×1{\xa0\u2003", repeat=4)))
+    counts = count_texts(load_encoder(vocabulary_file(name))(), pa.array(texts))
+    assert counts.tolist() == [whole_count(text, tokenizer) for text in texts]
+
+
+def test_special_tokens_that_a_cut_could_split_are_refused(tokenizer, tmp_path):
+    tokenizer.add_special_tokens(["<file.py>"])
+    tokenizer.save(str(tmp_path / "extended.json"))
+    with pytest.raises(ValueError, match="byte-level"):
+        load_encoder(tmp_path / "extended.json")
+
+
 def test_the_overlap_widens_only_for_texts_that_do_not_align(spark, tokenizer):
     words = made_up.prose(0, 1000)[:5000]
     texts = [words + words, words + "x" * 300 + words[:4700], "ab" * 5000, " " * 10_000]
