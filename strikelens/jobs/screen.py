@@ -2,6 +2,7 @@
 
 A run's tables replace the earlier ones together, once all are written. A failed run changes none.
 No bad file fails a run: it is listed with a reason in the output's ``rejects`` table.
+With ``compressed``, the CSV files of ``scores`` are gzipped, which more than halves them.
 """
 
 import logging
@@ -47,22 +48,25 @@ def _workbook_bars(price_grid: DataFrame) -> Checked:
     return Checked(materialize(prices.daily_bars(read.rows, _FILE_PRECEDENCE)), read.rejects)
 
 
-def _export(rows: DataFrame, names: Sequence[str], folder: str) -> DataFrame:
+def _export(rows: DataFrame, names: Sequence[str], folder: str, compressed: bool) -> DataFrame:
     """Write the named columns as CSV to ``scores``, and one for each of any ``extras``.
 
     What is returned is read from there, with the extras that hold some text as a list again.
     """
+    save = partial(save_csv, folder=f"{folder}/scores", compressed=compressed)
     if "extras" not in rows.columns:
-        return save_csv(rows.select(*names), f"{folder}/scores")
+        return save(rows.select(*names))
     extras = extra_columns(rows, names)
-    written = save_csv(rows.select(*names, *spread_extras(extras)), f"{folder}/scores")
+    written = save(rows.select(*names, *spread_extras(extras)))
     return written.select(*names, gather_extras(extras).alias("extras"))
 
 
-def export_scores(scored: DataFrame, row_key: Sequence[str], output: str) -> DataFrame:
+def export_scores(
+    scored: DataFrame, row_key: Sequence[str], output: str, *, compressed: bool = False
+) -> DataFrame:
     """Stress a scored chain, publish it at full width as the CSV ``scores`` and read it back."""
     with publishing(scored.sparkSession, output) as folder:
-        return _export(with_scenarios(scored), (*row_key, *SCORED_COLUMNS), folder)
+        return _export(with_scenarios(scored), (*row_key, *SCORED_COLUMNS), folder, compressed)
 
 
 def run_market_state(spark: SparkSession, workbook_folder: str, output: str) -> DataFrame:
@@ -95,6 +99,8 @@ def run_chain_scoring(
     rules: RiskRules = STANDARD_RULES,
     rate: float = RISK_FREE_RATE,
     options: SheetOptions = SheetOptions(),
+    *,
+    compressed: bool = False,
 ) -> DataFrame:
     """From the grid of the chain sheets to the CSV export ``scores``, which is returned.
 
@@ -107,7 +113,7 @@ def run_chain_scoring(
     with publishing(grid.sparkSession, output) as folder:
         scores, _ = side_by_side(
             grid.sparkSession,
-            partial(_export, stressed, (*SHEET_ROW, *SCORED_COLUMNS), folder),
+            partial(_export, stressed, (*SHEET_ROW, *SCORED_COLUMNS), folder, compressed),
             partial(save_tables, tables, folder),
         )
     return scores
@@ -175,6 +181,8 @@ def run_option_screen(
     rules: RiskRules = STANDARD_RULES,
     rate: float = RISK_FREE_RATE,
     options: SheetOptions = SheetOptions(),
+    *,
+    compressed: bool = False,
 ) -> DataFrame:
     """The whole screen. Returns the scored contracts, each with its ticker's latest volume.
 
@@ -198,7 +206,7 @@ def run_option_screen(
     with publishing(spark, output) as folder:
         side_by_side(
             spark,
-            partial(_export, read.screened, _SCREEN_COLUMNS, folder),
+            partial(_export, read.screened, _SCREEN_COLUMNS, folder, compressed),
             partial(save_tables, tables, folder),
             lambda: save_tables(read.chart_tables(), folder),
         )

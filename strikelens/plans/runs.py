@@ -1,4 +1,7 @@
-"""The batch jobs, run on the input tables. Archived downloads are first restored as files."""
+"""The batch jobs, run on the input tables. Archived downloads are first restored as files.
+
+These tables span a whole market, so the CSV exports are gzipped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +40,10 @@ def option_screen_job(spark: SparkSession, data_dir: str, output: str | None = N
     """The whole screen, from workbooks and volume files to exported scores and summaries."""
     workbook_folder, volume_folder = _restore_downloads(spark, data_dir)
     output = output or scratch_folder(spark, "option-screen")
-    return screen.run_option_screen(spark, workbook_folder, volume_folder, output).select(
+    screened = screen.run_option_screen(
+        spark, workbook_folder, volume_folder, output, compressed=True
+    )
+    return screened.select(
         *_CONTRACT,
         *"mid bs delta itm_prob spr be_dist up10_ret dn10_ret score risk".split(),
         *"vol_dt tot_vol ma20 weird_vol".split(),
@@ -66,7 +72,8 @@ def chain_scoring_job(spark: SparkSession, data_dir: str, output: str | None = N
     """From raw chain sheets to an exported file of labelled contracts."""
     data = MarketData(spark, data_dir)
     output = output or scratch_folder(spark, "chain-scoring")
-    return screen.run_chain_scoring(data.table("chain_sheets"), data.market(), output).select(
+    grid = data.table("chain_sheets")
+    return screen.run_chain_scoring(grid, data.market(), output, compressed=True).select(
         *_CONTRACT,
         *"t mid bs delta itm_prob bs_up10 bs_dn10 bs_vol_up".split(),
         *FLAG_NAMES,
@@ -85,6 +92,7 @@ def extra_columns_export_job(
         data.market(),
         output or scratch_folder(spark, "extra-columns"),
         options=SheetOptions(keep_sign=keep_sign, keep_extras=True),
+        compressed=True,
     )
     return exported.select(
         *SHEET_ROW,
@@ -106,7 +114,7 @@ def scored_chain_export(spark: SparkSession, data_dir: str, output: str | None =
     output = output or scratch_folder(spark, "chain-export")
     data = MarketData(spark, data_dir)
     scored = score_chain(fill_cores(data.quotes()), data.market())
-    return screen.export_scores(scored, ("quote_id",), output)
+    return screen.export_scores(scored, ("quote_id",), output, compressed=True)
 
 
 def safer_alternatives_job(
@@ -116,7 +124,7 @@ def safer_alternatives_job(
     output = output or scratch_folder(spark, "safer-alternatives")
     data = MarketData(spark, data_dir)
     scored = score_chain(data.contracts(), data.market())
-    return write_csv(safer_alternatives(scored), output, "alternatives")
+    return write_csv(safer_alternatives(scored), output, "alternatives", compressed=True)
 
 
 def chain_partitioned_write(

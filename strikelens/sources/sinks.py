@@ -30,6 +30,12 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Gzip needs no native library. Short matches among digits are chance, and cost more than they save.
+_CSV_GZIP = {
+    "compression": "gzip",
+    "zlib.compress.level": "FOUR",
+    "zlib.compress.strategy": "FILTERED",
+}
 # Text may hold line breaks, so a CSV file is read by one task; this keeps that task short.
 _ROWS_PER_CSV_FILE = 1_000_000
 _CHAIN_PARTITIONS = ("type", "exp")
@@ -74,9 +80,11 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
         return save_tables(tables, folder)
 
 
-def write_csv(rows: DataFrame, output: str, name: str = "") -> DataFrame:
+def write_csv(
+    rows: DataFrame, output: str, name: str = "", *, compressed: bool = False
+) -> DataFrame:
     """Publish ``rows`` as the CSV export ``name``, or as the only table of ``output``."""
-    return _write(save_csv, rows, output, name)
+    return _write(partial(save_csv, compressed=compressed), rows, output, name)
 
 
 def write_partitioned_chain(quotes: DataFrame, output: str, name: str = "") -> DataFrame:
@@ -97,12 +105,14 @@ def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     return dict(zip(tables, side_by_side(_session_of(tables), *saves), strict=True))
 
 
-def save_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as CSV files with a header.
+def save_csv(rows: DataFrame, folder: str, *, compressed: bool = False) -> DataFrame:
+    """Write ``rows`` as CSV files with a header; ``compressed`` ones are ``.csv.gz``.
 
     Null is written as nothing and empty text as ``""``, so no value is lost.
     """
     options = {"maxRecordsPerFile": _ROWS_PER_CSV_FILE, **_CSV_DIALECT}
+    if compressed:
+        options |= _CSV_GZIP
     first_writer(rows, folder).save(format="csv", **options)
     logger.info("Wrote %s", folder)
     return _read_csv(rows.sparkSession, folder, rows.schema)

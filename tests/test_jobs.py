@@ -1,6 +1,7 @@
 """The full runs from files, and the command line. The damaged files are made up for the tests."""
 
 import csv
+import gzip
 import math
 import os
 import statistics
@@ -231,6 +232,19 @@ def test_extra_columns_and_signs_reach_the_export(spark, tmp_path):
     assert rows_of(published.table("found")) == [("T", "call", 2), ("T", "put", 1)]
 
 
+@pytest.mark.parametrize("export", [runs.scored_chain_export, runs.chain_scoring_job])
+def test_exported_scores_take_under_half_the_room_of_their_text(
+    spark, small_dir, medium_dir, tmp_path, export
+):
+    for data_dir in (small_dir, medium_dir):
+        exported = export(spark, data_dir, str(tmp_path))
+    files = list(Path(Output(spark, str(tmp_path)).locate("scores")).glob("part-*"))
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in files]
+    assert sum(file.stat().st_size for file in files) < sum(map(len, texts)) / 2
+    rows = [row for text in texts for row in csv.DictReader(text.splitlines())]
+    assert sorted(row["risk"] for row in rows) == sorted(row.risk for row in exported.collect())
+
+
 def test_ledger_of_the_sample_workbooks(spark, medium_dir, decoded_dir):
     statement = f"""
     SELECT source AS path, count(*) AS n_rows

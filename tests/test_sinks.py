@@ -30,6 +30,13 @@ def test_csv_loses_nothing(spark, tmp_path):
     assert rows_of(write_csv(table.coalesce(2), str(tmp_path))) == rows_of(table)
 
 
+def test_compressed_csv_loses_nothing(spark, tmp_path):
+    rows = [(text, i / 7 if i else None, text) for i, text in enumerate(TEXTS)]
+    table = spark.createDataFrame(rows, "first string, x double, last string")
+    write_csv(table.coalesce(2), str(tmp_path), compressed=True)
+    assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == rows_of(table)
+
+
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     write_csv(spark.range(100), str(tmp_path))
     assert rows_of(write_csv(spark.range(2, numPartitions=1), str(tmp_path))) == [(0,), (1,)]
