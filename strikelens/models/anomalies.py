@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import finite
 from strikelens.models.iv_surface import with_learned_iv
-from strikelens.operators.chain_shape import as_of_download
+from strikelens.operators.chain_shape import as_of_download, by_download
+from strikelens.operators.joins import place_columns
 from strikelens.operators.ordering import number_rows
 from strikelens.operators.valuation import is_priceable, with_valuations
 from strikelens.workspace import stored
 
+# What scoring and describing a quote read of it.
+QUOTE_COLUMNS = tuple(
+    "quote_id ticker name type exp k quoted_at iv bid ask last_px opt_vol oi".split()
+)
 SIGNS = ("iv_off_surface", "price_off_surface", "odd_spread", "far_from_last_trade", "odd_turnover")
 # What no true quote can show, however often it occurs.
 IMPOSSIBLE = {
@@ -53,11 +58,12 @@ def _describe(scored: DataFrame) -> DataFrame:
     """The ``SIGNS`` and faults of every quote. ``asinh`` stands in for a logarithm that takes 0."""
     faults = {name: F.expr(rule).eqNullSafe(True) for name, rule in (IMPOSSIBLE | LACKING).items()}
     inputs = scored.withColumns(faults).select(
-        *"quote_id ticker name risk type exp k t s rf hist_vol quoted_at".split(),
-        *"iv bid ask mid last_px opt_vol oi".split(),
+        *QUOTE_COLUMNS,
+        *"risk t s rf hist_vol mid".split(),
         *faults,
+        *place_columns(scored),
     )
-    quotes = stored(as_of_download(stored(inputs)))
+    quotes = as_of_download(by_download(inputs))
     fitted = with_learned_iv(quotes.where(is_priceable()), F.lit(True)).unionByName(
         quotes.where(~is_priceable().eqNullSafe(True)), allowMissingColumns=True
     )

@@ -66,12 +66,11 @@ def with_learned_iv(contracts: DataFrame, is_training: Column) -> DataFrame:
     A ticker without training rows gets the market's shape at its own historical volatility.
     ``contracts`` is read three times, so materialize it if it is dear to compute.
     """
-    contracts_with_terms = _with_terms(contracts)
-    train = contracts_with_terms.where(is_training & (F.col("iv") > 0))
+    train = contracts.where(is_training & (F.col("iv") > 0))
     levels = train.groupBy("ticker").agg(F.avg(F.log("iv")).alias("_level"))
     # A quote at several times its ticker's level is a typing error, and gets next to no weight.
     weighted = (
-        lookup(train, levels, ["ticker"])
+        _with_terms(lookup(train, levels, ["ticker"]))
         .withColumn("_target", F.log("iv") - F.col("_level"))
         .withColumn("_weight", 1 / (1 + F.pow(2 * F.col("_target"), 4)))
     )
@@ -91,7 +90,7 @@ def with_learned_iv(contracts: DataFrame, is_training: Column) -> DataFrame:
     shape = F.coalesce("_shape", F.lit(market_shape.tolist()))
     level = F.coalesce("_level", F.log("hist_vol"))
     log_iv = reduce(operator.add, (shape[i] * F.col(term) for i, term in enumerate(_TERMS)), level)
-    return lookup(contracts_with_terms, surfaces, ["ticker"]).select(
+    return _with_terms(lookup(contracts, surfaces, ["ticker"])).select(
         *contracts.columns, _clamp(F.exp(log_iv), _LOWEST_IV, _HIGHEST_IV).alias("pred_iv")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strikelens.functions.black_scholes import discounted, payoff_side
 from strikelens.functions.measures import iv_gap, time_to_expiry
 from strikelens.functions.numbers import indicator, ratio
-from strikelens.operators.joins import lookup
+from strikelens.operators.joins import colocated, fits_broadcast, lookup, place_columns
 from strikelens.operators.ordering import extreme_so_far
 from strikelens.operators.quotes import calls_and_puts
 from strikelens.workspace import materialize
@@ -54,19 +54,31 @@ def parity_gaps(attached: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def by_download(quotes: DataFrame) -> DataFrame:
+    """The quotes, ``colocated`` by download with each call next to its put, unless they are so."""
+    if place_columns(quotes):
+        return quotes
+    return colocated(quotes, ["ticker", "quoted_at"], ["exp", "k"])
+
+
 def as_of_download(attached: DataFrame) -> DataFrame:
     """Count ``t`` from a quote's own day, and move ``s`` to where its download's pairs put it.
 
     The last close is hours or days off, and the stock moves between the downloads of one chain. A
-    download with too few pairs takes the ticker's usual shift. ``attached`` is read twice.
+    download with too few pairs takes the ticker's usual shift. ``attached`` is read repeatedly.
+    If the shifts are too many to broadcast, the quotes are moved once, to lie ``by_download``.
     """
     day_in_utc = F.date_from_unix_date(F.floor(F.unix_seconds("quoted_at") / 86_400).cast("int"))
     quotes = attached.withColumn("t", F.coalesce(time_to_expiry(F.col("exp"), day_in_utc), "t"))
-    gaps = materialize(parity_gaps(quotes, "quoted_at").select("ticker", "quoted_at", "gap"))
+    pairs = parity_gaps(quotes, "quoted_at", *place_columns(quotes))
+    gaps = materialize(pairs.select("ticker", "quoted_at", "gap"))
     # Among fewer than three pairs, one mistyped quote would move the spot to suit itself.
     middle = F.when(F.count("*") >= 3, F.percentile_approx("gap", 0.5))
     for name, keys in (("_own_gap", ["ticker", "quoted_at"]), ("_usual_gap", ["ticker"])):
-        quotes = lookup(quotes, gaps.groupBy(*keys).agg(middle.alias(name)), keys)
+        shifts = materialize(gaps.groupBy(*keys).agg(middle.alias(name)))
+        if not fits_broadcast(shifts, quotes.sparkSession):
+            quotes = by_download(quotes)
+        quotes = lookup(quotes, shifts, keys)
     spot = F.col("s") + F.coalesce("_own_gap", "_usual_gap", F.lit(0.0))
     return quotes.withColumn("s", spot).drop("_own_gap", "_usual_gap")
 

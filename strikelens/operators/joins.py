@@ -4,16 +4,20 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from strikelens.workspace import materialize, task_count
+from strikelens.workspace import materialize, stored_in_buckets, task_count
+
+# The column by which ``colocated`` rows are stored.
+PLACE = "_place"
 
 # Columns that tell the rows of a hot key apart. Tables without any are salted on all columns.
 _ROW_IDENTITY = ("quote_id", "bar_id", "row_no", "name")
 # The share of rows from which hot keys are told. It affects only balance, never the result.
 _HOT_KEY_SAMPLE = 0.05
+_ROWS_PER_BUCKET = 500_000
 _SETTINGS_PER_PAGE = 128
 
 
@@ -33,19 +37,50 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def fits_broadcast(table: DataFrame, spark: SparkSession) -> bool:
+    """Whether ``table``, as measured, is within the session's limit for broadcasts."""
+    return measured_bytes(table) <= broadcast_limit(spark)
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key; null keys match each other.
 
     Such a table grows with the market, so it is computed and measured at once. It is broadcast if
-    it is within the session's limit, which leaves the facts where they are. Otherwise both sides
-    are shuffled, with the hot keys salted. ``how`` is ``left``, ``inner`` or ``left_semi``.
+    it is within the session's limit, which leaves the facts where they are. Beyond that, its rows
+    are sent to the places of ``colocated`` facts; for any others both sides are shuffled, with the
+    hot keys salted. ``how`` is ``left``, ``inner`` or ``left_semi``.
     """
     table = materialize(table)
-    if measured_bytes(table) <= broadcast_limit(facts.sparkSession):
+    if fits_broadcast(table, facts.sparkSession):
         return null_safe_join(facts, F.broadcast(table), keys, how)
+    if PLACE in facts.columns and {*keys} <= {*facts.schema[PLACE].dataType.names}:
+        places = materialize(facts.select(PLACE, *keys).distinct())
+        by_place = materialize(salted_join(places, table, keys, "inner").drop(*keys))
+        joined = facts.join(by_place.hint("shuffle_hash"), PLACE, how)
+        return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
     return salted_join(facts, table, keys, how)
 
 
+def colocated(rows: DataFrame, keys: Sequence[str], together: Sequence[str]) -> DataFrame:
+    """Shuffle and store ``rows`` once, so that no ``lookup`` by any of ``keys`` moves them again.
+
+    That holds while they keep their keys unchanged, and the added column ``PLACE``. The rows of a
+    key share one place. A hot key gets several, but its rows that agree in ``together`` still
+    share one. A grouping that includes ``PLACE`` needs no shuffle. ``rows`` is read three times.
+    """
+    buckets = max(task_count(rows.sparkSession), math.ceil(rows.count() / _ROWS_PER_BUCKET))
+    salt = F.pmod(F.xxhash64(*together), _salt_count()).alias("_salt")
+    placed = null_safe_join(rows, hot_keys(rows, keys), keys, "left").select(
+        *rows.columns, F.struct(*keys, salt).alias(PLACE)
+    )
+    return stored_in_buckets(placed, PLACE, buckets)
+
+
+def place_columns(rows: DataFrame) -> list[str]:
+    """What a selection or grouping must include to leave ``rows`` in place, if ``colocated``."""
+    return [PLACE] if PLACE in rows.columns else []
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join on ``keys`` in which null matches null. The keys of ``left`` are the ones kept."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -65,6 +100,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(shares.where(F.col("_shares") > 1))
 
 
+def _salt_count() -> Column:
+    return F.coalesce(F.ceil(4 * F.col("_shares")), F.lit(1))
+
+
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that splits each hot key into pieces of a quarter of a task's fair share.
 
@@ -72,7 +111,7 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     as a report by ticker does. The salt is a hash, so a retried task sends each row the same way.
     """
     hot = hot_keys(facts, keys)
-    salts = F.coalesce(F.ceil(4 * F.col("_shares")), F.lit(1))
+    salts = _salt_count()
     identity = [name for name in _ROW_IDENTITY if name in facts.columns] or facts.columns
     salted_facts = null_safe_join(facts, hot, keys, "left").select(
         *facts.columns, F.pmod(F.xxhash64(*identity), salts).alias("_salt")

@@ -10,10 +10,11 @@ from strikelens.models.correlated_pairs import correlated_pairs
 from strikelens.models.evaluation import Evaluated
 from strikelens.models.factors import return_factors
 from strikelens.models.garch import fit_garch
+from strikelens.operators.chain_shape import by_download
 from strikelens.operators.scoring import score_chain
 from strikelens.plans.inputs import MarketData
 from strikelens.sources.sinks import write_table
-from strikelens.workspace import fill_cores, scratch_folder
+from strikelens.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +73,8 @@ def ticker_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbelievable quotes that the seven rules let through, most suspicious first."""
     data = MarketData(spark, data_dir)
-    return anomalies.rank_suspicious_quotes(score_chain(fill_cores(data.quotes()), data.market()))
+    quotes = by_download(data.quotes().select(*anomalies.QUOTE_COLUMNS))
+    return anomalies.rank_suspicious_quotes(score_chain(quotes, data.market()))
 
 
 def arbitrage_free_surface(spark: SparkSession, data_dir: str) -> DataFrame:

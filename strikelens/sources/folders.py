@@ -55,6 +55,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from its root, but unlike a URI with nothing escaped."""
+    return str(_resolve(spark, path)[1])
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a URI that means the same place on every machine."""
     return _resolve(spark, path)[1].toUri().toASCIIString()

@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from strikelens.sources.folders import OwnFolder
+from strikelens.sources.folders import OwnFolder, full_path
 
 _open_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
@@ -76,6 +76,21 @@ def _stored_in(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``stored``, but bucketed, so that joins and groupings on ``key`` don't shuffle the rows.
+
+    Spark knows buckets only from the catalog. The entry is dropped again at once; the files stay.
+    """
+    spark, name = rows.sparkSession, f"strikelens_{uuid.uuid4().hex}"
+    folder = full_path(spark, scratch_folder(spark, "table"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=folder)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 class Relay:
     """Hands a table from step to step of a loop, and keeps only the latest version on storage."""
 

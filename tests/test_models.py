@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from strikelens.models import anomalies, arbitrage_free, forecasts, iv_surface, peer_groups
 from strikelens.models.correlated_pairs import bucket_mates, correlated_pairs, screened
 from strikelens.models.factors import return_factors
+from strikelens.operators import joins
 from strikelens.operators.scoring import score_chain
 from strikelens.plans import chain_sql, models, prices_sql, screen_sql, volume_sql
 from strikelens.plans.inputs import MarketData
@@ -283,6 +285,18 @@ def test_every_quote_gets_a_finite_anomaly_score(spark, awkward_dir):
     assert np.isfinite(scores.anomaly_score).all()
 
 
+def test_anomaly_model_joins_quotes_in_place_when_nothing_can_be_broadcast(
+    spark, awkward_dir, configure
+):
+    with_broadcasts = models.quote_anomaly_model(spark, awkward_dir).toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with patch.object(joins, "salted_join", wraps=joins.salted_join) as shuffling:
+        without = models.quote_anomaly_model(spark, awkward_dir)
+    assert [call for call in shuffling.call_args_list if "iv" in call.args[0].columns] == []
+    assert len(with_broadcasts) > 0
+    assert_same_rows(without.drop("pos"), with_broadcasts.drop_columns("pos"), tolerance=1e-6)
+
+
 def test_surface_values_lie_within_the_quotes_of_every_chain(spark, medium_dir):
     revalued = to_pandas(models.arbitrage_free_surface(spark, medium_dir))
     assert len(revalued) == MarketData(spark, medium_dir).contracts().count()
@@ -292,6 +306,13 @@ def test_surface_values_lie_within_the_quotes_of_every_chain(spark, medium_dir):
     assert shares.pop("ZQINDX") > 0.45 and shares.min() > 0.6
 
 
+def test_surfaces_are_the_same_when_nothing_can_be_broadcast(spark, small_dir, configure):
+    with_broadcasts = models.arbitrage_free_surface(spark, small_dir).toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    without = models.arbitrage_free_surface(spark, small_dir)
+    assert_same_rows(without, with_broadcasts, tolerance=1e-5)
+
+
 def test_a_chain_split_over_tasks_gets_the_same_surface(spark, small_dir):
     attached = MarketData(spark, small_dir).attached_contracts()
     ((largest, size),) = attached.groupBy("ticker").count().orderBy("count", "ticker").tail(1)

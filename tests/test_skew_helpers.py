@@ -47,6 +47,26 @@ def test_lookup_spreads_a_hot_key(as_if_large, facts):
     assert largest_partition(joined) < ROWS / 4
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_lookup_leaves_colocated_rows_in_place(as_if_large, capsys, facts, how):
+    table = facts.where("key IS NULL OR key > '5'").groupBy("key").agg(F.max("value").alias("top"))
+    placed = joins.colocated(facts, ["key", "value"], ["quote_id"])
+    joined = joins.lookup(placed, table, ["key"], how)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Bucketed: true") < plan.index("Exchange")
+    expected = facts.join(table.withColumnRenamed("key", "other"), F.expr("key <=> other"), how)
+    assert_same_rows(joined.drop(joins.PLACE), expected.drop("other"))
+
+
+def test_colocating_splits_a_hot_key_but_not_what_belongs_together(spark, facts):
+    placed = joins.colocated(facts, ["key"], ["value"])
+    assert max(n for _, n in placed.groupBy(joins.PLACE).count().collect()) < ROWS / 8
+    groups = facts.select("key", "value").distinct()
+    assert placed.select("key", "value", joins.PLACE).distinct().count() == groups.count()
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
 def test_measured_size_counts_text(spark):
     table = spark.createDataFrame([("x" * 1000, 1.0), (None, None)], "text string, number double")
     assert joins.measured_bytes(table) == 1000 + 2 * 24
