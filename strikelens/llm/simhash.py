@@ -14,6 +14,7 @@ from strikelens.llm.components import connected_components
 from strikelens.llm.covering import spanning_links
 from strikelens.llm.span_hashes import hash_spans
 from strikelens.llm.staging import filter_documents, unused_name
+from strikelens.llm.text_batches import limit_text_batches
 from strikelens.operators.joins import lookup
 from strikelens.workspace import stored
 
@@ -42,6 +43,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         for texts in batches:
             yield pa.array(simhashes(texts, shingle_words))
 
+    limit_text_batches(docs.sparkSession)
     fingerprint = sign(text_or_empty().cast("binary")).alias("fingerprint")
     signed = docs.select(document_key().alias("doc"), fingerprint)
     return signed.groupBy("doc", "fingerprint").agg(F.count("*").alias("rows"))

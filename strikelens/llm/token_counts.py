@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strikelens.llm.columns import bind, blocks, digest, text_or_empty
 from strikelens.llm.encoders import Encoder, count_texts, load_encoder, outer_boundaries
+from strikelens.llm.text_batches import limit_text_batches
 from strikelens.operators.joins import lookup
 from strikelens.operators.ordering import top_per_group
 from strikelens.workspace import stored
@@ -50,6 +51,7 @@ def count_tokens(
         for texts in batches:
             yield pa.array(count_texts(encoder(), texts))
 
+    limit_text_batches(docs.sparkSession)
     rows = docs.select(
         F.struct("doc_id", *keep).alias("kept"),
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),

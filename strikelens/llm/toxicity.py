@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strikelens.llm.boosting import CalibratedTrees, fit_calibrated_trees
 from strikelens.llm.columns import digest, folded_words, shingle_hashes, text_or_empty
+from strikelens.llm.text_batches import limit_text_batches
 from strikelens.llm.toxicity_features import LEXICON_TIERS, Lexicon, distinct_terms, text_features
 from strikelens.llm.word_batches import by_size
 from strikelens.operators.ordering import extreme_so_far, number_rows, top_per_group
@@ -55,6 +56,7 @@ def train_toxicity_model(
     5-word shingles. Null labels are left out, and a document with both labels is toxic. With one
     label only, every score is that label; with none, 0.
     """
+    limit_text_batches(docs.sparkSession)
     examples = stored(_examples(docs, labels, max_examples))
     toxic, total = examples.agg(_weight_of(F.col("label") == 1), _weight_of(F.lit(True))).first()
     lexicon = _learn_lexicon(examples, base_rate=(toxic + 1) / (total + 2))
@@ -71,12 +73,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     scored as the empty text, whose features are all 0. Null and repeated ids pass through, and an
     empty table gives an empty result.
     """
+    limit_text_batches(docs.sparkSession)
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below ``threshold``."""
+    limit_text_batches(docs.sparkSession)
     return docs.where(model.score() < threshold)
 
 
