Stop reshuffling the contracts in historical_value_at_risk

Symptom: historical_value_at_risk wrote and read 368 MB of shuffle for 0.07 GB of input once its per-ticker tables were too large to broadcast.
Evidence: Finding hot tickers reran the choice of newest quotes (35 MB) and the spreading of positions (31 MB). The join with the daily moves then undid that spreading (36 MB) and carried model values that can be computed after it (45 MB against 22).
Fix: lookup can learn hot keys from cheaper rows, here the quotes' ticker column, and can let its own salted shuffle do the spreading. Positions are valued after that join. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2333 -> 1382 s, shuffle 4.09 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 146 -> 22 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 10537 -> 8665 s, shuffle 29.71 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.54 GB, longest task 230 -> 200 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 1580 -> 1481 s, shuffle 4.14 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 128 -> 88 s, peak JVM execution memory of a task 411 -> 370 MB.

@@ -16,9 +16,8 @@ _MODEL_INPUTS = ("type", "k", "t", "s", "rf", "hist_vol")
 
 
 def open_positions(attached: DataFrame) -> DataFrame:
-    """The contracts with open interest and a model value, spread out for repeated valuation."""
-    held = priceable(attached).where(F.col("oi") > 0)
-    return spread(held.select("ticker", "name", "oi", *_MODEL_INPUTS), "ticker", "name")
+    """The contracts with open interest and a model value."""
+    return priceable(attached).where(F.col("oi") > 0).select("ticker", "name", "oi", *_MODEL_INPUTS)
 
 
 def expiry_exposure(scored: DataFrame) -> DataFrame:
@@ -48,7 +47,8 @@ def stress_grid(attached: DataFrame, scenarios: DataFrame) -> DataFrame:
 
     A scenario whose ``spot_factor`` or ``vol_factor`` isn't a positive number gives nulls.
     """
-    trials = under_each_setting(with_model_value(open_positions(attached)), scenarios)
+    positions = spread(open_positions(attached), "ticker", "name")
+    trials = under_each_setting(with_model_value(positions), scenarios)
     spot = F.col("s") * finite(F.col("spot_factor"))
     vol = F.col("hist_vol") * finite(F.col("vol_factor"))
     return (
@@ -71,9 +71,9 @@ def historical_value_at_risk(
     Every contract is fully repriced on every day, where it lies, and only sums per ticker and day
     are shuffled. The tail is the worst ``100 - confidence_pct`` percent of the days, at least one.
     """
-    positions = with_model_value(open_positions(attached))
     moves = returns.groupBy("ticker").agg(F.collect_list(F.exp("ret")).alias("factors"))
-    trials = lookup(positions, moves, ["ticker"], "inner").select(
+    exposed = lookup(open_positions(attached), moves, ["ticker"], "inner", spread_out=True)
+    trials = with_model_value(exposed).select(
         "ticker", "oi", "bs", *_MODEL_INPUTS, F.posexplode("factors").alias("day", "factor")
     )
     losses = (

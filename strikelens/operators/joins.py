@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from strikelens.workspace import materialize, stored_in_buckets, task_count
+from strikelens.workspace import materialize, spread, stored_in_buckets, task_count
 
 # The column by which ``colocated`` rows are stored.
 PLACE = "_place"
@@ -42,23 +42,40 @@ def fits_broadcast(table: DataFrame, spark: SparkSession) -> bool:
     return measured_bytes(table) <= broadcast_limit(spark)
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+    spread_out: bool = False,
+) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key; null keys match each other.
 
     Such a table grows with the market, so it is computed and measured at once. It is broadcast if
     it is within the session's limit, which leaves the facts where they are. Beyond that, its rows
     are sent to the places of ``colocated`` facts; for any others both sides are shuffled, with the
     hot keys salted. ``how`` is ``left``, ``inner`` or ``left_semi``.
+
+    Finding the hot keys computes ``facts`` a second time. Where that is dear, ``skewed_like`` gives
+    cheaper rows with about the same mix of keys. It affects only balance, never the result.
+
+    ``spread_out`` deals the result to all cores, ahead of a step that is dear per row. That takes
+    one shuffle of the facts either way, whereas a salted join would undo an earlier ``spread``.
+    Facts that are ``colocated`` are spread out already.
     """
     table = materialize(table)
     if fits_broadcast(table, facts.sparkSession):
+        if spread_out:
+            facts = spread(facts, *keys, *_identity(facts))
         return null_safe_join(facts, F.broadcast(table), keys, how)
     if PLACE in facts.columns and {*keys} <= {*facts.schema[PLACE].dataType.names}:
         places = materialize(facts.select(PLACE, *keys).distinct())
         by_place = materialize(salted_join(places, table, keys, "inner").drop(*keys))
         joined = facts.join(by_place.hint("shuffle_hash"), PLACE, how)
         return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
-    return salted_join(facts, table, keys, how)
+    return salted_join(facts, table, keys, how, skewed_like=skewed_like, spread_out=spread_out)
 
 
 def colocated(rows: DataFrame, keys: Sequence[str], together: Sequence[str]) -> DataFrame:
@@ -104,22 +121,51 @@ def _salt_count() -> Column:
     return F.coalesce(F.ceil(4 * F.col("_shares")), F.lit(1))
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _identity(facts: DataFrame) -> list[str]:
+    return [name for name in _ROW_IDENTITY if name in facts.columns] or facts.columns
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    skewed_like: DataFrame | None = None,
+    spread_out: bool = False,
+) -> DataFrame:
     """A shuffle join that splits each hot key into pieces of a quarter of a task's fair share.
 
     Spark's own skew handling steps back when a later grouping could reuse the join's partitioning,
     as a report by ticker does. The salt is a hash, so a retried task sends each row the same way.
+    The options are those of ``lookup``.
     """
-    hot = hot_keys(facts, keys)
+    if spread_out:
+        facts = materialize(facts)
+    hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
     salts = _salt_count()
-    identity = [name for name in _ROW_IDENTITY if name in facts.columns] or facts.columns
     salted_facts = null_safe_join(facts, hot, keys, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*identity), salts).alias("_salt")
+        *facts.columns, F.pmod(F.xxhash64(*_identity(facts)), salts).alias("_salt")
     )
     salted_table = null_safe_join(table, hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return null_safe_join(salted_facts, salted_table, [*keys, "_salt"], how).drop("_salt")
+    salted_keys = [*keys, "_salt"]
+    if spread_out:
+        tasks = max(task_count(facts.sparkSession), facts.rdd.getNumPartitions())
+        return _join_in_tasks(salted_facts, salted_table, salted_keys, how, tasks).drop("_salt")
+    return null_safe_join(salted_facts, salted_table, salted_keys, how).drop("_salt")
+
+
+def _join_in_tasks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, tasks: int
+) -> DataFrame:
+    """Like ``null_safe_join``, but in so many ``tasks``, however few bytes each gets.
+
+    Structs match on null fields too. For a null-safe comparison, Spark would shuffle once more.
+    """
+    left, right = (side.withColumn("_key", F.struct(*keys)) for side in (left, right))
+    return left.repartition(tasks, "_key").join(right.drop(*keys), "_key", how).drop("_key")
 
 
 def under_each_setting(facts: DataFrame, settings: DataFrame) -> DataFrame:

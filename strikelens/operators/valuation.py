@@ -21,15 +21,20 @@ SCENARIO_COLUMNS = tuple(
 
 
 def attach_market_state(
-    contracts: DataFrame, market: DataFrame, rate: float = RISK_FREE_RATE, also: Sequence[str] = ()
+    contracts: DataFrame,
+    market: DataFrame,
+    rate: float = RISK_FREE_RATE,
+    also: Sequence[str] = (),
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ticker's ``val_dt``, ``s`` and ``hist_vol``, the rate ``rf``, ``t`` and ``mid``.
 
     A contract whose ticker has no prices stays, with nulls. ``also`` names further columns of
-    ``market`` to take along. ``rate`` is the one source of the interest rate.
+    ``market`` to take along. ``rate`` is the one source of the interest rate. ``skewed_like`` is as
+    in ``lookup``.
     """
     state = market.select("ticker", "val_dt", "s", "hist_vol", *also)
-    return lookup(contracts, state, ["ticker"]).withColumns(
+    return lookup(contracts, state, ["ticker"], skewed_like=skewed_like).withColumns(
         {
             "rf": F.lit(float(rate)),
             "t": time_to_expiry(F.col("exp"), F.col("val_dt")),

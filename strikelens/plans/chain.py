@@ -22,7 +22,9 @@ def historical_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 95% value at risk and expected shortfall of each ticker's open interest."""
     data = MarketData(spark, data_dir)
     closes = materialize(data.bars().select("ticker", "dt", "close"))
-    attached = attach_market_state(data.contracts(), market_state(closes))
+    attached = attach_market_state(
+        data.contracts(), market_state(closes), skewed_like=data.quotes()
+    )
     return exposure.historical_value_at_risk(attached, log_returns(closes))
 
 

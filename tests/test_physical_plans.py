@@ -1,9 +1,11 @@
 """The properties of the physical plans that the screen's speed on a cluster depends on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from strikelens.operators import joins
 from strikelens.operators.valuation import with_scenarios
 from strikelens.plans import chain, ingest, prices, screen, volume
 from strikelens.plans.inputs import MarketData
@@ -61,6 +63,21 @@ def test_number_of_shuffles(spark, small_dir, explained, plan, expected):
     assert shuffles(explained(plan(spark, small_dir))) == expected
 
 
+def test_value_at_risk_shuffles_positions_once_to_meet_a_large_history(
+    spark, small_dir, as_if_large, explained
+):
+    # Positions, daily moves, losses by day and losses by ticker.
+    assert shuffles(explained(chain.historical_value_at_risk(spark, small_dir))) == 4
+
+
+def test_value_at_risk_repeats_no_shuffle_to_find_hot_tickers(
+    spark, small_dir, as_if_large, explained
+):
+    with patch.object(joins, "hot_keys", wraps=joins.hot_keys) as sampling:
+        chain.historical_value_at_risk(spark, small_dir)
+    assert [shuffles(explained(call.args[0])) for call in sampling.call_args_list] == [0, 0]
+
+
 @pytest.mark.parametrize(
     "plan", [prices.log_returns, screen.top_risk_contracts, chain.expiry_exposure]
 )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strikelens.operators import joins, ordering
 from strikelens.operators.regression import fitted_values, linear_fit
+from strikelens.workspace import task_count
 from tests.comparing import assert_same_rows, rows_of
 
 ROWS = 30_000
@@ -32,6 +33,9 @@ def test_lookup_equals_a_plain_join(configure, facts, limit, how):
     renamed = table.withColumnRenamed("key", "other")
     expected = facts.join(renamed, F.expr("key <=> other"), how).drop("other")
     assert_same_rows(joins.lookup(facts, table, ["key"], how), expected)
+    assert_same_rows(joins.lookup(facts, table, ["key"], how, spread_out=True), expected)
+    unlike = facts.where("key IS NULL")
+    assert_same_rows(joins.lookup(facts, table, ["key"], how, skewed_like=unlike), expected)
 
 
 def test_lookup_broadcasts_only_within_the_limit(configure, capsys, facts):
@@ -47,6 +51,20 @@ def test_lookup_spreads_a_hot_key(as_if_large, facts):
     assert largest_partition(joined) < ROWS / 4
 
 
+def test_lookup_can_learn_the_hot_key_from_other_rows(as_if_large, facts):
+    keys = facts.select("key")
+    joined = joins.lookup(facts, keys.distinct(), ["key"], skewed_like=keys.union(keys))
+    assert largest_partition(joined) < ROWS / 4
+
+
+@pytest.mark.parametrize("limit", ["10MB", "-1"])
+def test_a_spread_out_lookup_keeps_all_tasks_busy_with_few_bytes(spark, configure, facts, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    joined = joins.lookup(facts, facts.select("key").distinct(), ["key"], spread_out=True)
+    assert joined.rdd.getNumPartitions() == task_count(spark)
+    assert largest_partition(joined) < ROWS / 4
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_leaves_colocated_rows_in_place(as_if_large, capsys, facts, how):
     table = facts.where("key IS NULL OR key > '5'").groupBy("key").agg(F.max("value").alias("top"))
