@@ -35,7 +35,7 @@ def _standing(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_withdrawn")).drop("_load", "_withdrawn")
 
 
-def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def _matching(rows: DataFrame, wanted: DataFrame, skewed_like: DataFrame | None) -> DataFrame:
     """The rows that agree with some row of ``wanted`` in all of its columns.
 
     If its first column has few values, they become a filter, by which Parquet skips the pages that
@@ -49,7 +49,7 @@ def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         rows = rows.where(is_listed if len(values) == len(found) else is_listed | F.isnull(leading))
         if not others:
             return rows
-    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi", skewed_like=skewed_like)
 
 
 @dataclass(frozen=True)
@@ -92,13 +92,20 @@ class StoredTable:
         return {shard for (shard,) in rows.selectExpr(self.shard).distinct().collect()}
 
     def read(
-        self, within: DataFrame | None = None, shards: Container[int] | None = None
+        self,
+        within: DataFrame | None = None,
+        shards: Container[int] | None = None,
+        skewed_like: DataFrame | None = None,
     ) -> DataFrame:
-        """The current rows, or only those in ``shards`` and those that match a table of keys."""
+        """The current rows, or only those in ``shards`` and those that match a table of keys.
+
+        Matching many keys scans the files once more for hot ones, unless these can be told from
+        ``skewed_like``, as in ``lookup``.
+        """
         parts = self._covering(0, self._last_number())
         changes = self._scan(parts, shards)
         if parts and within is not None:
-            changes = _matching(changes, within)
+            changes = _matching(changes, within, skewed_like)
         return _standing(self._resolve(changes) if len(parts) > 1 else changes)
 
     def read_load(self, load: str) -> DataFrame:

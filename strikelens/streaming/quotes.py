@@ -102,10 +102,14 @@ class RiskChangeAlerts(StreamingJob):
         self.result = StoredTable(spark, f"{store}/risk_changes", alerts, ["quote_id"])
 
     def neighbours(self, quotes: DataFrame) -> DataFrame:
-        """The stored labels of the same contracts, from the last one before ``quotes`` on."""
+        """The stored labels of the same contracts, from the last one before ``quotes`` on.
+
+        Hot keys are told from ``quotes``, so each stored table is scanned once. A key that was hot
+        only in earlier batches is left to Spark's own handling of skewed joins.
+        """
         place = F.struct(*QUOTE_PRECEDENCE)
         earliest = quotes.groupBy(*CONTRACT_KEY).agg(F.min(place).alias("earliest"))
-        stored = self.newest.read(within=earliest.select("ticker"))
+        stored = self.newest.read(within=earliest.select("ticker"), skewed_like=quotes)
         newest = materialize(stored.join(earliest, list(CONTRACT_KEY)))
         late = newest.where(place > F.col("earliest"))
         spanned = late.selectExpr("explode(array(quoted_at, earliest.quoted_at)) AS quoted_at")
@@ -113,7 +117,8 @@ class RiskChangeAlerts(StreamingJob):
         found = newest.select(*CONTRACT_KEY, *_LABEL)
         if first_day is None:
             return found
-        since = self.labels.read(late.select(*CONTRACT_KEY), range(first_day, last_day + 1))
+        days = range(first_day, last_day + 1)
+        since = self.labels.read(late.select(*CONTRACT_KEY), days, skewed_like=quotes)
         own, previous = (
             F.struct(*(F.col(prefix + name).alias(name) for name in _LABEL))
             for prefix in ("", "prev_")
@@ -122,13 +127,15 @@ class RiskChangeAlerts(StreamingJob):
         return found.union(both.dropna(subset=["quote_id"])).distinct()
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        if not self.labels.holds(load):
+        if self.labels.holds(load):
+            new = self.labels.read_load(load).where("is_new")
+        else:
             scored = score_chain(clean_quotes(batch), self.market, self.rules)
             new = materialize(scored.select(*CONTRACT_KEY, *_LABEL, F.lit(True).alias("is_new")))
             timeline = new.union(self.neighbours(new).withColumn("is_new", F.lit(False)))
             linked = with_previous_quote(timeline, "risk", "is_new")
             self.labels.upsert(linked.where("is_new OR prev_is_new"), load)
+        self.newest.upsert(current_chain(new), load)
         changed = self.labels.read_load(load)
-        self.newest.upsert(current_chain(changed), load)
         is_alert = F.col("risk") != F.col("prev_risk")
         self.result.upsert(changed.where(is_alert | ~F.col("is_new")), load, withdraw=~is_alert)

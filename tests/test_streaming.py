@@ -2,18 +2,21 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from strikelens.operators import joins
 from strikelens.plans import streams, streams_sql
+from strikelens.sources.stored_table import StoredTable
 from strikelens.streaming.job import read_inbox
 from strikelens.streaming.quotes import QuoteWindows, RiskChangeAlerts
 from strikelens.streaming.volume import DistinctVolumeTotals, VolumeSpikeAlerts
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import NOON, TODAY, volume_line
-from tests.stopping import stop_after_writing, stop_before_writing
+from tests.stopping import Stopped, stop_after_writing, stop_before_writing
 from tests.watching import rows_scanned
 
 RESULTS = {
@@ -108,6 +111,53 @@ def test_past_labels_are_read_only_for_late_quotes_and_only_from_their_day_on(sp
     assert rows_of(alerts, "prev_quote_id", "quote_id") == [(29_007, 49_007), (49_007, 50_007)]
 
 
+def alerts_without_prices(spark, store: Path) -> RiskChangeAlerts:
+    market = spark.createDataFrame([], "ticker string, val_dt date, s double, hist_vol double")
+    return RiskChangeAlerts(spark, str(store), market)
+
+
+def quotes_labelled(spark, *quotes: tuple[int, str | None, str]):
+    """Quotes from their id, which is also their minute, their name and the label they will get."""
+    terms = {"review": {}, "caution": dict(bid=0.0, ask=1.0, oi=0.0, opt_vol=0.0)}
+    rows = [
+        dict(quote_id=n, ticker="T", name=name, quoted_at=NOON + timedelta(minutes=n)) | terms[risk]
+        for n, name, risk in quotes
+    ]
+    return made_up.table(spark, "option_quotes", rows)
+
+
+def test_a_batch_of_quotes_repeats_no_scan_of_the_stored_tables(spark, as_if_large, tmp_path):
+    job = alerts_without_prices(spark, tmp_path)
+    job.apply(quotes_labelled(spark, (1, "N", "review"), (9, "N", "caution")), "first")
+    with (
+        patch.object(joins, "hot_keys", wraps=joins.hot_keys) as sampling,
+        patch.object(
+            StoredTable, "read_load", autospec=True, side_effect=StoredTable.read_load
+        ) as reading_back,
+    ):
+        job.apply(quotes_labelled(spark, (3, "N", "review")), "late")
+    assert not any(call.args[0].inputFiles() for call in sampling.call_args_list)
+    assert reading_back.call_count == 1
+    assert rows_of(job.result.read(), "prev_quote_id", "quote_id") == [(3, 9)]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_newest_labels_survive_late_repeated_and_unnamed_quotes(spark, tmp_path, stopped):
+    job = alerts_without_prices(spark, tmp_path)
+    first = [(1, "A", "review"), (9, "A", "caution"), (2, "B", "review"), (4, None, "review")]
+    job.apply(quotes_labelled(spark, *first), "first")
+    second = quotes_labelled(
+        spark, (3, "A", "review"), (5, "B", "caution"), (5, "B", "caution"), (6, None, "caution")
+    )
+    if stopped:
+        with stop_before_writing("newest"), pytest.raises(Stopped):
+            job.apply(second, "second")
+    job.apply(second, "second")
+    job.apply(quotes_labelled(spark), "empty")
+    assert rows_of(job.newest.read(), "name", "quote_id") == [(None, 6), ("A", 9), ("B", 5)]
+    assert rows_of(job.result.read(), "prev_quote_id", "quote_id") == [(2, 5), (3, 9)]
+
+
 def test_windows_can_be_closed_to_bound_the_state(spark, tmp_path):
     job = QuoteWindows(spark, str(tmp_path), close_after="1 hour")
     for hours in (0, 5, 0):
