@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikelens.functions.numbers import finite, ratio
-from strikelens.operators.joins import lookup, under_each_setting
+from strikelens.operators.joins import fits_broadcast, lookup, under_each_setting
 from strikelens.operators.quotes import calls_and_puts
 from strikelens.operators.valuation import priceable, with_model_value, with_valuations
-from strikelens.workspace import spread
+from strikelens.workspace import materialize, spread
 
 _MODEL_INPUTS = ("type", "k", "t", "s", "rf", "hist_vol")
 
@@ -71,8 +71,13 @@ def historical_value_at_risk(
     Every contract is fully repriced on every day, where it lies, and only sums per ticker and day
     are shuffled. The tail is the worst ``100 - confidence_pct`` percent of the days, at least one.
     """
-    moves = returns.groupBy("ticker").agg(F.collect_list(F.exp("ret")).alias("factors"))
-    exposed = lookup(open_positions(attached), moves, ["ticker"], "inner", spread_out=True)
+    factors = F.collect_list(F.exp("ret")).alias("factors")
+    moves = materialize(returns.groupBy("ticker").agg(factors))
+    positions = open_positions(attached)
+    if not fits_broadcast(moves, attached.sparkSession):
+        # Names are dear to take through shuffle joins, and the terms spread a hot ticker too.
+        positions = positions.drop("name")
+    exposed = lookup(positions, moves, ["ticker"], "inner", spread_out=True)
     trials = with_model_value(exposed).select(
         "ticker", "oi", "bs", *_MODEL_INPUTS, F.posexplode("factors").alias("day", "factor")
     )

@@ -1,9 +1,12 @@
 """Value at risk counts every open position, however the contracts meet their daily moves."""
 
 import math
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from strikelens.operators import exposure
 from strikelens.operators.exposure import historical_value_at_risk
 from tests.comparing import rows_of
 
@@ -37,3 +40,14 @@ def test_value_at_risk_with_null_keys_and_repeated_rows(spark, configure, limit)
     ]
     assert historical_value_at_risk(attached.limit(0), returns).isEmpty()
     assert historical_value_at_risk(attached, returns.limit(0)).isEmpty()
+
+
+def test_value_at_risk_spreads_one_ticker_by_its_terms_alone(spark, as_if_large):
+    unnamed = [("HOT", None, 1.0, "call", 1 + n / 1000, 0.5, 100.0, 0.0, 0.2) for n in range(2000)]
+    attached = spark.createDataFrame(unnamed, ATTACHED)
+    returns = spark.createDataFrame([("HOT", math.log(0.9))], "ticker string, ret double")
+    with patch.object(exposure, "with_model_value", wraps=exposure.with_model_value) as valuing:
+        risks = historical_value_at_risk(attached, returns)
+    shares = valuing.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert shares.agg(F.max("count")).first()[0] < len(unnamed) / 2
+    assert rows_of(risks, "n_contracts", "var95") == [(2000, pytest.approx(20_000))]

@@ -70,6 +70,13 @@ def test_value_at_risk_shuffles_positions_once_to_meet_a_large_history(
     assert shuffles(explained(chain.historical_value_at_risk(spark, small_dir))) == 4
 
 
+def test_value_at_risk_keeps_no_contract_names_with_its_positions(spark, small_dir, as_if_large):
+    with patch.object(joins, "materialize", wraps=joins.materialize) as keeping:
+        chain.historical_value_at_risk(spark, small_dir)
+    (positions,) = (call.args[0] for call in keeping.call_args_list if "oi" in call.args[0].columns)
+    assert "name" not in positions.columns
+
+
 def test_value_at_risk_repeats_no_shuffle_to_find_hot_tickers(
     spark, small_dir, as_if_large, explained
 ):
